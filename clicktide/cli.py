@@ -23,7 +23,7 @@ from clicktide.sources.tables import (
     RECEIPT_LOG,
     Table,
 )
-from clicktide.sources.text import read_lines, read_numbered_lines
+from clicktide.sources.text import read_lines, read_numbered_lines, read_placed_lines
 from clicktide.sources.topic import Subscription
 from clicktide.streaming import (
     ads,
@@ -126,7 +126,7 @@ class QueryCommand:
 
 
 COMMANDS = {
-    "ingest": BatchCommand(ingest.ingest, input=read_numbered_lines),
+    "ingest": BatchCommand(ingest.ingest, input=read_placed_lines),
     "validate-files": BatchCommand(ingest.validate_files, input=LANDED_LINES.read_path),
     "publish": BatchCommand(ingest.publish_lines, input=read_lines),
     "hot-items": BatchCommand(files.hot_items, input=read_lines),

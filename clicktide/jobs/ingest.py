@@ -12,6 +12,7 @@ from clicktide.sinks.outputs import Outputs
 from clicktide.sinks.tables import BATCH
 from clicktide.sinks.topic import keyless_records, send_records, store_records
 from clicktide.sources.formats import OK, LineFormat, accepted, rejected
+from clicktide.sources.text import number_lines
 from clicktide.sources.topic import DEFAULT_TOPIC
 from clicktide.storage import cached
 
@@ -50,19 +51,24 @@ def good_records(
 def ingest(lines: DataFrame, output: str, *, feed: LineFormat) -> DataFrame:
     """Load the files that are new into ``records`` and ``quarantine``.
 
+    ``lines`` are either numbered by the collector, or placed lines that are numbered here, on
+    from those loaded before.
+
     A load counts only once its files are listed in ``files``, which happens last, after the rows
     written were checked against the lines read. A failed load is overwritten by the next, and a
     listed file is never loaded again. Returns every line loaded so far with its ``status``.
     """
     outputs = Outputs(lines.sparkSession, output, f"ingest-{feed.feed}")
-    typed = feed.parse(lines).select("seq", *feed.columns).schema.toDDL()
-    records = outputs.append_table("records", typed)
+    typed = feed.parse(lines).select(*feed.columns).schema.toDDL()
+    records = outputs.append_table("records", f"seq long, {typed}")
     quarantine = outputs.append_table(QUARANTINE, QUARANTINE_SCHEMA)
     files = outputs.append_table("files", "file_name string, line_count long")
 
-    last_load = files.read_with_batches().agg(F.max(BATCH)).first()[0]
-    if last_load is not None:
+    last_load, loaded = files.read_with_batches().agg(F.max(BATCH), F.sum("line_count")).first()
+    if loaded:
         lines = lookup_join(lines, files.read().select("file_name"), ["file_name"], "left_anti")
+    if "seq" not in lines.columns:
+        lines = number_lines(lines, after=loaded or 0)
     load = (last_load or 0) + 1
     with cached(lines.groupBy("file_name").agg(F.count("*").alias("line_count"))) as delivered:
         line_count = delivered.agg(F.sum("line_count")).first()[0]

@@ -27,7 +27,7 @@ def merge_hourly_traffic(behavior: DataFrame, output: str, *, load: int) -> Data
     """Merge a load into hourly views and exact visitors, rewriting only the hours it touches.
 
     ``visitors`` remembers who was counted in each hour, so that only newcomers raise ``uv``.
-    ``previous_uv`` is the count before this load, null for an hour that it added.
+    ``previous_uv`` is the count before the latest load, null for an hour that it added.
     """
     outputs = Outputs(behavior.sparkSession, output, "hourly-traffic")
     visitor, day = ["window_end", "user_id"], period_number("window_end", DAY)
@@ -87,7 +87,8 @@ def merge_order_status(
 
 
 def _with_previous(table: UpsertTable, column: str, load: int) -> DataFrame:
-    """Read a table with a column's value before a load, which for an untouched row is its own."""
-    name = f"previous_{column}"
-    previous = F.when(F.col(LAST_BATCH) < load, F.col(column)).otherwise(F.col(name))
-    return table.read_with_batches().withColumn(name, previous)
+    """Read a table with a column's value before the latest load; an untouched row's is its own."""
+    stored, name = table.read_with_batches(), f"previous_{column}"
+    latest = stored.agg(F.greatest(F.max(LAST_BATCH), F.lit(load))).first()[0]
+    previous = F.when(F.col(LAST_BATCH) < latest, F.col(column)).otherwise(F.col(name))
+    return stored.withColumn(name, previous)

@@ -33,7 +33,7 @@ def training_events(behavior: DataFrame) -> DataFrame:
     return events.where(F.col("day") < last_day(events))
 
 
-def recommend(events: DataFrame, top: int = 10) -> DataFrame:
+def recommend(events: DataFrame, top: int = 10, smoothing: float | None = None) -> DataFrame:
     """Rank each user's ``top`` unseen items. ``score`` is the chance of picking that item next."""
     sightings = events.groupBy("user_id", "item_id").agg(F.min("category_id").alias("category_id"))
     seen = materialize(sightings, "seen")
@@ -41,7 +41,7 @@ def recommend(events: DataFrame, top: int = 10) -> DataFrame:
     placed = lookup_join(seen.select("user_id", "item_id"), shelves, ["item_id"])
     tastes = materialize(placed.groupBy("user_id", "shelf").agg(F.count("*").alias("picks")), "tastes")
 
-    places = _first_unseen_places(placed, _weighted(tastes), top)
+    places = _first_unseen_places(placed, _weighted(tastes, smoothing), top)
     score = F.col("weight") * F.col("users")
     offers = lookup_join(places, shelves, ["shelf", "place"])
     best = offers.groupBy("user_id", "item_id").agg(F.max(score).alias("score"))
@@ -62,7 +62,7 @@ def _shelves(seen: DataFrame) -> DataFrame:
     return ordered.drop("order")
 
 
-def _weighted(tastes: DataFrame) -> DataFrame:
+def _weighted(tastes: DataFrame, smoothing: float | None) -> DataFrame:
     """Add the ``weight`` by which an item's number of users turns into the user's score for it."""
     shop, picks = F.col("shelf") == WHOLE_SHOP, F.col("picks").cast("double")
     demand = materialize(
@@ -79,7 +79,8 @@ def _weighted(tastes: DataFrame) -> DataFrame:
     ).first()
     all_picks, all_pairs, squares, like_pairs = (value or 0.0 for value in sums)
     all_picks = max(all_picks, 1.0)
-    smoothing = _smoothing(like_pairs / max(all_pairs, 1.0), squares / all_picks**2)
+    if smoothing is None:
+        smoothing = _smoothing(like_pairs / max(all_pairs, 1.0), squares / all_picks**2)
 
     sizes = tastes.where(shop).select("user_id", picks.alias("all_picks"))
     own = F.when(shop, 0.0).otherwise(picks / F.col("demand"))

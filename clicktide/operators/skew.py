@@ -50,7 +50,8 @@ class HotKeys:
         sample = sorted(row[0] for row in drawn.collect())
         step = len(sample) // pieces + 1
         marks = sample[::step]
-        return cls([cut for before, cut in zip(marks, marks[1:]) if before[0] == cut[0]])
+        marks_per_key = Counter(mark[0] for mark in marks)
+        return cls([mark for mark in marks if marks_per_key[mark[0]] > 1])
 
     def __bool__(self) -> bool:
         return bool(self.cuts)

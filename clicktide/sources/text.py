@@ -23,34 +23,42 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     return _unnumbered(reader.text(as_glob(path)))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files with their line numbers; ``seq`` runs through the files in name order.
-
-    Large files are still read by many tasks. A first pass counts the lines of each split, and the
-    second adds the lines before a split to each line's place in it.
-    """
-    split = ["file_name", "split_start"]
-    lines = spark.read.text(path).select(
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files with each line's split and its ``place`` there, ready for ``number_lines``."""
+    return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
+
+
+def number_lines(placed: DataFrame, after: int = 0) -> DataFrame:
+    """Add ``line_no``, and a ``seq`` that goes on from ``after`` through the files in name order.
+
+    A large file is still handled by many tasks: the lines of each split are counted, and a line's
+    number is its place in its split plus the lines of the splits before.
+    """
     # Stored, so that both passes see the same places even if the cluster is resized in between.
-    lines = materialize(lines, "lines")
-    splits = lines.groupBy(*split).agg(F.min("place").alias("origin"), F.count("*").alias("size"))
-    splits = materialize(splits.orderBy(*split).withColumn("turn", F.monotonically_increasing_id()))
+    lines, split = materialize(placed, "lines"), ["file_name", "split_start"]
+    sizes = lines.groupBy(*split).agg(F.min("place").alias("origin"), F.count("*").alias("size"))
+    splits = materialize(sizes.orderBy(*split).withColumn("turn", F.monotonically_increasing_id()))
     splits = with_earlier(splits, ["file_name"], ["turn"], in_file=total("size"))
     splits = materialize(with_earlier(splits, [], ["turn"], in_all=total("size")), "splits")
     place = F.col("place") - F.col("origin") + 1
     return lookup_join(lines, splits, split).select(
-        (F.col("in_all") + place).alias("seq"),
+        (after + F.col("in_all") + place).alias("seq"),
         "file_name",
         (F.col("in_file") + place).alias("line_no"),
         "line",
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files for a job that goes by arrival order."""
+    return number_lines(read_placed_lines(spark, path))
+
+
 def landed_lines(spark: SparkSession, data_dir: str, line_format: LineFormat) -> DataFrame:
     """Take one feed from the landing table, numbered as the collector received it."""
     landed = LANDED_LINES.read(spark, data_dir)
