@@ -1,37 +1,57 @@
-"""Strict conversions of text fields. Each gives null for a bad field and never raises."""
+"""Patterns that match exactly the valid text fields, and conversions that never raise."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# \z rather than $, which would also accept a trailing line break.
-INTEGER = r"\A[+-]?[0-9]+\z"
-EPOCH_SECONDS = r"\A[0-9]{1,10}\z"
-# dd/MM/yyyy:HH:mm:ss, with no year zero and no leap second.
-LOG_TIME = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+EPOCH_SECONDS = "[0-9]{1,10}"
 
+# The calendar: each day and month that every year has, and the years that have a 29 February.
+_DAY_AND_MONTH = (
+    "(?:0[1-9]|1[0-9]|2[0-8])/02"
+    "|(?:0[1-9]|[12][0-9]|30)/(?:0[13-9]|1[0-2])"
+    "|31/(?:0[13578]|1[02])"
+)
+_FOURFOLD = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9]{{2}}{_FOURFOLD}|{_FOURFOLD}00"
+_DATE = f"(?:{_DAY_AND_MONTH})/(?!0000)[0-9]{{4}}|29/02/(?:{_LEAP_YEAR})"
 
-def parse_long(text: Column) -> Column:
-    return F.when(text.rlike(INTEGER), text.try_cast("long"))
+# A real time written as dd/MM/yyyy:HH:mm:ss.
+LOG_TIME = f"(?:{_DATE}):(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def parse_int(text: Column) -> Column:
-    return F.when(text.rlike(INTEGER), text.try_cast("int"))
+def integer_pattern(bits: int) -> str:
+    """Match the optionally signed ASCII integers that fit so many bits, leading zeros allowed."""
+    limit = 2 ** (bits - 1)
+    largest = str(limit - 1)
+    shorter = f"[0-9]{{1,{len(largest) - 1}}}"
+    smaller = [
+        f"{largest[:place]}[0-{int(digit) - 1}][0-9]{{{len(largest) - place - 1}}}"
+        for place, digit in enumerate(largest)
+        if digit != "0"
+    ]
+    return f"[+-]?0*(?:{'|'.join([shorter, *smaller, largest])})|-0*{limit}"
 
 
-def parse_text(text: Column) -> Column:
-    """Keep text as it is, except that an empty field means a missing value."""
+def to_long(text: Column) -> Column:
+    return text.try_cast("long")
+
+
+def to_int(text: Column) -> Column:
+    return text.try_cast("int")
+
+
+def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def parse_epoch_seconds(text: Column) -> Column:
-    return F.when(text.rlike(EPOCH_SECONDS), F.timestamp_seconds(text.try_cast("long")))
+def from_epoch_seconds(text: Column) -> Column:
+    return F.when(F.octet_length(text) <= 10, F.timestamp_seconds(to_long(text)))
 
 
-def parse_log_time(text: Column) -> Column:
+def from_log_time(text: Column) -> Column:
     """Read a web server time such as ``04/03/2025:09:05:00`` as UTC."""
     day, month, year, hour, minute, second = (
-        F.substring(text, start, length).try_cast("int")
+        to_int(F.substring(text, start, length))
         for start, length in ((1, 2), (4, 2), (7, 4), (12, 2), (15, 2), (18, 2))
     )
-    instant = F.try_make_timestamp_ltz(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when(text.rlike(LOG_TIME), instant)
+    return F.try_make_timestamp_ltz(year, month, day, hour, minute, second, F.lit("UTC"))

@@ -4,6 +4,8 @@ Counting set slots bounds the memory per window whatever the number of users. Us
 slot count once, so the count can only be too low.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,24 +13,31 @@ from pyspark.sql import functions as F
 SLOT_BITS = 29
 SLOT_SEED = 61
 
-_LONGEST_ID = len(str(-(2**63)))
-_MAX_BITS = 52
+_MAX_DIGITS = len(str(2**63))
 
 
 def visitor_slot(column: str, bits: int = SLOT_BITS, seed: int = SLOT_SEED) -> Column:
     """Hash an integer id: its decimal characters as a polynomial in ``seed``, modulo ``2 ** bits``.
 
-    The powers are reduced in advance, so the sum cannot overflow and needs no per-row loop.
+    A loop over the characters is several times slower than this closed form. Reading the digits of
+    ``n`` in base ``seed`` gives ``n + (seed - 10) * sum(seed ** (k - 1) * (n // 10 ** k))``. What
+    the character codes and a minus sign add to that depends only on the length of the text.
     """
-    if not 0 < bits <= _MAX_BITS:
-        raise ValueError(f"bits must lie between 1 and {_MAX_BITS}, not {bits}")
-    size = 2**bits
-    characters = f"reverse(string(`{column}`))"
-    terms = (
-        f"ascii(substr({characters}, {place + 1}, 1)) * {pow(seed, place, size)}L"
-        for place in range(_LONGEST_ID)
+    if not 0 < bits <= SLOT_BITS:
+        raise ValueError(f"bits must lie between 1 and {SLOT_BITS}, or the sum could overflow")
+    size, number = 2**bits, f"bigint(`{column}`)"
+    weights = [1] + [(seed - 10) * seed**place % size for place in range(_MAX_DIGITS - 1)]
+    digits = " + ".join(
+        f"({number} div {10**place}L & {size - 1}) * {weight}" for place, weight in enumerate(weights)
     )
-    return F.expr(f"({' + '.join(terms)}) % {size}L")
+
+    def codes(first: str) -> str:
+        """Look up the hash of ``first`` followed by zeros, as long as the id's text."""
+        hashes = accumulate([ord(first)] + [ord("0")] * _MAX_DIGITS, lambda h, c: (h * seed + c) % size)
+        return f"element_at(array({', '.join(map(str, hashes))}), length(string({number})))"
+
+    signed = f"if({number} < 0, -1, 1) * ({digits})"
+    return F.expr(f"({signed} + if({number} < 0, {codes('-')}, {codes('0')})) & {size - 1}")
 
 
 def bitmap_word(slot: Column) -> Column:

@@ -1,7 +1,8 @@
 """Jobs from text files to results.
 
-Each parses its lines once, quarantines the bad ones, replaces its labelled outputs and returns the
-main result as stored. Jobs that go by arrival order need numbered lines.
+Each quarantines the bad lines, replaces its labelled outputs and returns the main result as stored.
+Jobs that go by arrival order need numbered lines. They pass over their input several times, so
+they first store it typed, in ``records``.
 """
 
 from datetime import timedelta
@@ -26,8 +27,8 @@ def hot_items(
 ) -> DataFrame:
     """Rank the most viewed items per window, into ``rankings`` and text ``reports``."""
     outputs = Outputs(lines.sparkSession, output, "hot-items")
-    with good_records(lines, BEHAVIOR, outputs) as behavior:
-        board = outputs.replace("rankings", items.hot_items(behavior, window, top))
+    behavior = good_records(lines, BEHAVIOR, outputs)
+    board = outputs.replace("rankings", items.hot_items(behavior, window, top))
     outputs.replace_reports("reports", items.item_reports(board))
     return board
 
@@ -41,8 +42,8 @@ def hot_urls(
 ) -> DataFrame:
     """Rank the most requested pages per window, into ``rankings`` and text ``reports``."""
     outputs = Outputs(lines.sparkSession, output, "hot-urls")
-    with good_records(lines, ACCESS, outputs) as requests:
-        board = outputs.replace("rankings", pages.hot_urls(requests, window, top))
+    requests = good_records(lines, ACCESS, outputs)
+    board = outputs.replace("rankings", pages.hot_urls(requests, window, top))
     outputs.replace_reports("reports", pages.url_reports(board))
     return board
 
@@ -50,15 +51,15 @@ def hot_urls(
 def page_views(lines: DataFrame, output: str, *, size: timedelta = HOUR) -> DataFrame:
     """Count page views per tumbling window, into ``pv``."""
     outputs = Outputs(lines.sparkSession, output, "page-views")
-    with good_records(lines, BEHAVIOR, outputs) as behavior:
-        return outputs.replace("pv", traffic.page_views(behavior, size))
+    behavior = good_records(lines, BEHAVIOR, outputs)
+    return outputs.replace("pv", traffic.page_views(behavior, size))
 
 
 def unique_visitors(lines: DataFrame, output: str, *, size: timedelta = HOUR) -> DataFrame:
     """Count exact unique visitors per tumbling window, into ``uv``."""
     outputs = Outputs(lines.sparkSession, output, "unique-visitors")
-    with good_records(lines, BEHAVIOR, outputs) as behavior:
-        return outputs.replace("uv", traffic.unique_visitors(behavior, size))
+    behavior = good_records(lines, BEHAVIOR, outputs)
+    return outputs.replace("uv", traffic.unique_visitors(behavior, size))
 
 
 def province_clicks(
@@ -66,8 +67,8 @@ def province_clicks(
 ) -> DataFrame:
     """Count ad clicks per province and window, into ``counts``."""
     outputs = Outputs(lines.sparkSession, output, "province-clicks")
-    with good_records(lines, AD_CLICK, outputs) as clicks:
-        return outputs.replace("counts", ads.province_clicks(clicks, window))
+    clicks = good_records(lines, AD_CLICK, outputs)
+    return outputs.replace("counts", ads.province_clicks(clicks, window))
 
 
 def login_failures(
@@ -75,9 +76,9 @@ def login_failures(
 ) -> DataFrame:
     """Warn about quick failures that arrived one after the other, into ``warnings``."""
     outputs = Outputs(lines.sparkSession, output, "login-failures")
-    with good_records(lines, LOGIN, outputs) as attempts:
-        pairs = logins.fail_pairs_by_arrival(attempts, within)
-        return outputs.replace("warnings", logins.as_warnings(pairs, within))
+    attempts = outputs.replace("records", good_records(lines, LOGIN, outputs))
+    pairs = logins.fail_pairs_by_arrival(attempts, within)
+    return outputs.replace("warnings", logins.as_warnings(pairs, within))
 
 
 def order_timeouts(
@@ -85,8 +86,8 @@ def order_timeouts(
 ) -> DataFrame:
     """Tell whether each creation was paid in time, into ``orders`` with a folder per status."""
     outputs = Outputs(lines.sparkSession, output, "order-timeouts")
-    with good_records(lines, ORDER, outputs) as events:
-        return outputs.replace("orders", orders.pay_timeouts(events, within), ["status"])
+    events = outputs.replace("records", good_records(lines, ORDER, outputs))
+    return outputs.replace("orders", orders.pay_timeouts(events, within), ["status"])
 
 
 def match_receipts(
@@ -98,8 +99,6 @@ def match_receipts(
 ) -> DataFrame:
     """List the payments with each of their timely receipts, into ``matched``."""
     outputs = Outputs(order_lines.sparkSession, output, "match-receipts")
-    with (
-        good_records(order_lines, ORDER, outputs) as events,
-        good_records(receipt_lines, RECEIPT, outputs) as receipts,
-    ):
-        return outputs.replace("matched", payments.interval_match(events, receipts, band))
+    events = good_records(order_lines, ORDER, outputs)
+    receipts = good_records(receipt_lines, RECEIPT, outputs)
+    return outputs.replace("matched", payments.interval_match(events, receipts, band))

@@ -1,8 +1,5 @@
 """Taking in delivered text: typed tables, quarantine, strict validation and topic loading."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +8,7 @@ from clicktide.plans.feeds import file_verdicts
 from clicktide.sinks.outputs import Outputs
 from clicktide.sinks.tables import BATCH
 from clicktide.sinks.topic import keyless_records, send_records, store_records
-from clicktide.sources.formats import OK, LineFormat, accepted, rejected
+from clicktide.sources.formats import OK, LineFormat
 from clicktide.sources.text import number_lines
 from clicktide.sources.topic import DEFAULT_TOPIC
 from clicktide.storage import cached
@@ -29,23 +26,10 @@ def check_counts(read: int, written: int) -> None:
         raise CountMismatch(f"read {read} lines but wrote {written} rows")
 
 
-@contextmanager
-def parsed_once(lines: DataFrame, line_format: LineFormat) -> Iterator[DataFrame]:
-    """Parse lines for several outputs. The cache holds the text of bad lines only."""
-    parsed = line_format.parse(lines)
-    with cached(parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))) as rows:
-        yield rows
-
-
-@contextmanager
-def good_records(
-    lines: DataFrame, line_format: LineFormat, outputs: Outputs
-) -> Iterator[DataFrame]:
-    """Write a feed's bad lines to ``quarantine/<feed>`` and give the block the typed rest."""
-    with parsed_once(lines, line_format) as parsed:
-        bad = rejected(parsed).drop(*line_format.columns)
-        outputs.replace(f"{QUARANTINE}/{line_format.feed}", bad)
-        yield accepted(parsed).select("seq", *line_format.columns)
+def good_records(lines: DataFrame, line_format: LineFormat, outputs: Outputs) -> DataFrame:
+    """Write a feed's bad lines to ``quarantine/<feed>`` and return the rest, typed."""
+    outputs.replace(f"{QUARANTINE}/{line_format.feed}", line_format.rejected(lines))
+    return line_format.accepted(lines).select("seq", *line_format.columns)
 
 
 def ingest(lines: DataFrame, output: str, *, feed: LineFormat) -> DataFrame:
@@ -59,8 +43,6 @@ def ingest(lines: DataFrame, output: str, *, feed: LineFormat) -> DataFrame:
     listed file is never loaded again. Returns every line loaded so far with its ``status``.
     """
     outputs = Outputs(lines.sparkSession, output, f"ingest-{feed.feed}")
-    typed = feed.parse(lines).select(*feed.columns).schema.toDDL()
-    records = outputs.append_table("records", f"seq long, {typed}")
     quarantine = outputs.append_table(QUARANTINE, QUARANTINE_SCHEMA)
     files = outputs.append_table("files", "file_name string, line_count long")
 
@@ -69,13 +51,14 @@ def ingest(lines: DataFrame, output: str, *, feed: LineFormat) -> DataFrame:
         lines = lookup_join(lines, files.read().select("file_name"), ["file_name"], "left_anti")
     if "seq" not in lines.columns:
         lines = number_lines(lines, after=loaded or 0)
+    typed = feed.accepted(lines).select("seq", *feed.columns)
+    records = outputs.append_table("records", typed.schema.toDDL())
     load = (last_load or 0) + 1
     with cached(lines.groupBy("file_name").agg(F.count("*").alias("line_count"))) as delivered:
         line_count = delivered.agg(F.sum("line_count")).first()[0]
         if line_count:
-            with parsed_once(lines, feed) as parsed:
-                records.append(accepted(parsed), load)
-                quarantine.append(rejected(parsed), load)
+            records.append(typed, load)
+            quarantine.append(feed.rejected(lines), load)
             check_counts(line_count, records.count(load) + quarantine.count(load))
             files.append(delivered, load)
 

@@ -12,7 +12,7 @@ from clicktide.functions.time import DAY, HOUR, period_number
 from clicktide.plans.orders import PAY_DEADLINE, order_status, status_of
 from clicktide.plans.traffic import visits, window_end
 from clicktide.sinks.outputs import Outputs
-from clicktide.sinks.tables import LAST_BATCH, UpsertTable, distinct_values
+from clicktide.sinks.tables import BATCH, LAST_BATCH, UpsertTable, distinct_values
 from clicktide.storage import cached
 
 
@@ -42,18 +42,21 @@ def merge_hourly_traffic(behavior: DataFrame, output: str, *, load: int) -> Data
     def combine(old: Column, new: Column) -> dict[str, Column]:
         return {"pv": old.pv + new.pv, "uv": old.uv + new.uv, "previous_uv": old.uv}
 
-    viewed = visits(behavior).select(window_end(HOUR), "user_id")
-    known = counted.before(load, distinct_values(viewed, day)).withColumn("known", F.lit(True))
-    present = viewed.groupBy(*visitor).agg(F.count("*").alias("views"))
-    with cached(present.join(known, visitor, "left")) as visitors:
-        counted.append(visitors.where(F.isnull("known")), load)
-        increments = visitors.groupBy("window_end").agg(
-            F.sum("views").alias("pv"),
-            F.count_if(F.isnull("known")).alias("uv"),
-            F.lit(None).cast("long").alias("previous_uv"),
-        )
-        counts.merge(increments, load, combine)
-    stored = _with_previous(counts, "uv", load)
+    latest = _latest_load(counts, load)
+    if load == latest:
+        viewed = visits(behavior).select(window_end(HOUR), "user_id")
+        known = counted.before(load, distinct_values(viewed, day))
+        is_new = F.isnull(BATCH)
+        present = viewed.groupBy(*visitor).agg(F.count("*").alias("views"))
+        with cached(present.join(known, visitor, "left")) as visitors:
+            counted.append(visitors.where(is_new), load)
+            increments = visitors.groupBy("window_end").agg(
+                F.sum("views").alias("pv"),
+                F.count_if(is_new).alias("uv"),
+                F.lit(None).cast("long").alias("previous_uv"),
+            )
+            counts.merge(increments, load, combine)
+    stored = _with_previous(counts, "uv", latest)
     return stored.select(*counts.columns, F.col(LAST_BATCH).cast("int").alias("last_load"))
 
 
@@ -81,14 +84,22 @@ def merge_order_status(
         times = {name: F.least(old[name], new[name]) for name in ("create_ts", "pay_ts")}
         return {**times, "status": status_of(**times, within=within), "previous_status": old.status}
 
-    absent = F.lit(None).cast("string")
-    statuses.merge(order_status(orders, within).withColumn("previous_status", absent), load, combine)
-    return _with_previous(statuses, "status", load).drop(LAST_BATCH)
+    latest = _latest_load(statuses, load)
+    if load == latest:
+        absent = F.lit(None).cast("string").alias("previous_status")
+        statuses.merge(order_status(orders, within).select("*", absent), load, combine)
+    return _with_previous(statuses, "status", latest).drop(LAST_BATCH)
 
 
-def _with_previous(table: UpsertTable, column: str, load: int) -> DataFrame:
+def _latest_load(table: UpsertTable, load: int) -> int:
+    """Give ``load``, unless the table has taken a later one and so has this one already."""
+    if not table.location.exists():
+        return load
+    return table.read_with_batches().agg(F.greatest(F.max(LAST_BATCH), F.lit(load))).first()[0]
+
+
+def _with_previous(table: UpsertTable, column: str, latest: int) -> DataFrame:
     """Read a table with a column's value before the latest load; an untouched row's is its own."""
-    stored, name = table.read_with_batches(), f"previous_{column}"
-    latest = stored.agg(F.greatest(F.max(LAST_BATCH), F.lit(load))).first()[0]
+    name = f"previous_{column}"
     previous = F.when(F.col(LAST_BATCH) < latest, F.col(column)).otherwise(F.col(name))
-    return stored.withColumn(name, previous)
+    return table.read_with_batches().withColumn(name, previous)

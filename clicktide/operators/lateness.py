@@ -55,6 +55,10 @@ class Lateness:
         first, last, weight = self.accepted(window)
         return Span(first, F.least(last, self.on_time(window).first - 1), weight)
 
+    def punctual(self, window: Sliding) -> Column:
+        """None of the row's windows had closed."""
+        return self.on_time(window).first == window.first("ts")
+
     def too_late(self, window: Sliding) -> Column:
         """All the row's windows had expired."""
         span = self.accepted(window)

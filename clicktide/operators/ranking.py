@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.time import utc_text
 from clicktide.operators.sequences import total, with_earlier
-from clicktide.operators.windows import Sliding, expand_runs
 
 GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -22,14 +21,6 @@ def top_n(df: DataFrame, groups: Sequence[str], score: str, tie: str, n: int) ->
     return df.select(*groups, place.alias("rank"), *others).where(F.col("rank") <= n)
 
 
-def top_of_runs(
-    runs: DataFrame, key: str, window: Sliding, n: int, groups: Sequence[str] = ()
-) -> DataFrame:
-    """Rank the ``n`` keys with the highest positive ``cnt`` in every window and group."""
-    counts = expand_runs(runs.where(F.col("cnt") > 0), window.slide)
-    return top_n(counts, ["window_end", *groups], "cnt", key, n)
-
-
 def first_arrivals(df: DataFrame, keys: Sequence[str], n: int, number: str) -> DataFrame:
     """Keep each key's first ``n`` rows by ``seq``, numbered from 1 in the column ``number``.
 

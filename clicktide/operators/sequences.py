@@ -9,11 +9,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from clicktide.operators.skew import HotKeys
+from clicktide.operators.skew import PIECE, HotKeys
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def with_earlier(
     position = [_sortable(df, column, reverse) for column in order]
     hot = HotKeys.find(df if like is None else like, keys, position)
     if not hot:
-        earlier = _rows_before(keys, position)
+        earlier = _rows_before(keys, order, reverse)
         return df.withColumns(
             {
                 name: fold.combine(fold.running(fold.value).over(earlier), F.lit(None))
@@ -87,30 +87,30 @@ def with_earlier(
             }
         )
 
-    piece = ["_key", "_piece"]
-    rows = df.withColumns({"_key": F.struct(F.lit(0), *keys), "_piece": hot.piece(keys, position)})
+    # Joining on a struct lets a null key find its own summary.
+    piece = F.struct(*keys, PIECE).alias("_key")
     summaries = (
-        rows.where(hot.contains(keys))
-        .groupBy(*piece)
+        hot.with_piece(df.where(hot.contains(keys)), keys, position)
+        .groupBy(*keys, PIECE)
         .agg(*(fold.summary(F.array(*position)).alias(name) for name, fold in folds.items()))
     )
-    earlier_pieces = _rows_before(["_key"], ["_piece"])
+    earlier_pieces = _rows_before(keys, [PIECE])
     carried = (fold.running(name).over(earlier_pieces).alias(name) for name, fold in folds.items())
-    carries = summaries.select(*piece, F.struct(*carried).alias("_carry"))
+    carries = summaries.select(piece, F.struct(*carried).alias("_carry"))
 
-    earlier = _rows_before(piece, position)
+    earlier = _rows_before([*keys, PIECE], order, reverse)
     inside = (fold.running(fold.value).over(earlier).alias(name) for name, fold in folds.items())
+    combined = (
+        fold.combine(F.col(f"_inside.{name}"), F.col(f"_carry.{name}")).alias(name)
+        for name, fold in folds.items()
+    )
     # The broadcast has one row per piece of a hot key, so at most twice the number of cuts.
     return (
-        rows.withColumn("_inside", F.struct(*inside))
-        .join(F.broadcast(carries), piece, "left")
-        .withColumns(
-            {
-                name: fold.combine(F.col("_inside")[name], F.col("_carry")[name])
-                for name, fold in folds.items()
-            }
-        )
-        .drop(*piece, "_inside", "_carry")
+        hot.with_piece(df, keys, position)
+        .withColumn("_inside", F.struct(*inside))
+        .select("*", piece)
+        .join(F.broadcast(carries), "_key", "left")
+        .select(*df.columns, *combined)
     )
 
 
@@ -134,5 +134,6 @@ def _sortable(df: DataFrame, column: str, reverse: bool) -> Column:
     return F.bitwise_not(number) if reverse else number
 
 
-def _rows_before(keys: Sequence[str], order: Sequence[Column | str]):
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _rows_before(keys: Sequence[str], order: Sequence[str], reverse: bool = False) -> WindowSpec:
+    ordered = Window.partitionBy(*keys).orderBy(*map(F.desc if reverse else F.asc, order))
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)

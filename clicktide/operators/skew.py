@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from clicktide.session import shuffle_partitions
 
+PIECE = "_piece"
+
+PIECES_PER_TASK = 4
 MIN_PIECES = 16
 MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 20
@@ -30,7 +33,7 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Cut points that divide the hot keys of a table into pieces of about half a task each.
+    """Cut points that divide the hot keys of a table into pieces smaller than a task's share.
 
     A cut is a key hash followed by a place in the key's row order. There are at most
     ``MAX_PIECES`` of them, however large the table.
@@ -41,7 +44,8 @@ class HotKeys:
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> HotKeys:
         """Sample a table. ``order`` holds the non-null longs that sort the rows of a key."""
-        pieces = min(max(2 * shuffle_partitions(df.sparkSession), MIN_PIECES), MAX_PIECES)
+        wanted = PIECES_PER_TASK * shuffle_partitions(df.sparkSession)
+        pieces = min(max(wanted, MIN_PIECES), MAX_PIECES)
         rows = df.count()
         if not rows:
             return cls([])
@@ -63,17 +67,17 @@ class HotKeys:
         """Give the number of pieces of the largest key."""
         return 1 + max(Counter(cut[0] for cut in self.cuts).values(), default=0)
 
-    def piece(self, keys: Sequence[str], order: Sequence[Column]) -> Column:
-        """Number a row's piece, by binary search. Within a key it never falls along ``order``."""
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        position = F.array(key_hash(keys), *order)
-        strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(cuts, passed + stride - 1) <= position
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.when(self.contains(keys), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+    def with_piece(self, df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+        """Add ``_piece``, the number of cuts at or before each row.
+
+        This is a binary search with one projection per level, which keeps it in generated code.
+        """
+        rows = df.withColumns({"_position": F.array(key_hash(keys), *order), PIECE: F.lit(0)})
+        for level in reversed(range(len(self.cuts).bit_length())):
+            cuts = json.dumps(self.cuts[2**level - 1 :: 2 ** (level + 1)])
+            cut = f"get(from_json('{cuts}', 'array<array<bigint>>'), {PIECE})"
+            rows = rows.withColumn(PIECE, F.expr(f"2 * {PIECE} + if({cut} <= _position, 1, 0)"))
+        return rows.drop("_position")
 
 
 def salted_join(

@@ -10,7 +10,7 @@ from clicktide.functions.time import SECOND, micros
 from clicktide.operators.lateness import with_clock
 from clicktide.plans import ads, logins, orders
 from clicktide.sinks.outputs import labelled
-from clicktide.sources.formats import FORMATS, OK
+from clicktide.sources.formats import FORMATS
 
 
 def lateness_profile(
@@ -42,16 +42,9 @@ def lateness_profile(
 
 def file_verdicts(landed: DataFrame) -> DataFrame:
     """Judge each file by its lines. All lines of an unknown feed are bad."""
-    good = F.lit(False)
-    for feed, line_format in FORMATS.items():
-        status = line_format.status(F.col("parts"), line_format.values(F.col("parts")))
-        good = F.when(F.col("feed") == feed, status == OK).otherwise(good)
-    parts = F.coalesce(
-        *(F.when(F.col("feed") == feed, each.split("line")) for feed, each in FORMATS.items())
-    )
+    checks = (F.when(F.col("feed") == feed, each.is_good()) for feed, each in FORMATS.items())
     return (
-        landed.withColumn("parts", parts)
-        .withColumn("bad", ~good)
+        landed.withColumn("bad", ~F.coalesce(*checks, F.lit(False)))
         .groupBy("feed", "file_name")
         .agg(
             F.count("*").alias("line_count"),

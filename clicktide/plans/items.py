@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.predicates import has_behavior, present
 from clicktide.functions.time import HOUR, MINUTE, period_end, period_number, shift, utc_day
-from clicktide.operators.ranking import board_text, top_n, top_of_runs
+from clicktide.operators.contenders import Contest
+from clicktide.operators.ranking import board_text, top_n
 from clicktide.operators.skew import lookup_join
 from clicktide.operators.windows import Sliding, sliding_counts, sliding_runs
 from clicktide.storage import materialize
@@ -28,8 +29,7 @@ def item_view_counts(behavior: DataFrame, window: Sliding = ITEM_WINDOW) -> Data
 
 def hot_items(behavior: DataFrame, window: Sliding = ITEM_WINDOW, top: int = TOP_ITEMS) -> DataFrame:
     """Rank each window's most viewed items."""
-    runs = sliding_runs(item_views(behavior), ["item_id"], window, cnt=F.lit(1))
-    return top_of_runs(runs, "item_id", window, top)
+    return Contest(item_views(behavior), "item_id", window, top).board()
 
 
 def item_reports(board: DataFrame) -> DataFrame:
@@ -42,8 +42,7 @@ def hot_items_by_category(
 ) -> DataFrame:
     """Rank items within each category. A view counts under the category on its own row."""
     views = item_views(behavior).where(present("category_id"))
-    runs = sliding_runs(views, ["category_id", "item_id"], window, cnt=F.lit(1))
-    return top_of_runs(runs, "item_id", window, top, groups=["category_id"])
+    return Contest(views, "item_id", window, top, groups=["category_id"]).board()
 
 
 def hot_items_without(
@@ -59,8 +58,9 @@ def hot_items_without(
     )
     marked = lookup_join(views, barred, ["user_id", "event_day"], "left")
     dropped = F.zeroifnull("barred")
-    runs = sliding_runs(marked, ["item_id"], window, cnt=1 - dropped, dropped=dropped)
-    return top_of_runs(runs, "item_id", window, top)
+    contest = Contest(marked, "item_id", window, top, weight=1 - dropped)
+    runs = sliding_runs(contest.contenders(), ["item_id"], window, cnt=1 - dropped, dropped=dropped)
+    return contest.rank(runs)
 
 
 def board_streaks(board: DataFrame, slide: timedelta = ITEM_WINDOW.slide) -> DataFrame:

@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.predicates import is_page_request, present
 from clicktide.functions.time import MINUTE, SECOND, period_start, shift, utc_day
+from clicktide.operators.contenders import Contest
 from clicktide.operators.graph import page_rank
 from clicktide.operators.lateness import Lateness
-from clicktide.operators.ranking import board_text, top_n, top_of_runs
+from clicktide.operators.ranking import board_text, top_n
 from clicktide.operators.sequences import latest, with_earlier
-from clicktide.operators.windows import (
-    Sliding,
-    expand_runs,
-    level_runs,
-    sliding_counts,
-    sliding_runs,
-)
+from clicktide.operators.windows import Sliding, expand_runs, level_runs, sliding_counts
 from clicktide.storage import materialize
 
 PAGE_WINDOW = Sliding(10 * MINUTE, 5 * SECOND)
@@ -37,8 +32,7 @@ def url_view_counts(requests: DataFrame, window: Sliding = PAGE_WINDOW) -> DataF
 
 def hot_urls(requests: DataFrame, window: Sliding = PAGE_WINDOW, top: int = TOP_PAGES) -> DataFrame:
     """Rank each window's most requested pages, however late the requests arrived."""
-    runs = sliding_runs(page_requests(requests), ["url"], window, cnt=F.lit(1))
-    return top_of_runs(runs, "url", window, top)
+    return Contest(page_requests(requests), "url", window, top).board()
 
 
 def url_reports(board: DataFrame) -> DataFrame:
@@ -78,8 +72,8 @@ def hot_urls_revised(
     top: int = TOP_PAGES,
 ) -> DataFrame:
     """Give each window's ranking of ``judged_requests`` after its last revision."""
-    runs = level_runs(judged, ["url"], {"cnt": lateness.accepted(window)})
-    return top_of_runs(runs, "url", window, top)
+    contest = _contest(judged, window, lateness, top)
+    return contest.rank(level_runs(contest.contenders(), ["url"], {"cnt": lateness.accepted(window)}))
 
 
 def board_versions(
@@ -98,11 +92,13 @@ def board_versions(
     Counts only grow, so a page can enter a ranking only when its own count changes, and only if it
     leads the pages that changed with it. That leaves ``top`` candidates per window and refresh.
     """
-    judged = materialize(judged.select("url", "ts", "watermark_ts"), "requests")
-    closing = level_runs(judged, ["url"], {"cnt": lateness.on_time(window)})
-    late = judged.withColumn("revised_at", period_start("watermark_ts", refresh))
-    revising = level_runs(late, ["url", "revised_at"], {"cnt": lateness.revised(window)})
-    gains = expand_runs(closing.unionByName(revising, allowMissingColumns=True), window.slide)
+    contest = _contest(judged, window, lateness, top)
+    rows = contest.contenders().withColumn("revised_at", period_start("watermark_ts", refresh))
+    whole = {"cnt": lateness.accepted(window), "on_time": lateness.on_time(window)}
+    final = contest.above_floor(expand_runs(level_runs(rows, ["url"], whole), window.slide))
+    closing = final.select("window_end", "url", F.col("on_time").alias("cnt")).where("cnt > 0")
+    revising = level_runs(rows, ["url", "revised_at"], {"cnt": lateness.revised(window)})
+    gains = closing.unionByName(expand_runs(revising, window.slide), allowMissingColumns=True)
     so_far = Window.partitionBy("window_end", "url").orderBy("revised_at")
     counts = gains.withColumn("cnt", F.sum("cnt").over(so_far))
     candidates = top_n(counts, ["window_end", "revised_at"], "cnt", "url", top)
@@ -157,3 +153,8 @@ def url_importance(requests: DataFrame, damping: float = 0.85, iterations: int =
     urls = page_requests(requests).where(present("ip")).select(F.col("url").alias("node"))
     edges = page_moves(requests).toDF("node", "target", "weight")
     return page_rank(urls.distinct(), edges, damping, iterations).withColumnRenamed("node", "url")
+
+
+def _contest(judged: DataFrame, window: Sliding, lateness: Lateness, top: int) -> Contest:
+    stored = materialize(judged.select("seq", "url", "ts", "watermark_ts"), "requests")
+    return Contest(stored, "url", window, top, sure=lateness.punctual(window))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.parsing import parse_text
+from clicktide.functions.parsing import empty_to_null
 from clicktide.functions.predicates import has_event_type, has_transaction, present
 from clicktide.functions.time import SECOND, utc_day
 from clicktide.operators.bands import Band, band_join, with_band_match
@@ -142,7 +142,7 @@ def settlement_ledger(
 ) -> DataFrame:
     """Follow each order from creation through its first payment to that payment's receipts."""
     first_pay = F.when(has_event_type("pay"), F.struct("ts", "seq"))
-    tx_id = F.min_by(parse_text(F.col("tx_id")), first_pay).alias("tx_id")
+    tx_id = F.min_by(empty_to_null(F.col("tx_id")), first_pay).alias("tx_id")
     ledger = materialize(with_status(order_times(orders, tx_id), within), "orders")
     traceable = ledger.where(present("tx_id")).withColumn("seq", F.col("order_id"))
     traced = with_band_match(traceable, receipts_of(receipts), "tx_id", "pay_ts", "receipt_ts", band)

@@ -19,6 +19,10 @@ LAST_BATCH = "last_batch"
 
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
+# A few days of hourly folders are listed sooner one by one than by a job with a task for each.
+_LIST_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
+# Small partitions still cost a file each, so they should not queue up in one task.
+_WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
 Combine = Callable[[Column, Column], Mapping[str, Column]]
 
@@ -41,13 +45,13 @@ class StoredTable:
             paths = [(self.location / name).uri for name in sorted(names)]
         if not paths:
             return empty_frame(self.location.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.location.uri).parquet(*paths)
+        reader = self.spark.read.schema(schema).option("basePath", self.location.uri)
+        with configured(self.spark, _LIST_DIRECTLY):
+            return reader.parquet(*paths)
 
     def _replace_partitions(self, df: DataFrame, *columns: str) -> None:
         """Replace the partitions that ``df`` has rows for, splitting a large one over tasks."""
-        # Small partitions still cost a file each, so they should not queue up in one task.
-        parallel = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
-        with configured(df.sparkSession, parallel):
+        with configured(df.sparkSession, _WRITE_IN_PARALLEL):
             writer = df.hint("rebalance", PART).write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.location.uri, mode="overwrite", partitionBy=list(columns))
 

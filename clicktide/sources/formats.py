@@ -4,7 +4,7 @@ Lines have no header or quoting. They are split at every separator, nothing is t
 beyond the last known one are ignored.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,27 +16,33 @@ OK = "ok"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_ID = "bad_id"
 BAD_TIME = "bad_time"
+REASONS = (TOO_FEW_FIELDS, BAD_ID, BAD_TIME)
 
 
 @dataclass(frozen=True)
 class Field:
-    """How to read a field, and the reason to reject the line if that gives nothing."""
+    """How to convert a field, the ``pattern`` it must match, and the ``reason`` if it does not."""
 
-    parse: Callable[[Column], Column]
+    convert: Callable[[Column], Column]
+    pattern: str | None = None
     reason: str | None = None
 
 
-ID = Field(parsing.parse_long, BAD_ID)
-SMALL_ID = Field(parsing.parse_int, BAD_ID)
-TEXT = Field(parsing.parse_text)
-REQUIRED_TEXT = Field(parsing.parse_text, TOO_FEW_FIELDS)
-EPOCH_TIME = Field(parsing.parse_epoch_seconds, BAD_TIME)
-LOG_TIME = Field(parsing.parse_log_time, BAD_TIME)
+ID = Field(parsing.to_long, parsing.integer_pattern(64), BAD_ID)
+SMALL_ID = Field(parsing.to_int, parsing.integer_pattern(32), BAD_ID)
+TEXT = Field(parsing.empty_to_null)
+WORD = Field(parsing.empty_to_null, "[^ ]+", TOO_FEW_FIELDS)
+EPOCH_TIME = Field(parsing.from_epoch_seconds, parsing.EPOCH_SECONDS, BAD_TIME)
+LOG_TIME = Field(parsing.from_log_time, parsing.LOG_TIME, BAD_TIME)
 SKIPPED = None
 
 
 class LineFormat:
-    """A feed's separator and its fields in line order. As a column, ``ts`` always comes last."""
+    """A feed's separator and its fields in line order. As a column, ``ts`` always comes last.
+
+    A line is judged by one pattern, without being split, which makes a second pass over the text
+    cheaper than caching parsed rows. The methods work on tables and on streams.
+    """
 
     def __init__(self, feed: str, separator: str, **fields: Field | None) -> None:
         self.feed = feed
@@ -44,39 +50,33 @@ class LineFormat:
         self.fields = fields
         self.columns = [name for name, field in fields.items() if field and name != "ts"] + ["ts"]
 
-    def split(self, line: Column | str) -> Column:
-        return F.split(line, self.separator, len(self.fields) + 1)
-
-    def values(self, parts: Column) -> dict[str, Column]:
-        return {
-            name: field.parse(F.get(parts, index))
-            for index, (name, field) in enumerate(self.fields.items())
-            if field
-        }
-
-    def status(self, parts: Column, values: dict[str, Column]) -> Column:
-        """Give ``ok``, or the first reason that applies."""
-        status = F.when(F.get(parts, len(self.fields) - 1).isNull(), TOO_FEW_FIELDS)
-        for reason in (TOO_FEW_FIELDS, BAD_ID, BAD_TIME):
-            for name, value in values.items():
-                if self.fields[name].reason == reason:
-                    status = status.when(value.isNull(), reason)
-        return status.otherwise(OK)
-
-    def parse(self, lines: DataFrame, text: str = "line") -> DataFrame:
-        """Add ``status`` and the typed fields, which mean something only where it is ``ok``."""
-        parts = F.col("_parts")
-        typed = lines.withColumn("_parts", self.split(text)).withColumns(self.values(parts))
-        status = self.status(parts, {name: F.col(name) for name in self.columns})
-        return typed.withColumn("status", status).drop("_parts")
-
-
-def accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") == OK).drop("status")
-
-
-def rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") != OK).withColumnRenamed("status", "reason")
+    def is_good(self, text: str = "line") -> Column:
+        """Tell whether a line is well formed; a null is not."""
+        return self._is_free_of(text, REASONS)
+
+    def accepted(self, lines: DataFrame, text: str = "line") -> DataFrame:
+        """Keep the good lines, with typed fields in place of their text."""
+        parts = F.split(text, self.separator, len(self.fields) + 1)
+        # Filters cannot be pushed through explode. If they could, each would split the line anew.
+        good = lines.where(self.is_good(text)).withColumn(text, F.explode(F.array(parts)))
+        places = {name: place for place, name in enumerate(self.fields)}
+        typed = {name: self.fields[name].convert(F.get(text, places[name])) for name in self.columns}
+        return good.withColumns(typed).drop(text)
+
+    def rejected(self, lines: DataFrame, text: str = "line") -> DataFrame:
+        """Keep the bad lines, each with the first ``reason`` that applies."""
+        reason = F.coalesce(*(F.when(~self._is_free_of(text, [each]), each) for each in REASONS))
+        return lines.where(~self.is_good(text)).withColumn("reason", reason)
+
+    def _is_free_of(self, text: str, reasons: Sequence[str]) -> Column:
+        anything, end = f"[^{self.separator}]*", rf"(?={self.separator}|\z)"
+        patterns = (
+            field.pattern if field and field.reason in reasons else anything
+            for field in self.fields.values()
+        )
+        # Atomic groups: a bad field never sends the matcher back into the fields before it.
+        line = self.separator.join(f"(?>(?:{pattern}){end})" for pattern in patterns)
+        return F.isnotnull(text) & F.col(text).rlike(rf"\A{line}")
 
 
 BEHAVIOR = LineFormat(
@@ -97,7 +97,7 @@ ACCESS = LineFormat(
     ts=LOG_TIME,
     zone=SKIPPED,
     http_method=TEXT,
-    url=REQUIRED_TEXT,
+    url=WORD,
 )
 
 FORMATS = {each.feed: each for each in (BEHAVIOR, AD_CLICK, LOGIN, ORDER, RECEIPT, ACCESS)}

@@ -10,10 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from clicktide.session import is_local
+from clicktide.session import configured, is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -101,7 +103,9 @@ def materialize_measured(df: DataFrame, measure: Column, name: str) -> tuple[Dat
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a DataFrame computed while a block writes it to several outputs."""
-    df.persist()
+    # Otherwise a small result keeps every shuffle partition, and each output as many files.
+    with configured(df.sparkSession, {_COALESCE_CACHED: "true"}):
+        df.persist()
     try:
         yield df
     finally:

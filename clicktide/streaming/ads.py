@@ -30,6 +30,8 @@ class CappedProvinceClicks(StreamJob):
     their keys, and the difference is the number of clicks that came before the batch.
     """
 
+    caches_batch = True
+
     def __init__(
         self,
         clicks: DataFrame,

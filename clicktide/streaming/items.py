@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import DAY, HOUR, period_number, period_start, periods_near
-from clicktide.operators.ranking import top_of_runs
-from clicktide.operators.windows import Sliding, sliding_runs
+from clicktide.operators.contenders import Contest
+from clicktide.operators.windows import Sliding
 from clicktide.plans.items import ITEM_WINDOW, TOP_ITEMS, item_reports, item_views
 from clicktide.sinks.outputs import Outputs
 from clicktide.sinks.tables import distinct_values
@@ -54,8 +54,7 @@ class HotItems(BehaviorTopicJob):
         viewed = distinct_values(views, self.panes.partition)
         changed = periods_near(viewed, HOUR, after=self.window.size)
         panes = self.panes.read(periods_near(changed, HOUR, before=self.window.size))
-        runs = sliding_runs(panes, ["item_id"], self.window, cnt=F.col("cnt"))
-        ranked = top_of_runs(runs, "item_id", self.window, self.top)
+        ranked = Contest(panes, "item_id", self.window, self.top, weight=F.col("cnt")).board()
         with cached(ranked.where(period_number("window_end", HOUR).isin(changed))) as board:
             self.rankings.upsert(board, batch_id)
             self.reports.upsert(item_reports(board), batch_id)

@@ -31,8 +31,9 @@ class StreamJob(ABC):
     """
 
     output_mode = "update"
-    # Stateful batches must be computed once; a job that writes its batch once needs no cache.
-    reads_batch_once = False
+    # A batch that updates the state store must be computed once, so a job that reads such a batch
+    # several times has it cached. Plain files are cheaper to read again.
+    caches_batch = False
 
     def __init__(self, stream: DataFrame, outputs: Outputs) -> None:
         self.stream = stream
@@ -81,6 +82,8 @@ class StreamJob(ABC):
         # Spark turns adaptive execution off for a stateful stream. The writes are batch queries.
         with (
             configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}),
-            nullcontext() if self.reads_batch_once else cached(batch),
+            cached(batch) if self.caches_batch else nullcontext(),
         ):
+            if self.caches_batch:
+                batch.count()
             self.process(batch, batch_id)

@@ -122,6 +122,8 @@ class LoginSpray(StreamJob):
     State is per window, address and account, so an address that tries everyone is no hot key.
     """
 
+    caches_batch = True
+
     def __init__(
         self,
         logins: DataFrame,

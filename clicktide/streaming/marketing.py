@@ -17,7 +17,6 @@ class ChannelCounts(StreamJob):
     """
 
     name = "channel-counts-stream"
-    reads_batch_once = True
 
     def __init__(self, events: DataFrame, output: str, *, window: Sliding = CHANNEL_WINDOW) -> None:
         outputs = Outputs(events.sparkSession, output, self.name)

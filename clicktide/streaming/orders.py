@@ -29,6 +29,8 @@ class OrderStatus(VerdictJob):
     The state is two times per order. It is kept for good, since a payment may come at any time.
     """
 
+    caches_batch = True
+
     def __init__(self, orders: DataFrame, output: str, *, within: timedelta = PAY_DEADLINE) -> None:
         status = F.col("status")
         due = F.when(status == TIMEOUT, shift("create_ts", within))

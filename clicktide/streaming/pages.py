@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import DAY, HOUR, period_number, periods_near
+from clicktide.operators.contenders import Contest
 from clicktide.operators.lateness import Lateness
 from clicktide.operators.ranking import top_n
 from clicktide.operators.windows import Sliding
@@ -61,16 +62,19 @@ class HotUrls(StreamJob):
             self.late.append(pages.late_requests(judged, self.window, self.lateness), batch_id)
             gains = pages.accepted_counts(judged, self.window, self.lateness)
             self.counts.add(gains, batch_id, "cnt", "revisions")
-            counted = judged.where(~self.lateness.too_late(self.window))
-            hours = distinct_values(counted, period_number("ts", HOUR))
-        self._rank_again(periods_near(hours, HOUR, after=self.window.size), batch_id)
+            self._rank_again(judged, batch_id)
 
     def result(self) -> DataFrame:
         return self.rankings.read()
 
-    def _rank_again(self, hours: list[int], batch_id: int) -> None:
-        page = ["window_end", "url"]
-        changed = self.counts.read_with_batches(hours).where(F.col(LAST_BATCH) == batch_id)
+    def _rank_again(self, judged: DataFrame, batch_id: int) -> None:
+        counted = judged.where(~self.lateness.too_late(self.window))
+        requested = distinct_values(counted, period_number("ts", HOUR))
+        hours, page = periods_near(requested, HOUR, after=self.window.size), ["window_end", "url"]
+        punctual = judged.where(self.lateness.punctual(self.window))
+        changed = Contest(punctual, "url", self.window, self.top).above_floor(
+            self.counts.read_with_batches(hours).where(F.col(LAST_BATCH) == batch_id)
+        )
         challengers = top_n(changed.select(*page, "cnt"), ["window_end"], "cnt", "url", self.top)
         self.rankings.publish_staged()
         holders = self.rankings.read({hour * HOUR // DAY for hour in hours})

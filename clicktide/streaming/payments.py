@@ -22,6 +22,8 @@ class Reconciliation(VerdictJob):
     alarms. A partner that arrives later still corrects the verdict.
     """
 
+    caches_batch = True
+
     def __init__(
         self,
         orders: DataFrame,
@@ -57,7 +59,6 @@ class ReceiptMatches(StreamJob):
     """Append every payment with every receipt in its band to ``matched``, by a stream-stream join."""
 
     output_mode = "append"
-    reads_batch_once = True
 
     def __init__(
         self,

@@ -23,8 +23,6 @@ class VisitorSessions(StreamJob):
     only until its watermark has passed.
     """
 
-    reads_batch_once = True
-
     def __init__(self, behavior: DataFrame, output: str, *, idle: timedelta = SESSION_IDLE) -> None:
         outputs = Outputs(behavior.sparkSession, output, "sessions-stream")
         super().__init__(behavior.select("user_id", "behavior", "ts"), outputs)

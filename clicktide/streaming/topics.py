@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.sinks.outputs import Outputs
-from clicktide.sources.formats import BEHAVIOR, accepted, rejected
+from clicktide.sources.formats import BEHAVIOR
 from clicktide.sources.tables import BEHAVIOR_TOPIC
 from clicktide.sources.topic import Subscription
 from clicktide.storage import cached
@@ -50,9 +50,9 @@ class BehaviorTopicJob(TopicJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(BEHAVIOR.parse(self.records(batch).where("is_new"), "payload")) as parsed:
-            self.quarantine.append(rejected(parsed), batch_id)
-            self.process_events(accepted(parsed), batch_id)
+        with cached(self.records(batch).where("is_new")) as records:
+            self.quarantine.append(BEHAVIOR.rejected(records, "payload"), batch_id)
+            self.process_events(BEHAVIOR.accepted(records, "payload"), batch_id)
 
     @abstractmethod
     def process_events(self, events: DataFrame, batch_id: int) -> None:

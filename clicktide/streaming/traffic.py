@@ -19,8 +19,6 @@ from clicktide.streaming.state import Carry, Clock, expiring, first_sightings, w
 class DistinctEvents(StreamJob):
     """Append each distinct event once to ``events``, however often and late it is sent again."""
 
-    reads_batch_once = True
-
     def __init__(
         self, behavior: DataFrame, output: str, *, retention: timedelta | None = None
     ) -> None:
@@ -77,6 +75,8 @@ class RunningVisitors(StreamJob):
     whatever the number of users.
     """
 
+    caches_batch = True
+
     def __init__(
         self,
         behavior: DataFrame,

@@ -1,11 +1,16 @@
 """Hand-worked cases on each threshold. All addresses and ids are made up."""
 
+from calendar import monthrange
 from collections import Counter
+from datetime import UTC, datetime
+from itertools import product
 
 from clicktide.functions.time import MINUTE, SECOND
+from clicktide.operators.contenders import PRUNING_THRESHOLD
 from clicktide.operators.lateness import Lateness
 from clicktide.operators.windows import Sliding
 from clicktide.plans import ads, items, journeys, logins, orders, pages, payments
+from clicktide.session import configured
 from clicktide.sources.formats import ACCESS, BEHAVIOR
 from clicktide.sources.tables import (
     ACCESS_LOG,
@@ -27,8 +32,9 @@ def requests(spark, *visits):
 
 
 def statuses(spark, line_format, lines):
-    parsed = line_format.parse(frame(spark, "seq long, line string", numbered(zip(lines))))
-    return [status for _, status in rows_of(parsed, "seq", "status")]
+    df = frame(spark, "seq long, line string", numbered(zip(lines)))
+    reasons = dict(rows_of(line_format.rejected(df), "seq", "reason"))
+    return [reasons.get(seq, "ok") for seq in range(1, len(lines) + 1)]
 
 
 def test_behaviour_lines_get_the_first_reason_that_applies(spark):
@@ -57,6 +63,25 @@ def test_access_lines_need_a_real_time_and_a_url(spark):
     assert statuses(spark, ACCESS, lines) == list(lines.values())
 
 
+def test_ids_are_accepted_exactly_when_they_fit(spark):
+    near = {2**63 + step * 10**power for step in (-1, 0, 1) for power in range(19)}
+    ids = sorted(sign * number for number in near for sign in (-1, 1))
+    lines = frame(spark, "line string", [(f"{number:+025},1,1,pv,1",) for number in ids])
+    fitting = [(number,) for number in ids if -(2**63) <= number < 2**63]
+    assert rows_of(BEHAVIOR.accepted(lines), "user_id") == fitting
+
+
+def test_log_dates_follow_the_calendar(spark):
+    dates = {(year, 2, 29) for year in range(2500)} | set(product([2025], range(14), range(33)))
+    lines = [(f"a - - {d:02}/{m:02}/{y:04}:23:59:59 - GET /",) for y, m, d in dates]
+    real = [
+        (datetime(year, month, day, 23, 59, 59, tzinfo=UTC),)
+        for year, month, day in sorted(dates)
+        if year and 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
+    ]
+    assert rows_of(ACCESS.accepted(frame(spark, "line string", lines)), "ts") == real
+
+
 def test_a_view_at_the_window_end_is_outside_and_ties_go_to_the_smaller_item(spark):
     views = [(1, item, 1, "pv", at(s)) for item, s in [(9, 0), (4, 299), (7, 1), (7, 2), (2, 300)]]
     reports = rows_of(items.item_reports(items.hot_items(feed(spark, BEHAVIOR_LOG, views), top=2)))
@@ -99,6 +124,8 @@ def test_board_versions_replay_each_revision(spark, odd_tables):
 
     assert max(row[1] for row in expected) > 2
     assert rows_of(pages.board_versions(judged, window, lateness, top=2)) == sorted(expected)
+    with configured(spark, {PRUNING_THRESHOLD: "0"}):
+        assert rows_of(pages.board_versions(judged, window, lateness, top=2)) == sorted(expected)
 
 
 def test_event_order_and_arrival_order_give_different_warnings(spark):

@@ -12,7 +12,7 @@ from clicktide.operators.bands import Band
 from clicktide.operators.windows import Sliding
 from clicktide.session import configured
 from clicktide.settings import format_setting, parse_setting
-from clicktide.sources.formats import LOGIN, accepted
+from clicktide.sources.formats import LOGIN
 from clicktide.sources.tables import BEHAVIOR_LOG, LANDED_LINES, ORDER_LOG
 from clicktide.sources.text import read_numbered_lines, stream_lines
 from tests.support import Inbox, at, feed, rows_of
@@ -121,7 +121,7 @@ def test_lines_are_numbered_across_splits_and_files(spark, deliver):
 
 def test_text_files_can_be_parsed_as_a_stream(spark, deliver, tmp_path, output):
     lines = stream_lines(spark, str(deliver("in/a.csv", ["1,a,fail,5", "junk"])))
-    writer = accepted(LOGIN.parse(lines)).writeStream.trigger(availableNow=True)
+    writer = LOGIN.accepted(lines).writeStream.trigger(availableNow=True)
     writer.start(output, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert rows_of(spark.read.parquet(output), "user_id", "event_type") == [(1, "fail")]
 
@@ -140,8 +140,9 @@ def test_ingest_loads_each_file_once(spark, run, deliver, output):
 
 def test_a_load_that_loses_rows_fails_and_can_be_repeated(spark, output, monkeypatch):
     lines = feed(spark, LANDED_LINES, [("login", "a", 1, "1,a,fail,5"), ("login", "a", 2, "")])
+    nothing = LOGIN.accepted(lines).limit(0)
     with monkeypatch.context() as patch, pytest.raises(ingest.CountMismatch):
-        patch.setattr(ingest, "accepted", lambda parsed: parsed.limit(0))
+        patch.setattr(LOGIN, "accepted", lambda _: nothing)
         ingest.ingest(lines, output, feed=LOGIN)
     assert ingest.ingest(lines, output, feed=LOGIN).count() == 2
 

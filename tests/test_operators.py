@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from clicktide.functions.slots import visitor_slot
 from clicktide.functions.time import HOUR, MINUTE, SECOND, periods_near
 from clicktide.operators.bands import Band, band_join, with_band_match
-from clicktide.operators.ranking import GROUP_LIMIT_THRESHOLD, first_arrivals, top_of_runs
+from clicktide.operators.contenders import PRUNING_THRESHOLD, Contest
+from clicktide.operators.ranking import GROUP_LIMIT_THRESHOLD, first_arrivals
 from clicktide.operators.sequences import greatest, latest, least, total, with_earlier
-from clicktide.operators.skew import HotKeys, lookup_join, salted_join
-from clicktide.operators.windows import Sliding, sliding_counts, sliding_runs
+from clicktide.operators.skew import PIECE, HotKeys, lookup_join, salted_join
+from clicktide.operators.windows import Sliding, sliding_counts
 from clicktide.session import configured
 from tests.support import assert_same_rows, at, frame, rows_of
 
@@ -54,7 +55,7 @@ def test_a_flood_of_copies_is_cut_into_small_pieces(spark):
     )
     order = [F.lit(0).cast("long"), F.col("seq")]
     hot = HotKeys.find(rows, ["key"], order)
-    sizes = rows.groupBy("key", hot.piece(["key"], order)).count()
+    sizes = hot.with_piece(rows, ["key"], order).where("key = -1").groupBy(PIECE).count()
     assert sizes.agg(F.max("count")).first()[0] < 90_000 / 8
     assert rows.where(hot.contains(["key"])).count() == 30_000
 
@@ -108,8 +109,24 @@ def test_sliding_counts_and_their_top(spark, size, slide):
     for (end, key), count in sorted(expected.items(), key=lambda item: (-item[1], item[0])):
         ranks[end] += 1
         board += [(end, ranks[end], key, count)] if ranks[end] <= 3 else []
-    runs = sliding_runs(df, ["key"], window, cnt=F.lit(1))
-    assert rows_of(top_of_runs(runs, "key", window, 3)) == sorted(board)
+    assert rows_of(Contest(df, "key", window, 3).board()) == sorted(board)
+    with configured(spark, {PRUNING_THRESHOLD: "0"}):
+        assert rows_of(Contest(df, "key", window, 3).board()) == sorted(board)
+
+
+def test_pruning_drops_the_long_tail_but_keeps_a_steady_runner_up(spark):
+    minutes = range(-120, 120)
+    events = [(0, at(minute * 60)) for minute in minutes for _ in range(3)]
+    events += [(1, at(minute * 60)) for minute in minutes]
+    events += [(10_000 + second, at(second)) for second in range(-6000, 6000, 10)]
+    events += [(2, at(second)) for second in (-1, 0, 600) for _ in range(7)]
+    race = frame(spark, "key long, ts timestamp", events), "key", Sliding(20 * MINUTE, MINUTE), 2
+    unpruned = rows_of(Contest(*race).board())
+    with configured(spark, {PRUNING_THRESHOLD: "0"}):
+        contest = Contest(*race)
+    assert rows_of(contest.contenders().select("key").distinct()) == [(0,), (1,), (2,)]
+    assert rows_of(contest.board()) == unpruned
+    assert {key for _, _, key, _ in unpruned} >= {0, 1, 2}
 
 
 @pytest.mark.parametrize(("size", "slide"), [(10, 3), (5, 10), (5, 0)])
@@ -144,9 +161,9 @@ def test_band_operators_equal_all_pairs(spark, before, after):
     ]
 
 
-@pytest.mark.parametrize("bits", [1, 12, 29, 52])
+@pytest.mark.parametrize("bits", [1, 12, 29])
 def test_visitor_slot_is_the_running_hash(spark, bits):
-    ids = [0, 7, -7, 100_319_289, 2**63 - 1, -(2**63)]
+    ids = [0, 7, -7, 2**63 - 1, -(2**63), *((-3) ** power for power in range(40))]
     expected = []
     for user_id in ids:
         slot = 0

@@ -2,7 +2,9 @@
 
 import pytest
 
+from clicktide.operators.contenders import PRUNING_THRESHOLD
 from clicktide.queries.catalog import all_queries, sql_of
+from clicktide.session import configured
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
@@ -24,3 +26,18 @@ def test_query_runs_on_empty_tables(spark, empty_dir, name):
         assert_matches_sql(result, empty_dir, sql_of(QUERIES[name]))
     else:
         assert result.isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "hot_items_by_category",
+        "hot_items_without_flooders",
+        "hot_items_topic_stream",
+        "hot_urls_revised",
+        "hot_urls_revised_stream",
+    ],
+)
+def test_leaderboards_are_the_same_when_pruned_like_large_inputs(spark, shop_dir, name):
+    with configured(spark, {PRUNING_THRESHOLD: "0"}):
+        assert_matches_sql(QUERIES[name](spark, shop_dir), shop_dir, sql_of(QUERIES[name]))
