@@ -28,12 +28,14 @@ def visitor_slot(column: str, bits: int = SLOT_BITS, seed: int = SLOT_SEED) -> C
     size, number = 2**bits, f"bigint(`{column}`)"
     weights = [1] + [(seed - 10) * seed**place % size for place in range(_MAX_DIGITS - 1)]
     digits = " + ".join(
-        f"({number} div {10**place}L & {size - 1}) * {weight}" for place, weight in enumerate(weights)
+        f"({number} div {10**place}L & {size - 1}) * {weight}"
+        for place, weight in enumerate(weights)
     )
 
     def codes(first: str) -> str:
         """Look up the hash of ``first`` followed by zeros, as long as the id's text."""
-        hashes = accumulate([ord(first)] + [ord("0")] * _MAX_DIGITS, lambda h, c: (h * seed + c) % size)
+        text = first + "0" * _MAX_DIGITS
+        hashes = accumulate(map(ord, text), lambda so_far, code: (so_far * seed + code) % size)
         return f"element_at(array({', '.join(map(str, hashes))}), length(string({number})))"
 
     signed = f"if({number} < 0, -1, 1) * ({digits})"

@@ -1,7 +1,7 @@
 """Jobs from text files to results.
 
 Each quarantines the bad lines, replaces its labelled outputs and returns the main result as stored.
-Jobs that go by arrival order need numbered lines. They pass over their input several times, so
+Jobs that report lines by ``seq`` need them numbered. They pass over their input several times, so
 they first store it typed, in ``records``.
 """
 
@@ -99,6 +99,6 @@ def match_receipts(
 ) -> DataFrame:
     """List the payments with each of their timely receipts, into ``matched``."""
     outputs = Outputs(order_lines.sparkSession, output, "match-receipts")
-    events = good_records(order_lines, ORDER, outputs)
-    receipts = good_records(receipt_lines, RECEIPT, outputs)
+    events = outputs.replace("records/order", good_records(order_lines, ORDER, outputs))
+    receipts = outputs.replace("records/receipt", good_records(receipt_lines, RECEIPT, outputs))
     return outputs.replace("matched", payments.interval_match(events, receipts, band))

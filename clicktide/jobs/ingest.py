@@ -46,20 +46,23 @@ def ingest(lines: DataFrame, output: str, *, feed: LineFormat) -> DataFrame:
     quarantine = outputs.append_table(QUARANTINE, QUARANTINE_SCHEMA)
     files = outputs.append_table("files", "file_name string, line_count long")
 
-    last_load, loaded = files.read_with_batches().agg(F.max(BATCH), F.sum("line_count")).first()
-    if loaded:
+    load, loaded = 1, 0
+    if files.location.exists():
+        totals = F.zeroifnull(F.max(BATCH)) + 1, F.zeroifnull(F.sum("line_count"))
+        load, loaded = files.read_with_batches().agg(*totals).first()
         lines = lookup_join(lines, files.read().select("file_name"), ["file_name"], "left_anti")
     if "seq" not in lines.columns:
-        lines = number_lines(lines, after=loaded or 0)
+        lines = number_lines(lines, after=loaded)
     typed = feed.accepted(lines).select("seq", *feed.columns)
     records = outputs.append_table("records", typed.schema.toDDL())
-    load = (last_load or 0) + 1
+
     with cached(lines.groupBy("file_name").agg(F.count("*").alias("line_count"))) as delivered:
         line_count = delivered.agg(F.sum("line_count")).first()[0]
         if line_count:
             records.append(typed, load)
             quarantine.append(feed.rejected(lines), load)
-            check_counts(line_count, records.count(load) + quarantine.count(load))
+            written = (table.read_with_batches().select(BATCH) for table in (records, quarantine))
+            check_counts(line_count, DataFrame.union(*written).where(F.col(BATCH) == load).count())
             files.append(delivered, load)
 
     good = records.read().select("seq", F.lit(OK).alias("status"), *feed.columns)

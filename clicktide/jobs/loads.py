@@ -75,7 +75,8 @@ def merge_order_status(
     """
     statuses = Outputs(orders.sparkSession, output, f"order-status-{buckets}-buckets").upsert_table(
         "orders",
-        "order_id long, create_ts timestamp, pay_ts timestamp, status string, previous_status string",
+        "order_id long, create_ts timestamp, pay_ts timestamp,"
+        " status string, previous_status string",
         ["order_id"],
         F.pmod(F.xxhash64("order_id"), F.lit(buckets)),
     )

@@ -33,7 +33,7 @@ def settlement_ledger(
 
 
 def visitor_rollup(behavior: DataFrame, output: str) -> DataFrame:
-    """Write hourly visitor ``sketches``, and ``estimates`` for all periods made from those alone."""
+    """Write hourly visitor ``sketches``, and ``estimates`` for all periods from those alone."""
     outputs = Outputs(behavior.sparkSession, output, "visitor-rollup")
     sketches = outputs.replace("sketches", traffic.hourly_sketches(behavior))
     return outputs.replace("estimates", traffic.roll_up_sketches(sketches))

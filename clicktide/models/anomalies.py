@@ -19,7 +19,7 @@ PRIOR_LOGINS = 4.0
 
 
 def login_anomaly_scores(logins: DataFrame) -> DataFrame:
-    """Score every attempt in bits of surprise, for its address, time of day and outcome and in all."""
+    """Score each attempt in bits of surprise: for its address, hour and outcome, and in all."""
     rows = attempts(logins).withColumns(
         {
             "success": has_event_type("success").cast("long"),
@@ -43,7 +43,8 @@ def login_anomaly_scores(logins: DataFrame) -> DataFrame:
         return (matching + PRIOR_LOGINS * usual) / (out_of + PRIOR_LOGINS)
 
     other_successes = F.col("successes") - success
-    failing = smoothed(F.col("failures") - failed.cast("long"), F.col("tries") - 1, F.lit(fail_share))
+    other_failures = F.col("failures") - failed.cast("long")
+    failing = smoothed(other_failures, F.col("tries") - 1, F.lit(fail_share))
     chances = {
         "address_bits": (F.zeroifnull(F.col("from_here") - success) + 1) / (other_successes + 1),
         "hour_bits": smoothed(

@@ -16,21 +16,23 @@ FEATURES = ("span", "typical_gap")
 def openings(
     clicks: DataFrame, opening: int = OPENING_CLICKS, max_clicks: int = MAX_CLICKS
 ) -> DataFrame:
-    """Describe the first clicks of each user, ad and day that has enough, and whether it ``flooded``.
+    """Describe the ``opening`` clicks of each user, ad and day, and tell whether it ``flooded``.
 
     One late click can stretch the span by hours; the median gap is there because it does not.
     """
     if opening < 2:
         raise ValueError("a pace needs at least two clicks")
     times = F.col("times")
-    gaps = F.zip_with(F.slice(times, 2, opening - 1), F.slice(times, 1, opening - 1), F.try_subtract)
+    later, earlier = F.slice(times, 2, opening - 1), F.slice(times, 1, opening - 1)
+    gaps = F.zip_with(later, earlier, lambda end, start: end - start)
     firsts = (
         first_arrivals(dated_clicks(clicks), CAP_KEY, opening, "click_no")
         .groupBy(*CAP_KEY)
         .agg(F.sort_array(F.collect_list(F.unix_millis("ts") / 1000)).alias("times"))
         .where(F.size(times) == opening)
     )
-    return firsts.join(daily_clicks(clicks).where(F.col("clicks") >= opening), list(CAP_KEY)).select(
+    totals = daily_clicks(clicks).where(F.col("clicks") >= opening)
+    return firsts.join(totals, list(CAP_KEY)).select(
         *CAP_KEY,
         (F.col("clicks") > max_clicks).alias("flooded"),
         F.log1p(F.array_max(times) - F.array_min(times)).alias("span"),

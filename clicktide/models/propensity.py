@@ -1,4 +1,4 @@
-"""How likely each user is to buy tomorrow, from how much they viewed, favoured, carted and bought."""
+"""How likely each user is to buy tomorrow, from their views, favourites, carts and purchases."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame

@@ -39,7 +39,8 @@ def recommend(events: DataFrame, top: int = 10, smoothing: float | None = None)
     seen = materialize(sightings, "seen")
     shelves = materialize(_shelves(seen), "shelves")
     placed = lookup_join(seen.select("user_id", "item_id"), shelves, ["item_id"])
-    tastes = materialize(placed.groupBy("user_id", "shelf").agg(F.count("*").alias("picks")), "tastes")
+    picks = F.count("*").alias("picks")
+    tastes = materialize(placed.groupBy("user_id", "shelf").agg(picks), "tastes")
 
     places = _first_unseen_places(placed, _weighted(tastes, smoothing), top)
     score = F.col("weight") * F.col("users")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.time import SECOND, micros, period_number, shift
 from clicktide.operators.sequences import as_of, latest, least
+from clicktide.operators.skew import HotKeys
 
 # Wider buckets copy fewer rows across a boundary; narrower ones compare fewer rows in vain.
 BANDS_PER_BUCKET = 4
@@ -43,21 +44,30 @@ def band_join(
     """Pair rows with an equal key whose times lie within the band, on tables or on streams.
 
     The join is also on a short time bucket. A key that recurs all day, such as a placeholder id,
-    is spread over many tasks, and each of its rows meets only its neighbours in time.
+    is spread over many tasks, and each of its rows meets only its neighbours in time. On tables,
+    a flood within one bucket is salted as well.
     """
     width = max((band.before + band.after) * BANDS_PER_BUCKET, SECOND)
     reach = F.sequence(
         period_number(shift(left_ts, -band.before), width),
         period_number(shift(left_ts, band.after), width),
     )
-    # Spark works out when a stream's rows can be forgotten only from plain interval arithmetic.
-    within = F.col(right_ts).between(F.col(left_ts) - band.before, F.col(left_ts) + band.after)
-    return (
-        left.withColumn("_bucket", F.explode(reach))
-        .join(right.withColumn("_bucket", period_number(right_ts, width)), [key, "_bucket"])
-        .where(within if left.isStreaming else band.holds(left_ts, right_ts))
-        .drop("_bucket")
-    )
+    left = left.withColumn("_bucket", F.explode(reach))
+    right = right.withColumn("_bucket", period_number(right_ts, width))
+    cell, salts = [key, "_bucket"], []
+    if left.isStreaming:
+        # Spark works out when it can forget a stream's rows only from plain interval arithmetic.
+        within = F.col(right_ts).between(F.col(left_ts) - band.before, F.col(left_ts) + band.after)
+    else:
+        within = band.holds(left_ts, right_ts)
+        hot_left, hot_right = HotKeys.find(left, cell), HotKeys.find(right, cell)
+        if hot_left:
+            salts.append("_left_salt")
+            left, right = hot_left.salt(left, right, cell, salts[-1])
+        if hot_right:
+            salts.append("_right_salt")
+            right, left = hot_right.salt(right, left, cell, salts[-1])
+    return left.join(right, [*cell, *salts]).where(within).drop("_bucket", *salts)
 
 
 def with_band_match(

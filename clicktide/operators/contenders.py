@@ -15,7 +15,7 @@ from clicktide.functions.time import period_number
 from clicktide.operators.ranking import top_n
 from clicktide.operators.skew import lookup_join
 from clicktide.operators.windows import Sliding, expand_runs, sliding_runs
-from clicktide.session import estimated_bytes
+from clicktide.session import input_bytes
 from clicktide.storage import materialize
 
 # Input bytes times windows per row, below which ranking everything beats the extra pass.
@@ -49,7 +49,7 @@ class Contest:
         self._totals = self._floors = None
 
         threshold = rows.sparkSession.conf.get(PRUNING_THRESHOLD, str(DEFAULT_PRUNING_THRESHOLD))
-        if estimated_bytes(rows) * window.panes >= int(threshold):
+        if input_bytes(rows) * window.panes >= int(threshold):
             totals = rows.groupBy(*groups, self._stretch("ts").alias("stretch"), key).agg(
                 F.sum(self.weight).alias("most"),
                 F.sum(F.when(F.lit(sure), self.weight).otherwise(0)).alias("floor"),

@@ -9,11 +9,11 @@ of one group count as linked. The pairs within a group are never listed.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.skew import HotKeys, salted_join
-from clicktide.storage import materialize, materialize_measured
+from clicktide.storage import materialize
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -25,12 +25,12 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     Contractions", 2018).
     """
     memberships = materialize(memberships, "memberships")
-    edges, remaining = _stored(_star_edges(memberships), "edges")
+    edges = materialize(_star_edges(memberships), "edges")
     merges = []
-    while remaining:
+    while not edges.isEmpty():
         hubs = HotKeys.find(edges, ["node"])
         leaders = materialize(_leaders(edges, hubs, seed=len(merges)), "leaders")
-        edges, remaining = _stored(_contract(edges, leaders, hubs), "edges")
+        edges = materialize(_contract(edges, leaders, hubs), "edges")
         merges.append(leaders)
 
     members = memberships.select(F.col("member").alias("node")).distinct()
@@ -44,7 +44,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Give each reachable ``member`` its ``hops`` from the nearest ``source``, the smallest of ties.
+    """Give each reachable ``member`` its ``hops`` from the nearest, then smallest, ``source``.
 
     ``sources`` lists distinct members. The search is breadth first and runs until nothing new is
     reached. Links are symmetric, so only the last two levels can be met again.
@@ -54,17 +54,15 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     nearest = F.min("source").alias("source")
 
     start = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
-    frontier, reached = _stored(start, "level")
-    levels = [frontier]
-    while reached:
-        entered = salted_join(links, frontier, ["member"], hot=busy_members)
+    levels = [materialize(start, "level")]
+    while not levels[-1].isEmpty():
+        entered = salted_join(links, levels[-1], ["member"], hot=busy_members)
         groups = entered.groupBy("group").agg(nearest)
         neighbours = salted_join(links, groups, ["group"], hot=busy_groups)
         known = reduce(DataFrame.union, levels[-2:])
         fresh = neighbours.groupBy("member").agg(nearest).join(known, "member", "left_anti")
         level = fresh.select("member", F.lit(len(levels)).alias("hops"), "source")
-        frontier, reached = _stored(level, "level")
-        levels.append(frontier)
+        levels.append(materialize(level, "level"))
     return reduce(DataFrame.union, levels)
 
 
@@ -72,10 +70,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     """Give every ``node`` its weighted PageRank ``score``; the scores add up to 1.
 
     ``edges`` has one row per ``node`` and ``target``, with a ``weight``. Nodes without outgoing
-    edges give their score to all nodes evenly. That share is the same number for everyone, so it
-    is measured while an iteration is written instead of being sent along.
+    edges give their score to all nodes evenly. That share is the same for everyone, so it is kept
+    as one number instead of being sent along.
     """
-    nodes, node_count = _stored(nodes, "nodes")
+    nodes = materialize(nodes, "nodes")
+    node_count = nodes.count()
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))
     edges = materialize(edges, "edges")
@@ -93,15 +92,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
         summed = flows.groupBy(F.col("target").alias("node")).agg(
             F.sum(F.col("share") * (base + received)).alias("inflow")
         )
-        inflows, moved = materialize_measured(summed, F.sum("inflow"), "inflows")
+        inflows = materialize(summed, "inflows")
+        moved = inflows.agg(F.sum("inflow")).first()[0] or 0.0
         base = (1 - damping * moved) / node_count
     return nodes.join(inflows, "node", "left").select("node", (base + received).alias("score"))
 
 
-def _stored(df: DataFrame, name: str) -> tuple[DataFrame, float]:
-    return materialize_measured(df, F.count("*"), name)
-
-
 def _star_edges(memberships: DataFrame) -> DataFrame:
     """Link each member to the smallest member of its group, in both directions."""
     centres = memberships.groupBy("group").agg(F.min("member").alias("centre"))
@@ -113,8 +109,9 @@ def _star_edges(memberships: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
-    def ticket(column: str):
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("priority"), F.col(column).alias("id"))
+    def ticket(column: str) -> Column:
+        priority = F.xxhash64(F.lit(seed), column)
+        return F.struct(priority.alias("priority"), F.col(column).alias("id"))
 
     near = edges.groupBy("node").agg(F.min(F.least(ticket("node"), ticket("other"))).alias("best"))
     return (

@@ -120,9 +120,9 @@ def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], **folds: Fo
     Both sides have the keys, a time ``at`` and an integer ``seq`` that orders equal times. No
     pairs are formed: the two sides are merged into one sequence.
     """
+    packed = probes.select(*keys, "at", "seq", F.struct("*").alias("_probe"))
     merged = events.withColumn("_is_probe", F.lit(0)).unionByName(
-        probes.select(*keys, "at", "seq", F.struct("*").alias("_probe"), F.lit(1).alias("_is_probe")),
-        allowMissingColumns=True,
+        packed.withColumn("_is_probe", F.lit(1)), allowMissingColumns=True
     )
     scanned = with_earlier(merged, keys, ["at", "_is_probe", "seq"], **folds)
     return scanned.where(F.col("_is_probe") == 1).select("_probe.*", *folds)

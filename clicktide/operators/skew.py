@@ -63,9 +63,16 @@ class HotKeys:
     def contains(self, keys: Sequence[str]) -> Column:
         return key_hash(keys).isin(sorted({cut[0] for cut in self.cuts}))
 
-    def most_pieces(self) -> int:
-        """Give the number of pieces of the largest key."""
-        return 1 + max(Counter(cut[0] for cut in self.cuts).values(), default=0)
+    def salt(
+        self, rows: DataFrame, other: DataFrame, keys: Sequence[str], column: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add a join column that deals out hot keys' ``rows`` and copies their ``other`` side."""
+        most_pieces = 1 + max(Counter(cut[0] for cut in self.cuts).values())
+        salts = F.when(self.contains(keys), most_pieces).otherwise(1)
+        return (
+            rows.withColumn(column, F.pmod(F.hash(*rows.columns), salts)),
+            other.withColumn(column, F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
 
     def with_piece(self, df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
         """Add ``_piece``, the number of cuts at or before each row.
@@ -99,9 +106,7 @@ def salted_join(
         hot = HotKeys.find(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
-    salts = F.when(hot.contains(keys), hot.most_pieces()).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt, copied = hot.salt(rows, table, keys, "_salt")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -11,18 +11,17 @@ Windows are numbered by their end: window ``n`` ends ``n`` slides after the epoc
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import period_boundary, period_number
+from clicktide.functions.time import micros, period_boundary, period_number
 from clicktide.session import shuffle_partitions
 
 # Running sums restart every 1,024 windows, so no key's timeline is sorted in one task.
 BLOCK_BITS = 10
+BOUNDS = ("first", "last")
 
 
 @dataclass(frozen=True)
@@ -67,46 +66,44 @@ def level_runs(df: DataFrame, keys: Sequence[str], spans: Mapping[str, Span]) ->
     There is one sum per entry of ``spans``. Runs in which all sums are zero are left out.
     """
     names = list(spans)
-    first, last, block, at = F.col("first"), F.col("last"), F.col("block"), F.col("at")
 
     def as_row(name: str) -> Column:
         span = spans[name]
-        weights = ((span.weight if other == name else F.lit(0)).alias(other) for other in names)
-        return F.struct(span.first.alias("first"), span.last.alias("last"), *weights)
+        weights = (span.weight if other == name else F.lit(0) for other in names)
+        return F.struct(*map(Column.alias, (span.first, span.last, *weights), [*BOUNDS, *names]))
 
-    merged = (
+    def each(template: str, separator: str = ", ") -> str:
+        return separator.join(template.format(name) for name in names)
+
+    # A span is cut at block boundaries: it rises and falls once in each block that it touches.
+    rise = f"struct(greatest(first, block << {BLOCK_BITS}) AS at, {each('{0}')})"
+    fall = f"struct(least(last + 1, (block + 1) << {BLOCK_BITS}) AS at, {each('-{0} AS {0}')})"
+    timeline = Window.partitionBy(*keys, "block").orderBy("at")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
         df.select(*keys, F.inline(F.array(*map(as_row, names))))
-        .where(first <= last)
-        .groupBy(*keys, first, last)
+        .where("first <= last")
+        .groupBy(*keys, *BOUNDS)
         .agg(*(F.sum(name).alias(name) for name in names))
+        .selectExpr("*", f"explode(sequence(first >> {BLOCK_BITS}, last >> {BLOCK_BITS})) AS block")
+        .selectExpr(*keys, "block", f"inline(array({rise}, {fall}))")
+        # A stated partition count keeps this small shuffle from being coalesced before it fans out.
+        .repartition(shuffle_partitions(df.sparkSession), *keys, "block")
+        .select(
+            *keys,
+            F.col("at").alias("first"),
+            (F.lead("at").over(timeline) - 1).alias("last"),
+            *(F.sum(name).over(so_far).alias(name) for name in names),
+        )
+        .where(f"first <= last AND ({each('{0} <> 0', ' OR ')})")
     )
-    blocks = F.sequence(F.shiftright(first, BLOCK_BITS), F.shiftright(last, BLOCK_BITS))
-    start = F.greatest(first, F.shiftleft(block, BLOCK_BITS))
-    stop = F.least(last + 1, F.shiftleft(block + 1, BLOCK_BITS))
-    rise = F.struct(start.alias("at"), *names)
-    fall = F.struct(stop.alias("at"), *(F.negative(name).alias(name) for name in names))
-    # A stated partition count keeps this small shuffle from being coalesced before it fans out.
-    changes = (
-        merged.withColumn("block", F.explode(blocks))
-        .select(*keys, block, F.inline(F.array(rise, fall)))
-        .repartition(shuffle_partitions(df.sparkSession), *keys, block)
-    )
-    timeline = Window.partitionBy(*keys, block).orderBy(at)
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = changes.select(
-        *keys,
-        at.alias("first"),
-        (F.lead(at).over(timeline) - 1).alias("last"),
-        *(F.sum(name).over(so_far).alias(name) for name in names),
-    )
-    return runs.where((first <= last) & reduce(or_, (F.col(name) != 0 for name in names)))
 
 
 def expand_runs(runs: DataFrame, slide: timedelta) -> DataFrame:
     """Turn each run into one row per window, named by ``window_end``."""
-    others = [column for column in runs.columns if column not in ("first", "last")]
-    numbered = runs.select(F.explode(F.sequence("first", "last")).alias("number"), *others)
-    return numbered.select(period_boundary(F.col("number"), slide).alias("window_end"), *others)
+    others = [column for column in runs.columns if column not in BOUNDS]
+    numbered = runs.selectExpr("explode(sequence(first, last)) AS number", *others)
+    return numbered.selectExpr(f"timestamp_micros(number * {micros(slide)}) AS window_end", *others)
 
 
 def sliding_runs(

@@ -88,12 +88,13 @@ def top_ads_by_province(
 def attribute_purchases(
     behavior: DataFrame, clicks: DataFrame, lookback: timedelta = DAY, max_clicks: int = MAX_CLICKS
 ) -> DataFrame:
-    """Credit each purchase to the buyer's last capped click within ``lookback``, if there is one."""
+    """Credit each purchase to the buyer's last capped click within ``lookback``, if any."""
     at = F.col("ts").alias("at")
     kept = materialize(cap_clicks(clicks, max_clicks).select("user_id", "seq", "ad_id", at), "kept")
     buys = behavior.where(has_behavior("buy") & present("user_id", "ts"))
     click = F.when(present("ad_id"), F.struct("ad_id", "at"))
-    matched = as_of(buys.select("seq", "user_id", "item_id", at), kept, ["user_id"], click=latest(click))
+    probes = buys.select("seq", "user_id", "item_id", at)
+    matched = as_of(probes, kept, ["user_id"], click=latest(click))
     recent = F.when(F.col("click.at") >= shift("at", -lookback), F.col("click"))
     return matched.select(
         F.col("seq").alias("buy_seq"),

@@ -1,4 +1,4 @@
-"""Questions across feeds: how they arrive, whether their files are whole, and all alerts at once."""
+"""Questions across feeds: how they arrive, whether their files are whole, and all alerts."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce

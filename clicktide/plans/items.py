@@ -27,7 +27,9 @@ def item_view_counts(behavior: DataFrame, window: Sliding = ITEM_WINDOW) -> Data
     return sliding_counts(item_views(behavior), ["item_id"], window)
 
 
-def hot_items(behavior: DataFrame, window: Sliding = ITEM_WINDOW, top: int = TOP_ITEMS) -> DataFrame:
+def hot_items(
+    behavior: DataFrame, window: Sliding = ITEM_WINDOW, top: int = TOP_ITEMS
+) -> DataFrame:
     """Rank each window's most viewed items."""
     return Contest(item_views(behavior), "item_id", window, top).board()
 

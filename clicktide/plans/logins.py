@@ -57,8 +57,10 @@ def as_warnings(pairs: DataFrame, within: timedelta) -> DataFrame:
     return pairs.select(seq, "user_id", "first_fail_ts", "last_fail_ts", message.alias("msg"))
 
 
-def fail_bursts(logins: DataFrame, min_failures: int = 2, within: timedelta = FAIL_GAP) -> DataFrame:
-    """Report each failure that starts a stretch of ``within`` with enough failures and nothing else.
+def fail_bursts(
+    logins: DataFrame, min_failures: int = 2, within: timedelta = FAIL_GAP
+) -> DataFrame:
+    """Report each failure from which ``within`` holds enough failures and nothing else.
 
     Attempts are first counted per instant. The look-ahead then runs inside short blocks of time,
     each with a copy of the instants just after it, so an attacked account is many small groups.
@@ -118,7 +120,7 @@ def account_rings(logins: DataFrame) -> DataFrame:
 
 
 def link_distances(logins: DataFrame, flooders: DataFrame) -> DataFrame:
-    """Count the shared addresses between each account and the nearest ``user_id`` of ``flooders``."""
+    """Count the shared addresses between each account and the nearest user in ``flooders``."""
     sources = flooders.select(F.col("user_id").alias("member")).distinct()
     return nearest_sources(_addresses(logins), sources).toDF("user_id", "hops", "nearest_flooder")
 

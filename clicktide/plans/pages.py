@@ -73,7 +73,8 @@ def hot_urls_revised(
 ) -> DataFrame:
     """Give each window's ranking of ``judged_requests`` after its last revision."""
     contest = _contest(judged, window, lateness, top)
-    return contest.rank(level_runs(contest.contenders(), ["url"], {"cnt": lateness.accepted(window)}))
+    runs = level_runs(contest.contenders(), ["url"], {"cnt": lateness.accepted(window)})
+    return contest.rank(runs)
 
 
 def board_versions(
@@ -129,11 +130,16 @@ def heavy_urls(requests: DataFrame, share: float = 0.01) -> DataFrame:
     ``share`` and the cut is made halfway between the two bounds.
     """
     reported, counters = math.ceil(2 / share), math.ceil(32 / share)
-    frequent = F.call_function("approx_top_k", F.col("url"), F.lit(reported), F.lit(counters))
+    sketch = F.expr(f"approx_top_k_accumulate(url, {counters})")
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    frequent = F.expr(f"approx_top_k_estimate({merged}, {reported})")
     return (
         page_requests(requests)
-        .groupBy(utc_day("ts").alias("event_day"))
-        .agg(F.count("*").alias("day_total"), frequent.alias("frequent"))
+        # Merging per five minutes first keeps one task from receiving every sketch of a day.
+        .groupBy(period_start("ts", 5 * MINUTE).alias("start"))
+        .agg(F.count("*").alias("requests"), sketch.alias("sketch"))
+        .groupBy(utc_day("start").alias("event_day"))
+        .agg(F.sum("requests").alias("day_total"), frequent.alias("frequent"))
         .select("event_day", "day_total", F.inline("frequent").alias("url", "cnt_estimate"))
         .where(F.col("cnt_estimate") >= 0.75 * share * F.col("day_total"))
         .select("event_day", "url", "day_total", "cnt_estimate")
@@ -143,7 +149,8 @@ def heavy_urls(requests: DataFrame, share: float = 0.01) -> DataFrame:
 def page_moves(requests: DataFrame, idle: timedelta = 30 * MINUTE) -> DataFrame:
     """Count how often an address went straight ``from_url`` to another ``url`` within ``idle``."""
     visits = page_requests(requests).where(present("ip")).select("seq", "ip", "url", "ts")
-    steps = with_earlier(visits, ["ip"], ["ts", "seq"], from_url=latest("url"), from_ts=latest("ts"))
+    previous = {"from_url": latest("url"), "from_ts": latest("ts")}
+    steps = with_earlier(visits, ["ip"], ["ts", "seq"], **previous)
     moved = (F.col("from_url") != F.col("url")) & (F.col("ts") <= shift("from_ts", idle))
     return steps.where(moved).groupBy("from_url", "url").agg(F.count("*").alias("moves"))
 

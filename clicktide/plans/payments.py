@@ -145,7 +145,8 @@ def settlement_ledger(
     tx_id = F.min_by(empty_to_null(F.col("tx_id")), first_pay).alias("tx_id")
     ledger = materialize(with_status(order_times(orders, tx_id), within), "orders")
     traceable = ledger.where(present("tx_id")).withColumn("seq", F.col("order_id"))
-    traced = with_band_match(traceable, receipts_of(receipts), "tx_id", "pay_ts", "receipt_ts", band)
+    partners = receipts_of(receipts)
+    traced = with_band_match(traceable, partners, "tx_id", "pay_ts", "receipt_ts", band)
     settlement = (
         F.when(F.isnull("pay_ts"), "not_due")
         .when(F.isnull("first_partner_ts"), "missing")

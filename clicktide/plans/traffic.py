@@ -82,7 +82,7 @@ def running_visitors(
 
 
 def repeat_visits(behavior: DataFrame, size: timedelta = HOUR, bits: int = SLOT_BITS) -> DataFrame:
-    """List the visits whose slot was set already. The join is on ``seq``, which cannot be skewed."""
+    """List the visits whose slot was set already. The join is on ``seq``, which has no skew."""
     slotted = slotted_visits(behavior, size, bits)
     firsts = slotted.groupBy("window_end", "slot").agg(F.min("seq").alias("seq"))
     return slotted.join(firsts.select("seq"), "seq", "left_anti").drop("slot")
@@ -105,7 +105,9 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
         return F.struct(F.lit(grain).alias("grain"), key.alias("key"), start.alias("start"))
 
     always = F.lit(None).cast("timestamp")
-    periods = F.array(period("hour", hour, hour), period("day", day, day), period("all", always, day))
+    periods = F.array(
+        period("hour", hour, hour), period("day", day, day), period("all", always, day)
+    )
     return (
         sketches.select(F.inline(periods), "pv", "visitors")
         .groupBy("grain", "key")

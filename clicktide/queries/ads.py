@@ -12,7 +12,8 @@ from clicktide.storage import scratch_folder
 from clicktide.streaming.ads import AdReach, CappedProvinceClicks
 
 _NUMBERED = f"""(
-    SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, ts::DATE ORDER BY seq)::INT AS click_no
+    SELECT *,
+           row_number() OVER (PARTITION BY user_id, ad_id, ts::DATE ORDER BY seq)::INT AS click_no
     FROM {sql.rows("ad_click_log", "true", "user_id", "ad_id")})"""
 
 
@@ -52,7 +53,7 @@ def province_clicks_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_clicks_capped_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped ad clicks per province, kept current by a stream that also warns about floods."""
-    clicks = AD_CLICK_LOG.stream(spark, data_dir)
+    clicks = AD_CLICK_LOG.stream_by_arrival(spark, data_dir)
     return CappedProvinceClicks(clicks, scratch_folder(spark, "provinces")).run_to_end()
 
 
@@ -115,4 +116,5 @@ AD_CLICK_ATTRIBUTION_SQL = f"""
 
 def ad_reach_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's clicks and estimated distinct users per day, kept current by a stream."""
-    return AdReach(AD_CLICK_LOG.stream(spark, data_dir), scratch_folder(spark, "reach")).run_to_end()
+    clicks = AD_CLICK_LOG.stream(spark, data_dir)
+    return AdReach(clicks, scratch_folder(spark, "reach")).run_to_end()

@@ -35,13 +35,14 @@ LOGIN_FAIL_PAIRS_SQL = f"SELECT * FROM {_pairs(_ATTEMPTS, 'ts, seq', '<')}"
 
 def login_fail_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quick failure pairs that a stream finds when it waits six seconds for stragglers."""
-    attempts = LOGIN_LOG.stream(spark, data_dir)
+    attempts = LOGIN_LOG.stream_by_arrival(spark, data_dir)
     return LoginFailPairs(attempts, scratch_folder(spark, "logins")).run_to_end()
 
 
 _TIMELY = f"(FROM {_ATTEMPTS} QUALIFY ts > max(ts) OVER (ORDER BY seq) - INTERVAL 6 SECOND)"
 
-LOGIN_FAIL_PAIRS_STREAM_SQL = f"SELECT {_WARNING}, {_MESSAGE} FROM {_pairs(_TIMELY, 'ts, seq', '<')}"
+LOGIN_FAIL_PAIRS_STREAM_SQL = f"""
+    SELECT {_WARNING}, {_MESSAGE} FROM {_pairs(_TIMELY, "ts, seq", "<")}"""
 
 
 def login_fail_pairs_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ LOGIN_FAIL_PAIRS_ARRIVAL_SQL = f"SELECT * FROM {_pairs(_ATTEMPTS, 'seq', '<=')}"
 
 def login_fail_arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warnings of a stream that reports a second quick failure the moment it arrives."""
-    attempts = LOGIN_LOG.stream(spark, data_dir)
+    attempts = LOGIN_LOG.stream_by_arrival(spark, data_dir)
     return LoginFailArrivals(attempts, scratch_folder(spark, "logins")).run_to_end()
 
 
@@ -85,7 +86,8 @@ LOGIN_FAIL_BURSTS_SQL = f"""
 
 def login_spray_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that fail on five or more accounts within ten minutes, found by a stream."""
-    return LoginSpray(LOGIN_LOG.stream(spark, data_dir), scratch_folder(spark, "spray")).run_to_end()
+    attempts = LOGIN_LOG.stream(spark, data_dir)
+    return LoginSpray(attempts, scratch_folder(spark, "spray")).run_to_end()
 
 
 LOGIN_SPRAY_STREAM_SQL = f"""

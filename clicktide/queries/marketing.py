@@ -58,6 +58,7 @@ CHANNEL_CONVERSION_SQL = f"""
            count(*) FILTER (list_contains(steps, 'PURCHASE')) AS purchasers,
            count(*) FILTER ([s FOR s IN steps IF s IN ('INSTALL', 'UNINSTALL')][-1] = 'INSTALL')
                AS still_installed
-    FROM (SELECT list(channel ORDER BY ts, seq) AS channels, list(behavior ORDER BY ts, seq) AS steps
+    FROM (SELECT list(channel ORDER BY ts, seq) AS channels,
+                 list(behavior ORDER BY ts, seq) AS steps
           FROM {sql.rows("app_events", "true", "user_id")} GROUP BY user_id)
     GROUP BY channel"""

@@ -29,7 +29,8 @@ def _statuses(events: str) -> str:
     return f"""
         SELECT order_id, min(ts) FILTER (event_type = 'create') AS create_ts,
                min(ts) FILTER (event_type = 'pay') AS pay_ts,
-               CASE WHEN create_ts IS NULL THEN 'create_not_found' WHEN pay_ts IS NULL THEN 'timeout'
+               CASE WHEN create_ts IS NULL THEN 'create_not_found'
+                    WHEN pay_ts IS NULL THEN 'timeout'
                     WHEN pay_ts < create_ts + INTERVAL 15 MINUTE THEN 'paid'
                     ELSE 'paid_late' END AS status
         FROM {events} GROUP BY order_id"""
@@ -41,7 +42,7 @@ def order_pay_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_pay_timeout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every creation, whether it is paid in time or should be cancelled, decided by a stream."""
+    """For every creation, whether it is paid in time or to be cancelled, decided by a stream."""
     events = ORDER_LOG.stream(spark, data_dir)
     return OrderTimeouts(events, scratch_folder(spark, "timeouts")).run_to_end()
 

@@ -86,7 +86,8 @@ HOT_URLS_REVISED_SQL = sql.top(
 
 def hot_urls_revised_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five pages, kept current and revised by a stream."""
-    return HotUrls(ACCESS_LOG.stream(spark, data_dir), scratch_folder(spark, "urls")).run_to_end()
+    requests = ACCESS_LOG.stream_by_arrival(spark, data_dir)
+    return HotUrls(requests, scratch_folder(spark, "urls")).run_to_end()
 
 
 HOT_URLS_REVISED_STREAM_SQL = HOT_URLS_REVISED_SQL

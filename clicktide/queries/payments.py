@@ -88,7 +88,8 @@ def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNMATCHED_PAYMENTS_SQL = f"""
-    SELECT seq, order_id, tx_id, ts AS pay_ts, tx_id IN (SELECT tx_id FROM {_RECEIPTS}) AS has_receipt
+    SELECT seq, order_id, tx_id, ts AS pay_ts,
+           tx_id IN (SELECT tx_id FROM {_RECEIPTS}) AS has_receipt
     FROM {_PAYMENTS} AS p ANTI JOIN {_RECEIPTS} AS r ON r.tx_id = p.tx_id AND {_IN_WAIT_BAND}"""
 
 
@@ -137,7 +138,8 @@ ORDER_SETTLEMENT_LEDGER_SQL = f"""
     WITH p AS (
         FROM {sql.rows("order_log", "event_type = 'pay'")}
         QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts, seq) = 1)
-    SELECT order_id, create_ts, pay_ts, nullif(p.tx_id, '') AS tx_id, status, min(r.ts) AS receipt_ts,
+    SELECT order_id, create_ts, pay_ts, nullif(p.tx_id, '') AS tx_id, status,
+           min(r.ts) AS receipt_ts,
            CASE WHEN pay_ts IS NULL THEN 'not_due' WHEN receipt_ts IS NULL THEN 'missing'
                 WHEN bool_or({_IN_WAIT_BAND}) THEN 'timely' ELSE 'off_time' END AS settlement
     FROM ({ORDER_STATUS_SQL}) LEFT JOIN p USING (order_id)

@@ -1,4 +1,4 @@
-"""Queries that learn a model. Those that predict are scored on the last day, which they never see."""
+"""Queries that learn a model. Those that predict are scored on a last day they never saw."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -84,4 +84,5 @@ PARSED_LINES = {
 
 
 def good_lines(feed: str, condition: str = "true") -> str:
-    return f"(SELECT * EXCLUDE (status) FROM {PARSED_LINES[feed]} WHERE status = 'ok' AND {condition})"
+    parsed = PARSED_LINES[feed]
+    return f"(SELECT * EXCLUDE (status) FROM {parsed} WHERE status = 'ok' AND {condition})"

@@ -42,7 +42,7 @@ PAGE_VIEWS_FROM_FILES_SQL = f"SELECT {_HOUR}, count(*) AS pv FROM {_VIEW_LINES}
 
 def page_views_at_close_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's page views as written when it closed, and the views that this missed."""
-    behavior = BEHAVIOR_LOG.stream(spark, data_dir)
+    behavior = BEHAVIOR_LOG.stream_by_arrival(spark, data_dir)
     return PageViewsAtClose(behavior, scratch_folder(spark, "page-views")).run_to_end()
 
 

@@ -34,9 +34,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Give the optimizer's estimate of a DataFrame's size, as shown by ``explain("cost")``."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(df: DataFrame) -> int:
+    """Give the size of the files and caches that a DataFrame reads, without running a job."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
 @contextmanager

@@ -36,7 +36,7 @@ class Outputs:
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def replace_reports(self, label: str, reports: DataFrame) -> None:
-        """Write each window's ``report`` to text files, in time order, with a blank line between."""
+        """Write each window's ``report`` to text files in time order, a blank line after each."""
         blocks = reports.orderBy("window_end").select(F.concat("report", F.lit("\n")))
         blocks.write.mode("overwrite").text((self.root / label).uri)
 

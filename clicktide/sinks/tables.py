@@ -6,7 +6,7 @@ number. That is all these tables rely on. Each has a single writer, and batch nu
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,9 +69,6 @@ class AppendTable(StoredTable):
     def read_with_batches(self) -> DataFrame:
         return self._scan(f"{self.schema}, {BATCH} long")
 
-    def count(self, batch_id: int) -> int:
-        return self.read_with_batches().where(F.col(BATCH) == batch_id).count()
-
 
 class HistoryTable(StoredTable):
     """Appended rows partitioned by time, so that a batch can look back at only what it touches."""
@@ -197,7 +194,7 @@ def distinct_values(df: DataFrame, partition: Column) -> list[int]:
     return [row[0] for row in df.select(partition).distinct().collect()]
 
 
-def empty_frame(spark, schema: str) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """Make a DataFrame that the optimizer knows to be empty, and so removes from joins."""
     fields = StructType.fromDDL(schema)
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]

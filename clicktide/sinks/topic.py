@@ -28,7 +28,7 @@ def producer_options(brokers: str) -> dict[str, str]:
 
 
 def send_records(records: DataFrame, brokers: str) -> int:
-    """Send from every task at once and count what was sent. A retried task sends its share again."""
+    """Send from all tasks at once and count what was sent. A retried task sends its share again."""
     sent = Observation()
     counted = records.observe(sent, F.count("*").alias("records"))
     counted.write.format("kafka").options(**producer_options(brokers)).save()

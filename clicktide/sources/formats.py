@@ -59,8 +59,8 @@ class LineFormat:
         parts = F.split(text, self.separator, len(self.fields) + 1)
         # Filters cannot be pushed through explode. If they could, each would split the line anew.
         good = lines.where(self.is_good(text)).withColumn(text, F.explode(F.array(parts)))
-        places = {name: place for place, name in enumerate(self.fields)}
-        typed = {name: self.fields[name].convert(F.get(text, places[name])) for name in self.columns}
+        texts = {name: F.get(text, place) for place, name in enumerate(self.fields)}
+        typed = {name: self.fields[name].convert(texts[name]) for name in self.columns}
         return good.withColumns(typed).drop(text)
 
     def rejected(self, lines: DataFrame, text: str = "line") -> DataFrame:

@@ -8,38 +8,59 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktide.session import shuffle_partitions
+
+BYTES_PER_TASK = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class Table:
     name: str
     schema: str
 
+    @property
+    def columns(self) -> list[str]:
+        return [field.split()[0] for field in self.schema.split(",")]
+
     def path_in(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(path)
+        """Read a file or folder, without the columns that only its folder names add."""
+        return spark.read.schema(self.schema).parquet(path).select(*self.columns)
 
     def stream_path(
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """Follow a folder, taking its files oldest first. A single file works too."""
-        reader = spark.readStream.schema(self.schema)
+        """Follow a folder and its subfolders, oldest files first. A single file works too.
+
+        Unless ``files_per_batch`` says otherwise, a backlog is taken in batches that give each
+        shuffle partition a share it can hold.
+        """
         if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(as_glob(path))
+            return self._stream(spark, path, maxFilesPerTrigger=files_per_batch)
+        budget = BYTES_PER_TASK * shuffle_partitions(spark)
+        return self._stream(spark, path, maxBytesPerTrigger=budget)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read this table from a folder of tables."""
         return self.read_path(spark, self.path_in(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Stream this table from a folder of tables.
+        """Stream this table from a folder of tables, for a job that takes rows in any order."""
+        return self.stream_path(spark, self.path_in(data_dir))
+
+    def stream_by_arrival(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Stream this table from a folder of tables, for a job that goes by arrival order.
 
-        The files of a stored table need not be in arrival order, so all that are there form one
-        catch-up batch, within which the jobs go by ``seq``.
+        The files of a stored table need not be in that order. So all that are there form one
+        catch-up batch, within which the job orders the rows by ``seq`` across the cluster.
         """
-        return self.stream_path(spark, self.path_in(data_dir))
+        return self._stream(spark, self.path_in(data_dir))
+
+    def _stream(self, spark: SparkSession, path: str, **limit: int) -> DataFrame:
+        reader = spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **limit)
+        return reader.parquet(as_glob(path))
 
 
 def as_glob(path: str) -> str:

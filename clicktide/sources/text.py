@@ -24,7 +24,7 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
 
 
 def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files with each line's split and its ``place`` there, ready for ``number_lines``."""
+    """Read text files with each line's split and its ``place`` there, for ``number_lines``."""
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.session import configured, is_local
 
@@ -64,7 +64,7 @@ class Location:
         return folder
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -93,13 +93,6 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_measured(df: DataFrame, measure: Column, name: str) -> tuple[DataFrame, float]:
-    """Materialize, and take a numeric aggregate of the rows in the same pass; 0 for no rows."""
-    observation = Observation()
-    table = materialize(df.observe(observation, measure.alias("value")), name)
-    return table, observation.get.get("value") or 0
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a DataFrame computed while a block writes it to several outputs."""

@@ -47,7 +47,8 @@ class CappedProvinceClicks(StreamJob):
         super().__init__(dated.unionByName(totals, allowMissingColumns=True), outputs)
         self.window, self.max_clicks = window, max_clicks
         self.blacklist = outputs.append_table(
-            "blacklist", "user_id long, ad_id long, event_day date, seq long, ts timestamp, msg string"
+            "blacklist",
+            "user_id long, ad_id long, event_day date, seq long, ts timestamp, msg string",
         )
         self.counts = outputs.upsert_table(
             "counts",
@@ -57,7 +58,8 @@ class CappedProvinceClicks(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = batch.groupBy(*ads.CAP_KEY).agg((F.max("total") - F.count("seq")).alias("earlier"))
+        before_batch = F.max("total") - F.count("seq")
+        earlier = batch.groupBy(*ads.CAP_KEY).agg(before_batch.alias("earlier"))
         clicks = batch.where(present("seq"))
         # Cutting to the cap first leaves the join no hot key.
         leading = first_arrivals(clicks, ads.CAP_KEY, self.max_clicks + 1, "place")

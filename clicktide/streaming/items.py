@@ -37,17 +37,24 @@ class HotItems(BehaviorTopicJob):
         self.window, self.top = window, top
         day = period_number("window_end", DAY)
         self.panes = self.outputs.upsert_table(
-            "panes", "ts timestamp, item_id long, cnt long", ["ts", "item_id"], period_number("ts", HOUR)
+            "panes",
+            "ts timestamp, item_id long, cnt long",
+            ["ts", "item_id"],
+            period_number("ts", HOUR),
         )
         self.rankings = self.outputs.upsert_table(
-            "rankings", "window_end timestamp, rank int, item_id long, cnt long", ["window_end", "rank"], day
+            "rankings",
+            "window_end timestamp, rank int, item_id long, cnt long",
+            ["window_end", "rank"],
+            day,
         )
         self.reports = self.outputs.upsert_table(
             "reports", "window_end timestamp, report string", ["window_end"], day
         )
 
     def process_events(self, events: DataFrame, batch_id: int) -> None:
-        views = item_views(events).select(period_start("ts", self.window.slide).alias("ts"), "item_id")
+        pane = period_start("ts", self.window.slide)
+        views = item_views(events).select(pane.alias("ts"), "item_id")
         counts = views.groupBy("ts", "item_id").agg(F.count("*").alias("cnt"))
         self.panes.add(counts, batch_id, "cnt")
 

@@ -57,7 +57,9 @@ class StreamJob(ABC):
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Look for new input at an interval, or without one take what is there and stop."""
         spark = self.stream.sparkSession
-        trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
+        trigger = (
+            {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
+        )
         settings = {key: spark.conf.get(key, value) for key, value in STATE_STORE_DEFAULTS.items()}
         with configured(spark, {**settings, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
             return (

@@ -41,7 +41,7 @@ def _attempts(logins: DataFrame) -> DataFrame:
 
 
 class LoginFailPairs(StreamJob):
-    """Write ``warnings`` for failures that are neighbours in event time and less than ``within`` apart.
+    """Write ``warnings`` for neighbouring failures in event time less than ``within`` apart.
 
     An attempt that is ``delay`` or more behind the clock is ignored, so a pair is certain once the
     clock is that far past its second failure. Only the last few seconds of attempts are carried.
@@ -142,8 +142,9 @@ class LoginSpray(StreamJob):
         self.min_accounts = min_accounts
         schema = "window_end timestamp, ip string, accounts long, failures long"
         key = ["window_end", "ip"]
-        self.tallies = outputs.upsert_table("tallies", schema, key, period_number("window_end", HOUR))
-        self.alerts = outputs.upsert_table("alerts", schema, key, period_number("window_end", DAY))
+        hour, day = period_number("window_end", HOUR), period_number("window_end", DAY)
+        self.tallies = outputs.upsert_table("tallies", schema, key, hour)
+        self.alerts = outputs.upsert_table("alerts", schema, key, day)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         gains = batch.groupBy("window_end", "ip").agg(

@@ -75,7 +75,8 @@ class OrderTimeouts(VerdictJob):
         hours = distinct_values(batch, self.history.partition)
         affected = periods_near(hours, HOUR, before=self.within)
         nearby = self.history.before(batch_id, periods_near(affected, HOUR, after=self.within))
-        related = lookup_join(nearby, batch.select("order_id").distinct(), ["order_id"], "left_semi")
+        touched = batch.select("order_id").distinct()
+        related = lookup_join(nearby, touched, ["order_id"], "left_semi") if batch_id else nearby
         due = F.when(F.col("status") == TIMEOUT, shift("create_ts", self.within))
         verdicts = (
             pay_timeouts(batch.unionByName(related.select(*batch.columns)), self.within)

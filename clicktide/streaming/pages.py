@@ -19,7 +19,7 @@ _REQUEST = "seq long, ip string, user_id string, url string, ts timestamp"
 
 
 class HotUrls(StreamJob):
-    """Keep each window's page ``counts`` and ``rankings``, and divert requests that are too ``late``.
+    """Keep each window's page ``counts`` and ``rankings``, and divert what comes too ``late``.
 
     All page requests also go to ``requests``. Counts only grow, so a window's new ranking is found
     among its stored ranking and the counts that a batch changed.

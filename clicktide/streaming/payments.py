@@ -50,13 +50,15 @@ class Reconciliation(VerdictJob):
             "tx_id string, status string, order_id long, pay_ts timestamp,"
             " pay_channel string, receipt_ts timestamp",
             key="tx_id",
-            routes={name: status == name for name in (MATCHED, UNMATCHED_PAYMENT, UNMATCHED_RECEIPT)},
+            routes={
+                name: status == name for name in (MATCHED, UNMATCHED_PAYMENT, UNMATCHED_RECEIPT)
+            },
             clocks=clocks,
         )
 
 
 class ReceiptMatches(StreamJob):
-    """Append every payment with every receipt in its band to ``matched``, by a stream-stream join."""
+    """Append each payment with each receipt in its band to ``matched``, by a join of streams."""
 
     output_mode = "append"
 

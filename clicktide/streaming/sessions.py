@@ -41,7 +41,8 @@ class VisitorSessions(StreamJob):
         ):
             merged = stitch_sessions(fragments.unionByName(stored), self.idle)
             retractions = stored.withColumn("retracted", F.lit(True))
-            self.sessions.append(merged.withColumn("retracted", F.lit(False)).union(retractions), batch_id)
+            changes = merged.withColumn("retracted", F.lit(False)).union(retractions)
+            self.sessions.append(changes, batch_id)
 
     def result(self) -> DataFrame:
         return current_rows(self.sessions.read_with_batches(), SESSION_KEY)

@@ -30,7 +30,7 @@ class TopicJob(StreamJob):
 
     @staticmethod
     def records(batch: DataFrame) -> DataFrame:
-        """Give one row per record, with its ``deliveries`` in this batch and whether it ``is_new``."""
+        """Give each record once, with its ``deliveries`` in the batch and whether it ``is_new``."""
         return batch.groupBy(*RECORD_KEY).agg(
             F.max("payload").alias("payload"),
             F.count_if(~F.col("is_new")).alias("deliveries"),

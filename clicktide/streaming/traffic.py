@@ -48,7 +48,8 @@ class HourlyTraffic(StreamJob):
         retention: timedelta | None = None,
     ) -> None:
         outputs = Outputs(behavior.sparkSession, output, "traffic-stream")
-        viewed = expiring(views(behavior).select(window_end(size), "user_id"), "window_end", retention)
+        viewed = views(behavior).select(window_end(size), "user_id")
+        viewed = expiring(viewed, "window_end", retention)
         super().__init__(with_first_sightings(viewed, ["window_end", "user_id"]), outputs)
         self.counts = outputs.upsert_table(
             "counts",
@@ -115,7 +116,7 @@ class RunningVisitors(StreamJob):
 
 
 class PageViewsAtClose(StreamJob):
-    """Write each window's ``pv`` once, when an event closes it, and count later views as ``missed``.
+    """Write each window's ``pv`` once, when an event closes it; later views count as ``missed``.
 
     The first event at or after the window's end plus ``delay`` closes it.
     """

@@ -12,7 +12,7 @@ from clicktide.sources import tables
 from tests.support import at
 
 IDS = [1, 2, 3, 7, -7, 0, 2**63 - 1, -(2**63)]
-URLS = ["/", "/a", "/A", "/b?x=1", "/é", "/é", "/～", "/🎁", "", "/a.css", "/a.css?v=1"]
+URLS = ["/", "/a", "/A", "/b?x=1", "/é", "/e\u0301", "/～", "/🎁", "", "/a.css", "/a.css?v=1"]
 URLS += ["/a.PNG", "/x?f=a.png", "/a.js\n"]
 ADDRESSES = ["192.0.2.1", "192.0.2.2", "192.0.2.1 ", "2001:db8::1", ""]
 STEPS = [0, 0, 0, 0.000001, 0.25, 1, 1, 1, 2, 3, 5]
@@ -21,7 +21,7 @@ LAGS = [1, 2, 5, 6, 7, 30, 61, 62, 300, 661, 700, 4000]
 BEFORE_1970 = datetime(1969, 12, 31, 23, 59, 58, 500_000, tzinfo=UTC)
 
 # Deliberately damaged fields.
-BAD_NUMBERS = ["", " 7", "7 ", "7.0", "+7", "007", "-0", "--7", "٧", "7 ", "1e3", '"7"', "n/a"]
+BAD_NUMBERS = ["", " 7", "7 ", "7.0", "+7", "007", "-0", "--7", "٧", "7\u2028", "1e3", '"7"', "n/a"]
 BAD_NUMBERS += [str(2**31), str(2**63), "0" * 30 + "7", "1741478400000", "9999999999", "17"]
 BAD_LOG_TIMES = ["30/02/2025:00:00:00", "9/03/2025:00:00:00", "09/03/2025:24:00:00", ""]
 BAD_LOG_TIMES += ["09/03/2025:00:00:60", "09/Mar/2025:00:00:00", "29/02/2024:02:30:00"]
@@ -68,7 +68,8 @@ class _Maker:
         events, receipts = [], []
         for order_id, created in enumerate(self.times(120)):
             start = (created - at(0)).total_seconds()
-            events += [(order_id, "create", "", at(start + n)) for n in range(self.pick([0, 1, 1, 2]))]
+            creations = range(self.pick([0, 1, 1, 2]))
+            events += [(order_id, "create", "", at(start + repeat)) for repeat in creations]
             for _ in range(self.pick([0, 1, 1, 2])):
                 paid = start + self.pick([-5, 0, 0, 1, 60, 899.999999, 900, 901, 5000])
                 tx_id = self.pick([f"t{order_id}"] * 4 + [f"T{order_id}", "t0", "t0", " ", ""])
@@ -86,7 +87,8 @@ class _Maker:
         *values, ts = ("" if value is None else value for value in row[1:])
         fields = [str(value).replace("\n", "") for value in values]
         if feed == "access":
-            time = self.pick(BAD_LOG_TIMES) if self.chance(0.1) else ts and f"{ts:%d/%m/%Y:%H:%M:%S}"
+            time = ts and f"{ts:%d/%m/%Y:%H:%M:%S}"
+            time = self.pick(BAD_LOG_TIMES) if self.chance(0.1) else time
             fields, separator = [*fields[:2], "-", time, "+0800", *fields[2:]], " "
         else:
             fields, separator = [*fields, ts and str(int(ts.timestamp()))], ","
@@ -97,7 +99,7 @@ class _Maker:
         return self.pick(damaged) if self.chance(0.1) else text
 
     def landed_lines(self, feeds: dict[str, list[tuple]]) -> list[tuple]:
-        lines = [("mystery", "mystery/0", 1, "1,2,3"), ("receipt", "whole", 1, "t1,card,1741478400")]
+        lines = [("mystery", "other", 1, "1,2,3"), ("receipt", "whole", 1, "t1,card,1741478400")]
         for feed, rows in feeds.items():
             for index, row in enumerate(rows):
                 lines.append((feed, f"{feed}/{index % 3}", index // 3 + 1, self.line(feed, row)))
@@ -121,12 +123,12 @@ def make_tables(seed: int) -> dict[tables.Table, list[tuple]]:
     def code(index: int, *usual: str) -> str:
         return make.code(list(usual), index, size)
 
+    behaviors, methods = ("pv", "pv", "cart", "buy", "fav"), ("GET", "GET", "POST")
     behavior = make.records(
-        size,
-        lambda i: (pick(IDS), pick(IDS), pick([1, 2, -3]), code(i, "pv", "pv", "cart", "buy", "fav")),
+        size, lambda i: (pick(IDS), pick(IDS), pick([1, 2, -3]), code(i, *behaviors))
     )
     access = make.records(
-        size, lambda i: (pick(ADDRESSES), pick(["-", "7"]), code(i, "GET", "GET", "POST"), pick(URLS))
+        size, lambda i: (pick(ADDRESSES), pick(["-", "7"]), code(i, *methods), pick(URLS))
     )
     app = make.records(
         size,
@@ -140,7 +142,8 @@ def make_tables(seed: int) -> dict[tables.Table, list[tuple]]:
         size, lambda i: (pick(IDS[:4]), pick([1, -1]), code(i, "north", "süd"), "town")
     )
     logins = make.records(
-        size, lambda i: (pick(IDS[:2] * 3 + IDS), pick(ADDRESSES), code(i, "fail", "fail", "success"))
+        size,
+        lambda i: (pick(IDS[:2] * 3 + IDS), pick(ADDRESSES), code(i, "fail", "fail", "success")),
     )
     orders, receipts = make.orders_and_receipts()
     feeds = {"behavior": behavior, "access": access, "ad_click": clicks, "login": logins}

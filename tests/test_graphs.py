@@ -49,7 +49,7 @@ def expected_distances(memberships, sources):
 
 def test_components_of_a_long_chain_a_hub_and_loners(spark):
     chain = random.Random(0).sample(range(-5000, 5000), 1000)
-    memberships = [(member, f"link {i}") for i, pair in enumerate(pairwise(chain)) for member in pair]
+    memberships = [(member, f"link {pair}") for pair in pairwise(chain) for member in pair]
     memberships += [(member, "gateway") for member in range(10_000, 11_000)]
     memberships += [(2**63 - 1, "home"), (-(2**63), "flat"), (-(2**63), "office")]
     result = connected_components(frame(spark, "member long, group string", memberships))

@@ -18,6 +18,7 @@ from clicktide.sources.text import read_numbered_lines, stream_lines
 from tests.support import Inbox, at, feed, rows_of
 
 BEHAVIOR_LINES = ["1,7,1,pv,60", "2,7,1,pv,61", "", "+2,8,1,pv,62", "3,8,1,buy,63"]
+ACCESS_LINE = "192.0.2.1 - - 09/03/2025:02:30:00 +0800 GET /"
 
 
 @pytest.fixture
@@ -53,24 +54,25 @@ def test_hot_items_writes_reports_and_quarantine_and_a_rerun_replaces_them(
 
 
 @pytest.mark.parametrize(
-    ("command", "lines", "settings", "column", "values"),
+    ("command", "lines", "column", "values"),
     [
-        ("page-views", BEHAVIOR_LINES, ["--size", "2s"], "pv", [1, 2]),
-        ("unique-visitors", BEHAVIOR_LINES, [], "uv", [2]),
-        ("hot-urls", ["a - - 09/03/2025:02:30:00 +0800 GET /"], ["--window", "5s/5s"], "window_end", [at(9005)]),
-        ("province-clicks", ["1,1,,town,5", "1,1,,town,6"], ["--window", "1m/1m"], "cnt", [2]),
-        ("login-failures", ["1,a,fail,0", "1,a,fail,4", "1,a,fail,9"], ["--within", "4s"], "seq", [2]),
-        ("order-timeouts", ["1,create,,0", "1,pay,t,60"], ["--within", "1m"], "status", ["timeout"]),
+        ("page-views --size 2s", BEHAVIOR_LINES, "pv", [1, 2]),
+        ("unique-visitors", BEHAVIOR_LINES, "uv", [2]),
+        ("hot-urls --window 5s/5s", [ACCESS_LINE], "window_end", [at(9005)]),
+        ("province-clicks --window 1m/1m", ["1,1,,town,5", "1,1,,town,6"], "cnt", [2]),
+        ("login-failures --within 4s", ["1,a,fail,0", "1,a,fail,4", "1,a,fail,9"], "seq", [2]),
+        ("order-timeouts --within 1m", ["1,create,,0", "1,pay,t,60"], "status", ["timeout"]),
     ],
 )
-def test_file_jobs_take_their_thresholds(run, deliver, command, lines, settings, column, values):
-    result = run(command, "--input", deliver("in/a.txt", lines), *settings)
+def test_file_jobs_take_their_thresholds(run, deliver, command, lines, column, values):
+    result = run(*command.split(), "--input", deliver("in/a.txt", lines))
     assert rows_of(result, column) == list(zip(values))
 
 
 def test_receipts_are_matched_across_two_inputs_and_shown_under_a_label(run, deliver, capsys):
     orders, receipts = deliver("o/a.csv", ["1,pay,t,100"]), deliver("r/a.csv", ["t,card,109"])
-    run("match-receipts", "--orders", orders, "--receipts", receipts, "--band", "0s/9s", "--show", 5)
+    inputs = ["--orders", orders, "--receipts", receipts]
+    run("match-receipts", *inputs, "--band", "0s/9s", "--show", 5)
     assert "|match-receipts|1      |1          |t    |" in capsys.readouterr().out
 
 
@@ -100,7 +102,9 @@ def test_every_command_explains_itself(command, capsys):
     assert "--output" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("value", [90 * SECOND, Sliding(MINUTE, SECOND / 2), Band(0 * SECOND, MINUTE)])
+@pytest.mark.parametrize(
+    "value", [90 * SECOND, Sliding(MINUTE, SECOND / 2), Band(0 * SECOND, MINUTE)]
+)
 def test_settings_read_back_as_written(value):
     assert parse_setting(type(value), format_setting(value)) == value
 
@@ -138,6 +142,14 @@ def test_ingest_loads_each_file_once(spark, run, deliver, output):
     assert (Path(bad.file_name).name, bad.line_no, bad.line) == ("a.csv", 2, "x,a,fail,5")
 
 
+def test_ingested_text_feeds_a_stream_load_by_load(run, deliver, tmp_path, output):
+    for name in ("a", "b"):
+        run("ingest", "--feed", "login", "--input", deliver(f"in/{name}.csv", ["1,a,fail,5"]))
+        source = ["--input", f"{output}/records"]
+        warnings = run("login-arrivals-stream", *source, into=str(tmp_path / "live"))
+    assert rows_of(warnings, "seq", "user_id") == [(2, 1)]
+
+
 def test_a_load_that_loses_rows_fails_and_can_be_repeated(spark, output, monkeypatch):
     lines = feed(spark, LANDED_LINES, [("login", "a", 1, "1,a,fail,5"), ("login", "a", 2, "")])
     nothing = LOGIN.accepted(lines).limit(0)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,16 +44,15 @@ def test_with_earlier_equals_a_sequential_scan(spark, keys, reverse):
     for seq, key, _, value in sorted(rows, key=lambda row: (row[2], row[0]), reverse=reverse):
         before = seen.setdefault(tuple({"key": key, "seq": seq}[name] for name in keys), [])
         last = before[-1] if before else None
-        expected.append((seq, last, max(before, default=None), min(before, default=None), sum(before)))
+        extremes = max(before, default=None), min(before, default=None)
+        expected.append((seq, last, *extremes, sum(before)))
         before += [] if value is None else [value]
     assert result.columns == [*df.columns, *folds]
     assert_same_rows(rows_of(result, "seq", *folds), expected)
 
 
 def test_a_flood_of_copies_is_cut_into_small_pieces(spark):
-    rows = spark.range(90_000).select(
-        F.col("id").alias("seq"), F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
-    )
+    rows = spark.range(90_000).selectExpr("id AS seq", "if(id % 3 = 0, -1, id) AS key")
     order = [F.lit(0).cast("long"), F.col("seq")]
     hot = HotKeys.find(rows, ["key"], order)
     sizes = hot.with_piece(rows, ["key"], order).where("key = -1").groupBy(PIECE).count()
@@ -83,7 +83,8 @@ def test_salted_join_refuses_to_repeat_the_copied_side(spark):
 def test_first_arrivals_on_both_sides_of_sparks_limit(spark, threshold):
     rows = skewed_rows()
     with configured(spark, {GROUP_LIMIT_THRESHOLD: threshold}):
-        result = rows_of(first_arrivals(frame(spark, SKEWED_SCHEMA, rows), ["key"], 40, "n"), "seq", "n")
+        firsts = first_arrivals(frame(spark, SKEWED_SCHEMA, rows), ["key"], 40, "n")
+        result = rows_of(firsts, "seq", "n")
     counts, expected = Counter(), []
     for seq, key, _, _ in rows:
         counts[key] += 1
@@ -102,8 +103,10 @@ def test_sliding_counts_and_their_top(spark, size, slide):
     for key, ts in events:
         first_end = ts + timedelta(seconds=slide - ts.timestamp() % slide)
         expected.update((first_end + step * SECOND, key) for step in range(0, size, slide))
-    df, window = frame(spark, "key long, ts timestamp", events), Sliding(size * SECOND, slide * SECOND)
-    assert rows_of(sliding_counts(df, ["key"], window)) == sorted((*k, n) for k, n in expected.items())
+    df = frame(spark, "key long, ts timestamp", events)
+    window = Sliding(size * SECOND, slide * SECOND)
+    counts = sorted((*place, count) for place, count in expected.items())
+    assert rows_of(sliding_counts(df, ["key"], window)) == counts
 
     ranks, board = Counter(), []
     for (end, key), count in sorted(expected.items(), key=lambda item: (-item[1], item[0])):
@@ -151,7 +154,8 @@ def test_band_operators_equal_all_pairs(spark, before, after):
         for other, other_key, other_ts in right
         if key == other_key and -band.before <= other_ts - ts <= band.after
     ]
-    joined = band_join(lefts, rights.withColumnRenamed("seq", "other"), "key", "ts", "other_ts", band)
+    others = rights.withColumnRenamed("seq", "other")
+    joined = band_join(lefts, others, "key", "ts", "other_ts", band)
     assert rows_of(joined, "seq", "other") == pairs
 
     judged = with_band_match(lefts, rights, "key", "ts", "other_ts", band)
@@ -161,6 +165,13 @@ def test_band_operators_equal_all_pairs(spark, before, after):
     ]
 
 
+def test_band_join_salts_floods_on_both_sides_and_keeps_every_pair(spark):
+    left = frame(spark, "seq long, key string, ts timestamp", [(n, "a", at(0)) for n in range(60)])
+    right = left.toDF("other", "key", "other_ts")
+    joined = band_join(left, right, "key", "ts", "other_ts", Band(SECOND, SECOND))
+    assert rows_of(joined, "seq", "other") == list(product(range(60), repeat=2))
+
+
 @pytest.mark.parametrize("bits", [1, 12, 29])
 def test_visitor_slot_is_the_running_hash(spark, bits):
     ids = [0, 7, -7, 2**63 - 1, -(2**63), *((-3) ** power for power in range(40))]

@@ -15,7 +15,8 @@ SCHEMA = "day long, key string, cnt long"
 
 @pytest.fixture
 def counts(spark, output):
-    return Outputs(spark, output, "test").upsert_table("counts", SCHEMA, ["day", "key"], F.col("day"))
+    outputs = Outputs(spark, output, "test")
+    return outputs.upsert_table("counts", SCHEMA, ["day", "key"], F.col("day"))
 
 
 def files_in(folder):

@@ -39,7 +39,8 @@ from tests.support import Inbox, assert_matches_sql
 SQL = {name: sql_of(query) for name, query in all_queries().items()}
 # With a handful of users a sketch is exact.
 SQL["exact_reach"] = f"""
-    SELECT ad_id, event_day, total_clicks, users AS reach_estimate FROM ({SQL["ad_fraud_impact"]})"""
+    SELECT ad_id, event_day, total_clicks, users AS reach_estimate
+    FROM ({SQL["ad_fraud_impact"]})"""
 
 # Job, its feeds, the query that states its result, and those that state its other outputs.
 CASES = [
@@ -91,7 +92,8 @@ def test_result_survives_batches_restarts_and_failures(spark, tmp_path, output,
 
     def new_job():
         if tables == [BEHAVIOR_TOPIC]:
-            return job_class(spark, Subscription(stored=str(inboxes[0].path), start=EARLIEST), output)
+            subscription = Subscription(stored=str(inboxes[0].path), start=EARLIEST)
+            return job_class(spark, subscription, output)
         return job_class(*(inbox.stream() for inbox in inboxes), output)
 
     deliver(0)

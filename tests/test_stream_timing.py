@@ -1,4 +1,4 @@
-"""When streams write what: after each batch, at deadlines, on late events and at the input's end."""
+"""When streams write what: after each batch, at deadlines, on late events and at the end."""
 
 import pytest
 
@@ -49,7 +49,9 @@ def after(job, inbox, *events):
     return job.result()
 
 
-@pytest.mark.parametrize(("job_class", "unpaid"), [(OrderStatus, "other"), (OrderTimeouts, "timeout")])
+@pytest.mark.parametrize(
+    ("job_class", "unpaid"), [(OrderStatus, "other"), (OrderTimeouts, "timeout")]
+)
 def test_a_timeout_needs_only_the_clock_and_a_late_payment_takes_it_back(
     spark, tmp_path, output, job_class, unpaid
 ):
