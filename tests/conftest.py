@@ -1,6 +1,7 @@
 """One local Spark session and the folders of tables that the tests read."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,9 +13,10 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
         # Half an hour off UTC, with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -51,3 +53,28 @@ def empty_dir(odd_tables, tmp_path_factory):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def started_cases(spark):
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, spark, started_cases):
+    """Run ``check(session, **parameters)`` for this case while the test's next cases run too.
+
+    Small Spark jobs mostly wait, so overlapping them saves many minutes. Each gets its own session.
+    """
+    pool, outcomes = started_cases
+
+    def run(check):
+        if request.node not in outcomes:
+            for case in request.session.items:
+                if case.function is request.function:
+                    outcomes[case] = pool.submit(check, spark.newSession(), **case.callspec.params)
+        outcomes[request.node].result()
+
+    return run

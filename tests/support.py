@@ -102,7 +102,8 @@ def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> int:
         difference = f"SELECT {values} FROM {one} EXCEPT ALL SELECT {values} FROM {other} LIMIT 5"
         return connection.sql(difference).fetchall()
 
-    assert (only_in("actual", "expected"), only_in("expected", "actual")) == ([], [])
+    extra, missing = only_in("actual", "expected"), only_in("expected", "actual")
+    assert not extra and not missing, f"extra rows: {extra}, missing rows: {missing}"
     return len(actual)
 
 

@@ -34,8 +34,11 @@ def distances(neighbours, start):
 
 
 def expected_components(memberships):
-    neighbours = neighbours_of(memberships)
-    rings = {member: distances(neighbours, member) for member in neighbours}
+    neighbours, rings = neighbours_of(memberships), {}
+    for member in neighbours:
+        if member not in rings:
+            ring = distances(neighbours, member)
+            rings.update(dict.fromkeys(ring, ring))
     return sorted((member, min(ring), len(ring)) for member, ring in rings.items())
 
 

@@ -4,40 +4,47 @@ import pytest
 
 from clicktide.operators.contenders import PRUNING_THRESHOLD
 from clicktide.queries.catalog import all_queries, sql_of
-from clicktide.session import configured
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
+LEADERBOARDS = [
+    "hot_items_by_category",
+    "hot_items_without_flooders",
+    "hot_items_topic_stream",
+    "hot_urls_revised",
+    "hot_urls_revised_stream",
+]
 
 
-@pytest.mark.parametrize("tables", ["shop_dir", "odd_dir"])
+def compare(spark, name, data_dir):
+    return assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(QUERIES[name]))
+
+
+@pytest.mark.parametrize("tables", ["shop", "odd"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
-    assert assert_matches_sql(result, data_dir, sql_of(QUERIES[name])) > 0
+def test_query_matches_its_sql(side_by_side, shop_dir, odd_dir, name, tables):
+    def check(spark, name, tables):
+        assert compare(spark, name, {"shop": shop_dir, "odd": odd_dir}[tables]) > 0
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, empty_dir, sql_of(QUERIES[name]))
-    else:
-        assert result.isEmpty()
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "hot_items_by_category",
-        "hot_items_without_flooders",
-        "hot_items_topic_stream",
-        "hot_urls_revised",
-        "hot_urls_revised_stream",
-    ],
-)
-def test_leaderboards_are_the_same_when_pruned_like_large_inputs(spark, shop_dir, name):
-    with configured(spark, {PRUNING_THRESHOLD: "0"}):
-        assert_matches_sql(QUERIES[name](spark, shop_dir), shop_dir, sql_of(QUERIES[name]))
+def test_query_runs_on_empty_tables(side_by_side, empty_dir, name):
+    def check(spark, name):
+        if name in STATED:
+            compare(spark, name, empty_dir)
+        else:
+            assert QUERIES[name](spark, empty_dir).isEmpty()
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("name", LEADERBOARDS)
+def test_leaderboards_are_the_same_when_pruned_like_large_inputs(side_by_side, shop_dir, name):
+    def check(spark, name):
+        spark.conf.set(PRUNING_THRESHOLD, "0")
+        assert compare(spark, name, shop_dir) > 0
+
+    side_by_side(check)

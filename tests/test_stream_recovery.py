@@ -81,9 +81,16 @@ CUTS = [(0, 0.2, 0.45, 0.7, 1), (0, 0.4, 0.42, 0.5, 1)]
 
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case[0].__name__)
-def test_result_survives_batches_restarts_and_failures(spark, tmp_path, output, odd_tables, case):
-    job_class, tables, query, side_outputs = case
-    inboxes = [Inbox(spark, tmp_path, table) for table in tables]
+def test_result_survives_batches_restarts_and_failures(
+    side_by_side, tmp_path_factory, odd_tables, case
+):
+    root = tmp_path_factory.getbasetemp()
+    side_by_side(lambda spark, case: replay(spark, root / case[0].__name__, odd_tables, *case))
+
+
+def replay(spark, folder, odd_tables, job_class, tables, query, side_outputs):
+    output = str(folder / "output")
+    inboxes = [Inbox(spark, folder, table) for table in tables]
 
     def deliver(turn):
         for inbox, cuts in zip(inboxes, CUTS):
@@ -114,6 +121,6 @@ def test_result_survives_batches_restarts_and_failures(spark, tmp_path, output,
     deliver(2)
     deliver(3)
     job = new_job()
-    assert assert_matches_sql(job.run_to_end(), str(tmp_path), SQL[query]) > 0
+    assert assert_matches_sql(job.run_to_end(), str(folder), SQL[query]) > 0
     for label, side_query in side_outputs.items():
-        assert assert_matches_sql(getattr(job, label).read(), str(tmp_path), SQL[side_query]) > 0
+        assert assert_matches_sql(getattr(job, label).read(), str(folder), SQL[side_query]) > 0
