@@ -165,6 +165,7 @@ COMMANDS = {
     "sessions-stream": StreamCommand(sessions.VisitorSessions, input=BEHAVIOR_LOG),
     "channel-counts-stream": StreamCommand(marketing.ChannelCounts, input=APP_EVENTS),
     "total-counts-stream": StreamCommand(marketing.TotalCounts, input=APP_EVENTS),
+    "province-clicks-stream": StreamCommand(ads.ProvinceClicksAtClose, input=AD_CLICK_LOG),
     "capped-clicks-stream": StreamCommand(ads.CappedProvinceClicks, input=AD_CLICK_LOG),
     "ad-reach-stream": StreamCommand(ads.AdReach, input=AD_CLICK_LOG),
     "login-pairs-stream": StreamCommand(logins.LoginFailPairs, input=LOGIN_LOG),

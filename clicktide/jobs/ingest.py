@@ -63,7 +63,8 @@ def ingest(lines: DataFrame, output: str, *, feed: LineFormat) -> DataFrame:
             quarantine.append(feed.rejected(lines), load)
             written = (table.read_with_batches().select(BATCH) for table in (records, quarantine))
             check_counts(line_count, DataFrame.union(*written).where(F.col(BATCH) == load).count())
-            files.append(delivered, load)
+            # One small file, so that a load's files are listed all together or not at all.
+            files.append(delivered.repartition(1), load)
 
     good = records.read().select("seq", F.lit(OK).alias("status"), *feed.columns)
     bad = quarantine.read().select("seq", F.col("reason").alias("status"))
@@ -96,7 +97,8 @@ def publish_lines(
     if brokers:
         written = send_records(records, brokers)
     else:
-        records = store_records(records, Outputs(lines.sparkSession, output, "publish"), topic)
+        outputs = Outputs(lines.sparkSession, output, "publish")
+        records = store_records(records, outputs, topic).select(*records.columns)
         written = records.count()
     check_counts(lines.count(), written)
-    return records.select(*records.columns[:3]).toDF("topic", "record_key", "payload")
+    return records

@@ -29,7 +29,7 @@ def merge_hourly_traffic(behavior: DataFrame, output: str, *, load: int) -> Data
     ``visitors`` remembers who was counted in each hour, so that only newcomers raise ``uv``.
     ``previous_uv`` is the count before the latest load, null for an hour that it added.
     """
-    outputs = Outputs(behavior.sparkSession, output, "hourly-traffic")
+    outputs = Outputs(behavior.sparkSession, output, "merge-traffic")
     visitor, day = ["window_end", "user_id"], period_number("window_end", DAY)
     counted = outputs.history_table("visitors", "window_end timestamp, user_id long", day)
     counts = outputs.upsert_table(
@@ -73,7 +73,8 @@ def merge_order_status(
     ``previous_status`` is the status before the latest load. ``buckets`` must stay the same for
     the life of the table; a large bucket is still written by many tasks.
     """
-    statuses = Outputs(orders.sparkSession, output, f"order-status-{buckets}-buckets").upsert_table(
+    outputs = Outputs(orders.sparkSession, output, "merge-orders", within, buckets)
+    statuses = outputs.upsert_table(
         "orders",
         "order_id long, create_ts timestamp, pay_ts timestamp,"
         " status string, previous_status string",

@@ -65,5 +65,5 @@ def score_floods(
 
 
 def _save(outputs: Outputs, model: PipelineModel, scores: DataFrame) -> DataFrame:
-    model.write().overwrite().save((outputs.root / "model").uri)
+    model.write().overwrite().save(outputs.folder("model").uri)
     return outputs.replace("scores", scores)

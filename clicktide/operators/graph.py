@@ -30,7 +30,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         hubs = HotKeys.find(edges, ["node"])
         leaders = materialize(_leaders(edges, hubs, seed=len(merges)), "leaders")
-        edges = materialize(_contract(edges, leaders, hubs), "edges")
+        edges = materialize(_collapse(edges, leaders, hubs), "edges")
         merges.append(leaders)
 
     members = memberships.select(F.col("member").alias("node")).distinct()
@@ -121,7 +121,7 @@ def _leaders(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
+def _collapse(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     """Replace both ends of every edge by their leaders, turning the edge over in between."""
     for _ in range(2):
         edges = salted_join(edges, leaders, ["node"], hot=hubs).select(

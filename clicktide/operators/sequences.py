@@ -94,7 +94,8 @@ def with_earlier(
         .groupBy(*keys, PIECE)
         .agg(*(fold.summary(F.array(*position)).alias(name) for name, fold in folds.items()))
     )
-    earlier_pieces = _rows_before(keys, [PIECE])
+    # The summaries are few. The always-true key keeps Spark from warning about one partition.
+    earlier_pieces = _rows_before([*keys, F.col(PIECE) >= 0], [PIECE])
     carried = (fold.running(name).over(earlier_pieces).alias(name) for name, fold in folds.items())
     carries = summaries.select(piece, F.struct(*carried).alias("_carry"))
 
@@ -134,6 +135,8 @@ def _sortable(df: DataFrame, column: str, reverse: bool) -> Column:
     return F.bitwise_not(number) if reverse else number
 
 
-def _rows_before(keys: Sequence[str], order: Sequence[str], reverse: bool = False) -> WindowSpec:
+def _rows_before(
+    keys: Sequence[Column | str], order: Sequence[str], reverse: bool = False
+) -> WindowSpec:
     ordered = Window.partitionBy(*keys).orderBy(*map(F.desc if reverse else F.asc, order))
     return ordered.rowsBetween(Window.unboundedPreceding, -1)

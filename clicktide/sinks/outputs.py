@@ -1,5 +1,6 @@
 """A job's output folder, with one subfolder per label."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,27 +11,38 @@ from clicktide.storage import Location
 
 OWNER_FILE = "_job"
 
+_FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+
 
 class Outputs:
     """The labelled outputs of one job.
 
     A rerun replaces the job's own outputs. To keep that from ever hitting other data, a job only
-    accepts a folder that is new, empty or marked as its own.
+    accepts a folder that is new, empty or marked as its own. A job that builds on its earlier
+    outputs also names the ``settings`` that they depend on, and is refused if those change.
     """
 
-    def __init__(self, spark: SparkSession, root: str, job: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, job: str, *settings: object) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        owner = self.root / OWNER_FILE
+        owner, identity = self.root / OWNER_FILE, " ".join(map(str, (job, *settings)))
         entries = self.root.children()
         if not entries:
-            owner.write_note(job)
-        elif OWNER_FILE not in entries or owner.read_note() != job:
+            owner.write_note(identity)
+        elif OWNER_FILE not in entries:
             raise ValueError(f"{root} holds files that the job {job} did not write")
+        elif owner.read_note() != identity:
+            raise ValueError(f"{root} belongs to '{owner.read_note()}', not to '{identity}'")
+
+    def folder(self, label: str) -> Location:
+        """Give a label's folder, which cannot lie outside the job's own."""
+        if not all(map(_FOLDER_NAME.fullmatch, label.split("/"))):
+            raise ValueError(f"{label!r} cannot name an output")
+        return self.root / label
 
     def replace(self, label: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a whole result in place of the last run's, and return it as stored."""
-        path = (self.root / label).uri
+        path = self.folder(label).uri
         writer = df.write.option("partitionOverwriteMode", "static")
         writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -38,18 +50,18 @@ class Outputs:
     def replace_reports(self, label: str, reports: DataFrame) -> None:
         """Write each window's ``report`` to text files in time order, a blank line after each."""
         blocks = reports.orderBy("window_end").select(F.concat("report", F.lit("\n")))
-        blocks.write.mode("overwrite").text((self.root / label).uri)
+        blocks.write.mode("overwrite").text(self.folder(label).uri)
 
     def append_table(self, label: str, schema: str) -> AppendTable:
-        return AppendTable(self.root / label, schema)
+        return AppendTable(self.folder(label), schema)
 
     def history_table(self, label: str, schema: str, partition: Column) -> HistoryTable:
-        return HistoryTable(self.root / label, schema, partition)
+        return HistoryTable(self.folder(label), schema, partition)
 
     def upsert_table(
         self, label: str, schema: str, keys: Sequence[str], partition: Column
     ) -> UpsertTable:
-        return UpsertTable(self.root / label, schema, keys, partition)
+        return UpsertTable(self.folder(label), schema, keys, partition)
 
 
 def labelled(df: DataFrame, label: str) -> DataFrame:

@@ -17,8 +17,8 @@ BATCH = "batch"
 PART = "part"
 LAST_BATCH = "last_batch"
 
-_STAGED = "_STAGED"
-_PUBLISHED = "_PUBLISHED"
+_STAGED = "staged"
+_PUBLISHED = "published"
 # A few days of hourly folders are listed sooner one by one than by a job with a task for each.
 _LIST_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
 # Small partitions still cost a file each, so they should not queue up in one task.
@@ -44,7 +44,7 @@ class StoredTable:
             names = {f"{PART}={part}" for part in parts}.intersection(self.location.children())
             paths = [(self.location / name).uri for name in sorted(names)]
         if not paths:
-            return empty_frame(self.location.spark, schema)
+            return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.location.uri)
         with configured(self.spark, _LIST_DIRECTLY):
             return reader.parquet(*paths)
@@ -112,6 +112,7 @@ class UpsertTable(StoredTable):
         self.partition = partition.cast("long")
         self._stored_schema = f"{schema}, {LAST_BATCH} long, {PART} long"
         self._stage = Location(self.spark, f"{location.uri}.staged")
+        self._stage_state = self._stage / "_state"
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         return self.read_with_batches(parts).drop(LAST_BATCH)
@@ -146,16 +147,15 @@ class UpsertTable(StoredTable):
             stored = self._scan(self._stored_schema, touched)
             merged = self._merged(stored, changes, batch_id, combine)
             merged.write.parquet(self._stage.uri, mode="overwrite")
-        (self._stage / _STAGED).write_note()
+        self._stage_state.write_note(_STAGED)
         self.publish_staged()
 
     def publish_staged(self) -> None:
         """Complete a merge that was staged in full but has not replaced its partitions yet."""
-        markers = self._stage.children()
-        if _STAGED in markers and _PUBLISHED not in markers:
+        if self._stage_state.exists() and self._stage_state.read_note() == _STAGED:
             staged = self.spark.read.schema(self._stored_schema).parquet(self._stage.uri)
             self._replace_partitions(staged, PART)
-            (self._stage / _PUBLISHED).write_note()
+            self._stage_state.write_note(_PUBLISHED)
 
     def _merged(
         self, stored: DataFrame, changes: DataFrame, batch_id: int, combine: Combine

@@ -10,11 +10,11 @@ _ROW_IN_PARTITION = 2**33 - 1
 
 
 def keyless_records(lines: DataFrame, topic: str) -> DataFrame:
-    """Make one record per ``line``, unchanged, in the columns of Spark's Kafka sink."""
+    """Make one record per ``line``, unchanged."""
     return lines.select(
         F.lit(topic).alias("topic"),
-        F.lit(None).cast("string").alias("key"),
-        F.col("line").alias("value"),
+        F.lit(None).cast("string").alias("record_key"),
+        F.col("line").alias("payload"),
     )
 
 
@@ -30,7 +30,8 @@ def producer_options(brokers: str) -> dict[str, str]:
 def send_records(records: DataFrame, brokers: str) -> int:
     """Send from all tasks at once and count what was sent. A retried task sends its share again."""
     sent = Observation()
-    counted = records.observe(sent, F.count("*").alias("records"))
+    messages = records.withColumnsRenamed({"record_key": "key", "payload": "value"})
+    counted = messages.observe(sent, F.count("*").alias("records"))
     counted.write.format("kafka").options(**producer_options(brokers)).save()
     return sent.get["records"]
 
@@ -38,9 +39,7 @@ def send_records(records: DataFrame, brokers: str) -> int:
 def store_records(records: DataFrame, outputs: Outputs, topic: str) -> DataFrame:
     """Store records as a consumer would see them, so that the topic jobs can read the folder."""
     stored = records.select(
-        "topic",
-        F.col("key").alias("record_key"),
-        F.col("value").alias("payload"),
+        "*",
         F.spark_partition_id().cast("long").alias("shard"),
         F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION).alias("record_offset"),
         F.current_timestamp().alias("appended_at"),

@@ -65,8 +65,7 @@ class Table:
 
 def as_glob(path: str) -> str:
     """Make a path a pattern that matches itself, because a file stream refuses a plain file."""
-    folder, slash, name = path.rstrip("/").rpartition("/")
-    return f"{folder}{slash}{{{name}}}"
+    return f"{path[:-1]}[{path[-1]}]" if path[-1].isalnum() else path
 
 
 BEHAVIOR_LOG = Table(

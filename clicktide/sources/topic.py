@@ -53,7 +53,7 @@ class Subscription:
             reader = spark.readStream.format("kafka").options(**self.consumer_options())
             return decode_kafka(reader.load())
         records = BEHAVIOR_TOPIC.stream_path(spark, self.stored, self.files_per_batch)
-        skipped = self._skipped_offsets(spark, state / f"start-{self.group}")
+        skipped = self._skipped_offsets(spark, state / "start")
         if not skipped:
             return records
         ends = F.from_json(F.lit(json.dumps(skipped)), "map<string, bigint>")

@@ -38,12 +38,12 @@ class Location:
             return []
         return [status.getPath().getName() for status in system.listStatus(path)]
 
-    def write_note(self, text: str = "") -> None:
+    def write_note(self, text: str) -> None:
         """Store a short text, such as a marker or a few numbers, in this file."""
         system, path = self._resolve()
         stream = system.create(path, True)
         try:
-            stream.writeUTF(text)
+            stream.write(text.encode())
         finally:
             stream.close()
 
@@ -51,7 +51,7 @@ class Location:
         system, path = self._resolve()
         stream = system.open(path)
         try:
-            return stream.readUTF()
+            return stream.readAllBytes().decode()
         finally:
             stream.close()
 

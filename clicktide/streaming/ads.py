@@ -15,6 +15,7 @@ from clicktide.sinks.outputs import Outputs
 from clicktide.storage import cached
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.state import expiring
+from clicktide.streaming.windows import closed_window_counts
 
 
 def _by_day(clicks: DataFrame, retention: timedelta | None) -> DataFrame:
@@ -23,6 +24,32 @@ def _by_day(clicks: DataFrame, retention: timedelta | None) -> DataFrame:
     return expiring(dated, "day_end", retention)
 
 
+class ProvinceClicksAtClose(StreamJob):
+    """Append each window's clicks per province to ``counts`` once, when the watermark closes it."""
+
+    output_mode = "append"
+
+    def __init__(
+        self,
+        clicks: DataFrame,
+        output: str,
+        *,
+        window: Sliding = ads.CLICK_WINDOW,
+        delay: timedelta = timedelta(0),
+    ) -> None:
+        outputs = Outputs(clicks.sparkSession, output, "province-clicks-stream", window)
+        super().__init__(closed_window_counts(clicks, ["province"], window, delay), outputs)
+        self.counts = outputs.append_table(
+            "counts", "window_end timestamp, province string, cnt long"
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.counts.append(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.counts.read()
+
+
 class CappedProvinceClicks(StreamJob):
     """Keep capped clicks per province and window in ``counts``, and warn once in ``blacklist``.
 
@@ -41,7 +68,7 @@ class CappedProvinceClicks(StreamJob):
         max_clicks: int = ads.MAX_CLICKS,
         retention: timedelta | None = None,
     ) -> None:
-        outputs = Outputs(clicks.sparkSession, output, "capped-clicks-stream")
+        outputs = Outputs(clicks.sparkSession, output, "capped-clicks-stream", window, max_clicks)
         dated = _by_day(clicks, retention).drop("city")
         totals = dated.groupBy(*ads.CAP_KEY, "day_end").agg(F.count("*").alias("total"))
         super().__init__(dated.unionByName(totals, allowMissingColumns=True), outputs)
@@ -89,7 +116,7 @@ class AdReach(StreamJob):
         bits: int = SKETCH_BITS,
         retention: timedelta | None = None,
     ) -> None:
-        outputs = Outputs(clicks.sparkSession, output, "ad-reach-stream")
+        outputs = Outputs(clicks.sparkSession, output, "ad-reach-stream", bits)
         estimates = (
             _by_day(clicks, retention)
             .groupBy("ad_id", "event_day", "day_end")

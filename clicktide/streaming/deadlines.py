@@ -40,9 +40,9 @@ class VerdictJob(StreamJob):
         }
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.judge(batch, batch, batch_id)
+        self.settle(batch, batch, batch_id)
 
-    def judge(self, changed: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    def settle(self, changed: DataFrame, batch: DataFrame, batch_id: int) -> None:
         """Take the new verdicts of the keys that a batch changed, and report all that are due."""
         before, after = self.clock.advance(batch, batch_id)
         unchanged = self.waiting.into(batch_id).join(changed, self.key, "left_anti")

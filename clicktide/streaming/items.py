@@ -33,22 +33,23 @@ class HotItems(BehaviorTopicJob):
         top: int = TOP_ITEMS,
         retention: timedelta | None = None,
     ) -> None:
-        super().__init__(subscription, Outputs(spark, output, "hot-items-stream"), retention)
+        outputs = Outputs(spark, output, "hot-items-stream", subscription.group, window, top)
+        super().__init__(subscription, outputs, retention)
         self.window, self.top = window, top
         day = period_number("window_end", DAY)
-        self.panes = self.outputs.upsert_table(
+        self.panes = outputs.upsert_table(
             "panes",
             "ts timestamp, item_id long, cnt long",
             ["ts", "item_id"],
             period_number("ts", HOUR),
         )
-        self.rankings = self.outputs.upsert_table(
+        self.rankings = outputs.upsert_table(
             "rankings",
             "window_end timestamp, rank int, item_id long, cnt long",
             ["window_end", "rank"],
             day,
         )
-        self.reports = self.outputs.upsert_table(
+        self.reports = outputs.upsert_table(
             "reports", "window_end timestamp, report string", ["window_end"], day
         )
 

@@ -65,7 +65,7 @@ class StreamJob(ABC):
             return (
                 self.stream.writeStream.outputMode(self.output_mode)
                 .foreachBatch(self._handle)
-                .option("checkpointLocation", (self.outputs.root / "checkpoint").uri)
+                .option("checkpointLocation", self.outputs.folder("checkpoint").uri)
                 .trigger(**trigger)
                 .start()
             )

@@ -55,7 +55,7 @@ class LoginFailPairs(StreamJob):
         within: timedelta = FAIL_GAP,
         delay: timedelta = 6 * SECOND,
     ) -> None:
-        outputs = Outputs(logins.sparkSession, output, "login-pairs-stream")
+        outputs = Outputs(logins.sparkSession, output, "login-pairs-stream", within, delay)
         super().__init__(_attempts(logins), outputs)
         self.within, self.delay = within, delay
         self.clock = Clock(outputs)
@@ -96,7 +96,7 @@ class LoginFailArrivals(StreamJob):
     """
 
     def __init__(self, logins: DataFrame, output: str, *, within: timedelta = FAIL_GAP) -> None:
-        outputs = Outputs(logins.sparkSession, output, "login-arrivals-stream")
+        outputs = Outputs(logins.sparkSession, output, "login-arrivals-stream", within)
         super().__init__(_attempts(logins), outputs)
         self.within = within
         self.last_failures = Carry(outputs, "last-failures", _ATTEMPT)
@@ -133,7 +133,7 @@ class LoginSpray(StreamJob):
         min_accounts: int = 5,
         retention: timedelta | None = None,
     ) -> None:
-        outputs = Outputs(logins.sparkSession, output, "login-spray-stream")
+        outputs = Outputs(logins.sparkSession, output, "login-spray-stream", window, min_accounts)
         windows = F.window("ts", interval_text(window.size), interval_text(window.slide))
         failures = attempts(logins).where(F.col("failed") & present("ip"))
         failures = failures.select(windows["end"].alias("window_end"), "ip", "user_id")

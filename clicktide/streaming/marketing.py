@@ -19,7 +19,7 @@ class ChannelCounts(StreamJob):
     name = "channel-counts-stream"
 
     def __init__(self, events: DataFrame, output: str, *, window: Sliding = CHANNEL_WINDOW) -> None:
-        outputs = Outputs(events.sparkSession, output, self.name)
+        outputs = Outputs(events.sparkSession, output, self.name, window)
         super().__init__(counted_events(events).select("behavior", "channel", "ts"), outputs)
         self.window = window
         self.counts = outputs.upsert_table(

@@ -42,7 +42,7 @@ class OrderStatus(VerdictJob):
         )
         super().__init__(
             statuses,
-            Outputs(orders.sparkSession, output, "order-status-stream"),
+            Outputs(orders.sparkSession, output, "order-status-stream", within),
             "order_id long, create_ts timestamp, pay_ts timestamp, status string",
             key="order_id",
             routes={PAID: status == PAID, "other": status != PAID},
@@ -59,7 +59,7 @@ class OrderTimeouts(VerdictJob):
     def __init__(self, orders: DataFrame, output: str, *, within: timedelta = PAY_DEADLINE) -> None:
         super().__init__(
             order_steps(orders).drop("tx_id"),
-            Outputs(orders.sparkSession, output, "order-timeouts-stream"),
+            Outputs(orders.sparkSession, output, "order-timeouts-stream", within),
             "seq long, order_id long, create_ts timestamp, pay_ts timestamp, status string",
             key="seq",
             routes={status: F.col("status") == status for status in (PAID, TIMEOUT)},
@@ -84,5 +84,5 @@ class OrderTimeouts(VerdictJob):
             .withColumns({"due_ts": due, "since_ts": F.col("create_ts")})
         )
         with cached(verdicts):
-            self.judge(verdicts, batch, batch_id)
+            self.settle(verdicts, batch, batch_id)
         self.history.append(batch, batch_id)

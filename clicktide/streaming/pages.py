@@ -34,7 +34,7 @@ class HotUrls(StreamJob):
         lateness: Lateness = pages.PAGE_LATENESS,
         top: int = pages.TOP_PAGES,
     ) -> None:
-        outputs = Outputs(requests.sparkSession, output, "hot-urls-stream")
+        outputs = Outputs(requests.sparkSession, output, "hot-urls-stream", window, lateness, top)
         super().__init__(requests, outputs)
         self.window, self.lateness, self.top = window, lateness, top
         self.clock = Clock(outputs)

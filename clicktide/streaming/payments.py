@@ -46,7 +46,7 @@ class Reconciliation(VerdictJob):
         )
         super().__init__(
             payments.verdicts(paired, band).withColumn("due_ts", shift(wait_ends, MICROSECOND)),
-            Outputs(orders.sparkSession, output, "reconcile-stream"),
+            Outputs(orders.sparkSession, output, "reconcile-stream", band),
             "tx_id string, status string, order_id long, pay_ts timestamp,"
             " pay_channel string, receipt_ts timestamp",
             key="tx_id",
@@ -71,7 +71,7 @@ class ReceiptMatches(StreamJob):
         band: Band = payments.JOIN_BAND,
         retention: timedelta | None = None,
     ) -> None:
-        outputs = Outputs(orders.sparkSession, output, "match-receipts-stream")
+        outputs = Outputs(orders.sparkSession, output, "match-receipts-stream", band)
         feeds = (expiring(feed, "ts", retention) for feed in (orders, receipts))
         super().__init__(payments.interval_match(*feeds, band), outputs)
         self.matched = outputs.append_table("matched", self.stream.schema.toDDL())

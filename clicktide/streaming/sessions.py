@@ -24,7 +24,7 @@ class VisitorSessions(StreamJob):
     """
 
     def __init__(self, behavior: DataFrame, output: str, *, idle: timedelta = SESSION_IDLE) -> None:
-        outputs = Outputs(behavior.sparkSession, output, "sessions-stream")
+        outputs = Outputs(behavior.sparkSession, output, "sessions-stream", idle)
         super().__init__(behavior.select("user_id", "behavior", "ts"), outputs)
         self.idle = idle
         self.sessions = outputs.history_table(

@@ -51,7 +51,7 @@ class Carry:
     """Rows that one batch hands to the next. Every batch must write them."""
 
     def __init__(self, outputs: Outputs, name: str, schema: str) -> None:
-        self.folder = outputs.root / "state" / name
+        self.folder = outputs.folder("state") / name
         self.nothing = empty_frame(outputs.spark, schema)
 
     def into(self, batch_id: int) -> DataFrame:
@@ -72,7 +72,7 @@ class Clock:
     """The greatest event time seen so far, for each of the given time columns."""
 
     def __init__(self, outputs: Outputs, columns: Sequence[str] = ("ts",)) -> None:
-        self.folder = outputs.root / "state" / "clock"
+        self.folder = outputs.folder("state") / "clock"
         self.columns = list(columns)
 
     def before(self, batch_id: int) -> Reading:

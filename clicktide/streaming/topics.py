@@ -24,7 +24,7 @@ class TopicJob(StreamJob):
     def __init__(
         self, subscription: Subscription, outputs: Outputs, retention: timedelta | None
     ) -> None:
-        records = subscription.open(outputs.spark, outputs.root / "state")
+        records = subscription.open(outputs.spark, outputs.folder("state"))
         stream = with_first_sightings(expiring(records, "appended_at", retention), RECORD_KEY)
         super().__init__(stream, outputs)
 
@@ -70,8 +70,9 @@ class TopicTail(BehaviorTopicJob):
         *,
         retention: timedelta | None = None,
     ) -> None:
-        super().__init__(subscription, Outputs(spark, output, "topic-tail"), retention)
-        self.events = self.outputs.append_table(
+        outputs = Outputs(spark, output, "topic-tail", subscription.group)
+        super().__init__(subscription, outputs, retention)
+        self.events = outputs.append_table(
             "events",
             "shard long, record_offset long, appended_at timestamp,"
             " user_id long, item_id long, category_id int, behavior string, ts timestamp",
@@ -95,9 +96,10 @@ class TopicLanding(TopicJob):
         *,
         retention: timedelta | None = None,
     ) -> None:
-        super().__init__(subscription, Outputs(spark, output, "topic-landing"), retention)
-        self.landed = self.outputs.append_table("records", BEHAVIOR_TOPIC.schema)
-        self.shards = self.outputs.upsert_table(
+        outputs = Outputs(spark, output, "topic-landing", subscription.group)
+        super().__init__(subscription, outputs, retention)
+        self.landed = outputs.append_table("records", BEHAVIOR_TOPIC.schema)
+        self.shards = outputs.upsert_table(
             "shards",
             "shard long, record_count long, redelivered long,"
             " first_offset long, last_offset long, null_payloads long",

@@ -22,7 +22,7 @@ class DistinctEvents(StreamJob):
     def __init__(
         self, behavior: DataFrame, output: str, *, retention: timedelta | None = None
     ) -> None:
-        outputs = Outputs(behavior.sparkSession, output, "distinct-events")
+        outputs = Outputs(behavior.sparkSession, output, "dedupe-stream")
         self.events = outputs.append_table(
             "events", "user_id long, item_id long, category_id int, behavior string, ts timestamp"
         )
@@ -47,7 +47,7 @@ class HourlyTraffic(StreamJob):
         size: timedelta = HOUR,
         retention: timedelta | None = None,
     ) -> None:
-        outputs = Outputs(behavior.sparkSession, output, "traffic-stream")
+        outputs = Outputs(behavior.sparkSession, output, "traffic-stream", size)
         viewed = views(behavior).select(window_end(size), "user_id")
         viewed = expiring(viewed, "window_end", retention)
         super().__init__(with_first_sightings(viewed, ["window_end", "user_id"]), outputs)
@@ -87,7 +87,7 @@ class RunningVisitors(StreamJob):
         bits: int = SLOT_BITS,
         retention: timedelta | None = None,
     ) -> None:
-        outputs = Outputs(behavior.sparkSession, output, "running-visitors-stream")
+        outputs = Outputs(behavior.sparkSession, output, "running-visitors-stream", size, bits)
         visits = expiring(slotted_visits(behavior, size, bits), "window_end", retention)
         stream = with_first_sightings(visits, ["window_end", "slot"], F.min("seq").alias("seq"))
         super().__init__(stream, outputs)
@@ -129,7 +129,7 @@ class PageViewsAtClose(StreamJob):
         size: timedelta = HOUR,
         delay: timedelta = timedelta(0),
     ) -> None:
-        outputs = Outputs(behavior.sparkSession, output, "page-views-stream")
+        outputs = Outputs(behavior.sparkSession, output, "page-views-stream", size, delay)
         timed = behavior.where(present("ts"))
         super().__init__(timed.select("seq", "ts", has_behavior("pv").alias("is_view")), outputs)
         self.size, self.delay = size, delay

@@ -1,0 +1,30 @@
+"""Sliding counts under Spark's own watermark, for consumers that cannot take corrections."""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clicktide.functions.time import interval_text
+from clicktide.operators.windows import Sliding
+
+
+def closed_window_counts(
+    stream: DataFrame, keys: Sequence[str], window: Sliding, delay: timedelta
+) -> DataFrame:
+    """Count rows per window and key, emitting each window once, in append mode, when it closes.
+
+    State is bounded by the open windows. In exchange, rows more than ``delay`` behind the earlier
+    micro-batches may be dropped, and the last windows stay open until newer rows arrive. Rows are
+    counted per slide first, so only those counts are copied into the windows.
+    """
+    size, slide = interval_text(window.size), interval_text(window.slide)
+    return (
+        stream.withWatermark("ts", interval_text(delay))
+        .groupBy(F.window("ts", slide), *keys)
+        .agg(F.count("*").alias("cnt"))
+        .groupBy(F.window("window", size, slide), *keys)
+        .agg(F.sum("cnt").alias("cnt"))
+        .select(F.col("window.end").alias("window_end"), *keys, "cnt")
+    )

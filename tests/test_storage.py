@@ -27,10 +27,17 @@ def test_a_job_refuses_a_folder_with_other_data(spark, tmp_path, output):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(ValueError, match="did not write"):
         Outputs(spark, str(tmp_path), "one")
-    Outputs(spark, output, "one")
-    Outputs(spark, output, "one")
-    with pytest.raises(ValueError, match="did not write"):
-        Outputs(spark, output, "another")
+    for _ in range(2):
+        Outputs(spark, output, "one", 5)
+    for other in (["another", 5], ["one", 6]):
+        with pytest.raises(ValueError, match="belongs to 'one 5'"):
+            Outputs(spark, output, *other)
+
+
+@pytest.mark.parametrize("label", ["", ".", "..", "a/../..", "/a", "_job"])
+def test_a_label_cannot_point_outside_its_own_folder(spark, output, label):
+    with pytest.raises(ValueError, match="cannot name"):
+        Outputs(spark, output, "test").folder(label)
 
 
 def test_adding_touches_only_its_partitions_and_only_once(spark, output, counts):

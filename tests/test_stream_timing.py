@@ -11,7 +11,7 @@ from clicktide.sources.tables import (
     ORDER_LOG,
     RECEIPT_LOG,
 )
-from clicktide.streaming.ads import AdReach, CappedProvinceClicks
+from clicktide.streaming.ads import AdReach, CappedProvinceClicks, ProvinceClicksAtClose
 from clicktide.streaming.logins import LoginFailArrivals, LoginFailPairs, LoginSpray
 from clicktide.streaming.marketing import ChannelCounts
 from clicktide.streaming.orders import OrderStatus, OrderTimeouts
@@ -105,6 +105,16 @@ def test_an_hour_is_written_once_when_any_event_closes_it(spark, tmp_path, outpu
     assert rows_of(after(job, inbox, view(1, 5))) == [(at(3600), 2, 1)]
 
 
+def test_the_watermark_closes_each_sliding_window_once(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path, AD_CLICK_LOG)
+    job = ProvinceClicksAtClose(inbox.stream(), output, delay=2 * SECOND)
+    closed = after(job, inbox, click(1, 0), click(1, 4), click(1, 5), click(1, 11))
+    assert rows_of(closed) == [(at(5), "north", 2)]
+    counts = dict(rows_of(after(job, inbox, click(1, 1), click(1, 9000)), "window_end", "cnt"))
+    assert [counts[at(end)] for end in (5, 10, 15, 3600, 3605, 3610)] == [2, 3, 4, 4, 2, 1]
+    assert job.result().count() == len(counts) == 722
+
+
 def test_running_counts_are_plain_parquet_before_the_hour_ends(spark, tmp_path, output):
     inbox = Inbox(spark, tmp_path, BEHAVIOR_LOG)
     job = RunningVisitors(inbox.stream(), output)
