@@ -66,10 +66,17 @@ def landed_lines(spark: SparkSession, data_dir: str, line_format: LineFormat) ->
 
 
 def restored_lines(spark: SparkSession, data_dir: str, line_format: LineFormat) -> DataFrame:
-    """Restore one feed of the landing table to text files, and read those like a delivery."""
+    """Restore one feed of the landing table to text files, and read those like a delivery.
+
+    A text file would split a line at a line feed and swallow a leading byte order mark, so any
+    such lines are passed on directly.
+    """
+    landed = landed_lines(spark, data_dir, line_format)
+    fragile = F.col("line").contains("\n") | F.col("line").startswith("\N{BYTE ORDER MARK}")
     folder = scratch_folder(spark, f"{line_format.feed}-files")
-    landed_lines(spark, data_dir, line_format).select("line").write.mode("append").text(folder)
-    return read_lines(spark, folder, line_end="\n")
+    landed.where(~fragile).select("line").write.mode("append").text(folder)
+    restored, passed_on = read_lines(spark, folder, line_end="\n"), landed.where(fragile)
+    return restored if passed_on.isEmpty() else restored.unionByName(passed_on)
 
 
 def _unnumbered(text: DataFrame) -> DataFrame:

@@ -100,6 +100,8 @@ class _Maker:
 
     def landed_lines(self, feeds: dict[str, list[tuple]]) -> list[tuple]:
         lines = [("mystery", "other", 1, "1,2,3"), ("receipt", "whole", 1, "t1,card,1741478400")]
+        lines += [("behavior", "marked", 1, "\N{BYTE ORDER MARK}1,1,1,pv,1741478400")]
+        lines += [("behavior", "marked", 2, "1,1,1,pv,1741478400\n1,1,1,pv,1741478400")]
         for feed, rows in feeds.items():
             for index, row in enumerate(rows):
                 lines.append((feed, f"{feed}/{index % 3}", index // 3 + 1, self.line(feed, row)))
