@@ -1,8 +1,10 @@
 """Stored tables that take one load of events at a time and never read an earlier load again.
 
-Loads carry rising numbers. Merging a load a second time changes nothing.
+Loads carry rising numbers. Merging a load a second time changes nothing, and a load that comes
+after a later one is refused.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -42,8 +44,7 @@ def merge_hourly_traffic(behavior: DataFrame, output: str, *, load: int) -> Data
     def combine(old: Column, new: Column) -> dict[str, Column]:
         return {"pv": old.pv + new.pv, "uv": old.uv + new.uv, "previous_uv": old.uv}
 
-    latest = _latest_load(counts, load)
-    if load == latest:
+    def merge() -> None:
         viewed = visits(behavior).select(window_end(HOUR), "user_id")
         known = counted.before(load, distinct_values(viewed, day))
         is_new = F.isnull(BATCH)
@@ -56,7 +57,8 @@ def merge_hourly_traffic(behavior: DataFrame, output: str, *, load: int) -> Data
                 F.lit(None).cast("long").alias("previous_uv"),
             )
             counts.merge(increments, load, combine)
-    stored = _with_previous(counts, "uv", latest)
+
+    stored = _with_previous(counts, "uv", _merge_once(outputs, load, merge))
     return stored.select(*counts.columns, F.col(LAST_BATCH).cast("int").alias("last_load"))
 
 
@@ -86,18 +88,24 @@ def merge_order_status(
         times = {name: F.least(old[name], new[name]) for name in ("create_ts", "pay_ts")}
         return {**times, "status": status_of(**times, within=within), "previous_status": old.status}
 
-    latest = _latest_load(statuses, load)
-    if load == latest:
+    def merge() -> None:
         absent = F.lit(None).cast("string").alias("previous_status")
         statuses.merge(order_status(orders, within).select("*", absent), load, combine)
-    return _with_previous(statuses, "status", latest).drop(LAST_BATCH)
+
+    return _with_previous(statuses, "status", _merge_once(outputs, load, merge)).drop(LAST_BATCH)
 
 
-def _latest_load(table: UpsertTable, load: int) -> int:
-    """Give ``load``, unless the table has taken a later one and so has this one already."""
-    if not table.location.exists():
-        return load
-    return table.read_with_batches().agg(F.greatest(F.max(LAST_BATCH), F.lit(load))).first()[0]
+def _merge_once(outputs: Outputs, load: int, merge: Callable[[], None]) -> int:
+    """Merge a load unless ``loads`` lists it as done, and give the number of the latest load."""
+    register = outputs.folder("loads")
+    done = {int(name) for name in register.children()}
+    latest = max(done | {load})
+    if load not in done:
+        if load < latest:
+            raise ValueError(f"load {load} cannot be merged after load {latest}")
+        merge()
+        (register / str(load)).write_note("done")
+    return latest
 
 
 def _with_previous(table: UpsertTable, column: str, latest: int) -> DataFrame:

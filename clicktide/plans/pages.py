@@ -102,12 +102,19 @@ def board_versions(
     gains = closing.unionByName(expand_runs(revising, window.slide), allowMissingColumns=True)
     so_far = Window.partitionBy("window_end", "url").orderBy("revised_at")
     counts = gains.withColumn("cnt", F.sum("cnt").over(so_far))
-    candidates = top_n(counts, ["window_end", "revised_at"], "cnt", "url", top)
+    return _successive_boards(top_n(counts, ["window_end", "revised_at"], "cnt", "url", top), top)
 
+
+def _successive_boards(candidates: DataFrame, top: int) -> DataFrame:
+    """Rank, at each refresh, all of a window's candidates so far, and keep the changed rankings.
+
+    The lists hold ``top`` entries per refresh within the allowed lateness, whatever the traffic.
+    """
     history = Window.partitionBy("window_end").orderBy("revised_at")
     entry = F.struct(F.negative("cnt").alias("order"), "url", "cnt")
     steps = candidates.groupBy("window_end", "revised_at").agg(F.collect_list(entry).alias("new"))
     seen = F.col("seen")
+    # The list is sorted by falling count, so a page's first entry is its newest.
     newest = F.filter(seen, lambda e, index: F.array_position(seen["url"], e["url"]) == index + 1)
     boards = (
         steps.withColumn("seen", F.sort_array(F.flatten(F.collect_list("new").over(history))))

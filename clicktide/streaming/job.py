@@ -87,5 +87,6 @@ class StreamJob(ABC):
             cached(batch) if self.caches_batch else nullcontext(),
         ):
             if self.caches_batch:
+                # Fill the cache first, or two stages of one write would each compute the batch.
                 batch.count()
             self.process(batch, batch_id)

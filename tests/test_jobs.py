@@ -191,3 +191,5 @@ def test_an_order_load_corrects_earlier_statuses_once(spark, output):
     for _ in range(2):
         assert merge(2, (1, "pay", 5), (3, "create", 5)) == expected
     assert merge(1, (1, "create", 0), (2, "pay", 0)) == expected
+    with pytest.raises(ValueError, match="load 0 cannot be merged after load 2"):
+        merge(0, (4, "create", 0))
