@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,6 +15,7 @@ from clicktide.session import configured, is_local
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -40,10 +41,13 @@ class Location:
 
     def write_note(self, text: str) -> None:
         """Store a short text, such as a marker or a few numbers, in this file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         system, path = self._resolve()
         stream = system.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -88,8 +92,45 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the
     table's true size.
     """
-    path = scratch_folder(df.sparkSession, name)
-    df.write.mode("append").parquet(path)
+    return _write_and_read(df, scratch_folder(df.sparkSession, name), {})
+
+
+class Scratch:
+    """The intermediate tables of one computation, removed when its ``with`` block ends.
+
+    A result that must outlive the block is stored with :func:`materialize` instead.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, Location] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(
+        self, df: DataFrame, name: str = "table", options: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Write a table with the given Parquet options and read it back."""
+        folder = Location(df.sparkSession, scratch_folder(df.sparkSession, name))
+        table = _write_and_read(df, folder.uri, options or {})
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned, once nothing will read them again."""
+        for table in tables:
+            system, path = self._folders.pop(table)._resolve()
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
+
+def _write_and_read(df: DataFrame, path: str, options: Mapping[str, str]) -> DataFrame:
+    # Once the table is written, nothing can need the shuffle files that led to it.
+    with configured(df.sparkSession, {_DROP_SHUFFLE_FILES: "true"}):
+        df.write.options(**options).mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
