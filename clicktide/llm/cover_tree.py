@@ -122,13 +122,22 @@ class DualTreeSearch:
             nodes = np.concatenate([nodes[~wide], _spread(self.data.children[nodes[wide]])])
 
     def _scan(self, group: int, leaves: np.ndarray, ceilings: np.ndarray) -> None:
-        """Score leaves, the most promising first, until none can beat the group's worst result."""
+        """Score leaves, the most promising first, until none can beat the group's worst result.
+
+        A leaf that passes that test still goes if it can improve on no single query's result.
+        """
         rows = slice(*self.queries.spans[group])
-        waiting, helping = np.argsort(-ceilings), 4
+        members = self.queries.vectors[rows].astype(np.float64)
+        radii = self.data.radii[leaves] * (1 + _ROUNDING) + _ROUNDING * self._norms[leaves]
+        own = _products(members, self.data.centres[leaves])
+        own += np.outer(np.linalg.norm(members, axis=1), radii)
+        shortfall = (own.max(axis=1, keepdims=True) - own).min(axis=0)
+        waiting, helping = np.argsort(shortfall), 4
         while len(waiting):
             self._offer(rows, _spread(self.data.spans[leaves[waiting[:helping]]]))
-            waiting, helping = waiting[helping:], 4 * helping
-            waiting = waiting[ceilings[waiting] >= self._scores[rows, -1].min()]
+            waiting, helping, kth = waiting[helping:], 4 * helping, self._scores[rows, -1:]
+            waiting = waiting[ceilings[waiting] >= kth.min()]
+            waiting = waiting[(np.maximum(own[:, waiting], _LOWEST) >= kth).any(axis=0)]
 
     def _offer(self, rows: slice, candidates: np.ndarray) -> None:
         scores = _exact_products(self.queries.vectors[rows], self.data.vectors[candidates])

@@ -33,7 +33,7 @@ NAMING_WORDS = frozenset(
 NEGATIONS = frozenset("not no never neither nor non except without".split())
 SPELLINGS = {"licence": "license", "licenced": "licensed", "https": "http"}
 
-BLOCK_MARGIN = 15
+BLOCK_MARGIN = 30
 CUE_DISTANCE = 60
 WINNERS = 6
 LONG_TEMPLATE_WORDS = 25

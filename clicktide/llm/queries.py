@@ -3,11 +3,13 @@
 Where SQL can state a query's result, a DuckDB statement stands beside it.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.llm import bpe, packing, quality, search, secrets
-from clicktide.llm.documents import ROW_KEY, text_hash, with_row_facts
+from clicktide.llm.documents import ROW_KEY, WORD, text_hash, with_row_facts
 from clicktide.llm.jaccard import Similarity, near_duplicate_groups
 from clicktide.llm.language_model import score_documents
 from clicktide.llm.licenses import scan_licenses
@@ -20,6 +22,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
+_LOWER_CASE_WORDS = f"""(
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS words
+    FROM documents)"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -30,6 +37,35 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_table(spark, data_dir))
 
 
+LANGUAGE_MODEL_SCORES_SQL = f"""
+    WITH placed AS (
+        SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place
+        FROM {_LOWER_CASE_WORDS}),
+    grams AS (
+        SELECT doc_id, place, unnest([1, 2, 3]) AS n, unnest([word, two, older || ' ' || two]) AS gram
+        FROM (SELECT *, lag(word) OVER w || ' ' || word AS two, lag(word, 2) OVER w AS older
+              FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place))),
+    elsewhere AS (
+        SELECT *, count(gram) OVER (PARTITION BY gram)
+                  - count(gram) OVER (PARTITION BY gram, doc_id) AS times
+        FROM grams),
+    counted AS (
+        SELECT doc_id, place, list(times ORDER BY n) AS c,
+               lag(c) OVER (PARTITION BY doc_id ORDER BY place) AS context,
+               count(*) OVER () - count(*) OVER (PARTITION BY doc_id) AS others,
+               CASE WHEN c[3] > 0 THEN 3 WHEN c[2] > 0 THEN 2 ELSE 1 END AS used
+        FROM elsewhere GROUP BY doc_id, place),
+    scored AS (
+        SELECT *, least(place + 1, 3) - used AS backoffs,
+               if(used > 1, c[used] / context[used - 1], greatest(c[1], 1) / greatest(others, 1)) AS p
+        FROM counted)
+    SELECT doc_id, count(p) AS n_words, coalesce(sum(backoffs), 0)::BIGINT AS n_backoffs,
+           count(*) FILTER (c[1] = 0) AS n_unknown,
+           coalesce(fsum(log10(p * 0.4 ** backoffs)), 0) AS log10_score,
+           10 ** (-log10_score / nullif(n_words, 0)) AS perplexity
+    FROM documents LEFT JOIN scored USING (doc_id) GROUP BY doc_id"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and tell whether it fails the base rules and whether it is kept."""
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -38,6 +74,30 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *report, (too_short | repetitive).alias("base_failed"), "kept")
 
 
+QUALITY_VERDICTS_SQL = rf"""
+    WITH split AS (
+        SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '{WORD}') AS words,
+               [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
+        FROM documents),
+    runs AS (
+        SELECT doc_id, place, list(word) OVER ahead AS run
+        FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)),
+    covered AS (
+        SELECT doc_id, count(DISTINCT place + step) AS n
+        FROM (FROM runs WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+             range(8) AS steps(step)
+        GROUP BY doc_id)
+    SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[ \t-\r]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+           n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
+           NOT (base_failed OR 100 * n_symbols > 5 * word_chars OR 100 * n_dup_lines > 60 * len(lines)
+                OR 2 * len(regexp_extract_all(body, '[\pL\pM]')) < word_chars
+                OR 2 * len(regexp_extract_all(body, '\p{{Lu}}')) > word_chars) AS kept
+    FROM split LEFT JOIN covered USING (doc_id)"""
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every fiftieth embedding the five others with the highest quantized inner product."""
     vector = search.quantize(F.col("embedding"), 256).alias("vector")
@@ -45,11 +105,40 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+           vec_id, score
+    FROM (SELECT q.vec_id AS query_id, d.vec_id, list_dot_product(q.v, d.v)::BIGINT AS score
+          FROM vectors AS q JOIN vectors AS d ON q.vec_id % 50 = 0 AND q.vec_id <> d.vec_id)
+    QUALIFY rank <= 5"""
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of four-word shingles are linked at a similarity of 0.85."""
     return near_duplicate_groups(read_table(spark, data_dir), Similarity(4, 85))
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = f"""
+    WITH RECURSIVE shingles AS (
+        SELECT DISTINCT doc_id, unnest([
+            array_to_string(words[i : i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))
+        ]) AS shingle
+        FROM {_LOWER_CASE_WORDS} WHERE len(words) > 0),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+    links AS (
+        SELECT a.doc_id AS one, b.doc_id AS other FROM sized AS a JOIN sized AS b USING (shingle)
+        GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+    reached AS (
+        SELECT doc_id, doc_id AS one FROM documents
+        UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+    SELECT doc_id, (SELECT count(*) FROM shingles AS s WHERE s.doc_id = r.doc_id) AS n_shingles,
+           min(one) AS component_id
+    FROM reached AS r GROUP BY doc_id"""
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each document's secrets, taking it as a repository that its source owns.
 

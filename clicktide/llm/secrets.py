@@ -116,13 +116,15 @@ def _candidates(
         text_hash(),
         F.col(owner).alias("owner"),
         F.col(repository).alias("repository"),
-        F.inline(F.concat(*[_matches(whole_text(), detector) for detector in detectors])),
+        whole_text().alias("text"),
     )
     holder = ["owner", "repository"]
+    matches = F.concat(*[_matches(F.col("text"), detector) for detector in detectors])
     along_text = Window.partitionBy(*ROW_KEY, *holder, "kind").orderBy("number")
     among_holders = Window.partitionBy(*ROW_KEY, "kind", "number").orderBy(*holder)
     return (
-        rows.distinct()
+        rows.select(*ROW_KEY, *holder, F.inline(matches))
+        .distinct()
         .withColumn("end", F.sum("advance").over(along_text))
         .where("long_enough")
         .withColumn("start", F.col("end") - F.col("length"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clicktide.llm.chaining import Match, Passage, PassageRule, align, chains
 from clicktide.llm.documents import ROW_KEY, replace_spans, text_hash, texts, words
 from clicktide.llm.gram_tables import Blocks, counts_elsewhere, join_repeats
-from clicktide.llm.grams import Grams, Words
+from clicktide.llm.grams import Grams, Words, run_starts
 from clicktide.llm.tasks import Batches, arrow_schema, flat, map_batches
 from clicktide.operators.skew import HotKeys, salted_join
 from clicktide.storage import Scratch, materialize
@@ -41,7 +41,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     A row has ``doc_id``, ``text_hash``, ``start`` and ``end``; ``source_doc_id``, ``source_start``
     and ``source_end``; and the word ``edits`` between the two. Positions count words from 0, ends
     are exclusive, and A-Z are read in lower case. A passage that lies within another is left out,
-    and of equal ones that with the smaller source stays.
+    and of equal ones that with the smaller source stays. Where the first document with a passage
+    lacks up to seven words at its edge that two later ones share, those words may be left out.
 
     A document is not compared with itself, so a repeated row adds nothing. Rows without a
     ``doc_id`` take no part, and texts under ``min_words`` have no passage.
@@ -85,12 +86,15 @@ def _seeds(found: Words, lengths: tuple[int, ...]) -> list[Grams]:
 
 
 def _minimizers(grams: Grams) -> Grams:
-    """Keep the k-mers that are least among some ``SEED_WINDOW`` successive ones of their text."""
+    """Keep the k-mers that are least among some ``SEED_WINDOW`` successive ones of their text.
+
+    A text's first and last k-mer are kept too, so that a copy is matched from end to end.
+    """
     n_windows = max(len(grams.hashes) - SEED_WINDOW + 1, 0)
     shifted = [slice(shift, shift + n_windows) for shift in range(SEED_WINDOW)]
     least = reduce(np.minimum, (grams.hashes[part] for part in shifted))
     in_one_text = grams.rows[shifted[0]] == grams.rows[shifted[-1]]
-    chosen = np.zeros(len(grams.hashes), bool)
+    chosen = run_starts(grams.rows) | run_starts(grams.rows[::-1])[::-1]
     for part in shifted:
         chosen[part] |= in_one_text & (grams.hashes[part] == least)
     return grams.take(np.flatnonzero(chosen))
