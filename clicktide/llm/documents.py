@@ -35,8 +35,13 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def spaced(text: Column) -> Column:
+    """Turn all white space into spaces, which can then be handled without a pattern."""
+    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
+
+
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(spaced(text), " "), "")
 
 
 def with_row_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:

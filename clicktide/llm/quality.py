@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.documents import WORD, let, texts, whole_text, words
+from clicktide.llm.documents import WORD, let, spaced, texts, whole_text, words
 
 WINDOW_WORDS = 8
 SAMPLE_ROWS = 1000
@@ -22,10 +22,6 @@ def _occurrences(pattern: str) -> Callable[[Column], Column]:
     return lambda text: F.regexp_count(text, F.lit(pattern))
 
 
-def _length_without(pattern: str) -> Callable[[Column], Column]:
-    return lambda text: F.length(F.regexp_replace(text, pattern, ""))
-
-
 def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
@@ -35,16 +31,28 @@ def _n_repeats(values: Column) -> Column:
 
 
 def _words_in_repeated_windows(all_words: Column) -> Column:
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        starts = let(F.sort_array(placed), _starts_of_repeats)
-        return F.when(_n_repeats(windows) > 0, let(starts, _union_length)).otherwise(0)
+    def window(at: Column) -> Column:
+        text = F.array_join(F.slice(all_words, at, WINDOW_WORDS), " ")
+        return F.struct(text.alias("text"), at.alias("at"))
 
     last = F.size(all_words) - WINDOW_WORDS + 1
-    windows = F.transform(
-        F.sequence(F.lit(1), last), lambda at: F.array_join(F.slice(all_words, at, WINDOW_WORDS), " ")
-    )
-    return F.when(last > 1, let(windows, covered)).otherwise(0)
+    starts = let(F.sort_array(F.transform(F.sequence(F.lit(1), last), window)), _starts_of_repeats)
+    return F.when((last > 1) & _may_repeat(all_words), let(starts, _union_length)).otherwise(0)
+
+
+def _may_repeat(all_words: Column) -> Column:
+    """Compare hashes of four words of each window, which spares most texts sorting the windows."""
+
+    def with_later(distance: int) -> Callable[[Column], Column]:
+        def combine(hashes: Column) -> Column:
+            length = F.size(hashes) - distance
+            both = F.slice(hashes, 1, length), F.slice(hashes, 1 + distance, length)
+            return F.zip_with(*both, lambda own, later: F.shiftleft(own, distance).bitwiseXOR(later))
+
+        return combine
+
+    hashes = F.transform(all_words, lambda word: F.xxhash64(word))
+    return let(let(let(hashes, with_later(2)), with_later(WINDOW_WORDS - 3)), _n_repeats) > 0
 
 
 def _starts_of_repeats(by_text: Column) -> Column:
@@ -60,10 +68,10 @@ def _union_length(starts: Column) -> Column:
 
 
 MEASURES: Mapping[str, Callable[[Column], Column]] = {
-    "n_words": _occurrences(WORD),
-    "word_chars": _length_without(r"[\x20\x09-\x0D]+"),
+    "n_words": lambda text: F.size(words(text)),
+    "word_chars": lambda text: F.length(F.replace(spaced(text), F.lit(" "))),
     "n_symbols": _occurrences(r"[#*$%&|<>]"),
-    "n_letters": _length_without(r"[^\p{L}\p{M}]+"),
+    "n_non_letters": _occurrences(r"[^\p{L}\p{M}\s]"),
     "n_capitals": _occurrences(r"\p{Lu}"),
     # Only lines with a word count; a duplicate is one that equals an earlier line.
     "n_lines": lambda text: F.size(_lines(text)),
@@ -94,9 +102,13 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("symbols", ("n_symbols", "word_chars"), lambda part, n: 100 * part > 5 * n),
-    Rule("few_letters", ("n_letters", "word_chars"), lambda part, n: 100 * part < 50 * n),
+    Rule("few_letters", ("n_non_letters", "word_chars"), lambda part, n: 100 * part > 50 * n),
     Rule("shouting", ("n_capitals", "word_chars"), lambda part, n: 100 * part > 50 * n),
-    Rule("duplicate_lines", ("n_dup_lines", "n_lines"), lambda part, n: 100 * part > 60 * n),
+    Rule(
+        "duplicate_lines",
+        ("n_dup_lines", "n_lines"),
+        lambda part, n: (part > 0) & (100 * part > 60 * n),
+    ),
 )
 
 
