@@ -12,6 +12,7 @@ from clicktide.queries.catalog import all_queries
 from clicktide.session import build_session
 from clicktide.settings import add_settings, chosen_settings, parse_duration
 from clicktide.sinks.outputs import Outputs, labelled
+from clicktide.sources import formats
 from clicktide.sources.tables import (
     ACCESS_LOG,
     AD_CLICK_LOG,
@@ -23,7 +24,7 @@ from clicktide.sources.tables import (
     RECEIPT_LOG,
     Table,
 )
-from clicktide.sources.text import read_lines, read_numbered_lines, read_placed_lines
+from clicktide.sources.text import read_lines, read_numbered_lines, stream_lines
 from clicktide.sources.topic import Subscription
 from clicktide.streaming import (
     ads,
@@ -38,9 +39,19 @@ from clicktide.streaming import (
     traffic,
 )
 from clicktide.streaming.job import StreamJob
+from clicktide.streaming.text import OnText
 
 Reader = Callable[[SparkSession, str], DataFrame]
 
+LINE_FORMATS = {
+    ACCESS_LOG: formats.ACCESS,
+    AD_CLICK_LOG: formats.AD_CLICK,
+    BEHAVIOR_LOG: formats.BEHAVIOR,
+    LOGIN_LOG: formats.LOGIN,
+    ORDER_LOG: formats.ORDER,
+    RECEIPT_LOG: formats.RECEIPT,
+}
+
 
 class BatchCommand:
     """Runs ``job(*inputs, output, **settings)``, each input read from the path in its flag."""
@@ -58,7 +69,7 @@ class BatchCommand:
 
 
 class StreamCommand:
-    """Runs a streaming job on folders of Parquet files."""
+    """Runs a streaming job on folders of Parquet files or of raw text."""
 
     def __init__(self, job: type[StreamJob], **inputs: Table) -> None:
         self.job, self.inputs = job, inputs
@@ -81,16 +92,27 @@ class StreamCommand:
     def add_source_flags(self, parser: argparse.ArgumentParser) -> None:
         for name, table in self.inputs.items():
             parser.add_argument(f"--{name}", required=True, metavar="PATH", help=table.schema)
-        parser.add_argument("--files-per-batch", type=int, metavar="N", help="default: all")
-
-    def sources(self, spark: SparkSession, args: argparse.Namespace) -> list:
-        return [
-            table.stream_path(spark, getattr(args, name), args.files_per_batch)
-            for name, table in self.inputs.items()
-        ]
+        parser.set_defaults(text=False, files_per_batch=None)
+        if all(table in LINE_FORMATS for table in self.inputs.values()):
+            parser.add_argument("--text", action="store_true", help="the input is raw text")
+        if not self.job.by_arrival:
+            default = "default: as many as make 64 MiB per shuffle partition"
+            parser.add_argument("--files-per-batch", type=int, metavar="N", help=default)
+
+    def build(self, spark: SparkSession, args: argparse.Namespace, **settings) -> StreamJob:
+        paths = {table: getattr(args, name) for name, table in self.inputs.items()}
+        if args.text:
+            batching = args.files_per_batch, self.job.by_arrival
+            lines = {LINE_FORMATS[t]: stream_lines(spark, path, *batching) for t, path in paths.items()}
+            return OnText(self.job, lines, args.output, **settings)
+        if self.job.by_arrival:
+            feeds = (table.stream_path_by_arrival(spark, path) for table, path in paths.items())
+        else:
+            feeds = (t.stream_path(spark, path, args.files_per_batch) for t, path in paths.items())
+        return self.job(*feeds, args.output, **settings)
 
     def run(self, spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-        job = self.job(*self.sources(spark, args), args.output, **chosen_settings(args, self.job))
+        job = self.build(spark, args, **chosen_settings(args, self.job))
         if args.every is None and not args.leave_open:
             return job.run_to_end()
         job.start(args.every).awaitTermination()
@@ -103,8 +125,9 @@ class TopicCommand(StreamCommand):
     def add_source_flags(self, parser: argparse.ArgumentParser) -> None:
         add_settings(parser, Subscription)
 
-    def sources(self, spark: SparkSession, args: argparse.Namespace) -> list:
-        return [spark, Subscription(**chosen_settings(args, Subscription))]
+    def build(self, spark: SparkSession, args: argparse.Namespace, **settings) -> StreamJob:
+        subscription = Subscription(**chosen_settings(args, Subscription))
+        return self.job(spark, subscription, args.output, **settings)
 
 
 def write_query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
@@ -126,7 +149,7 @@ class QueryCommand:
 
 
 COMMANDS = {
-    "ingest": BatchCommand(ingest.ingest, input=read_placed_lines),
+    "ingest": BatchCommand(ingest.ingest, input=read_lines),
     "validate-files": BatchCommand(ingest.validate_files, input=LANDED_LINES.read_path),
     "publish": BatchCommand(ingest.publish_lines, input=read_lines),
     "hot-items": BatchCommand(files.hot_items, input=read_lines),
@@ -154,6 +177,8 @@ COMMANDS = {
     "recommend-items": BatchCommand(reports.recommend_items, input=BEHAVIOR_LOG.read_path),
     "score-buyers": BatchCommand(reports.score_buyers, input=BEHAVIOR_LOG.read_path),
     "score-floods": BatchCommand(reports.score_floods, input=AD_CLICK_LOG.read_path),
+    "predict-buyers": BatchCommand(reports.predict_buyers, input=BEHAVIOR_LOG.read_path),
+    "predict-floods": BatchCommand(reports.predict_floods, input=AD_CLICK_LOG.read_path),
     "hot-items-stream": TopicCommand(items.HotItems),
     "topic-landing": TopicCommand(topics.TopicLanding),
     "topic-tail": TopicCommand(topics.TopicTail),
@@ -165,11 +190,13 @@ COMMANDS = {
     "sessions-stream": StreamCommand(sessions.VisitorSessions, input=BEHAVIOR_LOG),
     "channel-counts-stream": StreamCommand(marketing.ChannelCounts, input=APP_EVENTS),
     "total-counts-stream": StreamCommand(marketing.TotalCounts, input=APP_EVENTS),
-    "province-clicks-stream": StreamCommand(ads.ProvinceClicksAtClose, input=AD_CLICK_LOG),
+    "province-clicks-stream": StreamCommand(ads.ProvinceClicks, input=AD_CLICK_LOG),
     "capped-clicks-stream": StreamCommand(ads.CappedProvinceClicks, input=AD_CLICK_LOG),
+    "click-blacklist-stream": StreamCommand(ads.ClickBlacklist, input=AD_CLICK_LOG),
     "ad-reach-stream": StreamCommand(ads.AdReach, input=AD_CLICK_LOG),
     "login-pairs-stream": StreamCommand(logins.LoginFailPairs, input=LOGIN_LOG),
     "login-arrivals-stream": StreamCommand(logins.LoginFailArrivals, input=LOGIN_LOG),
+    "login-bursts-stream": StreamCommand(logins.LoginFailBursts, input=LOGIN_LOG),
     "login-spray-stream": StreamCommand(logins.LoginSpray, input=LOGIN_LOG),
     "order-status-stream": StreamCommand(orders.OrderStatus, input=ORDER_LOG),
     "order-timeouts-stream": StreamCommand(orders.OrderTimeouts, input=ORDER_LOG),

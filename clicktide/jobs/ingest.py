@@ -1,17 +1,18 @@
 """Taking in delivered text: typed tables, quarantine, strict validation and topic loading."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.operators.sequences import total, with_earlier
 from clicktide.operators.skew import lookup_join
 from clicktide.plans.feeds import file_verdicts
 from clicktide.sinks.outputs import Outputs
-from clicktide.sinks.tables import BATCH
+from clicktide.sinks.tables import BATCH, AppendTable
 from clicktide.sinks.topic import keyless_records, send_records, store_records
 from clicktide.sources.formats import OK, LineFormat
-from clicktide.sources.text import number_lines
+from clicktide.sources.text import number_lines, rejected_lines
 from clicktide.sources.topic import DEFAULT_TOPIC
-from clicktide.storage import cached
+from clicktide.storage import cached, materialize, short_lived_tables
 
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = "seq long, file_name string, line_no long, line string, reason string"
@@ -21,54 +22,115 @@ class CountMismatch(RuntimeError):
     """A job wrote more or fewer rows than it read."""
 
 
+class FileChanged(RuntimeError):
+    """Lines that were loaded before are no longer what they were."""
+
+
 def check_counts(read: int, written: int) -> None:
     if read != written:
         raise CountMismatch(f"read {read} lines but wrote {written} rows")
 
 
 def good_records(lines: DataFrame, line_format: LineFormat, outputs: Outputs) -> DataFrame:
-    """Write a feed's bad lines to ``quarantine/<feed>`` and return the rest, typed."""
-    outputs.replace(f"{QUARANTINE}/{line_format.feed}", line_format.rejected(lines))
-    return line_format.accepted(lines).select("seq", *line_format.columns)
+    """Write a feed's bad lines to ``quarantine/<feed>`` and return the rest, typed.
+
+    For lines that are only placed, the place stands in for ``seq`` and tells equal lines apart.
+    """
+    outputs.replace(f"{QUARANTINE}/{line_format.feed}", rejected_lines(lines, line_format))
+    records = line_format.accepted(lines.withColumnRenamed("place", "seq"))
+    return records.select("seq", *line_format.columns)
 
 
 def ingest(lines: DataFrame, output: str, *, feed: LineFormat) -> DataFrame:
-    """Load the files that are new into ``records`` and ``quarantine``.
+    """Load the lines that are new into ``records`` and ``quarantine``.
 
     ``lines`` are either numbered by the collector, or placed lines that are numbered here, on
-    from those loaded before.
+    from those loaded before. A file that has grown gives its further lines. A file whose loaded
+    lines have changed, as when its last line was only half written, is refused.
 
-    A load counts only once its files are listed in ``files``, which happens last, after the rows
-    written were checked against the lines read. A failed load is overwritten by the next, and a
-    listed file is never loaded again. Returns every line loaded so far with its ``status``.
+    A load counts only once its lines are listed in ``files``, which happens last, after the rows
+    written were checked against the lines read. A failed load is overwritten by the next. Returns
+    every line loaded so far with its ``status``.
     """
     outputs = Outputs(lines.sparkSession, output, f"ingest-{feed.feed}")
+    fields = feed.accepted(lines).select(*feed.columns).schema.toDDL()
+    records = outputs.append_table("records", f"seq long, {fields}")
     quarantine = outputs.append_table(QUARANTINE, QUARANTINE_SCHEMA)
-    files = outputs.append_table("files", "file_name string, line_count long")
+    files = outputs.append_table(
+        "files", "file_name string, file_size long, line_count long, reached long, checksum long"
+    )
+    with short_lived_tables():
+        _load(lines, feed, records, quarantine, files)
+
+    good = records.read().select("seq", F.lit(OK).alias("status"), *feed.columns)
+    bad = quarantine.read().select("seq", F.col("reason").alias("status"))
+    return good.unionByName(bad, allowMissingColumns=True)
 
+
+def _load(
+    lines: DataFrame,
+    feed: LineFormat,
+    records: AppendTable,
+    quarantine: AppendTable,
+    files: AppendTable,
+) -> None:
     load, loaded = 1, 0
     if files.location.exists():
         totals = F.zeroifnull(F.max(BATCH)) + 1, F.zeroifnull(F.sum("line_count"))
         load, loaded = files.read_with_batches().agg(*totals).first()
-        lines = lookup_join(lines, files.read().select("file_name"), ["file_name"], "left_anti")
-    if "seq" not in lines.columns:
-        lines = number_lines(lines, after=loaded)
-    typed = feed.accepted(lines).select("seq", *feed.columns)
-    records = outputs.append_table("records", typed.schema.toDDL())
 
-    with cached(lines.groupBy("file_name").agg(F.count("*").alias("line_count"))) as delivered:
+    # The collector may pass on a file's lines in any order, but always under rising numbers.
+    progress = "seq" if "seq" in lines.columns else "line_no"
+    if progress == "seq":
+        lines = lines.withColumn("file_size", F.lit(None).cast("long"))
+        lines = _beyond_loaded(lines, files.read(), progress) if loaded else lines
+    elif loaded:
+        version = ["file_name", "file_size"]
+        changed = lookup_join(lines, files.read().select(*version), version, "left_anti")
+        lines = _numbered_on(_beyond_loaded(number_lines(changed), files.read(), progress), loaded)
+    else:
+        lines = number_lines(lines)
+
+    account = F.max("file_size"), F.count("*"), F.max(progress), F.bit_xor(_line_hash(progress))
+    with cached(lines.groupBy("file_name").agg(*account).toDF(*files.columns)) as delivered:
         line_count = delivered.agg(F.sum("line_count")).first()[0]
         if line_count:
-            records.append(typed, load)
+            records.append(feed.accepted(lines), load)
             quarantine.append(feed.rejected(lines), load)
             written = (table.read_with_batches().select(BATCH) for table in (records, quarantine))
             check_counts(line_count, DataFrame.union(*written).where(F.col(BATCH) == load).count())
             # One small file, so that a load's files are listed all together or not at all.
             files.append(delivered.repartition(1), load)
 
-    good = records.read().select("seq", F.lit(OK).alias("status"), *feed.columns)
-    bad = quarantine.read().select("seq", F.col("reason").alias("status"))
-    return good.unionByName(bad, allowMissingColumns=True)
+
+def _line_hash(progress: str) -> Column:
+    return F.xxhash64(progress, "line")
+
+
+def _beyond_loaded(lines: DataFrame, files: DataFrame, progress: str) -> DataFrame:
+    """Keep the lines past where their file's loads have ``reached``, after checking the others."""
+    known = files.groupBy("file_name").agg(
+        F.max("reached").alias("reached"),
+        F.sum("line_count").alias("line_count"),
+        F.bit_xor("checksum").alias("checksum"),
+    )
+    joined = lookup_join(lines, materialize(known, "files"), ["file_name"], "left")
+    is_old = F.coalesce(F.col(progress) <= F.col("reached"), F.lit(False))
+    # Files are read whole, whereas the collector need not deliver its earlier lines again.
+    comparable = (F.count("*") == F.max("line_count")) | F.lit(progress == "line_no")
+    differs = comparable & (F.bit_xor(_line_hash(progress)) != F.max("checksum"))
+    verdicts = joined.where(is_old).groupBy("file_name").agg(differs.alias("differs"))
+    if changed := verdicts.where("differs").first():
+        raise FileChanged(f"{changed.file_name} no longer begins with the lines that were loaded")
+    return joined.where(~is_old).select(*lines.columns)
+
+
+def _numbered_on(lines: DataFrame, after: int) -> DataFrame:
+    """Close the gaps that the lines loaded before have left in ``seq``."""
+    files = lines.groupBy("file_name").agg(F.min("seq").alias("origin"), F.count("*").alias("size"))
+    files = with_earlier(materialize(files, "files"), [], ["origin"], earlier=total("size"))
+    seq = after + F.col("earlier") + F.col("seq") - F.col("origin") + 1
+    return lookup_join(lines, files, ["file_name"]).withColumn("seq", seq).select(*lines.columns)
 
 
 def validate_files(landed: DataFrame, output: str) -> DataFrame:

@@ -14,7 +14,7 @@ from clicktide.functions.time import DAY, HOUR, period_number
 from clicktide.plans.orders import PAY_DEADLINE, order_status, status_of
 from clicktide.plans.traffic import visits, window_end
 from clicktide.sinks.outputs import Outputs
-from clicktide.sinks.tables import BATCH, LAST_BATCH, UpsertTable, distinct_values
+from clicktide.sinks.tables import BATCH, LAST_BATCH, distinct_values
 from clicktide.storage import cached
 
 
@@ -58,41 +58,43 @@ def merge_hourly_traffic(behavior: DataFrame, output: str, *, load: int) -> Data
             )
             counts.merge(increments, load, combine)
 
-    stored = _with_previous(counts, "uv", _merge_once(outputs, load, merge))
+    latest = _merge_once(outputs, load, merge)
+    stored = _with_previous(counts.read_with_batches(), "uv", latest)
     return stored.select(*counts.columns, F.col(LAST_BATCH).cast("int").alias("last_load"))
 
 
 def merge_order_status(
-    orders: DataFrame,
-    output: str,
-    *,
-    load: int,
-    within: timedelta = PAY_DEADLINE,
-    buckets: int = 8,
+    orders: DataFrame, output: str, *, load: int, within: timedelta = PAY_DEADLINE
 ) -> DataFrame:
     """Merge a load into the status per order, correcting orders whose events came later.
 
-    ``previous_status`` is the status before the latest load. ``buckets`` must stay the same for
-    the life of the table; a large bucket is still written by many tasks.
+    A load appends the new rows of its own orders to ``orders`` and rewrites nothing.
+    ``previous_status`` is the status before the latest load.
     """
-    outputs = Outputs(orders.sparkSession, output, "merge-orders", within, buckets)
-    statuses = outputs.upsert_table(
+    outputs = Outputs(orders.sparkSession, output, "merge-orders", within)
+    statuses = outputs.change_table(
         "orders",
         "order_id long, create_ts timestamp, pay_ts timestamp,"
-        " status string, previous_status string",
+        f" status string, previous_status string, {LAST_BATCH} long",
         ["order_id"],
-        F.pmod(F.xxhash64("order_id"), F.lit(buckets)),
     )
 
-    def combine(old: Column, new: Column) -> dict[str, Column]:
-        times = {name: F.least(old[name], new[name]) for name in ("create_ts", "pay_ts")}
-        return {**times, "status": status_of(**times, within=within), "previous_status": old.status}
-
     def merge() -> None:
-        absent = F.lit(None).cast("string").alias("previous_status")
-        statuses.merge(order_status(orders, within).select("*", absent), load, combine)
+        with cached(order_status(orders, within)) as new:
+            old = statuses.current(before=load, among=new)
+            times = {name: F.least(old[name], new[name]) for name in ("create_ts", "pay_ts")}
+            merged = new.join(old, "order_id", "left").select(
+                "order_id",
+                *times.values(),
+                status_of(**times, within=within),
+                old.status,
+                F.lit(load).cast("long"),
+                F.lit(False),
+            )
+            statuses.append(merged.toDF(*statuses.columns), load)
 
-    return _with_previous(statuses, "status", _merge_once(outputs, load, merge)).drop(LAST_BATCH)
+    latest = _merge_once(outputs, load, merge)
+    return _with_previous(statuses.current(), "status", latest).drop(LAST_BATCH)
 
 
 def _merge_once(outputs: Outputs, load: int, merge: Callable[[], None]) -> int:
@@ -108,8 +110,8 @@ def _merge_once(outputs: Outputs, load: int, merge: Callable[[], None]) -> int:
     return latest
 
 
-def _with_previous(table: UpsertTable, column: str, latest: int) -> DataFrame:
-    """Read a table with a column's value before the latest load; an untouched row's is its own."""
+def _with_previous(rows: DataFrame, column: str, latest: int) -> DataFrame:
+    """Add a column's value before the latest load; an untouched row's is its own."""
     name = f"previous_{column}"
     previous = F.when(F.col(LAST_BATCH) < latest, F.col(column)).otherwise(F.col(name))
-    return table.read_with_batches().withColumn(name, previous)
+    return rows.withColumn(name, previous)

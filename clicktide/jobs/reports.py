@@ -64,6 +64,20 @@ def score_floods(
     return _save(outputs, *floods.backtest(clicks, opening, max_clicks))
 
 
+def predict_buyers(behavior: DataFrame, output: str, *, model: str) -> DataFrame:
+    """Write tomorrow's purchase ``scores``, by the ``model`` folder that ``score-buyers`` saved."""
+    outputs = Outputs(behavior.sparkSession, output, "predict-buyers")
+    return outputs.replace("scores", propensity.predict(PipelineModel.load(model), behavior))
+
+
+def predict_floods(
+    clicks: DataFrame, output: str, *, model: str, opening: int = floods.OPENING_CLICKS
+) -> DataFrame:
+    """Write flood ``scores`` for new clicks, by the ``model`` folder that ``score-floods`` saved."""
+    outputs = Outputs(clicks.sparkSession, output, "predict-floods")
+    return outputs.replace("scores", floods.predict(PipelineModel.load(model), clicks, opening))
+
+
 def _save(outputs: Outputs, model: PipelineModel, scores: DataFrame) -> DataFrame:
     model.write().overwrite().save(outputs.folder("model").uri)
     return outputs.replace("scores", scores)

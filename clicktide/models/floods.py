@@ -33,7 +33,9 @@ def openings(
     )
     totals = daily_clicks(clicks).where(F.col("clicks") >= opening)
     return firsts.join(totals, list(CAP_KEY)).select(
-        *CAP_KEY,
+        "user_id",
+        "ad_id",
+        "event_day",
         (F.col("clicks") > max_clicks).alias("flooded"),
         F.log1p(F.array_max(times) - F.array_min(times)).alias("span"),
         F.log1p(F.get(F.sort_array(gaps), (opening - 1) // 2)).alias("typical_gap"),
@@ -48,3 +50,8 @@ def backtest(
     groups = materialize(openings(clicks, opening, max_clicks), "openings")
     model = fit_classifier(groups.where(~held_out), FEATURES, "flooded")
     return model, with_score(model, groups.where(held_out)).drop(*FEATURES)
+
+
+def predict(model: PipelineModel, clicks: DataFrame, opening: int = OPENING_CLICKS) -> DataFrame:
+    """Score every user, ad and day that has had its ``opening`` clicks, finished or not."""
+    return with_score(model, openings(clicks, opening)).drop("flooded", *FEATURES)

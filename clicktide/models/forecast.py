@@ -1,8 +1,8 @@
 """Tomorrow's hourly views per category.
 
 A category's hours are noisy, and an item's short spell of popularity does not return the next day.
-The forecast is therefore mostly the category's daily level times the whole shop's hourly profile,
-which leaves far fewer numbers to estimate.
+The forecast therefore blends them with the category's daily level times the whole shop's hourly
+profile, which leaves far fewer numbers to estimate. The blend is learned from the history too.
 """
 
 from pyspark.sql import DataFrame
@@ -15,8 +15,6 @@ from clicktide.plans.traffic import views
 from clicktide.storage import materialize
 
 HOURS = 24
-# How much a category's own hourly profile counts against the shop's.
-OWN_WEIGHT = 0.2
 
 
 def hourly_views(behavior: DataFrame) -> DataFrame:
@@ -27,7 +25,7 @@ def hourly_views(behavior: DataFrame) -> DataFrame:
     )
 
 
-def forecast_day(history: DataFrame, own_weight: float = OWN_WEIGHT) -> DataFrame:
+def forecast_day(history: DataFrame, own_weight: float) -> DataFrame:
     """Give a ``forecast`` for every category and ``hour`` of a day, from ``hourly_views``."""
     days = len(active_days(history)) or 1
     by_hour = dict(history.groupBy("hour").agg(F.sum("pv")).collect())
@@ -42,11 +40,29 @@ def forecast_day(history: DataFrame, own_weight: float = OWN_WEIGHT) -> DataFram
     )
 
 
-def backtest(behavior: DataFrame, own_weight: float = OWN_WEIGHT) -> DataFrame:
+def fit_own_weight(history: DataFrame) -> float:
+    """Find the weight of a category's own hours that best forecasts the history's last day.
+
+    This is least squares in one variable. A history too short to tell relies on the shop's profile.
+    """
+    days = active_days(history)
+    if len(days) < 2:
+        return 0.0
+    earlier, place = history.where(F.col("day") < days[-1]), ["category_id", "hour"]
+    shared, own = (forecast_day(earlier, weight) for weight in (0.0, 1.0))
+    both = shared.toDF(*place, "shared").join(own.toDF(*place, "own"), place)
+    outcomes = both.join(history.where(F.col("day") == days[-1]), place, "left")
+    lean, miss = F.col("own") - F.col("shared"), F.zeroifnull("pv") - F.col("shared")
+    slope = outcomes.agg(F.try_divide(F.sum(lean * miss), F.sum(lean * lean))).first()[0]
+    return round(min(max(slope or 0.0, 0.0), 1.0), 3)
+
+
+def backtest(behavior: DataFrame) -> DataFrame:
     """Forecast the last day from the days before it, next to its true views."""
     counts = materialize(hourly_views(behavior), "views")
     held_out = max(active_days(counts), default=0)
-    forecast = forecast_day(counts.where(F.col("day") < held_out), own_weight)
+    history = counts.where(F.col("day") < held_out)
+    forecast = forecast_day(history, fit_own_weight(history))
     actual = counts.where(F.col("day") == held_out)
     return forecast.join(actual, ["category_id", "hour"], "left").select(
         "category_id",

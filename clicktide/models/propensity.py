@@ -41,3 +41,11 @@ def backtest(behavior: DataFrame) -> tuple[PipelineModel, DataFrame]:
     model = fit_classifier(examples_for(training, target, len(features_from)), FEATURES, "bought")
     scored = with_score(model, examples_for(activity, held_out, len(history)))
     return model, scored.select("user_id", "bought", "score")
+
+
+def predict(model: PipelineModel, behavior: DataFrame) -> DataFrame:
+    """Score each user's chance of buying on the day after the last one in ``behavior``."""
+    activity = materialize(daily_activity(behavior), "activity")
+    days = active_days(activity)
+    users = examples_for(activity, max(days, default=0) + 1, len(days))
+    return with_score(model, users).select("user_id", "score")

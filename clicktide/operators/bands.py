@@ -41,11 +41,11 @@ class Band:
 def band_join(
     left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, band: Band
 ) -> DataFrame:
-    """Pair rows with an equal key whose times lie within the band, on tables or on streams.
+    """Pair rows with an equal key whose times lie within the band.
 
     The join is also on a short time bucket. A key that recurs all day, such as a placeholder id,
-    is spread over many tasks, and each of its rows meets only its neighbours in time. On tables,
-    a flood within one bucket is salted as well.
+    is spread over many tasks, and each of its rows meets only its neighbours in time. A flood
+    within one bucket is salted as well.
     """
     width = max((band.before + band.after) * BANDS_PER_BUCKET, SECOND)
     reach = F.sequence(
@@ -55,19 +55,15 @@ def band_join(
     left = left.withColumn("_bucket", F.explode(reach))
     right = right.withColumn("_bucket", period_number(right_ts, width))
     cell, salts = [key, "_bucket"], []
-    if left.isStreaming:
-        # Spark works out when it can forget a stream's rows only from plain interval arithmetic.
-        within = F.col(right_ts).between(F.col(left_ts) - band.before, F.col(left_ts) + band.after)
-    else:
-        within = band.holds(left_ts, right_ts)
-        hot_left, hot_right = HotKeys.find(left, cell), HotKeys.find(right, cell)
-        if hot_left:
-            salts.append("_left_salt")
-            left, right = hot_left.salt(left, right, cell, salts[-1])
-        if hot_right:
-            salts.append("_right_salt")
-            right, left = hot_right.salt(right, left, cell, salts[-1])
-    return left.join(right, [*cell, *salts]).where(within).drop("_bucket", *salts)
+    hot_left, hot_right = HotKeys.find(left, cell), HotKeys.find(right, cell)
+    if hot_left:
+        salts.append("_left_salt")
+        left, right = hot_left.salt(left, right, cell, salts[-1])
+    if hot_right:
+        salts.append("_right_salt")
+        right, left = hot_right.salt(right, left, cell, salts[-1])
+    pairs = left.join(right, [*cell, *salts]).where(band.holds(left_ts, right_ts))
+    return pairs.drop("_bucket", *salts)
 
 
 def with_band_match(

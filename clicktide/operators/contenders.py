@@ -15,13 +15,8 @@ from clicktide.functions.time import period_number
 from clicktide.operators.ranking import top_n
 from clicktide.operators.skew import lookup_join
 from clicktide.operators.windows import Sliding, expand_runs, sliding_runs
-from clicktide.session import input_bytes
 from clicktide.storage import materialize
 
-# Input bytes times windows per row, below which ranking everything beats the extra pass.
-PRUNING_THRESHOLD = "spark.clicktide.pruningThreshold"
-DEFAULT_PRUNING_THRESHOLD = 2**29
-
 STRETCHES_PER_WINDOW = 3
 
 
@@ -29,7 +24,7 @@ class Contest:
     """The race of non-null keys for the top ``n`` of every window and group.
 
     ``weight`` is the most that a row adds to any window that holds its ``ts``, and ``sure`` marks
-    the rows that add this much to all of them. A large input is read once here, for the floors.
+    the rows that add this much to all of them. The input is read once here, for the floors.
     """
 
     def __init__(
@@ -46,17 +41,14 @@ class Contest:
         self.rows, self.key, self.window, self.n = rows, key, window, n
         self.groups, self.weight = list(groups), F.lit(weight)
         self._place = [*groups, "stretch"]
-        self._totals = self._floors = None
-
-        threshold = rows.sparkSession.conf.get(PRUNING_THRESHOLD, str(DEFAULT_PRUNING_THRESHOLD))
-        if input_bytes(rows) * window.panes >= int(threshold):
-            totals = rows.groupBy(*groups, self._stretch("ts").alias("stretch"), key).agg(
-                F.sum(self.weight).alias("most"),
-                F.sum(F.when(F.lit(sure), self.weight).otherwise(0)).alias("floor"),
-            )
-            self._totals = materialize(totals, "stretches")
-            last = top_n(self._totals, self._place, "floor", key, n).where(F.col("rank") == n)
-            self._floors = materialize(last.select(*self._place, "floor"), "floors")
+
+        totals = rows.groupBy(*groups, self._stretch("ts").alias("stretch"), key).agg(
+            F.sum(self.weight).alias("most"),
+            F.sum(F.when(F.lit(sure), self.weight).otherwise(0)).alias("floor"),
+        )
+        self._totals = materialize(totals, "stretches")
+        last = top_n(self._totals, self._place, "floor", key, n).where(F.col("rank") == n)
+        self._floors = materialize(last.select(*self._place, "floor"), "floors")
 
     def board(self) -> DataFrame:
         """Rank the keys by ``cnt``, the weight of their rows in the window."""
@@ -70,16 +62,12 @@ class Contest:
 
     def above_floor(self, counts: DataFrame) -> DataFrame:
         """Keep the window ``counts`` whose ``cnt`` can rank. They must include the sure rows."""
-        if self._floors is None:
-            return counts
         placed = counts.withColumn("stretch", self._stretch("window_end") - 1)
         joined = lookup_join(placed, self._floors, self._place, "left")
         return joined.where(F.col("cnt") >= F.zeroifnull("floor")).select(*counts.columns)
 
     def contenders(self) -> DataFrame:
         """Keep the rows that can bear on a ranking. Ranking them gives the same as ranking all."""
-        if self._floors is None:
-            return self.rows
         bars = (
             self._floors.withColumn("stretch", _around(1))
             .groupBy(*self._place)
@@ -89,9 +77,6 @@ class Contest:
             F.col("most") * STRETCHES_PER_WINDOW >= F.zeroifnull("bar")
         )
         reach = STRETCHES_PER_WINDOW - 1
-        # In a close race so few rows would go that picking out the others does not pay.
-        if strong.count() * (2 * reach + 1) > self._totals.count():
-            return self.rows
         needed = strong.select(*self.groups, self.key, _around(reach).alias("stretch")).distinct()
         placed = self.rows.withColumn("stretch", self._stretch("ts"))
         kept = lookup_join(placed, materialize(needed, "contenders"), needed.columns, "left_semi")

@@ -8,12 +8,13 @@ of one group count as linked. The pairs within a group are never listed.
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.skew import HotKeys, salted_join
-from clicktide.storage import materialize
+from clicktide.storage import Scratch, materialize, scratch_folder
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -47,23 +48,30 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Give each reachable ``member`` its ``hops`` from the nearest, then smallest, ``source``.
 
     ``sources`` lists distinct members. The search is breadth first and runs until nothing new is
-    reached. Links are symmetric, so only the last two levels can be met again.
+    reached. A link is dropped once its member or its group was visited, so each hop joins only what
+    is still unexplored. The levels are appended to one table.
     """
-    links = materialize(memberships, "memberships")
-    busy_members, busy_groups = HotKeys.find(links, ["member"]), HotKeys.find(links, ["group"])
-    nearest = F.min("source").alias("source")
-
-    start = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
-    levels = [materialize(start, "level")]
-    while not levels[-1].isEmpty():
-        entered = salted_join(links, levels[-1], ["member"], hot=busy_members)
-        groups = entered.groupBy("group").agg(nearest)
-        neighbours = salted_join(links, groups, ["group"], hot=busy_groups)
-        known = reduce(DataFrame.union, levels[-2:])
-        fresh = neighbours.groupBy("member").agg(nearest).join(known, "member", "left_anti")
-        level = fresh.select("member", F.lit(len(levels)).alias("hops"), "source")
-        levels.append(materialize(level, "level"))
-    return reduce(DataFrame.union, levels)
+    spark, nearest = sources.sparkSession, F.min("source").alias("source")
+    folder = scratch_folder(spark, "levels")
+    level = sources.select("member", F.col("member").alias("source"))
+    schema = level.schema
+    with Scratch() as scratch:
+        links = stored = scratch.store(memberships, "links")
+        busy_members, busy_groups = HotKeys.find(links, ["member"]), HotKeys.find(links, ["group"])
+        for hops in count():
+            level.write.parquet(f"{folder}/hops={hops}")
+            level = spark.read.schema(schema).parquet(f"{folder}/hops={hops}")
+            if level.isEmpty():
+                break
+            marked = salted_join(links, level, ["member"], "left", busy_members)
+            entered = marked.groupBy("group").agg(nearest).where(F.isnotnull("source"))
+            unvisited = marked.where(F.isnull("source")).drop("source")
+            reached = scratch.store(salted_join(unvisited, entered, ["group"], "left", busy_groups))
+            scratch.release(stored)
+            level = reached.where(F.isnotnull("source")).groupBy("member").agg(nearest)
+            links, stored = reached.where(F.isnull("source")).drop("source"), reached
+    levels = spark.read.schema(f"{schema.toDDL()}, hops int").parquet(folder)
+    return levels.select("member", "hops", "source")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: int) -> DataFrame:

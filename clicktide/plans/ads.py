@@ -2,11 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.predicates import has_behavior, present
-from clicktide.functions.time import DAY, HOUR, SECOND, period_end, shift, utc_day
+from clicktide.functions.time import (
+    DAY,
+    HOUR,
+    SECOND,
+    period_boundary,
+    period_end,
+    period_number,
+    shift,
+    utc_day,
+)
 from clicktide.operators.ranking import first_arrivals, top_n
 from clicktide.operators.sequences import as_of, latest
 from clicktide.operators.windows import Sliding, sliding_counts
@@ -14,13 +23,25 @@ from clicktide.storage import materialize
 
 CLICK_WINDOW = Sliding(HOUR, 5 * SECOND)
 MAX_CLICKS = 100
-# The cap applies to each user, ad and UTC day of the click's own time.
-CAP_KEY = ("user_id", "ad_id", "event_day")
+UTC = "UTC"
+# The cap applies to each user, ad and period of the click's own time.
+CAP_KEY = ("user_id", "ad_id", "event_day", "period")
 
 
-def dated_clicks(clicks: DataFrame) -> DataFrame:
-    """Keep the clicks that the cap can judge, and add their ``event_day``."""
-    return clicks.where(present("user_id", "ad_id", "ts")).withColumn("event_day", utc_day("ts"))
+def dated_clicks(clicks: DataFrame, period: timedelta = DAY, zone: str = UTC) -> DataFrame:
+    """Keep the clicks that the cap can judge, with their ``period`` and its first ``event_day``.
+
+    Periods are numbered on the wall clock of ``zone``. So a day runs from one local midnight to the
+    next, also when a clock change makes it 23 or 25 hours long.
+    """
+    number = period_number(F.from_utc_timestamp("ts", zone), period)
+    judged = clicks.where(present("user_id", "ad_id", "ts")).withColumn("period", number)
+    return judged.withColumn("event_day", utc_day(period_boundary(F.col("period"), period)))
+
+
+def period_expiry(period: timedelta = DAY, zone: str = UTC) -> Column:
+    """Give the instant at which the ``period`` of ``dated_clicks`` ends."""
+    return F.to_utc_timestamp(period_boundary(F.col("period") + 1, period), zone)
 
 
 def province_clicks(clicks: DataFrame, window: Sliding = CLICK_WINDOW) -> DataFrame:
@@ -28,22 +49,29 @@ def province_clicks(clicks: DataFrame, window: Sliding = CLICK_WINDOW) -> DataFr
     return sliding_counts(clicks.where(present("ts")), ["province"], window)
 
 
-def cap_clicks(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
-    """Keep each user's first clicks on an ad per day, numbered by arrival in ``click_no``."""
-    return first_arrivals(dated_clicks(clicks), CAP_KEY, max_clicks, "click_no").drop("event_day")
+def cap_clicks(
+    clicks: DataFrame, max_clicks: int = MAX_CLICKS, period: timedelta = DAY, zone: str = UTC
+) -> DataFrame:
+    """Keep each user's first clicks on an ad per period, numbered by arrival in ``click_no``."""
+    numbered = first_arrivals(dated_clicks(clicks, period, zone), CAP_KEY, max_clicks, "click_no")
+    return numbered.drop("event_day", "period")
 
 
-def blacklist_warnings(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
-    """Warn once per user, ad and day, on the first click beyond the cap."""
-    numbered = first_arrivals(dated_clicks(clicks), CAP_KEY, max_clicks + 1, "click_no")
-    return warnings_among(numbered, max_clicks)
+def blacklist_warnings(
+    clicks: DataFrame, max_clicks: int = MAX_CLICKS, period: timedelta = DAY, zone: str = UTC
+) -> DataFrame:
+    """Warn once per user, ad and period, on the first click beyond the cap."""
+    dated = dated_clicks(clicks, period, zone)
+    numbered = first_arrivals(dated, CAP_KEY, max_clicks + 1, "click_no")
+    return warnings_among(numbered, max_clicks, period)
 
 
-def warnings_among(numbered: DataFrame, max_clicks: int) -> DataFrame:
+def warnings_among(numbered: DataFrame, max_clicks: int, period: timedelta = DAY) -> DataFrame:
     """Pick the warnings from clicks that already have their ``click_no``."""
-    message = F.lit(f"More than {max_clicks} clicks on this ad in one day")
+    span = "day" if period == DAY else "period"
+    message = F.lit(f"More than {max_clicks} clicks on this ad in one {span}")
     first_over = numbered.where(F.col("click_no") == max_clicks + 1)
-    return first_over.select(*CAP_KEY, "seq", "ts", message.alias("msg"))
+    return first_over.select("user_id", "ad_id", "event_day", "seq", "ts", message.alias("msg"))
 
 
 def daily_clicks(clicks: DataFrame) -> DataFrame:

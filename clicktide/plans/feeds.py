@@ -1,16 +1,21 @@
 """Questions across feeds: how they arrive, whether their files are whole, and all alerts."""
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clicktide.functions.time import SECOND, micros
 from clicktide.operators.lateness import with_clock
+from clicktide.operators.skew import lookup_join
 from clicktide.plans import ads, logins, orders
 from clicktide.sinks.outputs import labelled
 from clicktide.sources.formats import FORMATS
+from clicktide.sources.topic import group_positions
+from clicktide.storage import materialize
 
 
 def lateness_profile(
@@ -55,6 +60,43 @@ def file_verdicts(landed: DataFrame) -> DataFrame:
     )
 
 
+def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Show how many records, and how old, each consumer group has yet to read on each shard.
+
+    A group without a position on a shard would start at its end, so nothing is pending there. A
+    topic has as many shards as it was set up with, whatever it holds; their list is collected.
+    """
+    positions = materialize(group_positions(commits), "positions")
+    distinct = records.select("shard", "record_offset", "appended_at").distinct()
+    pending = (
+        lookup_join(distinct, positions, ["shard"])
+        .where(F.col("record_offset") >= F.col("next_offset"))
+        .groupBy("group_id", "shard")
+        .agg(F.count("*").alias("records"), F.min("appended_at").alias("oldest_pending_at"))
+    )
+    newest = F.max(F.unix_micros("appended_at")).alias("newest")
+    ends = records.groupBy("shard").agg(F.max("record_offset").alias("last_offset"), newest)
+    listed = json.dumps([row.asDict() for row in ends.collect()])
+    shards = F.inline(F.from_json(F.lit(listed), ArrayType(ends.schema)))
+    lag = F.call_function("div", F.col("newest") - F.unix_micros("oldest_pending_at"), F.lit(1000))
+    return (
+        positions.select("group_id")
+        .distinct()
+        .select("group_id", shards)
+        .join(positions, ["group_id", "shard"], "left")
+        .join(pending, ["group_id", "shard"], "left")
+        .select(
+            "group_id",
+            "shard",
+            "next_offset",
+            "last_offset",
+            F.zeroifnull("records").alias("pending_records"),
+            "oldest_pending_at",
+            F.zeroifnull(lag).alias("lag_ms"),
+        )
+    )
+
+
 def alerts(login_log: DataFrame, click_log: DataFrame, order_log: DataFrame) -> DataFrame:
     """Gather login, click flood and order alerts, each with the event that raised it."""
     timeouts = orders.pay_timeouts(order_log).where(F.col("status") == orders.TIMEOUT)

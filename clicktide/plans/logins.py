@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,14 +40,12 @@ def fail_pairs(logins: DataFrame, within: timedelta = FAIL_GAP) -> DataFrame:
     return pairs.where(F.col("last_fail_ts") < shift("first_fail_ts", within))
 
 
-def fail_pairs_by_arrival(
-    logins: DataFrame, within: timedelta = FAIL_GAP, order: Sequence[str] = ("seq",)
-) -> DataFrame:
+def fail_pairs_by_arrival(logins: DataFrame, within: timedelta = FAIL_GAP) -> DataFrame:
     """Find neighbouring failures in arrival order where the second is at most ``within`` later.
 
     This needs no waiting, at a price: a straggler matches however much older it is.
     """
-    pairs = consecutive_failures(logins, order)
+    pairs = consecutive_failures(logins, ["seq"])
     return pairs.where(F.col("last_fail_ts") <= shift("first_fail_ts", within))
 
 
@@ -114,6 +113,47 @@ def takeover_suspects(logins: DataFrame, min_failures: int = 2) -> DataFrame:
     return debuts.select("debut.seq", "user_id", "ip", "debut.ts").join(runs, "seq")
 
 
+def rule_quality(logins: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Measure the precision and recall of each login rule against the security team's verdicts.
+
+    An attempt's verdict is its last review that says ``attack`` or ``owner``. A rule has ``missed``
+    the attacks that it did not flag among attempts of the type that it looks at.
+    """
+    rules = {
+        "fail_pair": ("fail", fail_pairs(logins).select("last_seq")),
+        "fail_pair_arrival": ("fail", fail_pairs_by_arrival(logins).select("last_seq")),
+        "takeover": ("success", takeover_suspects(logins).select("seq")),
+    }
+    raised = (seqs.toDF("seq").withColumn("rule", F.lit(name)) for name, (_, seqs) in rules.items())
+    flags = reduce(DataFrame.union, raised).groupBy("seq").agg(F.collect_set("rule").alias("rules"))
+    verdicts = (
+        reviews.where(F.col("verdict").isin("attack", "owner"))
+        .groupBy(F.col("login_seq").alias("reviewed"))
+        .agg(F.max_by(F.col("verdict") == "attack", "seq").alias("attack"))
+        .withColumnRenamed("reviewed", "seq")
+    )
+
+    def tally(name: str, event_type: str) -> Column:
+        flagged, attack = F.coalesce(F.array_contains("rules", name), F.lit(False)), F.col("attack")
+        return F.struct(
+            F.lit(name).alias("rule_name"),
+            F.count_if(flagged).alias("alerts"),
+            F.count_if(flagged & attack).alias("true_alerts"),
+            F.count_if(flagged & ~attack).alias("false_alerts"),
+            F.count_if(~flagged & attack & has_event_type(event_type)).alias("missed"),
+        )
+
+    judged = attempts(logins).join(flags, "seq", "left").join(verdicts, "seq", "left")
+    tallies = F.array(*(tally(name, event_type) for name, (event_type, _) in rules.items()))
+    hits = F.col("true_alerts")
+    return (
+        judged.agg(tallies.alias("tallies"))
+        .select(F.inline("tallies"))
+        .withColumn("alert_precision", F.try_divide(hits, hits + F.col("false_alerts")))
+        .withColumn("attack_recall", F.try_divide(hits, hits + F.col("missed")))
+    )
+
+
 def account_rings(logins: DataFrame) -> DataFrame:
     """Group the accounts that shared login addresses connect, over any number of steps."""
     return connected_components(_addresses(logins)).toDF("user_id", "ring_id", "ring_size")

@@ -35,7 +35,7 @@ def receipts_of(receipts: DataFrame) -> DataFrame:
 
 
 def interval_match(orders: DataFrame, receipts: DataFrame, band: Band = JOIN_BAND) -> DataFrame:
-    """List every payment with every receipt in its band, on tables or on streams."""
+    """List every payment with every receipt in its band."""
     left = payments_of(orders).withColumnRenamed("seq", "pay_seq")
     right = receipts_of(receipts).withColumnRenamed("seq", "receipt_seq")
     return band_join(left, right, "tx_id", "pay_ts", "receipt_ts", band).select(
@@ -46,11 +46,12 @@ def interval_match(orders: DataFrame, receipts: DataFrame, band: Band = JOIN_BAN
 def transactions(orders: DataFrame, receipts: DataFrame, *more: Column) -> DataFrame:
     """Put each transaction's first payment next to its first receipt, on tables or on streams.
 
-    One aggregate over both feeds does the work of two deduplications and a full outer join.
+    One aggregate over both feeds does the work of two deduplications and a full outer join. Where
+    ``seq`` is null throughout, as in raw text, the earliest time is first, then the least value.
     """
     payment, receipt = ("order_id", "pay_ts"), ("pay_channel", "receipt_ts")
-    left = payments_of(orders).select("tx_id", F.struct("seq", *payment).alias("payment"))
-    right = receipts_of(receipts).select("tx_id", F.struct("seq", *receipt).alias("receipt"))
+    left = payments_of(orders).select("tx_id", F.struct("seq", *payment[::-1]).alias("payment"))
+    right = receipts_of(receipts).select("tx_id", F.struct("seq", *receipt[::-1]).alias("receipt"))
     return (
         left.unionByName(right, allowMissingColumns=True)
         .groupBy("tx_id")

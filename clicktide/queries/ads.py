@@ -7,9 +7,12 @@ from clicktide.plans import ads
 from clicktide.queries import sql
 from clicktide.sources.formats import AD_CLICK
 from clicktide.sources.tables import AD_CLICK_LOG, BEHAVIOR_LOG
-from clicktide.sources.text import restored_lines
+from clicktide.sources.text import restored_line_stream, restored_lines
 from clicktide.storage import scratch_folder
-from clicktide.streaming.ads import AdReach, CappedProvinceClicks
+from clicktide.streaming.ads import AdReach, CappedProvinceClicks, ClickBlacklist, ProvinceClicks
+from clicktide.streaming.text import OnText
+
+SHOP_ZONE = "Asia/Kolkata"
 
 _NUMBERED = f"""(
     SELECT *,
@@ -35,7 +38,14 @@ def province_clicks_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.province_clicks(lines, scratch_folder(spark, "provinces"))
 
 
+def province_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad clicks per province, kept current by a stream that follows raw text files."""
+    feeds = {AD_CLICK: restored_line_stream(spark, data_dir, AD_CLICK)}
+    return OnText(ProvinceClicks, feeds, scratch_folder(spark, "provinces")).run_to_end()
+
+
 PROVINCE_CLICKS_FROM_FILES_SQL = _by_province(sql.good_lines("ad_click"))
+PROVINCE_CLICKS_STREAM_SQL = PROVINCE_CLICKS_FROM_FILES_SQL
 
 
 def cap_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +82,22 @@ BLACKLIST_WARNINGS_SQL = f"""
     FROM {_NUMBERED} WHERE click_no = 101"""
 
 
+def click_blacklist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click flooders that a stream bars until the shop's local midnight."""
+    clicks = AD_CLICK_LOG.stream_by_arrival(spark, data_dir)
+    return ClickBlacklist(clicks, scratch_folder(spark, "blacklist"), zone=SHOP_ZONE).run_to_end()
+
+
+CLICK_BLACKLIST_STREAM_SQL = f"""
+    SELECT user_id, ad_id, local_day, seq, ts,
+           timezone('UTC', timezone('{SHOP_ZONE}', local_day + INTERVAL 1 DAY)) AS expires_at,
+           count(*) OVER entry - 100 AS dropped_clicks
+    FROM (SELECT *, timezone('{SHOP_ZONE}', timezone('UTC', ts))::DATE AS local_day
+          FROM {sql.rows("ad_click_log", "true", "user_id", "ad_id")})
+    WINDOW entry AS (PARTITION BY user_id, ad_id, local_day)
+    QUALIFY row_number() OVER (entry ORDER BY seq) = 101"""
+
+
 def ad_fraud_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the daily cap keeps and drops per ad and day."""
     return ads.fraud_impact(AD_CLICK_LOG.read(spark, data_dir))

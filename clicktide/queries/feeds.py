@@ -10,7 +10,7 @@ from clicktide.queries.logins import LOGIN_FAIL_PAIRS_SQL
 from clicktide.queries.orders import ORDER_PAY_TIMEOUT_SQL
 from clicktide.sources import formats, tables
 from clicktide.sources.text import landed_lines, restored_lines
-from clicktide.sources.topic import EARLIEST, Subscription
+from clicktide.sources.topic import DEFAULT_GROUP, EARLIEST, Subscription
 from clicktide.storage import scratch_folder
 from clicktide.streaming.topics import TopicLanding, TopicTail
 from clicktide.streaming.traffic import DistinctEvents
@@ -129,17 +129,52 @@ TOPIC_LANDING_STREAM_SQL = """
 
 
 def topic_live_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The behaviour events that a new consumer group decodes from the stored topic."""
-    return TopicTail(spark, whole_topic(data_dir), scratch_folder(spark, "tail")).run_to_end()
+    """The behaviour events that the default consumer group has yet to read in the stored topic."""
+    subscription = Subscription(
+        stored=tables.BEHAVIOR_TOPIC.path_in(data_dir),
+        commits=tables.OFFSET_COMMITS.path_in(data_dir),
+    )
+    return TopicTail(spark, subscription, scratch_folder(spark, "tail")).run_to_end()
+
+
+def _decoded_events(records: str) -> str:
+    return f"""
+        WITH landed_lines AS (
+            SELECT DISTINCT 'behavior' AS feed, payload AS line,
+                   struct_pack(shard, record_offset,
+                               appended_at := make_timestamp(epoch_us(appended_at))) AS seq
+            FROM {records})
+        SELECT seq.*, user_id, item_id, category_id, behavior, ts
+        FROM {sql.good_lines("behavior")}"""
+
+
+_POSITIONS = """(
+    SELECT group_id, shard, next_offset FROM offset_commits
+    WHERE group_id IS NOT NULL AND shard IS NOT NULL AND next_offset IS NOT NULL
+    QUALIFY seq = max(seq) OVER (PARTITION BY group_id, shard))"""
+
+WHOLE_TOPIC_EVENTS_SQL = _decoded_events("behavior_topic")
+TOPIC_LIVE_TAIL_SQL = _decoded_events(
+    f"""(FROM behavior_topic JOIN {_POSITIONS} USING (shard)
+         WHERE group_id = '{DEFAULT_GROUP}' AND record_offset >= next_offset)"""
+)
+
+
+def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each consumer group is behind on each shard of the behaviour topic."""
+    sources = (tables.BEHAVIOR_TOPIC, tables.OFFSET_COMMITS)
+    return feeds.consumer_lag(*(each.read(spark, data_dir) for each in sources))
 
 
-TOPIC_LIVE_TAIL_SQL = f"""
-    WITH landed_lines AS (
-        SELECT DISTINCT 'behavior' AS feed, payload AS line,
-               struct_pack(shard, record_offset,
-                           appended_at := make_timestamp(epoch_us(appended_at))) AS seq
-        FROM behavior_topic)
-    SELECT seq.*, user_id, item_id, category_id, behavior, ts FROM {sql.good_lines("behavior")}"""
+CONSUMER_GROUP_LAG_SQL = f"""
+    SELECT group_id, shard, next_offset, max(record_offset) AS last_offset,
+           count(DISTINCT record_offset) FILTER (record_offset >= next_offset) AS pending_records,
+           make_timestamp(min(epoch_us(appended_at)) FILTER (record_offset >= next_offset))
+               AS oldest_pending_at,
+           coalesce((max(epoch_us(appended_at)) - epoch_us(oldest_pending_at)) // 1000, 0) AS lag_ms
+    FROM (SELECT *, unnest((SELECT list(DISTINCT group_id) FROM {_POSITIONS})) AS group_id
+          FROM behavior_topic)
+    LEFT JOIN {_POSITIONS} USING (group_id, shard) GROUP BY group_id, shard, next_offset"""
 
 
 def dedupe_behavior_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktide.jobs import files
 from clicktide.plans import ads, items
 from clicktide.queries import sql
-from clicktide.queries.feeds import TOPIC_LIVE_TAIL_SQL, whole_topic
+from clicktide.queries.feeds import WHOLE_TOPIC_EVENTS_SQL, whole_topic
 from clicktide.sources.formats import BEHAVIOR
 from clicktide.sources.tables import AD_CLICK_LOG, BEHAVIOR_LOG
 from clicktide.sources.text import restored_lines
@@ -52,7 +52,7 @@ def hot_items_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOT_ITEMS_TOPIC_STREAM_SQL = sql.top(
-    _counts(f"(SELECT * FROM ({TOPIC_LIVE_TAIL_SQL}) WHERE behavior = 'pv')"), 3, "item_id"
+    _counts(f"(SELECT * FROM ({WHOLE_TOPIC_EVENTS_SQL}) WHERE behavior = 'pv')"), 3, "item_id"
 )
 
 

@@ -6,10 +6,15 @@ from clicktide.jobs import files
 from clicktide.plans import ads, logins
 from clicktide.queries import sql
 from clicktide.sources.formats import LOGIN
-from clicktide.sources.tables import AD_CLICK_LOG, LOGIN_LOG
+from clicktide.sources.tables import AD_CLICK_LOG, LOGIN_LOG, LOGIN_REVIEWS
 from clicktide.sources.text import landed_lines
 from clicktide.storage import scratch_folder
-from clicktide.streaming.logins import LoginFailArrivals, LoginFailPairs, LoginSpray
+from clicktide.streaming.logins import (
+    LoginFailArrivals,
+    LoginFailBursts,
+    LoginFailPairs,
+    LoginSpray,
+)
 
 _ATTEMPTS = sql.rows("login_log", "true", "user_id")
 _WARNING = "last_seq AS seq, user_id, first_fail_ts, last_fail_ts"
@@ -77,11 +82,18 @@ def login_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return logins.fail_bursts(LOGIN_LOG.read(spark, data_dir))
 
 
+def login_fail_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bursts of failures that a stream still warns about once all late rows have come."""
+    attempts = LOGIN_LOG.stream(spark, data_dir)
+    return LoginFailBursts(attempts, scratch_folder(spark, "bursts")).run_to_end()
+
+
 LOGIN_FAIL_BURSTS_SQL = f"""
     SELECT a.seq, a.user_id, a.ts AS first_fail_ts, max(b.ts) AS last_fail_ts, count(*) AS failures
     FROM {_ATTEMPTS} AS a JOIN {_ATTEMPTS} AS b
       ON b.user_id = a.user_id AND b.ts BETWEEN a.ts AND a.ts + INTERVAL 2 SECOND
     GROUP BY ALL HAVING failures >= 2 AND failures = count(*) FILTER (b.event_type = 'fail')"""
+LOGIN_FAIL_BURSTS_STREAM_SQL = LOGIN_FAIL_BURSTS_SQL
 
 
 def login_spray_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +127,31 @@ LOGIN_TAKEOVER_SUSPECTS_SQL = f"""
     WHERE s.event_type = 'success' AND s.ip IS NOT NULL AND s.nth = 1 AND failures >= 2"""
 
 
+def login_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the two quick-failure warnings and the takeover rule fare against reviewed logins."""
+    return logins.rule_quality(LOGIN_LOG.read(spark, data_dir), LOGIN_REVIEWS.read(spark, data_dir))
+
+
+LOGIN_RULE_QUALITY_SQL = f"""
+    WITH rules(rule_name, looks_at) AS (
+        VALUES ('fail_pair', 'fail'), ('fail_pair_arrival', 'fail'), ('takeover', 'success')),
+    raised(rule_name, seq, flagged) AS (
+        SELECT 'fail_pair', last_seq, true FROM ({LOGIN_FAIL_PAIRS_SQL})
+        UNION ALL SELECT 'fail_pair_arrival', last_seq, true FROM ({LOGIN_FAIL_PAIRS_ARRIVAL_SQL})
+        UNION ALL SELECT 'takeover', seq, true FROM ({LOGIN_TAKEOVER_SUSPECTS_SQL})),
+    verdicts(seq, verdict) AS (
+        SELECT login_seq, arg_max(verdict, seq) FROM login_reviews
+        WHERE verdict IN ('attack', 'owner') GROUP BY login_seq)
+    SELECT rule_name, count(flagged) AS alerts,
+           count(flagged) FILTER (verdict = 'attack') AS true_alerts,
+           count(flagged) FILTER (verdict = 'owner') AS false_alerts,
+           count(*) FILTER (verdict = 'attack') - true_alerts AS missed,
+           true_alerts / nullif(true_alerts + false_alerts, 0) AS alert_precision,
+           true_alerts / nullif(true_alerts + missed, 0) AS attack_recall
+    FROM rules LEFT JOIN {_ATTEMPTS} ON event_type = looks_at
+    LEFT JOIN raised USING (rule_name, seq) LEFT JOIN verdicts USING (seq) GROUP BY rule_name"""
+
+
 def login_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts that shared login addresses connect."""
     return logins.account_rings(LOGIN_LOG.read(spark, data_dir))

@@ -8,9 +8,10 @@ from clicktide.queries import sql
 from clicktide.queries.orders import ORDER_STATUS_SQL
 from clicktide.sources.formats import ORDER, RECEIPT
 from clicktide.sources.tables import ORDER_LOG, RECEIPT_LOG
-from clicktide.sources.text import landed_lines
+from clicktide.sources.text import landed_lines, restored_line_stream
 from clicktide.storage import scratch_folder
 from clicktide.streaming.payments import ReceiptMatches, Reconciliation
+from clicktide.streaming.text import OnText
 
 _PAYMENTS = sql.rows("order_log", "tx_id <> ''")
 _RECEIPTS = sql.rows("receipt_log", "tx_id <> ''")
@@ -69,8 +70,14 @@ def reconcile_payments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return Reconciliation(*_streams(spark, data_dir), scratch_folder(spark, "pairs")).run_to_end()
 
 
-RECONCILE_SQL = f"""
-    WITH {_FIRSTS}, matched AS (
+def reconcile_payments_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from streams of raw text, where each transaction's earliest line counts."""
+    feeds = {feed: restored_line_stream(spark, data_dir, feed) for feed in (ORDER, RECEIPT)}
+    return OnText(Reconciliation, feeds, scratch_folder(spark, "pairs")).run_to_end()
+
+
+_RECONCILED = f"""
+    matched AS (
         SELECT p.tx_id, 'matched' AS status, order_id, p.ts AS pay_ts, pay_channel,
                r.ts AS receipt_ts
         FROM p JOIN r ON r.tx_id = p.tx_id AND {_IN_WAIT_BAND})
@@ -79,7 +86,14 @@ RECONCILE_SQL = f"""
     FROM p ANTI JOIN matched USING (tx_id)
     UNION ALL SELECT tx_id, 'unmatched_receipt', NULL, NULL, pay_channel, ts
     FROM r ANTI JOIN matched USING (tx_id)"""
+RECONCILE_SQL = f"WITH {_FIRSTS}, {_RECONCILED}"
 RECONCILE_PAYMENTS_STREAM_SQL = RECONCILE_SQL
+RECONCILE_PAYMENTS_TEXT_STREAM_SQL = f"""
+    WITH p AS (FROM {sql.good_lines("order", "tx_id <> ''")}
+               QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY ts, order_id) = 1),
+    r AS (FROM {sql.good_lines("receipt", "tx_id <> ''")}
+          QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY ts, pay_channel NULLS FIRST) = 1),
+    {_RECONCILED}"""
 
 
 def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,9 @@ def parse_setting(kind: type, text: str) -> Any:
     """Read a value of the given type. A window, band or lateness is two durations, as ``1h/5m``."""
     if kind is timedelta:
         return parse_duration(text)
+    if kind is dict:
+        pairs = (part.partition("=") for part in text.split(","))
+        return {int(number): int(value) for number, _, value in pairs}
     if kind is LineFormat:
         if text not in FORMATS:
             raise ValueError(f"{text!r} is not one of {', '.join(FORMATS)}")
@@ -78,7 +81,8 @@ def _keywords(target: Callable) -> list[inspect.Parameter]:
 def _placeholder(kind: type) -> str:
     if is_dataclass(kind):
         return "/".join(field.name.upper() for field in fields(kind))
-    return {timedelta: "DURATION", int: "N", LineFormat: "|".join(FORMATS)}.get(kind, "TEXT")
+    known = {timedelta: "DURATION", int: "N", dict: "N=N,...", LineFormat: "|".join(FORMATS)}
+    return known.get(kind, "TEXT")
 
 
 def _argument_type(kind: type) -> Callable[[str], Any]:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.sinks.tables import AppendTable, HistoryTable, UpsertTable
+from clicktide.sinks.tables import AppendTable, ChangeTable, HistoryTable, UpsertTable
 from clicktide.storage import Location
 
 OWNER_FILE = "_job"
@@ -55,6 +55,9 @@ class Outputs:
     def append_table(self, label: str, schema: str) -> AppendTable:
         return AppendTable(self.folder(label), schema)
 
+    def change_table(self, label: str, schema: str, keys: Sequence[str]) -> ChangeTable:
+        return ChangeTable(self.folder(label), schema, keys)
+
     def history_table(self, label: str, schema: str, partition: Column) -> HistoryTable:
         return HistoryTable(self.folder(label), schema, partition)
 

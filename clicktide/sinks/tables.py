@@ -4,12 +4,14 @@ Spark repeats a micro-batch after a failure and a scheduler repeats a load, both
 number. That is all these tables rely on. Each has a single writer, and batch numbers rise.
 """
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clicktide.operators.skew import lookup_join
 from clicktide.session import configured
 from clicktide.storage import Location, cached
 
@@ -17,6 +19,8 @@ BATCH = "batch"
 PART = "part"
 LAST_BATCH = "last_batch"
 
+BATCHES_PER_SNAPSHOT = 16
+
 _STAGED = "staged"
 _PUBLISHED = "published"
 # A few days of hourly folders are listed sooner one by one than by a job with a task for each.
@@ -36,12 +40,12 @@ class StoredTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
 
-    def _scan(self, schema: str, parts: Iterable[int] | None = None) -> DataFrame:
+    def _scan(self, schema: str, parts: Iterable[int] | None = None, by: str = PART) -> DataFrame:
         """Read the whole table, or list and read only the given partitions."""
         if parts is None:
             paths = [self.location.uri] if self.location.exists() else []
         else:
-            names = {f"{PART}={part}" for part in parts}.intersection(self.location.children())
+            names = {f"{by}={part}" for part in parts}.intersection(self.location.children())
             paths = [(self.location / name).uri for name in sorted(names)]
         if not paths:
             return empty_frame(self.spark, schema)
@@ -70,6 +74,77 @@ class AppendTable(StoredTable):
         return self._scan(f"{self.schema}, {BATCH} long")
 
 
+class ChangeTable(AppendTable):
+    """One current row per key, kept as appended changes with a ``retracted`` flag.
+
+    A batch writes only the keys that it changes and leaves all older files alone. Now and then the
+    changes so far are resolved into a snapshot next to the table, so that a read covers one
+    snapshot and a few batches, however long the table has lived.
+    """
+
+    def __init__(self, location: Location, schema: str, keys: Sequence[str]) -> None:
+        super().__init__(location, f"{schema}, retracted boolean")
+        self.keys = list(keys)
+        self._snapshots = Location(self.spark, f"{location.uri}.snapshots")
+        self._latest = self._snapshots / "_latest"
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        super().append(df, batch_id)
+        number, covered = self._snapshot()
+        # This batch may yet be repeated, so a snapshot takes only those before it.
+        if sum(batch < batch_id for batch in self._batches(covered)) >= BATCHES_PER_SNAPSHOT:
+            rows = self.current(before=batch_id).withColumn("retracted", F.lit(False))
+            rows.write.parquet(self._slot(number + 1), mode="overwrite")
+            self._latest.write_note(json.dumps([number + 1, batch_id - 1]))
+
+    def changes(self, before: int | None = None) -> DataFrame:
+        """Read enough changes to resolve every key, as of now or just ``before`` the newest batch."""
+        number, covered = self._snapshot()
+        batches = [each for each in self._batches(covered) if before is None or each < before]
+        recent = self._scan(f"{self.schema}, {BATCH} long", batches, by=BATCH)
+        if covered is None:
+            return recent
+        snapshot = self.spark.read.schema(self.schema).parquet(self._slot(number))
+        return recent.union(snapshot.withColumn(BATCH, F.lit(covered)))
+
+    def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """Resolve all keys, or only those that occur ``among`` the rows of another table."""
+        changes = self.changes(before)
+        if among is not None and self.location.exists():
+            changes = lookup_join(changes, among.select(*self.keys).distinct(), self.keys, "left_semi")
+        return current_rows(changes, self.keys).select(*self.columns[:-1])
+
+    def _batches(self, after: int | None) -> list[int]:
+        return [n for n in _numbered(self.location, BATCH) if after is None or n > after]
+
+    def _snapshot(self) -> tuple[int, int | None]:
+        """Give the newest snapshot's number and the last batch in it."""
+        return tuple(json.loads(self._latest.read_note())) if self._latest.exists() else (0, None)
+
+    def _slot(self, number: int) -> str:
+        return (self._snapshots / str(number % 2)).uri
+
+
+class Provisional(StoredTable):
+    """The rows that an appended table would still get if its input ended now.
+
+    They lie next to that table, whose own files therefore never change, and they are void as soon
+    as another batch comes after all.
+    """
+
+    def __init__(self, table: StoredTable, schema: str | None = None) -> None:
+        location = Location(table.spark, f"{table.location.uri}.provisional")
+        super().__init__(location, schema or table.schema)
+
+    def replace(self, df: DataFrame, next_batch: int) -> None:
+        rows = df.select(*self.columns, F.lit(next_batch).cast("long").alias(BATCH))
+        rows.write.parquet(self.location.uri, mode="overwrite")
+
+    def read(self, next_batch: int) -> DataFrame:
+        rows = self._scan(f"{self.schema}, {BATCH} long")
+        return rows.where(F.col(BATCH) == next_batch).drop(BATCH)
+
+
 class HistoryTable(StoredTable):
     """Appended rows partitioned by time, so that a batch can look back at only what it touches."""
 
@@ -84,14 +159,21 @@ class HistoryTable(StoredTable):
     def read_with_batches(self, parts: Iterable[int] | None = None) -> DataFrame:
         return self._scan(f"{self.schema}, {PART} long, {BATCH} long", parts).drop(PART)
 
-    def before(self, batch_id: int, parts: Iterable[int]) -> DataFrame:
-        """Read what earlier batches wrote, ignoring a failed attempt at this one."""
-        return self.read_with_batches(parts).where(F.col(BATCH) < batch_id)
+    def before(
+        self, batch_id: int, parts: Iterable[int], among: DataFrame | None = None
+    ) -> DataFrame:
+        """Read what earlier batches wrote, ignoring a failed attempt at this one.
+
+        ``among`` keeps only the rows that match one of its own in all its columns.
+        """
+        parts = set(parts).intersection(self.parts())
+        rows = self.read_with_batches(parts).where(F.col(BATCH) < batch_id)
+        if among is None or not parts:
+            return rows
+        return lookup_join(rows, among.distinct(), among.columns, "left_semi").select(*rows.columns)
 
     def parts(self) -> list[int]:
-        prefix = f"{PART}="
-        names = self.location.children()
-        return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return _numbered(self.location, PART)
 
 
 class UpsertTable(StoredTable):
@@ -199,3 +281,8 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(1).select(*nulls).where(F.lit(False))
+
+
+def _numbered(folder: Location, column: str) -> list[int]:
+    prefix = f"{column}="
+    return [int(name.removeprefix(prefix)) for name in folder.children() if name.startswith(prefix)]

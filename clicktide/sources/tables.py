@@ -34,13 +34,19 @@ class Table:
     ) -> DataFrame:
         """Follow a folder and its subfolders, oldest files first. A single file works too.
 
-        Unless ``files_per_batch`` says otherwise, a backlog is taken in batches that give each
-        shuffle partition a share it can hold.
+        Unless ``files_per_batch`` says otherwise, a backlog is taken in ``batch_bytes``.
         """
         if files_per_batch:
             return self._stream(spark, path, maxFilesPerTrigger=files_per_batch)
-        budget = BYTES_PER_TASK * shuffle_partitions(spark)
-        return self._stream(spark, path, maxBytesPerTrigger=budget)
+        return self._stream(spark, path, maxBytesPerTrigger=batch_bytes(spark))
+
+    def stream_path_by_arrival(self, spark: SparkSession, path: str) -> DataFrame:
+        """Follow a folder for a job that goes by arrival order.
+
+        Files need not be in that order, and their ranges of ``seq`` may overlap. So all that are
+        there are handed over together, and the job cuts them into batches by ``seq``.
+        """
+        return self._stream(spark, path)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read this table from a folder of tables."""
@@ -51,18 +57,19 @@ class Table:
         return self.stream_path(spark, self.path_in(data_dir))
 
     def stream_by_arrival(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Stream this table from a folder of tables, for a job that goes by arrival order.
-
-        The files of a stored table need not be in that order. So all that are there form one
-        catch-up batch, within which the job orders the rows by ``seq`` across the cluster.
-        """
-        return self._stream(spark, self.path_in(data_dir))
+        """Stream this table from a folder of tables, for a job that goes by arrival order."""
+        return self.stream_path_by_arrival(spark, self.path_in(data_dir))
 
     def _stream(self, spark: SparkSession, path: str, **limit: int) -> DataFrame:
         reader = spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **limit)
         return reader.parquet(as_glob(path))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """Give the size of a micro-batch that leaves each shuffle partition a share it can hold."""
+    return BYTES_PER_TASK * shuffle_partitions(spark)
+
+
 def as_glob(path: str) -> str:
     """Make a path a pattern that matches itself, because a file stream refuses a plain file."""
     return f"{path[:-1]}[{path[-1]}]" if path[-1].isalnum() else path
@@ -93,3 +100,8 @@ LANDED_LINES = Table(
 BEHAVIOR_TOPIC = Table(
     "behavior_topic", "record_offset long, shard long, appended_at timestamp, payload string"
 )
+LOGIN_REVIEWS = Table("login_reviews", "seq long, login_seq long, verdict string, ts timestamp")
+OFFSET_COMMITS = Table(
+    "offset_commits",
+    "seq long, group_id string, shard long, next_offset long, committed_at timestamp",
+)

@@ -1,36 +1,46 @@
-"""Delivered text, as rows of ``seq``, ``file_name``, ``line_no`` and ``line``."""
+"""Delivered text, as rows of ``seq``, ``file_name``, ``line_no`` and ``line``.
 
-from pyspark.sql import DataFrame, SparkSession
+A reader cannot know a line's number while other tasks read the splits before it. So it gives
+*placed* lines, with their ``split_start`` and a ``place`` that counts up within the split. Numbers
+are worked out from those, for all lines or for the rejected ones alone.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktide.operators.sequences import total, with_earlier
 from clicktide.operators.skew import lookup_join
 from clicktide.sources.formats import LineFormat
-from clicktide.sources.tables import LANDED_LINES, as_glob
+from clicktide.sources.tables import LANDED_LINES, as_glob, batch_bytes
 from clicktide.storage import materialize, scratch_folder
 
+# One task writes a restored file, so longer ones are not restored.
+MAX_RESTORED_LINES = 5_000_000
+
+_SPLIT = ["file_name", "split_start"]
+
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Read text files for a job that needs no line order: ``seq`` and ``line_no`` are null."""
-    return _unnumbered(spark.read.text(path, lineSep=line_end))
+    """Read text files as placed lines, each with the ``file_size`` of its file."""
+    return with_places(_located(spark.read.text(path, lineSep=line_end)))
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder of text files, with the columns of ``read_lines``."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _unnumbered(reader.text(as_glob(path)))
+def stream_lines(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, whole_backlog: bool = False
+) -> DataFrame:
+    """Follow a folder of text files, which must be complete when they appear there.
 
+    The lines of a micro-batch become placed lines by :func:`with_places`.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes(spark)}
+    if files_per_batch or whole_backlog:
+        limit = {} if whole_backlog else {"maxFilesPerTrigger": files_per_batch}
+    return _located(spark.readStream.options(recursiveFileLookup=True, **limit).text(as_glob(path)))
 
-def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files with each line's split and its ``place`` there, for ``number_lines``."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
+
+def with_places(lines: DataFrame) -> DataFrame:
+    """Add ``place`` to lines that are still in the order in which they were read."""
+    return lines.withColumn("place", F.monotonically_increasing_id())
 
 
 def number_lines(placed: DataFrame, after: int = 0) -> DataFrame:
@@ -40,23 +50,34 @@ def number_lines(placed: DataFrame, after: int = 0) -> DataFrame:
     number is its place in its split plus the lines of the splits before.
     """
     # Stored, so that both passes see the same places even if the cluster is resized in between.
-    lines, split = materialize(placed, "lines"), ["file_name", "split_start"]
-    sizes = lines.groupBy(*split).agg(F.min("place").alias("origin"), F.count("*").alias("size"))
-    splits = materialize(sizes.orderBy(*split).withColumn("turn", F.monotonically_increasing_id()))
-    splits = with_earlier(splits, ["file_name"], ["turn"], in_file=total("size"))
+    lines = materialize(placed, "lines")
+    splits = _splits(lines.withColumn("size", F.lit(1))).orderBy(*_SPLIT)
+    splits = materialize(splits.withColumn("turn", F.monotonically_increasing_id()), "splits")
     splits = materialize(with_earlier(splits, [], ["turn"], in_all=total("size")), "splits")
-    place = F.col("place") - F.col("origin") + 1
-    return lookup_join(lines, splits, split).select(
-        (after + F.col("in_all") + place).alias("seq"),
-        "file_name",
-        (F.col("in_file") + place).alias("line_no"),
-        "line",
-    )
+    seq = after + F.col("in_all") + _place_in_split()
+    others = [name for name in placed.columns if name not in ("split_start", "place", "line_no")]
+    return lookup_join(lines, splits, _SPLIT).select(seq.alias("seq"), _line_no(placed), *others)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files for a job that goes by arrival order."""
-    return number_lines(read_placed_lines(spark, path))
+    return number_lines(read_lines(spark, path))
+
+
+def rejected_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    """List the bad ones of numbered or placed lines, with their ``line_no`` and ``reason``.
+
+    Of placed lines the good ones are only counted, in the same pass, and ``seq`` stays null.
+    """
+    if "place" in lines.columns:
+        bad = F.when(~line_format.is_good(), F.struct(*lines.columns)).alias("bad")
+        tallies = lines.groupBy(*_SPLIT, bad).agg(F.min("place"), F.count("*"))
+        tallies = materialize(tallies.toDF(*_SPLIT, "bad", "place", "size"), "rejects")
+        rejects = tallies.where(F.isnotnull("bad")).select("bad.*")
+        lines = lookup_join(rejects, _splits(tallies), _SPLIT).select(
+            F.lit(None).cast("long").alias("seq"), "file_name", _line_no(lines), "line"
+        )
+    return line_format.rejected(lines.select("seq", "file_name", "line_no", "line"))
 
 
 def landed_lines(spark: SparkSession, data_dir: str, line_format: LineFormat) -> DataFrame:
@@ -68,22 +89,75 @@ def landed_lines(spark: SparkSession, data_dir: str, line_format: LineFormat) ->
 def restored_lines(spark: SparkSession, data_dir: str, line_format: LineFormat) -> DataFrame:
     """Restore one feed of the landing table to text files, and read those like a delivery.
 
-    A text file would split a line at a line feed and swallow a leading byte order mark, so any
-    such lines are passed on directly.
+    Bad lines are passed on directly, so that they keep their original file and number. So are lines
+    that a text file cannot hold. The others get a ``seq`` that only tells equal lines apart.
     """
     landed = landed_lines(spark, data_dir, line_format)
-    fragile = F.col("line").contains("\n") | F.col("line").startswith("\N{BYTE ORDER MARK}")
+    direct = _is_fragile() | ~line_format.is_good()
     folder = scratch_folder(spark, f"{line_format.feed}-files")
-    landed.where(~fragile).select("line").write.mode("append").text(folder)
-    restored, passed_on = read_lines(spark, folder, line_end="\n"), landed.where(fragile)
-    return restored if passed_on.isEmpty() else restored.unionByName(passed_on)
+    landed.where(~direct).select("line").write.mode("append").text(folder)
+    restored = read_lines(spark, folder, line_end="\n")
+    return landed.where(direct).union(restored.select("place", "file_name", F.lit(None), "line"))
 
 
-def _unnumbered(text: DataFrame) -> DataFrame:
-    unknown = F.lit(None).cast("long")
+def restored_line_stream(spark: SparkSession, data_dir: str, line_format: LineFormat) -> DataFrame:
+    """Restore the files of one feed of the landing table, and follow them like ``stream_lines``.
+
+    Lines keep their original file name and number. A file that cannot be restored line for line,
+    such as one with gaps in its numbers, is streamed as landed.
+    """
+    landed, number = landed_lines(spark, data_dir, line_format), F.col("line_no")
+    complete = (
+        (F.min(number) == 1)
+        & (F.max(number) == F.count("*"))
+        & (F.count_distinct(number) == F.count("*"))
+        & (F.count("*") <= MAX_RESTORED_LINES)
+    )
+    names_a_folder = F.octet_length("file_name").between(1, 100)
+    restorable = complete & names_a_folder & ~F.bool_or(_is_fragile())
+    files = materialize(landed.groupBy("file_name").agg(restorable.alias("restorable")), "files")
+    landed = lookup_join(landed, files, ["file_name"])
+
+    folder, rest = (scratch_folder(spark, f"{line_format.feed}-{kind}") for kind in ("files", "rest"))
+    named = landed.where("restorable").select(F.hex("file_name").alias("name"), number, "line")
+    in_order = named.repartition("name").sortWithinPartitions("name", number).drop(number)
+    in_order.write.partitionBy("name").mode("append").text(folder)
+    landed.where("not restorable").write.mode("append").parquet(rest)
+
+    reader = spark.readStream.schema("value string, name string")
+    text = reader.option("maxBytesPerTrigger", batch_bytes(spark)).text(folder, lineSep="\n")
+    restored = _located(text, F.unhex("name").cast("string"))
+    others = LANDED_LINES.stream_path(spark, rest).select("file_name", number, "line")
+    others = others.withColumn("split_start", F.lit(0))
+    return restored.unionByName(others, allowMissingColumns=True)
+
+
+def _located(text: DataFrame, file_name: Column | None = None) -> DataFrame:
     return text.select(
-        unknown.alias("seq"),
-        F.col("_metadata.file_path").alias("file_name"),
-        unknown.alias("line_no"),
+        (F.col("_metadata.file_path") if file_name is None else file_name).alias("file_name"),
+        F.col("_metadata.file_size"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
+
+
+def _splits(tallies: DataFrame) -> DataFrame:
+    """Give each split its first place, its ``size``, and the lines before it ``in_file``."""
+    splits = tallies.groupBy(*_SPLIT).agg(F.min("place").alias("origin"), F.sum("size").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
+    return splits.withColumn("in_file", so_far - F.col("size"))
+
+
+def _place_in_split() -> Column:
+    return F.col("place") - F.col("origin") + 1
+
+
+def _line_no(placed: DataFrame) -> Column:
+    """Work out a line's number, unless it came with one."""
+    known = ["line_no"] if "line_no" in placed.columns else []
+    return F.coalesce(*known, F.col("in_file") + _place_in_split()).alias("line_no")
+
+
+def _is_fragile() -> Column:
+    """A text file would split a line at a line feed, and swallow a leading byte order mark."""
+    return F.col("line").contains("\n") | F.col("line").startswith("\N{BYTE ORDER MARK}")

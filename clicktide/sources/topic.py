@@ -6,27 +6,37 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.sources.tables import BEHAVIOR_TOPIC
+from clicktide.functions.predicates import present
+from clicktide.sources.tables import BEHAVIOR_TOPIC, OFFSET_COMMITS
 from clicktide.storage import Location
 
 DEFAULT_TOPIC = "hotitem"
+DEFAULT_GROUP = "consumer-group"
 EARLIEST = "earliest"
 LATEST = "latest"
 
+# What Spark's Kafka source takes in place of an offset to mean either end of a shard.
+_KAFKA_ENDS = {EARLIEST: -2, LATEST: -1}
+
 
 @dataclass(frozen=True, kw_only=True)
 class Subscription:
     """Where to read a topic: from ``brokers``, or without a broker from ``stored`` Parquet records.
 
-    A group's offsets are those in its job's checkpoint. ``start`` applies only while there are
-    none: ``latest`` skips what the topic already holds, ``earliest`` reads it all.
+    Once a job has run, it goes on from its checkpoint. The first time, each shard starts at its
+    entry in ``offsets``, or else where the table ``commits`` says that ``group`` stopped, or else
+    at ``start``: ``latest`` skips what the shard already holds, ``earliest`` reads it all. A broker
+    must be given a position for every shard, so offsets for one need the number of ``shards``.
     """
 
     brokers: str | None = None
     stored: str | None = None
     topic: str = DEFAULT_TOPIC
-    group: str = "clicktide"
+    group: str = DEFAULT_GROUP
+    offsets: dict | None = None
+    commits: str | None = None
     start: str = LATEST
+    shards: int | None = None
     records_per_batch: int | None = None
     files_per_batch: int | None = None
 
@@ -35,14 +45,28 @@ class Subscription:
             raise ValueError("give either brokers or a path of stored records")
         if self.start not in (EARLIEST, LATEST):
             raise ValueError(f"start must be {EARLIEST} or {LATEST}, not {self.start}")
+        if self.brokers and (self.offsets or self.commits) and not self.shards:
+            raise ValueError("starting a broker's topic from offsets needs its number of shards")
+
+    def group_offsets(self, spark: SparkSession) -> dict[int, int]:
+        """Give the first offset to read, for the shards on which the group has a position."""
+        committed = []
+        if self.commits:
+            positions = group_positions(OFFSET_COMMITS.read_path(spark, self.commits))
+            committed = positions.where(F.col("group_id") == self.group).drop("group_id").collect()
+        return dict(committed) | (self.offsets or {})
 
-    def consumer_options(self) -> dict[str, str]:
+    def consumer_options(self, spark: SparkSession) -> dict[str, str]:
+        # Each job gets its own consumer group, as jobs that shared one would divide the records.
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.topic,
-            "kafka.group.id": self.group,
+            "groupIdPrefix": self.group,
             "startingOffsets": self.start,
         }
+        if known := self.group_offsets(spark):
+            every = {n: known.get(n, _KAFKA_ENDS[self.start]) for n in range(self.shards)}
+            options["startingOffsets"] = json.dumps({self.topic: every})
         if self.records_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
         return options
@@ -50,27 +74,34 @@ class Subscription:
     def open(self, spark: SparkSession, state: Location) -> DataFrame:
         """Stream the records. ``state`` is a folder in which to remember where the group began."""
         if self.brokers:
-            reader = spark.readStream.format("kafka").options(**self.consumer_options())
+            reader = spark.readStream.format("kafka").options(**self.consumer_options(spark))
             return decode_kafka(reader.load())
         records = BEHAVIOR_TOPIC.stream_path(spark, self.stored, self.files_per_batch)
-        skipped = self._skipped_offsets(spark, state / "start")
-        if not skipped:
+        offsets = self._first_offsets(spark, state / "first-offsets")
+        if not offsets:
             return records
-        ends = F.from_json(F.lit(json.dumps(skipped)), "map<string, bigint>")
-        end = F.try_element_at(ends, F.col("shard").cast("string"))
-        return records.where(end.isNull() | (F.col("record_offset") > end))
+        firsts = F.from_json(F.lit(json.dumps(offsets)), "map<string, bigint>")
+        first = F.try_element_at(firsts, F.col("shard").cast("string"))
+        return records.where(first.isNull() | (F.col("record_offset") >= first))
 
-    def _skipped_offsets(self, spark: SparkSession, note: Location) -> dict[str, int]:
-        """Give each shard's last offset before the group first attached, the same on every run."""
+    def _first_offsets(self, spark: SparkSession, note: Location) -> dict[str, int]:
+        """Give where each shard started when the job first attached, the same on every run."""
         if not note.exists():
             ends = []
             if self.start == LATEST:
                 stored = BEHAVIOR_TOPIC.read_path(spark, self.stored)
-                ends = stored.groupBy("shard").agg(F.max("record_offset")).collect()
-            note.write_note(json.dumps(dict(ends)))
+                ends = stored.groupBy("shard").agg(F.max("record_offset") + 1).collect()
+            note.write_note(json.dumps(dict(ends) | self.group_offsets(spark)))
         return json.loads(note.read_note())
 
 
+def group_positions(commits: DataFrame) -> DataFrame:
+    """Give each ``group_id`` and ``shard`` the ``next_offset`` stored last, even after a rewind."""
+    complete = commits.where(present("group_id", "shard", "next_offset"))
+    last = F.max_by("next_offset", "seq").alias("next_offset")
+    return complete.groupBy("group_id", "shard").agg(last)
+
+
 def decode_kafka(messages: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source and read the value as UTF-8."""
     return messages.select(

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_short_lived: ContextVar[Scratch | None] = ContextVar("short_lived", default=None)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -90,8 +93,11 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write a scratch table and read it back.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the
-    table's true size.
+    table's true size. The table lives as long as the application, or as the enclosing
+    :func:`short_lived_tables` block.
     """
+    if scratch := _short_lived.get():
+        return scratch.store(df, name)
     return _write_and_read(df, scratch_folder(df.sparkSession, name), {})
 
 
@@ -127,6 +133,17 @@ class Scratch:
             system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove, when the block ends, every table that was materialized within it."""
+    with Scratch() as scratch:
+        outer = _short_lived.set(scratch)
+        try:
+            yield
+        finally:
+            _short_lived.reset(outer)
+
+
 def _write_and_read(df: DataFrame, path: str, options: Mapping[str, str]) -> DataFrame:
     # Once the table is written, nothing can need the shuffle files that led to it.
     with configured(df.sparkSession, {_DROP_SHUFFLE_FILES: "true"}):

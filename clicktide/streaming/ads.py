@@ -1,63 +1,96 @@
 """Ad clicks, live."""
 
+from abc import abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.predicates import present
-from clicktide.functions.time import DAY, period_end, period_number
+from clicktide.functions.time import DAY, period_number
 from clicktide.operators.ranking import first_arrivals
 from clicktide.operators.windows import Sliding
 from clicktide.plans import ads
 from clicktide.plans.traffic import SKETCH_BITS
 from clicktide.sinks.outputs import Outputs
+from clicktide.sinks.tables import UpsertTable, distinct_values
 from clicktide.storage import cached
+from clicktide.streaming.arrival import ArrivalOrderJob
 from clicktide.streaming.job import StreamJob
-from clicktide.streaming.state import expiring
-from clicktide.streaming.windows import closed_window_counts
 
+_CAP_KEY = "user_id long, ad_id long, event_day date, period long"
 
-def _by_day(clicks: DataFrame, retention: timedelta | None) -> DataFrame:
-    """Add ``day_end``, since state can expire by a timestamp in its key but not by a date."""
-    dated = ads.dated_clicks(clicks).withColumn("day_end", period_end("ts", DAY))
-    return expiring(dated, "day_end", retention)
 
+def _province_counts(outputs: Outputs) -> UpsertTable:
+    return outputs.upsert_table(
+        "counts",
+        "window_end timestamp, province string, cnt long",
+        ["window_end", "province"],
+        period_number("window_end", DAY),
+    )
 
-class ProvinceClicksAtClose(StreamJob):
-    """Append each window's clicks per province to ``counts`` once, when the watermark closes it."""
 
-    output_mode = "append"
+class ProvinceClicks(StreamJob):
+    """Keep each province's clicks per window in ``counts``.
 
-    def __init__(
-        self,
-        clicks: DataFrame,
-        output: str,
-        *,
-        window: Sliding = ads.CLICK_WINDOW,
-        delay: timedelta = timedelta(0),
-    ) -> None:
+    A batch's own window counts are added to the table, so open windows are always there to read
+    and a late click raises its windows whenever it comes.
+    """
+
+    def __init__(self, clicks: DataFrame, output: str, *, window: Sliding = ads.CLICK_WINDOW) -> None:
         outputs = Outputs(clicks.sparkSession, output, "province-clicks-stream", window)
-        super().__init__(closed_window_counts(clicks, ["province"], window, delay), outputs)
-        self.counts = outputs.append_table(
-            "counts", "window_end timestamp, province string, cnt long"
-        )
+        super().__init__(outputs, clicks.where(present("ts")).select("province", "ts"))
+        self.window = window
+        self.counts = _province_counts(outputs)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.append(batch, batch_id)
+        self.counts.add(ads.province_clicks(batch, self.window), batch_id, "cnt")
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
-class CappedProvinceClicks(StreamJob):
-    """Keep capped clicks per province and window in ``counts``, and warn once in ``blacklist``.
+class ClickCapJob(ArrivalOrderJob):
+    """Numbers each user's clicks on an ad through a period, across batches.
 
-    A streaming aggregate keeps the daily totals. Each batch holds its clicks and the new totals of
-    their keys, and the difference is the number of clicks that came before the batch.
+    Each batch's counts are appended to ``totals`` under their period. A batch reads only the periods
+    that it has clicks for, so nothing has to expire and a click is judged however late it is.
     """
 
-    caches_batch = True
+    def __init__(
+        self, outputs: Outputs, clicks: DataFrame, max_clicks: int, period: timedelta, zone: str
+    ) -> None:
+        self.max_clicks, self.period, self.zone = max_clicks, period, zone
+        super().__init__(outputs, clicks)
+        self.totals = outputs.history_table("totals", f"{_CAP_KEY}, clicks long", F.col("period"))
+
+    def prepare(self, clicks: DataFrame) -> DataFrame:
+        return ads.dated_clicks(clicks, self.period, self.zone)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        key = list(ads.CAP_KEY)
+        with cached(batch.groupBy(*key).agg(F.count("*").alias("clicks"))) as counts:
+            periods = distinct_values(counts, self.totals.partition)
+            stored = self.totals.before(batch_id, periods, among=counts.select(*key))
+            earlier = stored.groupBy(*key).agg(F.sum("clicks").alias("earlier"))
+            # Cutting to the cap first leaves the joins no hot key.
+            leading = first_arrivals(batch, key, self.max_clicks + 1, "place")
+            numbered = leading.join(counts, key).join(earlier, key, "left").fillna(0, "earlier")
+            with cached(numbered.withColumn("click_no", F.col("earlier") + F.col("place"))) as rows:
+                self.process_numbered(rows, batch_id)
+            self.totals.append(counts, batch_id)
+
+    @abstractmethod
+    def process_numbered(self, clicks: DataFrame, batch_id: int) -> None:
+        """Write what follows from each key's first clicks of a batch, one more than the cap.
+
+        They have their ``place`` in the batch and their ``click_no`` in the period, and tell how
+        many ``clicks`` the key has in the batch and how many came ``earlier``.
+        """
+
+
+class CappedProvinceClicks(ClickCapJob):
+    """Keep capped clicks per province and window in ``counts``, and warn once in ``blacklist``."""
 
     def __init__(
         self,
@@ -66,46 +99,33 @@ class CappedProvinceClicks(StreamJob):
         *,
         window: Sliding = ads.CLICK_WINDOW,
         max_clicks: int = ads.MAX_CLICKS,
-        retention: timedelta | None = None,
+        period: timedelta = DAY,
+        zone: str = ads.UTC,
     ) -> None:
-        outputs = Outputs(clicks.sparkSession, output, "capped-clicks-stream", window, max_clicks)
-        dated = _by_day(clicks, retention).drop("city")
-        totals = dated.groupBy(*ads.CAP_KEY, "day_end").agg(F.count("*").alias("total"))
-        super().__init__(dated.unionByName(totals, allowMissingColumns=True), outputs)
-        self.window, self.max_clicks = window, max_clicks
+        cap = max_clicks, period, zone
+        outputs = Outputs(clicks.sparkSession, output, "capped-clicks-stream", window, *cap)
+        super().__init__(outputs, clicks, *cap)
+        self.window = window
+        self.counts = _province_counts(outputs)
         self.blacklist = outputs.append_table(
             "blacklist",
             "user_id long, ad_id long, event_day date, seq long, ts timestamp, msg string",
         )
-        self.counts = outputs.upsert_table(
-            "counts",
-            "window_end timestamp, province string, cnt long",
-            ["window_end", "province"],
-            period_number("window_end", DAY),
-        )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        before_batch = F.max("total") - F.count("seq")
-        earlier = batch.groupBy(*ads.CAP_KEY).agg(before_batch.alias("earlier"))
-        clicks = batch.where(present("seq"))
-        # Cutting to the cap first leaves the join no hot key.
-        leading = first_arrivals(clicks, ads.CAP_KEY, self.max_clicks + 1, "place")
-        numbered = leading.join(earlier, list(ads.CAP_KEY)).withColumn(
-            "click_no", F.col("earlier") + F.col("place")
-        )
-        with cached(numbered):
-            passed = numbered.where(F.col("click_no") <= self.max_clicks)
-            self.counts.add(ads.province_clicks(passed, self.window), batch_id, "cnt")
-            self.blacklist.append(ads.warnings_among(numbered, self.max_clicks), batch_id)
+    def process_numbered(self, clicks: DataFrame, batch_id: int) -> None:
+        passed = clicks.where(F.col("click_no") <= self.max_clicks)
+        self.counts.add(ads.province_clicks(passed, self.window), batch_id, "cnt")
+        self.blacklist.append(ads.warnings_among(clicks, self.max_clicks, self.period), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
-class AdReach(StreamJob):
-    """Keep each ad's daily clicks and estimated distinct users in ``reach``.
+class ClickBlacklist(ClickCapJob):
+    """Bar a user from an ad they flood until the period ends, and hand on the ``passed`` clicks.
 
-    The state is one HyperLogLog sketch of at most ``2 ** bits`` bytes per ad and day.
+    The first click beyond the cap makes an entry in ``warnings``, which says when it expires on the
+    wall clock of ``zone``. The barred clicks are counted in ``dropped``.
     """
 
     def __init__(
@@ -113,28 +133,70 @@ class AdReach(StreamJob):
         clicks: DataFrame,
         output: str,
         *,
-        bits: int = SKETCH_BITS,
-        retention: timedelta | None = None,
+        max_clicks: int = ads.MAX_CLICKS,
+        period: timedelta = DAY,
+        zone: str = ads.UTC,
     ) -> None:
-        outputs = Outputs(clicks.sparkSession, output, "ad-reach-stream", bits)
-        estimates = (
-            _by_day(clicks, retention)
-            .groupBy("ad_id", "event_day", "day_end")
-            .agg(
-                F.count("*").alias("total_clicks"),
-                F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).alias("reach_estimate"),
-            )
+        cap = max_clicks, period, zone
+        outputs = Outputs(clicks.sparkSession, output, "click-blacklist-stream", *cap)
+        super().__init__(outputs, clicks, *cap)
+        entry = "user_id long, ad_id long"
+        self.passed = outputs.append_table(
+            "passed", f"seq long, {entry}, province string, city string, ts timestamp"
         )
-        super().__init__(estimates, outputs)
+        self.warnings = outputs.append_table(
+            "warnings", f"{entry}, local_day date, seq long, ts timestamp, expires_at timestamp"
+        )
+        self.dropped = outputs.append_table("dropped", f"{entry}, expires_at timestamp, clicks long")
+
+    def process_numbered(self, clicks: DataFrame, batch_id: int) -> None:
+        self.passed.append(clicks.where(F.col("click_no") <= self.max_clicks), batch_id)
+        expiry = ads.period_expiry(self.period, self.zone)
+        entries = clicks.withColumns({"local_day": F.col("event_day"), "expires_at": expiry})
+        self.warnings.append(entries.where(F.col("click_no") == self.max_clicks + 1), batch_id)
+        beyond = F.least("clicks", F.col("earlier") + F.col("clicks") - self.max_clicks)
+        barred = entries.where("place = 1").withColumn("clicks", beyond)
+        self.dropped.append(barred.where("clicks > 0"), batch_id)
+
+    def result(self) -> DataFrame:
+        entry = ["user_id", "ad_id", "expires_at"]
+        dropped = self.dropped.read().groupBy(*entry).agg(F.sum("clicks").alias("dropped_clicks"))
+        entries = self.warnings.read().join(dropped, entry)
+        return entries.select(*self.warnings.columns, "dropped_clicks")
+
+
+class AdReach(StreamJob):
+    """Keep each ad's daily clicks and estimated distinct users in ``reach``.
+
+    A row holds its own HyperLogLog sketch of at most ``2 ** bits`` bytes, into which each batch's
+    clicks are merged. The job has no other state.
+    """
+
+    def __init__(self, clicks: DataFrame, output: str, *, bits: int = SKETCH_BITS) -> None:
+        outputs = Outputs(clicks.sparkSession, output, "ad-reach-stream", bits)
+        super().__init__(outputs, ads.dated_clicks(clicks).select("ad_id", "event_day", "user_id"))
+        self.bits = bits
         self.reach = outputs.upsert_table(
             "reach",
-            "ad_id long, event_day date, total_clicks long, reach_estimate long",
+            "ad_id long, event_day date, total_clicks long, reach_estimate long, sketch binary",
             ["ad_id", "event_day"],
             F.unix_date("event_day"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.reach.upsert(batch, batch_id)
+        own = self._measures(F.count("*"), F.hll_sketch_agg("user_id", self.bits))
+        gains = batch.groupBy("ad_id", "event_day").agg(*map(Column.alias, own.values(), own))
+
+        def combine(old: Column, new: Column) -> dict[str, Column]:
+            clicks = old.total_clicks + new.total_clicks
+            return self._measures(clicks, F.hll_union(old.sketch, new.sketch))
+
+        self.reach.merge(gains, batch_id, combine)
 
     def result(self) -> DataFrame:
-        return self.reach.read()
+        return self.reach.read().drop("sketch")
+
+    @staticmethod
+    def _measures(clicks: Column, sketch: Column) -> dict[str, Column]:
+        estimate = F.hll_sketch_estimate(sketch)
+        return {"total_clicks": clicks, "reach_estimate": estimate, "sketch": sketch}

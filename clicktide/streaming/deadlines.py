@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.sinks.outputs import Outputs
-from clicktide.sinks.tables import current_rows
+from clicktide.sinks.tables import Provisional
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.state import Carry, Clock
 
@@ -24,20 +24,19 @@ class VerdictJob(StreamJob):
 
     def __init__(
         self,
-        stream: DataFrame,
         outputs: Outputs,
+        *feeds: DataFrame,
         schema: str,
         key: str,
         routes: Mapping[str, Column],
         clocks: Sequence[str] = ("ts",),
     ) -> None:
-        super().__init__(stream, outputs)
+        super().__init__(outputs, *feeds)
         self.key, self.routes = key, routes
         self.clock = Clock(outputs, clocks)
         self.waiting = Carry(outputs, "waiting", f"{schema}, due_ts timestamp")
-        self.tables = {
-            label: outputs.append_table(label, f"{schema}, retracted boolean") for label in routes
-        }
+        self.tables = {label: outputs.change_table(label, schema, [key]) for label in routes}
+        self.undue = {label: Provisional(table, schema) for label, table in self.tables.items()}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.settle(batch, batch, batch_id)
@@ -55,11 +54,12 @@ class VerdictJob(StreamJob):
     def finish(self) -> None:
         next_batch = self.clock.next_batch()
         waiting = self.waiting.into(next_batch)
-        self._report(waiting, waiting.limit(0), next_batch)
+        for label, belongs in self.routes.items():
+            self.undue[label].replace(waiting.where(belongs), next_batch)
 
     def standing(self, label: str) -> DataFrame:
         """Read the verdicts that stand in one output."""
-        return current_rows(self.tables[label].read_with_batches(), [self.key])
+        return self.tables[label].current().union(self.undue[label].read(self.clock.next_batch()))
 
     def result(self) -> DataFrame:
         return reduce(DataFrame.union, map(self.standing, self.tables))

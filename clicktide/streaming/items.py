@@ -3,24 +3,20 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clicktide.functions.time import DAY, HOUR, period_number, period_start, periods_near
-from clicktide.operators.contenders import Contest
 from clicktide.operators.windows import Sliding
 from clicktide.plans.items import ITEM_WINDOW, TOP_ITEMS, item_reports, item_views
 from clicktide.sinks.outputs import Outputs
-from clicktide.sinks.tables import distinct_values
 from clicktide.sources.topic import Subscription
-from clicktide.storage import cached
+from clicktide.streaming.boards import LiveBoard
+from clicktide.streaming.state import RETENTION
 from clicktide.streaming.topics import BehaviorTopicJob
 
 
 class HotItems(BehaviorTopicJob):
     """Keep the most viewed items of every window in ``rankings`` and as text in ``reports``.
 
-    Views are added to ``panes``, one count per item and slide. The windows near a batch's views
-    are then ranked again from the panes, so a view corrects its windows however late it is.
+    A view corrects its windows however late it is.
     """
 
     def __init__(
@@ -31,41 +27,15 @@ class HotItems(BehaviorTopicJob):
         *,
         window: Sliding = ITEM_WINDOW,
         top: int = TOP_ITEMS,
-        retention: timedelta | None = None,
+        retention: timedelta = RETENTION,
     ) -> None:
         outputs = Outputs(spark, output, "hot-items-stream", subscription.group, window, top)
         super().__init__(subscription, outputs, retention)
-        self.window, self.top = window, top
-        day = period_number("window_end", DAY)
-        self.panes = outputs.upsert_table(
-            "panes",
-            "ts timestamp, item_id long, cnt long",
-            ["ts", "item_id"],
-            period_number("ts", HOUR),
-        )
-        self.rankings = outputs.upsert_table(
-            "rankings",
-            "window_end timestamp, rank int, item_id long, cnt long",
-            ["window_end", "rank"],
-            day,
-        )
-        self.reports = outputs.upsert_table(
-            "reports", "window_end timestamp, report string", ["window_end"], day
-        )
+        self.board = LiveBoard(outputs, "item_id long", window, top, item_reports)
 
     def process_events(self, events: DataFrame, batch_id: int) -> None:
-        pane = period_start("ts", self.window.slide)
-        views = item_views(events).select(pane.alias("ts"), "item_id")
-        counts = views.groupBy("ts", "item_id").agg(F.count("*").alias("cnt"))
-        self.panes.add(counts, batch_id, "cnt")
-
-        viewed = distinct_values(views, self.panes.partition)
-        changed = periods_near(viewed, HOUR, after=self.window.size)
-        panes = self.panes.read(periods_near(changed, HOUR, before=self.window.size))
-        ranked = Contest(panes, "item_id", self.window, self.top, weight=F.col("cnt")).board()
-        with cached(ranked.where(period_number("window_end", HOUR).isin(changed))) as board:
-            self.rankings.upsert(board, batch_id)
-            self.reports.upsert(item_reports(board), batch_id)
+        first = self.board.window.first("ts").alias("first")
+        self.board.add(item_views(events).select("ts", "item_id", first), batch_id)
 
     def result(self) -> DataFrame:
-        return self.rankings.read()
+        return self.board.rankings.read()

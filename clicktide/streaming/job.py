@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clicktide.functions.time import interval_text
 from clicktide.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
 from clicktide.sinks.outputs import Outputs
-from clicktide.storage import cached
+from clicktide.storage import cached, short_lived_tables
 
 # Keyed state goes to RocksDB, off the heap, unless the session has chosen otherwise.
 STATE_STORE_DEFAULTS = {
@@ -19,6 +19,8 @@ STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Expired state can just as well go with the next batch that has rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -30,14 +32,21 @@ class StreamJob(ABC):
     only to tables that take a repeat.
     """
 
-    output_mode = "update"
     # A batch that updates the state store must be computed once, so a job that reads such a batch
     # several times has it cached. Plain files are cheaper to read again.
     caches_batch = False
+    # Whether the rows must have a ``seq``, and whether the batches must also follow its order.
+    needs_seq = False
+    by_arrival = False
 
-    def __init__(self, stream: DataFrame, outputs: Outputs) -> None:
-        self.stream = stream
+    def __init__(self, outputs: Outputs, *feeds: DataFrame) -> None:
         self.outputs = outputs
+        self.stream = self.prepare(*feeds)
+
+    def prepare(self, *feeds: DataFrame) -> DataFrame:
+        """Make the rows for ``process``. In a job that ``needs_seq`` this must work on tables too."""
+        [rows] = feeds
+        return rows
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -50,8 +59,8 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Deliver what is still waiting, once the stream has caught up and stopped.
 
-        It is written under the number of the next batch. If more input comes after all, that
-        batch takes its place, and the outputs are as if the input had never ended.
+        It goes to provisional outputs, which ``result`` takes in. If more input comes after all,
+        they are void, and the job goes on as if the input had never ended.
         """
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
@@ -63,8 +72,8 @@ class StreamJob(ABC):
         settings = {key: spark.conf.get(key, value) for key, value in STATE_STORE_DEFAULTS.items()}
         with configured(spark, {**settings, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
             return (
-                self.stream.writeStream.outputMode(self.output_mode)
-                .foreachBatch(self._handle)
+                self.stream.writeStream.outputMode("update")
+                .foreachBatch(self.handle)
                 .option("checkpointLocation", self.outputs.folder("checkpoint").uri)
                 .trigger(**trigger)
                 .start()
@@ -80,10 +89,12 @@ class StreamJob(ABC):
         self.finish()
         return self.result()
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Process a micro-batch, and remove the scratch tables that this took."""
         # Spark turns adaptive execution off for a stateful stream. The writes are batch queries.
         with (
             configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}),
+            short_lived_tables(),
             cached(batch) if self.caches_batch else nullcontext(),
         ):
             if self.caches_batch:

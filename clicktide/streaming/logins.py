@@ -13,6 +13,7 @@ from clicktide.functions.time import (
     SECOND,
     interval_text,
     period_number,
+    periods_near,
     shift,
 )
 from clicktide.operators.lateness import with_clock
@@ -21,15 +22,19 @@ from clicktide.plans.logins import (
     FAIL_GAP,
     as_warnings,
     attempts,
+    fail_bursts,
     fail_pairs,
     fail_pairs_by_arrival,
 )
 from clicktide.sinks.outputs import Outputs
-from clicktide.sinks.tables import LAST_BATCH, distinct_values
-from clicktide.storage import cached
+from clicktide.sinks.tables import LAST_BATCH, Provisional, distinct_values
+from clicktide.storage import cached, materialize
+from clicktide.streaming.arrival import ArrivalOrderJob
+from clicktide.streaming.deadlines import VerdictJob
 from clicktide.streaming.job import StreamJob
-from clicktide.streaming.state import Carry, Clock, expiring, with_first_sightings
+from clicktide.streaming.state import RETENTION, Carry, Clock, Sightings
 
+STRAGGLER_WAIT = 6 * SECOND
 SPRAY_WINDOW = Sliding(10 * MINUTE, 5 * MINUTE)
 
 _ATTEMPT = "seq long, user_id long, event_type string, ts timestamp"
@@ -40,27 +45,30 @@ def _attempts(logins: DataFrame) -> DataFrame:
     return attempts(logins).select("seq", "user_id", "event_type", "ts")
 
 
-class LoginFailPairs(StreamJob):
+class LoginFailPairs(ArrivalOrderJob):
     """Write ``warnings`` for neighbouring failures in event time less than ``within`` apart.
 
     An attempt that is ``delay`` or more behind the clock is ignored, so a pair is certain once the
     clock is that far past its second failure. Only the last few seconds of attempts are carried.
     """
 
+    prepare = staticmethod(_attempts)
+
     def __init__(
         self,
         logins: DataFrame,
         output: str,
         *,
         within: timedelta = FAIL_GAP,
-        delay: timedelta = 6 * SECOND,
+        delay: timedelta = STRAGGLER_WAIT,
     ) -> None:
         outputs = Outputs(logins.sparkSession, output, "login-pairs-stream", within, delay)
-        super().__init__(_attempts(logins), outputs)
+        super().__init__(outputs, logins)
         self.within, self.delay = within, delay
         self.clock = Clock(outputs)
         self.recent = Carry(outputs, "recent", _ATTEMPT)
         self.warnings = outputs.append_table("warnings", f"{_WARNING}, msg string")
+        self.unsettled = Provisional(self.warnings)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before, after = self.clock.advance(batch, batch_id)
@@ -75,10 +83,10 @@ class LoginFailPairs(StreamJob):
     def finish(self) -> None:
         next_batch = self.clock.next_batch()
         clock = self.clock.before(next_batch).newest
-        self.warnings.append(self._unreported(self.recent.into(next_batch), clock), next_batch)
+        self.unsettled.replace(self._unreported(self.recent.into(next_batch), clock), next_batch)
 
     def result(self) -> DataFrame:
-        return self.warnings.read()
+        return self.warnings.read().union(self.unsettled.read(self.clock.next_batch()))
 
     def _settled(self, ts: Column | str, clock: Column) -> Column:
         """Nothing at or before this time will be accepted any more."""
@@ -89,41 +97,95 @@ class LoginFailPairs(StreamJob):
         return as_warnings(pairs, self.within)
 
 
-class LoginFailArrivals(StreamJob):
+class LoginFailArrivals(ArrivalOrderJob):
     """Write ``warnings`` for quick failures in arrival order, with the batch that completes them.
 
-    Only the accounts whose last attempt failed are carried.
+    ``last-failures`` has the accounts whose last attempt failed. A batch looks up and changes only
+    its own accounts.
     """
 
+    prepare = staticmethod(_attempts)
+
     def __init__(self, logins: DataFrame, output: str, *, within: timedelta = FAIL_GAP) -> None:
         outputs = Outputs(logins.sparkSession, output, "login-arrivals-stream", within)
-        super().__init__(_attempts(logins), outputs)
+        super().__init__(outputs, logins)
         self.within = within
-        self.last_failures = Carry(outputs, "last-failures", _ATTEMPT)
+        self.last_failures = outputs.change_table("last-failures", _ATTEMPT, ["user_id"])
         self.warnings = outputs.append_table("warnings", _WARNING)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self.last_failures.into(batch_id).withColumn("turn", F.lit(0))
-        rows = batch.withColumn("turn", F.lit(1)).unionByName(carried)
-        arrival = ["turn", "seq"]
-        pairs = fail_pairs_by_arrival(rows, self.within, arrival)
+        carried = materialize(self.last_failures.current(batch_id, among=batch), "failures")
+        pairs = fail_pairs_by_arrival(batch.union(carried), self.within)
         self.warnings.append(as_warnings(pairs, self.within), batch_id)
-        last = F.max_by(F.struct(*batch.columns), F.struct(*arrival)).alias("last")
-        newest = rows.groupBy("user_id").agg(last).select("last.*")
-        self.last_failures.hand_on(attempts(newest).where("failed"), batch_id)
+
+        last = F.max_by(F.struct(*batch.columns), "seq").alias("last")
+        newest = attempts(batch.groupBy("user_id").agg(last).select("last.*"))
+        was_listed = carried.select("user_id", F.lit(True).alias("listed"))
+        changes = newest.join(was_listed, "user_id", "left").where("failed or listed")
+        self.last_failures.append(changes.withColumn("retracted", ~F.col("failed")), batch_id)
 
     def result(self) -> DataFrame:
         return self.warnings.read()
 
 
+class LoginFailBursts(VerdictJob):
+    """Keep ``warnings`` for the failures that start a burst, correcting them as late rows come.
+
+    A warning is due once the clock is ``delay`` past the end of its ``within``. Attempts are kept
+    in ``history`` by the hour, and a batch judges its own accounts again around its own times. So a
+    late row can create, enlarge or withdraw a burst however late it is.
+    """
+
+    needs_seq = True
+    prepare = staticmethod(_attempts)
+
+    def __init__(
+        self,
+        logins: DataFrame,
+        output: str,
+        *,
+        min_failures: int = 2,
+        within: timedelta = FAIL_GAP,
+        delay: timedelta = STRAGGLER_WAIT,
+    ) -> None:
+        super().__init__(
+            Outputs(logins.sparkSession, output, "login-bursts-stream", min_failures, within, delay),
+            logins,
+            schema=f"{_WARNING}, failures long",
+            key="seq",
+            routes={"warnings": present("failures")},
+        )
+        self.min_failures, self.within, self.delay = min_failures, within, delay
+        self.history = self.outputs.history_table("history", _ATTEMPT, period_number("ts", HOUR))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        hours = distinct_values(batch, self.history.partition)
+        affected = periods_near(hours, HOUR, before=self.within)
+        nearby = periods_near(affected, HOUR, after=self.within)
+        stored = self.history.before(batch_id, nearby, among=batch.select("user_id"))
+        stored = materialize(stored.select(*batch.columns), "attempts")
+
+        def bursts(rows: DataFrame) -> DataFrame:
+            return fail_bursts(rows, self.min_failures, self.within)
+
+        # A burst that the batch does not reach comes out the same twice, even where it is cut off.
+        start = ["seq", "user_id", "first_fail_ts"]
+        earlier = bursts(stored).select(*start, F.col("failures").alias("before"))
+        compared = bursts(batch.union(stored)).join(earlier, start, "full")
+        due = shift("first_fail_ts", self.within + self.delay)
+        changed = compared.where("failures is distinct from before").withColumns(
+            {"due_ts": due, "since_ts": F.col("first_fail_ts")}
+        )
+        self.settle(materialize(changed, "bursts"), batch, batch_id)
+        self.history.append(batch, batch_id)
+
+
 class LoginSpray(StreamJob):
     """Keep ``alerts`` for addresses that fail on ``min_accounts`` different accounts in a window.
 
     State is per window, address and account, so an address that tries everyone is no hot key.
     """
 
-    caches_batch = True
-
     def __init__(
         self,
         logins: DataFrame,
@@ -131,14 +193,14 @@ class LoginSpray(StreamJob):
         *,
         window: Sliding = SPRAY_WINDOW,
         min_accounts: int = 5,
-        retention: timedelta | None = None,
+        retention: timedelta = RETENTION,
     ) -> None:
         outputs = Outputs(logins.sparkSession, output, "login-spray-stream", window, min_accounts)
         windows = F.window("ts", interval_text(window.size), interval_text(window.slide))
         failures = attempts(logins).where(F.col("failed") & present("ip"))
         failures = failures.select(windows["end"].alias("window_end"), "ip", "user_id")
-        stream = with_first_sightings(expiring(failures, "window_end", retention), failures.columns)
-        super().__init__(stream, outputs)
+        self.sightings = Sightings(outputs, failures, failures.columns, "window_end", retention)
+        super().__init__(outputs, self.sightings.stream)
         self.min_accounts = min_accounts
         schema = "window_end timestamp, ip string, accounts long, failures long"
         key = ["window_end", "ip"]
@@ -147,11 +209,12 @@ class LoginSpray(StreamJob):
         self.alerts = outputs.upsert_table("alerts", schema, key, day)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        gains = batch.groupBy("window_end", "ip").agg(
-            F.count_if("is_new").alias("accounts"), F.count_if(~F.col("is_new")).alias("failures")
+        tried = self.sightings.judge(batch, batch_id)
+        gains = tried.groupBy("window_end", "ip").agg(
+            F.count_if("is_new").alias("accounts"), F.sum("sightings").alias("failures")
         )
         self.tallies.add(gains, batch_id, "accounts", "failures")
-        touched = self.tallies.read_with_batches(distinct_values(batch, self.tallies.partition))
+        touched = self.tallies.read_with_batches(distinct_values(tried, self.tallies.partition))
         raised = (F.col(LAST_BATCH) == batch_id) & (F.col("accounts") >= self.min_accounts)
         self.alerts.upsert(touched.where(raised), batch_id)
 

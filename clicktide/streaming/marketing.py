@@ -20,7 +20,7 @@ class ChannelCounts(StreamJob):
 
     def __init__(self, events: DataFrame, output: str, *, window: Sliding = CHANNEL_WINDOW) -> None:
         outputs = Outputs(events.sparkSession, output, self.name, window)
-        super().__init__(counted_events(events).select("behavior", "channel", "ts"), outputs)
+        super().__init__(outputs, counted_events(events).select("behavior", "channel", "ts"))
         self.window = window
         self.counts = outputs.upsert_table(
             "counts",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import HOUR, period_number, periods_near, shift
-from clicktide.operators.skew import lookup_join
 from clicktide.plans.orders import (
     CREATE_NOT_FOUND,
     PAID,
@@ -41,9 +40,9 @@ class OrderStatus(VerdictJob):
             }
         )
         super().__init__(
-            statuses,
             Outputs(orders.sparkSession, output, "order-status-stream", within),
-            "order_id long, create_ts timestamp, pay_ts timestamp, status string",
+            statuses,
+            schema="order_id long, create_ts timestamp, pay_ts timestamp, status string",
             key="order_id",
             routes={PAID: status == PAID, "other": status != PAID},
         )
@@ -56,11 +55,13 @@ class OrderTimeouts(VerdictJob):
     so a payment that was made in time corrects a timeout however late it arrives.
     """
 
+    needs_seq = True
+
     def __init__(self, orders: DataFrame, output: str, *, within: timedelta = PAY_DEADLINE) -> None:
         super().__init__(
-            order_steps(orders).drop("tx_id"),
             Outputs(orders.sparkSession, output, "order-timeouts-stream", within),
-            "seq long, order_id long, create_ts timestamp, pay_ts timestamp, status string",
+            orders,
+            schema="seq long, order_id long, create_ts timestamp, pay_ts timestamp, status string",
             key="seq",
             routes={status: F.col("status") == status for status in (PAID, TIMEOUT)},
         )
@@ -71,12 +72,14 @@ class OrderTimeouts(VerdictJob):
             period_number("ts", HOUR),
         )
 
+    def prepare(self, orders: DataFrame) -> DataFrame:
+        return order_steps(orders).drop("tx_id")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hours = distinct_values(batch, self.history.partition)
         affected = periods_near(hours, HOUR, before=self.within)
-        nearby = self.history.before(batch_id, periods_near(affected, HOUR, after=self.within))
-        touched = batch.select("order_id").distinct()
-        related = lookup_join(nearby, touched, ["order_id"], "left_semi") if batch_id else nearby
+        nearby = periods_near(affected, HOUR, after=self.within)
+        related = self.history.before(batch_id, nearby, among=batch.select("order_id"))
         due = F.when(F.col("status") == TIMEOUT, shift("create_ts", self.within))
         verdicts = (
             pay_timeouts(batch.unionByName(related.select(*batch.columns)), self.within)

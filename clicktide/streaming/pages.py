@@ -3,26 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import DAY, HOUR, period_number, periods_near
-from clicktide.operators.contenders import Contest
 from clicktide.operators.lateness import Lateness
-from clicktide.operators.ranking import top_n
-from clicktide.operators.windows import Sliding
+from clicktide.operators.windows import Sliding, expand_runs, level_runs
 from clicktide.plans import pages
 from clicktide.sinks.outputs import Outputs
-from clicktide.sinks.tables import LAST_BATCH, distinct_values
 from clicktide.storage import cached
-from clicktide.streaming.job import StreamJob
+from clicktide.streaming.arrival import ArrivalOrderJob
+from clicktide.streaming.boards import LiveBoard
 from clicktide.streaming.state import Clock
 
 _REQUEST = "seq long, ip string, user_id string, url string, ts timestamp"
 
 
-class HotUrls(StreamJob):
-    """Keep each window's page ``counts`` and ``rankings``, and divert what comes too ``late``.
+class HotUrls(ArrivalOrderJob):
+    """Keep each window's page ``counts``, ``rankings`` and ``reports``, and divert what is ``late``.
 
-    All page requests also go to ``requests``. Counts only grow, so a window's new ranking is found
-    among its stored ranking and the counts that a batch changed.
+    All page requests also go to ``requests``.
     """
 
     def __init__(
@@ -35,24 +31,15 @@ class HotUrls(StreamJob):
         top: int = pages.TOP_PAGES,
     ) -> None:
         outputs = Outputs(requests.sparkSession, output, "hot-urls-stream", window, lateness, top)
-        super().__init__(requests, outputs)
-        self.window, self.lateness, self.top = window, lateness, top
+        super().__init__(outputs, requests)
+        self.window, self.lateness = window, lateness
         self.clock = Clock(outputs)
         self.requests = outputs.append_table("requests", _REQUEST)
         self.late = outputs.append_table(
             "late", f"{_REQUEST}, last_window_end timestamp, watermark_ts timestamp"
         )
-        self.counts = outputs.upsert_table(
-            "counts",
-            "window_end timestamp, url string, cnt long, revisions long",
-            ["window_end", "url"],
-            period_number("window_end", HOUR),
-        )
-        self.rankings = outputs.upsert_table(
-            "rankings",
-            "window_end timestamp, rank int, url string, cnt long",
-            ["window_end", "rank"],
-            period_number("window_end", DAY),
+        self.board = LiveBoard(
+            outputs, "url string", window, top, pages.url_reports, "last_revised long"
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -60,24 +47,17 @@ class HotUrls(StreamJob):
         with cached(pages.judged_requests(batch, self.lateness, before.newest)) as judged:
             self.requests.append(judged, batch_id)
             self.late.append(pages.late_requests(judged, self.window, self.lateness), batch_id)
-            gains = pages.accepted_counts(judged, self.window, self.lateness)
-            self.counts.add(gains, batch_id, "cnt", "revisions")
-            self._rank_again(judged, batch_id)
+            first, last_revised, _ = self.lateness.revised(self.window)
+            counted = judged.where(~self.lateness.too_late(self.window))
+            places = first.alias("first"), last_revised.alias("last_revised")
+            self.board.add(counted.select("ts", "url", *places), batch_id)
+
+    def window_counts(self) -> DataFrame:
+        """Read each page's current ``cnt`` in each window, and the ``revisions`` among them."""
+        accepted = self.board.span
+        spans = {"cnt": accepted, "revisions": accepted._replace(last=F.col("last_revised"))}
+        runs = level_runs(self.board.counts.read_with_batches(), ["url"], spans)
+        return expand_runs(runs, self.window.slide)
 
     def result(self) -> DataFrame:
-        return self.rankings.read()
-
-    def _rank_again(self, judged: DataFrame, batch_id: int) -> None:
-        counted = judged.where(~self.lateness.too_late(self.window))
-        requested = distinct_values(counted, period_number("ts", HOUR))
-        hours, page = periods_near(requested, HOUR, after=self.window.size), ["window_end", "url"]
-        punctual = judged.where(self.lateness.punctual(self.window))
-        changed = Contest(punctual, "url", self.window, self.top).above_floor(
-            self.counts.read_with_batches(hours).where(F.col(LAST_BATCH) == batch_id)
-        )
-        challengers = top_n(changed.select(*page, "cnt"), ["window_end"], "cnt", "url", self.top)
-        self.rankings.publish_staged()
-        holders = self.rankings.read({hour * HOUR // DAY for hour in hours})
-        contenders = challengers.unionByName(holders.where(self.counts.partition.isin(hours)))
-        counts = contenders.groupBy(*page).agg(F.max("cnt").alias("cnt"))
-        self.rankings.upsert(top_n(counts, ["window_end"], "cnt", "url", self.top), batch_id)
+        return self.board.rankings.read()

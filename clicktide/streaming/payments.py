@@ -5,14 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import MICROSECOND, shift
+from clicktide.functions.predicates import has_transaction, present
+from clicktide.functions.time import HOUR, MICROSECOND, period_number, periods_near, shift
 from clicktide.operators.bands import Band
 from clicktide.plans import payments
 from clicktide.plans.payments import MATCHED, UNMATCHED_PAYMENT, UNMATCHED_RECEIPT
 from clicktide.sinks.outputs import Outputs
+from clicktide.sinks.tables import distinct_values
+from clicktide.storage import materialize
 from clicktide.streaming.deadlines import VerdictJob
 from clicktide.streaming.job import StreamJob
-from clicktide.streaming.state import expiring
 
 
 class Reconciliation(VerdictJob):
@@ -45,9 +47,9 @@ class Reconciliation(VerdictJob):
             status == UNMATCHED_RECEIPT, shift("receipt_ts", band.before)
         )
         super().__init__(
-            payments.verdicts(paired, band).withColumn("due_ts", shift(wait_ends, MICROSECOND)),
             Outputs(orders.sparkSession, output, "reconcile-stream", band),
-            "tx_id string, status string, order_id long, pay_ts timestamp,"
+            payments.verdicts(paired, band).withColumn("due_ts", shift(wait_ends, MICROSECOND)),
+            schema="tx_id string, status string, order_id long, pay_ts timestamp,"
             " pay_channel string, receipt_ts timestamp",
             key="tx_id",
             routes={
@@ -58,26 +60,51 @@ class Reconciliation(VerdictJob):
 
 
 class ReceiptMatches(StreamJob):
-    """Append each payment with each receipt in its band to ``matched``, by a join of streams."""
+    """Append each payment with each receipt in its band to ``matched``.
+
+    Both feeds are kept in ``history`` by the hour. A batch is joined to itself and to the stored
+    rows of its own transactions and hours, by the table join that spreads a flood of one id over
+    many tasks. So no state grows, and a partner is found however late it comes.
+    """
 
-    output_mode = "append"
+    needs_seq = True
 
     def __init__(
-        self,
-        orders: DataFrame,
-        receipts: DataFrame,
-        output: str,
-        *,
-        band: Band = payments.JOIN_BAND,
-        retention: timedelta | None = None,
+        self, orders: DataFrame, receipts: DataFrame, output: str, *, band: Band = payments.JOIN_BAND
     ) -> None:
         outputs = Outputs(orders.sparkSession, output, "match-receipts-stream", band)
-        feeds = (expiring(feed, "ts", retention) for feed in (orders, receipts))
-        super().__init__(payments.interval_match(*feeds, band), outputs)
-        self.matched = outputs.append_table("matched", self.stream.schema.toDDL())
+        super().__init__(outputs, orders, receipts)
+        self.band = band
+        self.history = outputs.history_table(
+            "history",
+            "is_payment boolean, seq long, tx_id string, order_id long, pay_channel string,"
+            " ts timestamp",
+            period_number("ts", HOUR),
+        )
+        self.matched = outputs.append_table(
+            "matched",
+            "pay_seq long, receipt_seq long, tx_id string, order_id long, pay_ts timestamp,"
+            " pay_channel string, receipt_ts timestamp",
+        )
+
+    def prepare(self, orders: DataFrame, receipts: DataFrame) -> DataFrame:
+        paid = orders.drop("event_type").withColumn("is_payment", F.lit(True))
+        received = receipts.withColumn("is_payment", F.lit(False))
+        both = paid.unionByName(received, allowMissingColumns=True)
+        return both.where(has_transaction() & present("ts"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.matched.append(batch, batch_id)
+        reach = max(abs(self.band.before), abs(self.band.after))
+        hours = periods_near(distinct_values(batch, self.history.partition), HOUR, reach, reach)
+        stored = self.history.before(batch_id, hours, among=batch.select("tx_id"))
+        stored = materialize(stored.select(*batch.columns), "partners")
+
+        def pairs(paying: DataFrame, receiving: DataFrame) -> DataFrame:
+            sides = paying.where("is_payment"), receiving.where("not is_payment")
+            return payments.interval_match(*sides, self.band)
+
+        self.matched.append(pairs(batch, batch.union(stored)).union(pairs(stored, batch)), batch_id)
+        self.history.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.matched.read()

@@ -5,14 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import DAY, period_number, shift
+from clicktide.functions.time import DAY, period_number, periods_near, shift
 from clicktide.plans.journeys import SESSION_IDLE, session_fragments, stitch_sessions
 from clicktide.sinks.outputs import Outputs
-from clicktide.sinks.tables import current_rows
+from clicktide.sinks.tables import current_rows, distinct_values
 from clicktide.storage import cached
 from clicktide.streaming.job import StreamJob
 
 SESSION_KEY = ("user_id", "session_start", "session_end")
+# Sessions are stored by the day they end. Those of over a day, which few but crawlers have, get a
+# partition of their own, so that all others are found within a day of the events that reach them.
+LONG_SESSIONS = 2**40
 
 
 class VisitorSessions(StreamJob):
@@ -25,13 +28,14 @@ class VisitorSessions(StreamJob):
 
     def __init__(self, behavior: DataFrame, output: str, *, idle: timedelta = SESSION_IDLE) -> None:
         outputs = Outputs(behavior.sparkSession, output, "sessions-stream", idle)
-        super().__init__(behavior.select("user_id", "behavior", "ts"), outputs)
+        super().__init__(outputs, behavior.select("user_id", "behavior", "ts"))
         self.idle = idle
+        is_long = F.col("session_end") > shift("session_start", DAY)
         self.sessions = outputs.history_table(
             "sessions",
             "user_id long, session_start timestamp, session_end timestamp,"
             " event_count long, views long, buys long, retracted boolean",
-            period_number("session_end", DAY),
+            F.when(is_long, LONG_SESSIONS).otherwise(period_number("session_end", DAY)),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -50,10 +54,11 @@ class VisitorSessions(StreamJob):
     def _within_reach(self, fragments: DataFrame, batch_id: int) -> DataFrame:
         """Read the stored sessions that end at most ``idle`` before their user's new events."""
         reach = shift(F.min("session_start"), -self.idle)
-        days = self.sessions.parts()
-        if days:
-            first_day = fragments.agg(period_number(reach, DAY)).first()[0]
-            days = [day for day in days if first_day is not None and day >= first_day]
+        days = []
+        if self.sessions.parts():
+            bounds = (period_number(time, DAY) for time in ("session_start", "session_end"))
+            active = distinct_values(fragments, F.explode(F.sequence(*bounds)))
+            days = [LONG_SESSIONS, *periods_near(active, DAY, self.idle, self.idle + DAY)]
         users = fragments.groupBy("user_id").agg(reach.alias("reach"))
         changes = self.sessions.before(batch_id, days).join(users, "user_id")
         recent = changes.where(F.col("session_end") >= F.col("reach")).drop("reach")

@@ -1,6 +1,6 @@
 """What a streaming job remembers between micro-batches.
 
-Large keyed state is kept by built-in streaming aggregates. They run in the JVM and combine a hot
+Recent keys are kept by built-in streaming aggregates. They run in the JVM and combine a hot
 key's rows before the shuffle, which neither ``dropDuplicates`` nor a Python state function does.
 What depends on order is carried from one batch to the next: a clock, and the rows still waiting.
 """
@@ -14,37 +14,56 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import interval_text
+from clicktide.functions.time import DAY, interval_text, period_number
 from clicktide.sinks.outputs import Outputs
-from clicktide.sinks.tables import empty_frame
+from clicktide.sinks.tables import distinct_values, empty_frame
+from clicktide.storage import materialize
+
+RETENTION = DAY
 
 # Carried state alternates between two slots, so a repeated batch still finds what it started from.
 SLOTS = 2
 
 
-def expiring(stream: DataFrame, time: str, retention: timedelta | None) -> DataFrame:
-    """Let Spark drop state, and ignore rows, once ``time`` is ``retention`` behind the newest.
-
-    Without a retention nothing expires, and rows count however late they are.
-    """
-    return stream if retention is None else stream.withWatermark(time, interval_text(retention))
-
-
-def first_sightings(stream: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """Emit each key once, with the batch that first brings it, and its ``measures`` in that batch.
+class Sightings:
+    """Tells which keys of a stream are new, however late they come.
 
-    A key is new while all its rows carry the same batch time. Spark keeps that time in the
-    checkpoint, so a repeated batch emits the same keys.
+    Spark's state holds the keys whose ``time`` is within ``retention`` of the newest. Every key is
+    also written once to ``seen``, by the day, and the few that come later than that are looked up
+    there. So the retention trades state against lookups, and never changes an answer.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
-    return stamped.groupBy(*keys).agg(is_new, *measures).where("is_new")
-
 
-def with_first_sightings(stream: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """Give a batch its own rows followed by its ``first_sightings``, told apart by ``is_new``."""
-    rows = stream.withColumn("is_new", F.lit(False))
-    return rows.unionByName(first_sightings(stream, keys, *measures), allowMissingColumns=True)
+    def __init__(
+        self, outputs: Outputs, rows: DataFrame, keys: Sequence[str], time: str, retention: timedelta
+    ) -> None:
+        self.keys = list(keys)
+        schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*keys).dtypes)
+        self.seen = outputs.history_table("seen", schema, period_number(time, DAY))
+
+        # A key is new while all its rows carry the same batch time. Spark keeps that time in the
+        # checkpoint, so a repeated batch finds the same keys new.
+        recent = rows.withWatermark(time, interval_text(retention))
+        stamped = recent.withColumn("_batch_time", F.current_timestamp())
+        is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+        verdicts = stamped.groupBy(*keys).agg(is_new)
+        self.stream = rows.unionByName(verdicts, allowMissingColumns=True)
+
+    def judge(self, batch: DataFrame, batch_id: int, *measures: Column) -> DataFrame:
+        """Give each key in a batch of ``stream`` its ``sightings`` there, and whether it ``is_new``."""
+        sightings = F.count_if(F.isnull("is_new")).alias("sightings")
+        keys = batch.groupBy(*self.keys).agg(sightings, F.max("is_new").alias("is_new"), *measures)
+        judged = materialize(keys, "sightings")
+
+        expired = judged.where(F.isnull("is_new"))
+        if days := distinct_values(expired, self.seen.partition):
+            # Structs are equal when their null fields are, so null works in a key.
+            key = F.struct(*self.keys)
+            known = self.seen.before(batch_id, days).select(key.alias("known"))
+            looked_up = expired.join(known, key == F.col("known"), "left")
+            looked_up = looked_up.withColumn("is_new", F.isnull("known")).drop("known")
+            judged = judged.where(F.isnotnull("is_new")).union(materialize(looked_up, "expired"))
+        self.seen.append(judged.where("is_new"), batch_id)
+        return judged
 
 
 class Carry:

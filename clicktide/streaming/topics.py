@@ -10,9 +10,8 @@ from clicktide.sinks.outputs import Outputs
 from clicktide.sources.formats import BEHAVIOR
 from clicktide.sources.tables import BEHAVIOR_TOPIC
 from clicktide.sources.topic import Subscription
-from clicktide.storage import cached
 from clicktide.streaming.job import StreamJob
-from clicktide.streaming.state import expiring, with_first_sightings
+from clicktide.streaming.state import RETENTION, Sightings
 
 # Copies of a record are equal throughout; the append time is in the key so that state can expire.
 RECORD_KEY = ("shard", "record_offset", "appended_at")
@@ -21,38 +20,29 @@ RECORD_KEY = ("shard", "record_offset", "appended_at")
 class TopicJob(StreamJob):
     """A job that sees each record of a subscription once. Only record keys are kept as state."""
 
-    def __init__(
-        self, subscription: Subscription, outputs: Outputs, retention: timedelta | None
-    ) -> None:
+    def __init__(self, subscription: Subscription, outputs: Outputs, retention: timedelta) -> None:
         records = subscription.open(outputs.spark, outputs.folder("state"))
-        stream = with_first_sightings(expiring(records, "appended_at", retention), RECORD_KEY)
-        super().__init__(stream, outputs)
+        self.sightings = Sightings(outputs, records, RECORD_KEY, "appended_at", retention)
+        super().__init__(outputs, self.sightings.stream)
 
-    @staticmethod
-    def records(batch: DataFrame) -> DataFrame:
-        """Give each record once, with its ``deliveries`` in the batch and whether it ``is_new``."""
-        return batch.groupBy(*RECORD_KEY).agg(
-            F.max("payload").alias("payload"),
-            F.count_if(~F.col("is_new")).alias("deliveries"),
-            F.max("is_new").alias("is_new"),
-        )
+    def records(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Give each record once, with its ``sightings`` in the batch and whether it ``is_new``."""
+        return self.sightings.judge(batch, batch_id, F.max("payload").alias("payload"))
 
 
 class BehaviorTopicJob(TopicJob):
     """A topic job on behaviour lines, which sets bad payloads aside in ``quarantine``."""
 
-    def __init__(
-        self, subscription: Subscription, outputs: Outputs, retention: timedelta | None
-    ) -> None:
+    def __init__(self, subscription: Subscription, outputs: Outputs, retention: timedelta) -> None:
         super().__init__(subscription, outputs, retention)
         self.quarantine = outputs.append_table(
             "quarantine", f"{BEHAVIOR_TOPIC.schema}, reason string"
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.records(batch).where("is_new")) as records:
-            self.quarantine.append(BEHAVIOR.rejected(records, "payload"), batch_id)
-            self.process_events(BEHAVIOR.accepted(records, "payload"), batch_id)
+        records = self.records(batch, batch_id).where("is_new")
+        self.quarantine.append(BEHAVIOR.rejected(records, "payload"), batch_id)
+        self.process_events(BEHAVIOR.accepted(records, "payload"), batch_id)
 
     @abstractmethod
     def process_events(self, events: DataFrame, batch_id: int) -> None:
@@ -68,7 +58,7 @@ class TopicTail(BehaviorTopicJob):
         subscription: Subscription,
         output: str,
         *,
-        retention: timedelta | None = None,
+        retention: timedelta = RETENTION,
     ) -> None:
         outputs = Outputs(spark, output, "topic-tail", subscription.group)
         super().__init__(subscription, outputs, retention)
@@ -94,7 +84,7 @@ class TopicLanding(TopicJob):
         subscription: Subscription,
         output: str,
         *,
-        retention: timedelta | None = None,
+        retention: timedelta = RETENTION,
     ) -> None:
         outputs = Outputs(spark, output, "topic-landing", subscription.group)
         super().__init__(subscription, outputs, retention)
@@ -108,17 +98,16 @@ class TopicLanding(TopicJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_new = F.col("is_new")
-        with cached(self.records(batch)) as records:
-            self.landed.append(records.where(is_new), batch_id)
-            account = records.groupBy("shard").agg(
-                F.count_if(is_new).alias("record_count"),
-                (F.sum("deliveries") - F.count_if(is_new)).alias("redelivered"),
-                F.min("record_offset").alias("first_offset"),
-                F.max("record_offset").alias("last_offset"),
-                F.count_if(is_new & F.isnull("payload")).alias("null_payloads"),
-            )
-            self.shards.merge(account, batch_id, self._combine)
+        records, is_new = self.records(batch, batch_id), F.col("is_new")
+        self.landed.append(records.where(is_new), batch_id)
+        account = records.groupBy("shard").agg(
+            F.count_if(is_new).alias("record_count"),
+            (F.sum("sightings") - F.count_if(is_new)).alias("redelivered"),
+            F.min("record_offset").alias("first_offset"),
+            F.max("record_offset").alias("last_offset"),
+            F.count_if(is_new & F.isnull("payload")).alias("null_payloads"),
+        )
+        self.shards.merge(account, batch_id, self._combine)
 
     def result(self) -> DataFrame:
         *leading, last = self.shards.columns

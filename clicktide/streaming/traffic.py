@@ -2,35 +2,36 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.predicates import has_behavior, present
-from clicktide.functions.slots import SLOT_BITS
+from clicktide.functions.slots import SLOT_BITS, bitmap_bit, bitmap_word
 from clicktide.functions.time import DAY, HOUR, period_number, shift
 from clicktide.operators.lateness import with_clock
 from clicktide.plans.traffic import slotted_visits, views, window_end
 from clicktide.sinks.outputs import Outputs
-from clicktide.storage import cached
+from clicktide.sinks.tables import LAST_BATCH, Provisional, distinct_values
+from clicktide.storage import cached, materialize
+from clicktide.streaming.arrival import ArrivalOrderJob
 from clicktide.streaming.job import StreamJob
-from clicktide.streaming.state import Carry, Clock, expiring, first_sightings, with_first_sightings
+from clicktide.streaming.state import RETENTION, Carry, Clock, Sightings
 
 
 class DistinctEvents(StreamJob):
     """Append each distinct event once to ``events``, however often and late it is sent again."""
 
-    def __init__(
-        self, behavior: DataFrame, output: str, *, retention: timedelta | None = None
-    ) -> None:
+    def __init__(self, behavior: DataFrame, output: str, *, retention: timedelta = RETENTION) -> None:
         outputs = Outputs(behavior.sparkSession, output, "dedupe-stream")
         self.events = outputs.append_table(
             "events", "user_id long, item_id long, category_id int, behavior string, ts timestamp"
         )
-        complete = expiring(behavior.where(present("user_id", "item_id", "ts")), "ts", retention)
-        super().__init__(first_sightings(complete, self.events.columns), outputs)
+        complete = behavior.where(present("user_id", "item_id", "ts")).select(*self.events.columns)
+        self.sightings = Sightings(outputs, complete, complete.columns, "ts", retention)
+        super().__init__(outputs, self.sightings.stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.append(batch, batch_id)
+        self.events.append(self.sightings.judge(batch, batch_id).where("is_new"), batch_id)
 
     def result(self) -> DataFrame:
         return self.events.read()
@@ -45,12 +46,12 @@ class HourlyTraffic(StreamJob):
         output: str,
         *,
         size: timedelta = HOUR,
-        retention: timedelta | None = None,
+        retention: timedelta = RETENTION,
     ) -> None:
         outputs = Outputs(behavior.sparkSession, output, "traffic-stream", size)
         viewed = views(behavior).select(window_end(size), "user_id")
-        viewed = expiring(viewed, "window_end", retention)
-        super().__init__(with_first_sightings(viewed, ["window_end", "user_id"]), outputs)
+        self.sightings = Sightings(outputs, viewed, viewed.columns, "window_end", retention)
+        super().__init__(outputs, self.sightings.stream)
         self.counts = outputs.upsert_table(
             "counts",
             "window_end timestamp, pv long, uv long",
@@ -59,8 +60,9 @@ class HourlyTraffic(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        gains = batch.groupBy("window_end").agg(
-            F.count_if(~F.col("is_new")).alias("pv"),
+        visitors = self.sightings.judge(batch, batch_id)
+        gains = visitors.groupBy("window_end").agg(
+            F.sum("sightings").alias("pv"),
             F.count_if(F.col("is_new") & present("user_id")).alias("uv"),
         )
         self.counts.add(gains, batch_id, "pv", "uv")
@@ -69,28 +71,26 @@ class HourlyTraffic(StreamJob):
         return self.counts.read()
 
 
-class RunningVisitors(StreamJob):
+class RunningVisitors(ArrivalOrderJob):
     """Publish each window's running visitor count in ``counts``, and divert ``duplicates``.
 
-    The state holds the slots that are set, so at most ``2 ** bits`` small rows per window,
-    whatever the number of users.
+    The only state is ``bitmap``: per window, the 64-bit words that have any of its ``2 ** bits``
+    slots set, whatever the number of users. A batch loads only the windows that it has views for.
+    Each word also notes which bits its last batch set, so a repeated batch finds the same ones new.
     """
 
-    caches_batch = True
-
     def __init__(
-        self,
-        behavior: DataFrame,
-        output: str,
-        *,
-        size: timedelta = HOUR,
-        bits: int = SLOT_BITS,
-        retention: timedelta | None = None,
+        self, behavior: DataFrame, output: str, *, size: timedelta = HOUR, bits: int = SLOT_BITS
     ) -> None:
         outputs = Outputs(behavior.sparkSession, output, "running-visitors-stream", size, bits)
-        visits = expiring(slotted_visits(behavior, size, bits), "window_end", retention)
-        stream = with_first_sightings(visits, ["window_end", "slot"], F.min("seq").alias("seq"))
-        super().__init__(stream, outputs)
+        self.size, self.bits = size, bits
+        super().__init__(outputs, behavior)
+        self.bitmap = outputs.upsert_table(
+            "bitmap",
+            "window_end timestamp, word long, bits long, fresh long",
+            ["window_end", "word"],
+            period_number("window_end", max(size, HOUR)),
+        )
         self.duplicates = outputs.append_table(
             "duplicates", "seq long, window_end timestamp, user_id long, ts timestamp"
         )
@@ -101,21 +101,38 @@ class RunningVisitors(StreamJob):
             period_number("window_end", DAY),
         )
 
+    def prepare(self, behavior: DataFrame) -> DataFrame:
+        return slotted_visits(behavior, self.size, self.bits)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_new = F.col("is_new")
-        gains = batch.groupBy("window_end").agg(
-            F.count_if(is_new).alias("uv"),
-            (F.count_if(~is_new) - F.count_if(is_new)).alias("repeat_visits"),
-        )
-        self.counts.add(gains, batch_id, "uv", "repeat_visits")
-        firsts = batch.where(is_new).select("seq")
-        self.duplicates.append(batch.where(~is_new).join(firsts, "seq", "left_anti"), batch_id)
+        place = bitmap_word(F.col("slot")).alias("word"), bitmap_bit(F.col("slot")).alias("bit")
+        slots = batch.groupBy("window_end", *place).agg(F.min("seq"), F.count("*"))
+        slots = materialize(slots.toDF("window_end", "word", "bit", "seq", "views"), "slots")
+        words = slots.groupBy(*self.bitmap.keys).agg(F.bit_or("bit").alias("bits"))
+        self.bitmap.merge(words.withColumn("fresh", F.col("bits")), batch_id, self._set_bits)
+
+        stored = self.bitmap.read_with_batches(distinct_values(slots, self.bitmap.partition))
+        is_new = F.col("fresh").bitwiseAND(F.col("bit")) != 0
+        touched = stored.where(F.col(LAST_BATCH) == batch_id)
+        with cached(slots.join(touched, self.bitmap.keys)) as judged:
+            gains = judged.groupBy("window_end").agg(
+                F.count_if(is_new).alias("uv"),
+                (F.sum("views") - F.count_if(is_new)).alias("repeat_visits"),
+            )
+            self.counts.add(gains, batch_id, "uv", "repeat_visits")
+            firsts = judged.where(is_new).select("seq")
+            self.duplicates.append(batch.join(firsts, "seq", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    @staticmethod
+    def _set_bits(old: Column, new: Column) -> dict[str, Column]:
+        fresh = new.bits.bitwiseAND(F.bitwise_not(old.bits))
+        return {"bits": old.bits.bitwiseOR(new.bits), "fresh": fresh}
+
 
-class PageViewsAtClose(StreamJob):
+class PageViewsAtClose(ArrivalOrderJob):
     """Write each window's ``pv`` once, when an event closes it; later views count as ``missed``.
 
     The first event at or after the window's end plus ``delay`` closes it.
@@ -130,13 +147,16 @@ class PageViewsAtClose(StreamJob):
         delay: timedelta = timedelta(0),
     ) -> None:
         outputs = Outputs(behavior.sparkSession, output, "page-views-stream", size, delay)
-        timed = behavior.where(present("ts"))
-        super().__init__(timed.select("seq", "ts", has_behavior("pv").alias("is_view")), outputs)
+        super().__init__(outputs, behavior)
         self.size, self.delay = size, delay
         self.clock = Clock(outputs)
         self.open = Carry(outputs, "open", "window_end timestamp, pv long")
         self.closed = outputs.append_table("pv", "window_end timestamp, pv long")
         self.missed = outputs.append_table("missed", "window_end timestamp, missed long")
+        self.unclosed = Provisional(self.closed)
+
+    def prepare(self, behavior: DataFrame) -> DataFrame:
+        return behavior.where(present("ts")).select("seq", "ts", has_behavior("pv").alias("is_view"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before, after = self.clock.advance(batch, batch_id)
@@ -158,8 +178,9 @@ class PageViewsAtClose(StreamJob):
 
     def finish(self) -> None:
         next_batch = self.clock.next_batch()
-        self.closed.append(self.open.into(next_batch), next_batch)
+        self.unclosed.replace(self.open.into(next_batch), next_batch)
 
     def result(self) -> DataFrame:
         missed = self.missed.read().groupBy("window_end").agg(F.sum("missed").alias("missed"))
-        return self.closed.read().join(missed, "window_end", "full").fillna(0)
+        hours = self.closed.read().union(self.unclosed.read(self.clock.next_batch()))
+        return hours.join(missed, "window_end", "full").fillna(0)
