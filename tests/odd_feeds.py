@@ -116,6 +116,19 @@ class _Maker:
                 records.append(self.pick([records[0], self.pick(records)]))
         return records
 
+    def reviews(self, logins: list[tuple]) -> list[tuple]:
+        reviewed = [row[0] for row in logins] + [None, 20_000]
+        verdicts = ["attack", "attack", "owner", "unsure", "Attack", None]
+        return [(seq, self.pick(reviewed), self.pick(verdicts), None) for seq in range(600)]
+
+    def commits(self) -> list[tuple]:
+        groups, shards = ["Consumer-Group", "consumer-group ", "", None], [0, 1, 5, 9, None]
+        offsets = [-1, 0, 100, 200, 2**63 - 1, None]
+        commits = [(self.pick(groups), self.pick(shards), self.pick(offsets)) for _ in range(30)]
+        own = [(0, 300), (0, 120), (0, None), (1, -1), (9, 0)]
+        commits += [("consumer-group", *position) for position in own] + [("lost", 9, 0)]
+        return [(seq, *commit, at(-seq)) for seq, commit in enumerate(commits)]
+
 
 def make_tables(seed: int) -> dict[tables.Table, list[tuple]]:
     """Make every table's rows, in arrival order."""
@@ -159,4 +172,6 @@ def make_tables(seed: int) -> dict[tables.Table, list[tuple]]:
         tables.RECEIPT_LOG: receipts,
         tables.LANDED_LINES: make.landed_lines({**feeds, "order": orders, "receipt": receipts}),
         tables.BEHAVIOR_TOPIC: make.topic(behavior),
+        tables.LOGIN_REVIEWS: make.reviews(logins),
+        tables.OFFSET_COMMITS: make.commits(),
     }

@@ -107,6 +107,11 @@ def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> int:
     return len(actual)
 
 
+def files_in(folder) -> dict[Path, int]:
+    """Map the Parquet files under a folder to when they were written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
 def assert_same_rows(actual, expected) -> None:
     assert Counter(actual) == Counter(expected)
 

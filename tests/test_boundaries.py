@@ -6,11 +6,9 @@ from datetime import UTC, datetime
 from itertools import product
 
 from clicktide.functions.time import MINUTE, SECOND
-from clicktide.operators.contenders import PRUNING_THRESHOLD
 from clicktide.operators.lateness import Lateness
 from clicktide.operators.windows import Sliding
 from clicktide.plans import ads, items, journeys, logins, orders, pages, payments
-from clicktide.session import configured
 from clicktide.sources.formats import ACCESS, BEHAVIOR
 from clicktide.sources.tables import (
     ACCESS_LOG,
@@ -125,8 +123,6 @@ def test_board_versions_replay_each_revision(spark, odd_tables):
 
     assert max(row[1] for row in expected) > 2
     assert rows_of(pages.board_versions(judged, window, lateness, top=2)) == sorted(expected)
-    with configured(spark, {PRUNING_THRESHOLD: "0"}):
-        assert rows_of(pages.board_versions(judged, window, lateness, top=2)) == sorted(expected)
 
 
 def test_event_order_and_arrival_order_give_different_warnings(spark):

@@ -12,9 +12,17 @@ from clicktide.operators.bands import Band
 from clicktide.operators.windows import Sliding
 from clicktide.session import configured
 from clicktide.settings import format_setting, parse_setting
-from clicktide.sources.formats import LOGIN
+from clicktide.sources.formats import AD_CLICK, LOGIN
 from clicktide.sources.tables import BEHAVIOR_LOG, LANDED_LINES, ORDER_LOG
-from clicktide.sources.text import read_numbered_lines, stream_lines
+from clicktide.sources.text import (
+    read_lines,
+    read_numbered_lines,
+    rejected_lines,
+    restored_line_stream,
+    restored_lines,
+)
+from clicktide.streaming.ads import ProvinceClicks
+from clicktide.streaming.text import OnText
 from tests.support import Inbox, at, feed, rows_of
 
 BEHAVIOR_LINES = ["1,7,1,pv,60", "2,7,1,pv,61", "", "+2,8,1,pv,62", "3,8,1,buy,63"]
@@ -50,7 +58,7 @@ def test_hot_items_writes_reports_and_quarantine_and_a_rerun_replaces_them(
     assert text == "".join(f"1970-01-01 00:0{m}:00.0\nNo1: item=7 views=2\n\n" for m in (2, 3))
     assert spark.read.parquet(f"{output}/rankings").count() == 2
     quarantine = spark.read.parquet(f"{output}/quarantine/behavior")
-    assert rows_of(quarantine, "line", "reason") == [("", "too_few_fields")]
+    assert rows_of(quarantine, "line_no", "line", "reason") == [(3, "", "too_few_fields")]
 
 
 @pytest.mark.parametrize(
@@ -123,11 +131,66 @@ def test_lines_are_numbered_across_splits_and_files(spark, deliver):
     assert lines == [(1, 1, "a1"), (2, 2, "a2"), *((n + 2, n, f"b{n}") for n in range(1, 501))]
 
 
-def test_text_files_can_be_parsed_as_a_stream(spark, deliver, tmp_path, output):
-    lines = stream_lines(spark, str(deliver("in/a.csv", ["1,a,fail,5", "junk"])))
-    writer = LOGIN.accepted(lines).writeStream.trigger(availableNow=True)
-    writer.start(output, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert rows_of(spark.read.parquet(output), "user_id", "event_type") == [(1, "fail")]
+def test_rejects_are_numbered_across_splits(spark, deliver):
+    folder = deliver("in/a.txt", ["1,a,fail,5" if n % 70 else "junk" for n in range(1, 501)])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "600"}):
+        rejects = rows_of(rejected_lines(read_lines(spark, str(folder)), LOGIN), "line_no")
+    assert rejects == list(zip(range(70, 501, 70)))
+
+
+def test_rejects_of_restored_files_name_their_original_file_and_line(spark, shop_dir, output):
+    place = ("file_name", "line_no", "line", "reason")
+    landed = LANDED_LINES.read(spark, shop_dir).where("feed = 'ad_click'")
+    expected = rows_of(AD_CLICK.rejected(landed), *place)
+    restored = rejected_lines(restored_lines(spark, shop_dir, AD_CLICK), AD_CLICK)
+    job = OnText(ProvinceClicks, {AD_CLICK: restored_line_stream(spark, shop_dir, AD_CLICK)}, output)
+    job.run_to_end()
+    assert rows_of(restored, *place) == rows_of(job.quarantines[AD_CLICK].read(), *place) == expected
+    assert expected
+
+
+@pytest.mark.parametrize(
+    ("command", "first", "second", "column", "values"),
+    [
+        ("login-pairs-stream", "1,a,fail,0", "1,a,fail,1", "seq", [3]),
+        ("order-timeouts-stream", "1,create,,0", "1,pay,t,9", "status", ["paid"]),
+        ("order-status-stream", "1,pay,t,900", "1,create,,0", "status", ["paid_late"]),
+        ("click-blacklist-stream --max-clicks 1", "1,1,,,0", "1,1,,,1", "seq", [3]),
+        ("hot-urls-stream --window 5s/5s", ACCESS_LINE, ACCESS_LINE, "cnt", [2]),
+    ],
+)
+def test_stream_commands_follow_text_and_resume(
+    spark, run, deliver, output, command, first, second, column, values
+):
+    for name, lines in (("in/b.txt", [first]), ("in/a.txt", ["junk", second])):
+        result = run(*command.split(), "--text", "--input", deliver(name, lines))
+    assert rows_of(result, column) == list(zip(values))
+    [bad] = spark.read.parquet(f"{output}/quarantine", recursiveFileLookup=True).collect()
+    assert (Path(bad.file_name).name, bad.line_no, bad.line) == ("a.txt", 1, "junk")
+
+
+def test_in_text_the_earliest_line_of_a_transaction_counts_however_late(run, deliver):
+    receipts = deliver("r/a.txt", ["t,card,103", "t,,103"])
+    for name, line in (("o/a.txt", "1,pay,t,200"), ("o/b.txt", "2,refund,t,100")):
+        result = run("reconcile-stream", "--text", "--orders", deliver(name, [line]), "--receipts", receipts)
+    assert rows_of(result, "status", "order_id", "pay_channel") == [("matched", 2, None)]
+
+
+def test_ingest_loads_the_rest_of_a_grown_file_and_refuses_a_changed_one(run, deliver):
+    lines = [f"{user_id},a,fail,5" for user_id in range(1, 6)]
+    run("ingest", "--feed", "login", "--input", deliver("in/a.csv", lines[:2]))
+    deliver("in/b.csv", lines[4:])
+    loaded = run("ingest", "--feed", "login", "--input", deliver("in/a.csv", lines[:4]))
+    assert rows_of(loaded, "seq", "user_id") == [(n, n) for n in range(1, 6)]
+    with pytest.raises(ingest.FileChanged, match="b.csv"):
+        run("ingest", "--feed", "login", "--input", deliver("in/b.csv", [f"{lines[4]}0"]))
+
+
+def test_ingest_takes_further_landed_lines_of_a_known_file(spark, output):
+    lines = feed(spark, LANDED_LINES, [("login", "a", n, "1,a,fail,5") for n in (1, 3, 2, 4, 5)])
+    for delivered, total in (("seq <= 2", 2), ("seq <= 4", 4), ("seq >= 4", 5)):
+        loaded = ingest.ingest(lines.where(delivered), output, feed=LOGIN)
+        assert rows_of(loaded, "seq") == list(zip(range(1, total + 1)))
 
 
 def test_ingest_loads_each_file_once(spark, run, deliver, output):

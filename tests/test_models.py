@@ -13,7 +13,7 @@ from clicktide.jobs import reports
 from clicktide.models import anomalies, floods, forecast, propensity, recommendations
 from clicktide.models.training import last_day, with_day, with_score
 from clicktide.queries import predictions, sql
-from clicktide.sources.tables import AD_CLICK_LOG, BEHAVIOR_LOG, LOGIN_LOG
+from clicktide.sources.tables import AD_CLICK_LOG, BEHAVIOR_LOG, LOGIN_LOG, LOGIN_REVIEWS
 from tests.support import at, feed, frame, rows_of, sql_rows
 
 EVENTS = sql.rows("behavior_log", "behavior IN ('pv', 'fav', 'cart', 'buy')", "user_id", "item_id")
@@ -207,3 +207,32 @@ def test_an_attack_stands_out_however_often_it_is_repeated(spark):
     scores = [score for _, score in rows_of(anomalies.login_anomaly_scores(logins), "seq", "score")]
     assert len(scores) == 82
     assert min(scores[-50:]) > 2 * max(scores[:-50])
+
+
+def test_reviewed_attacks_score_above_the_owners_logins(spark, shop_dir):
+    reviews = LOGIN_REVIEWS.read(spark, shop_dir).where("verdict in ('attack', 'owner')")
+    verdicts = reviews.selectExpr("login_seq as seq", "verdict = 'attack' as attack")
+    judged = predictions.login_anomaly_scores(spark, shop_dir).join(verdicts, "seq")
+    assert auc(*zip(*rows_of(judged, "attack", "score"))) > 0.75
+
+
+@pytest.mark.parametrize(("hours", "weight"), [((1, 2), 1.0), ((2, 1), 0.0)])
+def test_own_hours_count_as_far_as_they_repeated_in_the_history(spark, hours, weight):
+    views = [(1, 0, 1, 10), (2, 0, 2, 10), (1, 1, hours[0], 10), (2, 1, hours[1], 10)]
+    history = frame(spark, "category_id int, day long, hour long, pv long", views)
+    assert forecast.fit_own_weight(history) == weight
+
+
+def test_saved_models_score_new_data(spark, shop_dir, tmp_path):
+    buyers, flooders, tomorrow, today = (str(tmp_path / str(number)) for number in range(4))
+    reports.score_buyers(BEHAVIOR_LOG.read(spark, shop_dir), buyers)
+    keen = [(2, 5, 1, step, at(0)) for step in ("pv", "cart", "buy") * 9]
+    behavior = feed(spark, BEHAVIOR_LOG, [(1, 5, 1, "pv", at(0)), *keen])
+    scores = dict(rows_of(reports.predict_buyers(behavior, tomorrow, model=f"{buyers}/model")))
+    assert 0 < scores[1] < scores[2] < 1
+
+    reports.score_floods(AD_CLICK_LOG.read(spark, shop_dir), flooders)
+    paced = [(gap, 1, None, None, at(n * gap)) for gap in (1, 3000) for n in range(10)]
+    scored = reports.predict_floods(feed(spark, AD_CLICK_LOG, paced), today, model=f"{flooders}/model")
+    scores = dict(rows_of(scored, "user_id", "score"))
+    assert scores[1] > scores[3000]

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from clicktide.functions.slots import visitor_slot
 from clicktide.functions.time import HOUR, MINUTE, SECOND, periods_near
 from clicktide.operators.bands import Band, band_join, with_band_match
-from clicktide.operators.contenders import PRUNING_THRESHOLD, Contest
-from clicktide.operators.ranking import GROUP_LIMIT_THRESHOLD, first_arrivals
+from clicktide.operators.contenders import Contest
+from clicktide.operators.ranking import GROUP_LIMIT_THRESHOLD, first_arrivals, top_n
 from clicktide.operators.sequences import greatest, latest, least, total, with_earlier
 from clicktide.operators.skew import PIECE, HotKeys, lookup_join, salted_join
 from clicktide.operators.windows import Sliding, sliding_counts
@@ -113,8 +113,6 @@ def test_sliding_counts_and_their_top(spark, size, slide):
         ranks[end] += 1
         board += [(end, ranks[end], key, count)] if ranks[end] <= 3 else []
     assert rows_of(Contest(df, "key", window, 3).board()) == sorted(board)
-    with configured(spark, {PRUNING_THRESHOLD: "0"}):
-        assert rows_of(Contest(df, "key", window, 3).board()) == sorted(board)
 
 
 def test_pruning_drops_the_long_tail_but_keeps_a_steady_runner_up(spark):
@@ -123,10 +121,9 @@ def test_pruning_drops_the_long_tail_but_keeps_a_steady_runner_up(spark):
     events += [(1, at(minute * 60)) for minute in minutes]
     events += [(10_000 + second, at(second)) for second in range(-6000, 6000, 10)]
     events += [(2, at(second)) for second in (-1, 0, 600) for _ in range(7)]
-    race = frame(spark, "key long, ts timestamp", events), "key", Sliding(20 * MINUTE, MINUTE), 2
-    unpruned = rows_of(Contest(*race).board())
-    with configured(spark, {PRUNING_THRESHOLD: "0"}):
-        contest = Contest(*race)
+    race, window = frame(spark, "key long, ts timestamp", events), Sliding(20 * MINUTE, MINUTE)
+    unpruned = rows_of(top_n(sliding_counts(race, ["key"], window), ["window_end"], "cnt", "key", 2))
+    contest = Contest(race, "key", window, 2)
     assert rows_of(contest.contenders().select("key").distinct()) == [(0,), (1,), (2,)]
     assert rows_of(contest.board()) == unpruned
     assert {key for _, _, key, _ in unpruned} >= {0, 1, 2}

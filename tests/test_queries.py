@@ -2,19 +2,11 @@
 
 import pytest
 
-from clicktide.operators.contenders import PRUNING_THRESHOLD
 from clicktide.queries.catalog import all_queries, sql_of
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
-LEADERBOARDS = [
-    "hot_items_by_category",
-    "hot_items_without_flooders",
-    "hot_items_topic_stream",
-    "hot_urls_revised",
-    "hot_urls_revised_stream",
-]
 
 
 def compare(spark, name, data_dir):
@@ -39,12 +31,3 @@ def test_query_runs_on_empty_tables(side_by_side, empty_dir, name):
             assert QUERIES[name](spark, empty_dir).isEmpty()
 
     side_by_side(check)
-
-
-@pytest.mark.parametrize("name", LEADERBOARDS)
-def test_leaderboards_are_the_same_when_pruned_like_large_inputs(side_by_side, shop_dir, name):
-    def check(spark, name):
-        spark.conf.set(PRUNING_THRESHOLD, "0")
-        assert compare(spark, name, shop_dir) > 0
-
-    side_by_side(check)

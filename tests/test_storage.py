@@ -1,14 +1,13 @@
 """Output folders, repeatable tables and scratch space."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 from clicktide import storage
 from clicktide.session import configured
+from clicktide.sinks import tables
 from clicktide.sinks.outputs import Outputs
-from tests.support import frame, rows_of
+from tests.support import files_in, frame, rows_of
 
 SCHEMA = "day long, key string, cnt long"
 
@@ -19,10 +18,6 @@ def counts(spark, output):
     return outputs.upsert_table("counts", SCHEMA, ["day", "key"], F.col("day"))
 
 
-def files_in(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
-
-
 def test_a_job_refuses_a_folder_with_other_data(spark, tmp_path, output):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(ValueError, match="did not write"):
@@ -65,6 +60,26 @@ def test_a_merge_that_dies_while_replacing_partitions_is_repaired(spark, counts,
     assert rows_of(counts.read()) == [(1, "a", 2), (1, "b", 1)]
 
 
+def test_changes_are_read_from_a_snapshot_and_the_batches_since(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
+    table = Outputs(spark, output, "test").change_table("rows", "key long, value long", ["key"])
+    batches = [[(1, 0), (2, 0)], [(2, None)], [(3, 2)], [(3, 3)], [(2, 4), (3, None)], [(4, 5)]]
+    for number in (0, 1, 2, 3, 4, 4, 5):
+        changes = frame(spark, "key long, value long", batches[number])
+        table.append(changes.withColumn("retracted", F.isnull("value")), number)
+    assert rows_of(table.current()) == [(1, 0), (2, 4), (4, 5)]
+    assert rows_of(table.current(5, among=frame(spark, "key long", [(2,), (4,)]))) == [(2, 4)]
+    folders = {path.split("/")[-2] for path in table.changes().inputFiles()}
+    assert folders == {"0", "batch=4", "batch=5"}
+
+
+def test_short_lived_tables_go_with_their_block(spark):
+    with storage.short_lived_tables():
+        files = storage.materialize(spark.range(3)).inputFiles()
+        assert storage.Location(spark, files[0]).exists()
+    assert not storage.Location(spark, files[0]).exists()
+
+
 def test_scratch_tables_go_where_the_session_says(spark, tmp_path):
     settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with configured(spark, settings), configured(spark, {storage.CHECKPOINT_DIR: str(tmp_path)}):

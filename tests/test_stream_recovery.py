@@ -7,7 +7,9 @@ dies after writing the second but before Spark has committed it, and is then res
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clicktide.queries.ads import SHOP_ZONE
 from clicktide.queries.catalog import all_queries, sql_of
+from clicktide.queries.feeds import WHOLE_TOPIC_EVENTS_SQL
 from clicktide.sources.tables import (
     ACCESS_LOG,
     AD_CLICK_LOG,
@@ -19,9 +21,14 @@ from clicktide.sources.tables import (
     RECEIPT_LOG,
 )
 from clicktide.sources.topic import EARLIEST, Subscription
-from clicktide.streaming.ads import AdReach, CappedProvinceClicks
+from clicktide.streaming.ads import AdReach, CappedProvinceClicks, ClickBlacklist, ProvinceClicks
 from clicktide.streaming.items import HotItems
-from clicktide.streaming.logins import LoginFailArrivals, LoginFailPairs, LoginSpray
+from clicktide.streaming.logins import (
+    LoginFailArrivals,
+    LoginFailBursts,
+    LoginFailPairs,
+    LoginSpray,
+)
 from clicktide.streaming.marketing import ChannelCounts, TotalCounts
 from clicktide.streaming.orders import OrderStatus, OrderTimeouts
 from clicktide.streaming.pages import HotUrls
@@ -41,17 +48,18 @@ SQL = {name: sql_of(query) for name, query in all_queries().items()}
 SQL["exact_reach"] = f"""
     SELECT ad_id, event_day, total_clicks, users AS reach_estimate
     FROM ({SQL["ad_fraud_impact"]})"""
+SQL["whole_topic"] = WHOLE_TOPIC_EVENTS_SQL
 
 # Job, its feeds, the query that states its result, and those that state its other outputs.
 CASES = [
     (TopicLanding, [BEHAVIOR_TOPIC], "topic_landing_stream", {}),
-    (TopicTail, [BEHAVIOR_TOPIC], "topic_live_tail", {}),
+    (TopicTail, [BEHAVIOR_TOPIC], "whole_topic", {}),
     (HotItems, [BEHAVIOR_TOPIC], "hot_items_topic_stream", {}),
     (
         HotUrls,
         [ACCESS_LOG],
         "hot_urls_revised",
-        {"counts": "counts_with_lateness", "late": "late_events"},
+        {"window_counts": "counts_with_lateness", "late": "late_events"},
     ),
     (DistinctEvents, [BEHAVIOR_LOG], "dedupe_behavior_stream", {}),
     (HourlyTraffic, [BEHAVIOR_LOG], "traffic_hourly_stream", {}),
@@ -66,9 +74,12 @@ CASES = [
         "province_clicks_capped",
         {"blacklist": "blacklist_warnings"},
     ),
+    (ProvinceClicks, [AD_CLICK_LOG], "province_clicks", {}),
+    (ClickBlacklist, [AD_CLICK_LOG], "click_blacklist_stream", {}),
     (AdReach, [AD_CLICK_LOG], "exact_reach", {}),
     (LoginFailPairs, [LOGIN_LOG], "login_fail_pairs_stream", {}),
     (LoginFailArrivals, [LOGIN_LOG], "login_fail_arrival_stream", {}),
+    (LoginFailBursts, [LOGIN_LOG], "login_fail_bursts", {}),
     (LoginSpray, [LOGIN_LOG], "login_spray_stream", {}),
     (OrderStatus, [ORDER_LOG], "order_status", {}),
     (OrderTimeouts, [ORDER_LOG], "order_pay_timeout", {}),
@@ -101,7 +112,8 @@ def replay(spark, folder, odd_tables, job_class, tables, query, side_outputs):
         if tables == [BEHAVIOR_TOPIC]:
             subscription = Subscription(stored=str(inboxes[0].path), start=EARLIEST)
             return job_class(spark, subscription, output)
-        return job_class(*(inbox.stream() for inbox in inboxes), output)
+        settings = {"zone": SHOP_ZONE} if job_class is ClickBlacklist else {}
+        return job_class(*(inbox.stream() for inbox in inboxes), output, **settings)
 
     deliver(0)
     new_job().run_to_end()
@@ -123,4 +135,6 @@ def replay(spark, folder, odd_tables, job_class, tables, query, side_outputs):
     job = new_job()
     assert assert_matches_sql(job.run_to_end(), str(folder), SQL[query]) > 0
     for label, side_query in side_outputs.items():
-        assert assert_matches_sql(getattr(job, label).read(), str(folder), SQL[side_query]) > 0
+        table = getattr(job, label)
+        rows = table() if callable(table) else table.read()
+        assert assert_matches_sql(rows, str(folder), SQL[side_query]) > 0

@@ -1,8 +1,10 @@
 """When streams write what: after each batch, at deadlines, on late events and at the end."""
 
+from datetime import date
+
 import pytest
 
-from clicktide.functions.time import HOUR, MINUTE, SECOND
+from clicktide.functions.time import HOUR, SECOND
 from clicktide.sources.tables import (
     AD_CLICK_LOG,
     APP_EVENTS,
@@ -11,8 +13,13 @@ from clicktide.sources.tables import (
     ORDER_LOG,
     RECEIPT_LOG,
 )
-from clicktide.streaming.ads import AdReach, CappedProvinceClicks, ProvinceClicksAtClose
-from clicktide.streaming.logins import LoginFailArrivals, LoginFailPairs, LoginSpray
+from clicktide.streaming.ads import ClickBlacklist, ProvinceClicks
+from clicktide.streaming.logins import (
+    LoginFailArrivals,
+    LoginFailBursts,
+    LoginFailPairs,
+    LoginSpray,
+)
 from clicktide.streaming.marketing import ChannelCounts
 from clicktide.streaming.orders import OrderStatus, OrderTimeouts
 from clicktide.streaming.payments import ReceiptMatches, Reconciliation
@@ -23,7 +30,7 @@ from clicktide.streaming.traffic import (
     PageViewsAtClose,
     RunningVisitors,
 )
-from tests.support import Inbox, at, rows_of
+from tests.support import Inbox, at, files_in, rows_of
 
 
 def view(user_id, second, behavior="pv"):
@@ -105,14 +112,48 @@ def test_an_hour_is_written_once_when_any_event_closes_it(spark, tmp_path, outpu
     assert rows_of(after(job, inbox, view(1, 5))) == [(at(3600), 2, 1)]
 
 
-def test_the_watermark_closes_each_sliding_window_once(spark, tmp_path, output):
+def test_ending_the_input_publishes_nothing_that_more_input_could_change(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path, BEHAVIOR_LOG)
+    job = PageViewsAtClose(inbox.stream(), output)
+    inbox.deliver_events(view(1, -1), view(1, 0), view(1, 1))
+    assert rows_of(job.run_to_end(), "window_end", "pv") == [(at(0), 1), (at(3600), 2)]
+    published = files_in(f"{output}/pv")
+    inbox.deliver_events(view(1, 2), view(1, 3600))
+    assert rows_of(job.run_to_end(), "pv") == [(1,), (1,), (3,)]
+    assert rows_of(job.closed.read()) == [(at(0), 1), (at(3600), 3)]
+    assert published and published.items() <= files_in(f"{output}/pv").items()
+
+
+def test_every_click_counts_in_all_its_windows_however_late(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path, AD_CLICK_LOG)
+    job = ProvinceClicks(inbox.stream(), output)
+    inbox.deliver_events(click(1, 0), click(1, 4), click(1, 5), click(1, 9000))
+    counts = dict(rows_of(after(job, inbox, click(1, 1)), "window_end", "cnt"))
+    assert [counts[at(end)] for end in (5, 10, 3600, 3605, 12_600)] == [3, 4, 4, 1, 1]
+    assert sum(counts.values()) == 5 * 720
+
+
+def test_a_bar_ends_at_local_midnight_also_after_a_clock_change(spark, tmp_path, output):
     inbox = Inbox(spark, tmp_path, AD_CLICK_LOG)
-    job = ProvinceClicksAtClose(inbox.stream(), output, delay=2 * SECOND)
-    closed = after(job, inbox, click(1, 0), click(1, 4), click(1, 5), click(1, 11))
-    assert rows_of(closed) == [(at(5), "north", 2)]
-    counts = dict(rows_of(after(job, inbox, click(1, 1), click(1, 9000)), "window_end", "cnt"))
-    assert [counts[at(end)] for end in (5, 10, 15, 3600, 3605, 3610)] == [2, 3, 4, 4, 2, 1]
-    assert job.result().count() == len(counts) == 722
+    job = ClickBlacklist(inbox.stream(), output, max_clicks=1, zone="America/New_York")
+    # This local day has 23 hours, from 05:00 to 04:00 UTC.
+    begins, ends = 5 * 3600, 28 * 3600
+    inbox.deliver_events(click(1, begins - 1), click(1, begins), click(1, 86_400))
+    entries = after(job, inbox, click(1, ends), click(1, ends - 1))
+    assert rows_of(entries) == [(1, 1, date(2025, 3, 9), 3, at(86_400), at(ends), 2)]
+    assert rows_of(job.passed.read(), "seq") == [(1,), (2,), (4,)]
+
+
+def test_a_burst_is_due_by_the_clock_and_late_rows_enlarge_or_withdraw_it(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path, LOGIN_LOG)
+    job = LoginFailBursts(inbox.stream(), output)
+    pairs = [attempt(user_id, second) for second in (-1, 1) for user_id in (1, 2)]
+    assert after(job, inbox, *pairs, attempt(3, 6.9)).isEmpty()
+    assert rows_of(after(job, inbox, attempt(4, 7)), "seq", "failures") == [(1, 2), (2, 2)]
+    corrected = after(job, inbox, attempt(1, 0), attempt(2, 0, None))
+    assert rows_of(corrected) == [(1, 1, at(-1), at(1), 3)]
+    job.finish()
+    assert rows_of(job.result(), "seq", "failures") == [(1, 3), (7, 2)]
 
 
 def test_running_counts_are_plain_parquet_before_the_hour_ends(spark, tmp_path, output):
@@ -144,31 +185,38 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path, output):
 
 
 @pytest.mark.parametrize(
-    ("job_class", "table", "event"),
+    ("job_class", "settings", "columns", "expected"),
     [
-        (DistinctEvents, BEHAVIOR_LOG, view),
-        (HourlyTraffic, BEHAVIOR_LOG, view),
-        (RunningVisitors, BEHAVIOR_LOG, view),
-        (CappedProvinceClicks, AD_CLICK_LOG, click),
-        (AdReach, AD_CLICK_LOG, click),
-        (LoginSpray, LOGIN_LOG, attempt),
+        (DistinctEvents, {}, ["user_id"], [(1,), (2,), (7,), (8,), (9,)]),
+        (HourlyTraffic, {}, ["pv", "uv"], [(3, 2), (3, 3)]),
+        (LoginSpray, {"min_accounts": 1}, ["accounts"], [(2,), (2,), (3,), (3,)]),
     ],
 )
-def test_a_retention_lets_old_state_expire(spark, tmp_path, output, job_class, table, event):
-    inbox = Inbox(spark, tmp_path, table)
-    inbox.deliver_events(event(1, 0), event(1, 10 * 86_400))
-    query = job_class(inbox.stream(), output, retention=HOUR).start()
+def test_state_expires_and_rows_older_than_that_are_still_judged_right(
+    spark, tmp_path, output, job_class, settings, columns, expected
+):
+    table, event = (LOGIN_LOG, attempt) if job_class is LoginSpray else (BEHAVIOR_LOG, view)
+    inbox, later = Inbox(spark, tmp_path, table), 10 * 86_400
+    inbox.deliver_events(event(1, 0), event(7, later))
+    inbox.deliver_events(event(8, later))
+    inbox.deliver_events(event(1, 0), event(2, 0), event(9, later))
+    job = job_class(inbox.stream(), output, retention=HOUR, **settings)
+    query = job.start()
     query.awaitTermination()
     assert rows_expired(query) > 0
+    assert rows_of(job.result(), *columns) == expected
 
 
-def test_a_retention_lets_both_sides_of_the_join_expire(spark, tmp_path, output):
+def test_a_flood_of_one_transaction_is_spread_and_keeps_every_pair(spark, tmp_path, output):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     orders, receipts = Inbox(spark, tmp_path, ORDER_LOG), Inbox(spark, tmp_path, RECEIPT_LOG)
-    orders.deliver_events((1, "pay", "a", at(0)), (2, "pay", "b", at(9000)))
-    receipts.deliver_events(("a", "card", at(1)), ("b", "card", at(9001)))
-    job = ReceiptMatches(orders.stream(), receipts.stream(), output, retention=MINUTE)
-    query = job.start()
-    query.awaitTermination()
-    assert job.result().count() == 2
-    # The first payment's band spans two time buckets, so it was stored twice.
-    assert rows_expired(query) == 3
+    for _ in range(2):
+        orders.deliver_events(*[(1, "pay", "same", at(-1))] * 100)
+        receipts.deliver_events(*[("same", "card", at(0))] * 100)
+    pairs = ReceiptMatches(orders.stream(), receipts.stream(), output).run_to_end()
+    assert pairs.distinct().count() == pairs.count() == 200 * 200
+    per_task = spark.read.parquet(f"{output}/matched").groupBy("_metadata.file_path").count()
+    assert max(rows_of(per_task, "count"))[0] < 200 * 200 / 5

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clicktide.functions.time import HOUR
 from clicktide.sinks.topic import producer_options
-from clicktide.sources.tables import BEHAVIOR_TOPIC
+from clicktide.sources.tables import BEHAVIOR_TOPIC, OFFSET_COMMITS
 from clicktide.sources.topic import Subscription, decode_kafka
 from clicktide.streaming.items import HotItems
-from clicktide.streaming.topics import TopicTail
+from clicktide.streaming.topics import TopicLanding, TopicTail
 from tests.support import Inbox, at, rows_of
 
 
@@ -15,12 +16,12 @@ def record(offset, payload, shard=0):
     return (offset, shard, at(offset), payload)
 
 
-def test_a_subscription_turns_into_consumer_options():
+def test_a_subscription_turns_into_consumer_options(spark):
     subscription = Subscription(brokers="broker.example:9092", group="boards", records_per_batch=50)
-    assert subscription.consumer_options() == {
+    assert subscription.consumer_options(spark) == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "hotitem",
-        "kafka.group.id": "boards",
+        "groupIdPrefix": "boards",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "50",
     }
@@ -28,7 +29,13 @@ def test_a_subscription_turns_into_consumer_options():
 
 
 @pytest.mark.parametrize(
-    "settings", [{}, {"brokers": "b", "stored": "s"}, {"stored": "s", "start": "yesterday"}]
+    "settings",
+    [
+        {},
+        {"brokers": "b", "stored": "s"},
+        {"stored": "s", "start": "yesterday"},
+        {"brokers": "b", "offsets": {0: 1}},
+    ],
 )
 def test_unclear_subscriptions_are_refused(settings):
     with pytest.raises(ValueError):
@@ -64,6 +71,27 @@ def test_reports_follow_late_views_and_bad_payloads_are_set_aside_once(spark, tm
     inbox.deliver([record(1, None), record(3, "1,9,1,pv,1"), record(4, "1,9,1,pv,1")])
     job = HotItems(spark, Subscription(stored=str(inbox.path), start="earliest"), output)
     job.run_to_end()
-    first_report = rows_of(job.reports.read())[0][1]
+    first_report = rows_of(job.board.reports.read())[0][1]
     assert first_report == "1970-01-01 00:05:00.0\nNo1: item=9 views=2\nNo2: item=8 views=1"
     assert rows_of(job.quarantine.read(), "record_offset", "reason") == [(1, "too_few_fields")]
+
+
+def test_a_group_starts_at_its_offsets_and_elsewhere_at_the_end(spark, tmp_path, output):
+    inbox, commits = Inbox(spark, tmp_path, BEHAVIOR_TOPIC), Inbox(spark, tmp_path, OFFSET_COMMITS)
+    inbox.deliver([record(offset, "1,1,1,pv,1", shard) for offset in range(3) for shard in range(3)])
+    positions = [("g", 0, 3), ("g", 0, 1), ("g", 1, 0), ("G", 2, 0)]
+    commits.deliver_events(*[(*position, None) for position in positions])
+    group = {"group": "g", "commits": str(commits.path), "offsets": {1: 2}}
+    events = TopicTail(spark, Subscription(stored=str(inbox.path), **group), output).run_to_end()
+    assert rows_of(events, "shard", "record_offset") == [(0, 1), (0, 2), (1, 2)]
+    options = Subscription(brokers="broker.example:9092", shards=3, **group).consumer_options(spark)
+    assert options["startingOffsets"] == '{"hotitem": {"0": 1, "1": 2, "2": -1}}'
+
+
+def test_a_shard_that_lags_beyond_the_retention_still_lands_once(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path, BEHAVIOR_TOPIC)
+    for offsets in ([0, 90_000], [90_001], [0, 1]):
+        inbox.deliver([record(offset, "x", shard=int(offset > 1)) for offset in offsets])
+    subscription = Subscription(stored=str(inbox.path), start="earliest", files_per_batch=1)
+    shards = TopicLanding(spark, subscription, output, retention=HOUR).run_to_end()
+    assert rows_of(shards, "shard", "record_count", "redelivered") == [(0, 2, 1), (1, 2, 0)]
