@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.documents import texts
+from clicktide.llm.documents import text_hash, texts
 from clicktide.llm.gram_tables import Blocks, corpus_counts, join_repeats
 from clicktide.llm.grams import Grams, Words, run_starts
 from clicktide.llm.tasks import Batches, flat, lists, map_batches
@@ -116,12 +116,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep, unchanged, the document with the least ``doc_id`` of each group of near duplicates.
 
     Texts without words and rows without a ``doc_id`` all stay. Of the rows that share a ``doc_id``,
-    the one with the least text stays.
+    one stays, chosen by the hash of its text.
     """
     groups = near_duplicate_groups(docs, similarity)
     leaders = groups.where("doc_id = component_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    one_each = rows.groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")).alias("row"))
+    one_each = rows.groupBy("doc_id").agg(F.min_by("row", text_hash("row.text")).alias("row"))
     kept = one_each.join(leaders, "doc_id", "left_semi").select("row.*")
     return kept.union(docs.where(F.isnull("doc_id")))
 

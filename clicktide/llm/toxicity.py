@@ -64,7 +64,10 @@ def train_toxicity(
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     known = known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    # Thinning first keeps the tasks from each sending on their own ``max_examples``.
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    thinned = known.where(lot * known.count() <= 2 * max_examples)
+    chosen = thinned.orderBy(lot, "doc_id").limit(max_examples)
     with Scratch() as scratch:
         examples = scratch.store(texts(docs).join(F.broadcast(chosen), "doc_id"), "examples")
         lexicon = learn_lexicon(examples)
