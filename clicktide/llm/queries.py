@@ -142,15 +142,15 @@ NEAR_DUPLICATE_COMPONENTS_SQL = f"""
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each document's secrets, taking it as a repository that its source owns.
 
-    ``spans`` lists them as ``kind:start:end``, where an assignment's span is the assigned value.
+    ``spans`` lists whole matches as ``kind:start:end``, so an assignment begins with its name.
     ``base_sha256`` digests that list for the base kinds alone.
     """
     docs = read_table(spark, data_dir)
     kinds = [detector.kind for detector in secrets.DETECTORS]
     base_kinds = [detector.kind for detector in secrets.BASE_DETECTORS]
     place = F.array_position(F.lit(kinds), F.col("kind"))
-    label = F.concat_ws(":", "kind", "start", "end").alias("label")
-    entries = F.sort_array(F.collect_list(F.struct("start", place, "kind", "verdict", label)))
+    label = F.concat_ws(":", "kind", "match_start", "end").alias("label")
+    entries = F.sort_array(F.collect_list(F.struct("match_start", place, "kind", "verdict", label)))
     listed = secrets.find_secrets(docs).groupBy(*ROW_KEY).agg(entries.alias("found"))
     found = F.coalesce("found", F.array())
 

@@ -41,7 +41,8 @@ class Detector:
 BASE_DETECTORS = (
     Detector(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -71,19 +72,19 @@ def find_secrets(
 ) -> DataFrame:
     """List every secret with its ``kind``, ``start`` and ``end`` in code points, and ``verdict``.
 
-    The other columns are ``doc_id``, ``text_hash``, the value's ``sha256``, ``n_repositories`` and
-    ``n_owners``. ``owner`` and ``repository`` name columns of the documents. A value is an
-    ``example`` once it has both ``example_owners`` and ``example_repositories``; otherwise it is a
-    ``placeholder`` if it looks typed, and ``live`` if not.
+    The other columns are ``doc_id``, ``text_hash``, the ``match_start`` that takes in a name before
+    the value, the value's ``sha256``, ``n_repositories`` and ``n_owners``. ``owner`` and
+    ``repository`` name columns of the documents. A value is an ``example`` once it has both
+    ``example_owners`` and ``example_repositories``; otherwise it is a ``placeholder`` if it looks
+    typed, and ``live`` if not.
 
     All null owners count as one owner, and likewise an owner's null repositories. A repeated row
     gives its secrets once. Rows without a ``doc_id`` are scanned like any other.
     """
     candidates = materialize(_candidates(docs, owner, repository, detectors), "candidates")
-    holder = F.struct("owner")
     ownership = candidates.groupBy("sha256").agg(
         F.count_distinct(F.struct("owner", "repository")).alias("n_repositories"),
-        F.count_distinct(holder).alias("n_owners"),
+        F.count_distinct(F.struct("owner")).alias("n_owners"),
     )
     widely_copied = (F.col("n_owners") >= example_owners) & (
         F.col("n_repositories") >= example_repositories
@@ -94,7 +95,7 @@ def find_secrets(
         salted_join(sightings, ownership, ["sha256"])
         .withColumn("verdict", verdict)
         .where(~F.col("tentative") | (F.col("verdict") == LIVE))
-        .select(*ROW_KEY, "kind", "start", "end", "sha256", "n_repositories", "n_owners", "verdict")
+        .select(*ROW_KEY, "kind", "match_start", "start", "end", *ownership.columns, "verdict")
     )
 
 
@@ -128,8 +129,9 @@ def _candidates(
         .withColumn("end", F.sum("advance").over(along_text))
         .where("long_enough")
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .withColumn("first_sighting", F.row_number().over(among_holders) == 1)
-        .drop("number", "advance", "length", "long_enough")
+        .drop("number", "advance", "length", "match_length", "long_enough")
     )
 
 
@@ -142,6 +144,7 @@ def _matches(text: Column, detector: Detector) -> Column:
             F.lit(detector.tentative).alias("tentative"),
             number.alias("number"),
             (F.length(found["gap"]) + F.length(found["match"])).alias("advance"),
+            F.length(found["match"]).alias("match_length"),
             F.length(value).alias("length"),
             (F.length(value) >= detector.min_length).alias("long_enough"),
             F.sha2(value, 256).alias("sha256"),

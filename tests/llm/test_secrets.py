@@ -22,7 +22,7 @@ BASE_KINDS = {
 
 def base_spans(text: str) -> list[str]:
     spans = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end()}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, (pattern, group, least)) in enumerate(BASE_KINDS.items())
         for match in pattern.finditer(text)
         if len(match[group]) >= least
