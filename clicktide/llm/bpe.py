@@ -3,42 +3,42 @@
 A word becomes an array of its bytes, and ``aggregate`` folds the ranked merges over it, looking
 pairs up in a literal rank map. That is done for distinct words only. The corpus's common words are
 folded once and handed to all tasks as a table of bounded size; every other word is folded once per
-document, where it stands. So no text and no token is ever shuffled. Python only splits texts and
-strings the known ids together.
+document, where it stands. So no text and no token is ever shuffled. Arrow does what is needed for
+every token: splitting texts, stringing known ids together, and concatenating decoded pieces.
 """
 
-import base64
-import zlib
-from collections import Counter
 from collections.abc import Callable
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.documents import let, literal, texts
-from clicktide.llm.tasks import Batches, flat, lists, map_batches
-from clicktide.llm.vocabulary import LEADING_SPACE, SPLIT_PATTERN, Vocabulary
-from clicktide.session import shuffle_partitions
+from clicktide.llm.splitting import split_words
+from clicktide.llm.tasks import Batches, binaries, flat, lists, map_batches
+from clicktide.llm.vocabulary import Vocabulary
 from clicktide.storage import Scratch
 
-# Together these bound the table that is broadcast: 80 MiB at worst, and about 20 for real words.
+# Together these bound the table that is broadcast: 90 MB at worst, and about 20 for real words.
 COMMON_WORDS = 2**19
 COMMON_WORD_BYTES = 32
 
 WINDOW_BYTES = 128
 OVERLAP_TOKENS = 8
 
-_RANK_BUCKETS = 16_384
-_COUNTED_STRETCHES = 400_000
-_OUTLINE = "doc_id long, runs array<array<int>>, holes array<int>, rare array<string>"
+_ID_BITS = 24
+_NO_ID = 2**_ID_BITS - 1
+_RANK_BUCKETS = 32_749
+_WORDS_PER_TASK = 30_000
+_COUNTED_WORDS = 1_000_000
+_OUTLINE = "doc_id long, runs array<array<int>>, holes array<int>, rare array<binary>"
 
-RankOf = Callable[[Column], Column]
+PairEntry = Callable[[Column, Column], Column]
 
 
 def encode_documents(
@@ -46,204 +46,200 @@ def encode_documents(
 ) -> DataFrame:
     """Give every row its ``doc_id`` and the ``ids`` of its text.
 
-    Strings that look like special tokens are ordinary text. A null or empty text has no ids. Each
-    row is encoded by itself, also if it is repeated or has no ``doc_id``. ``common_words`` changes
-    only how often a word is folded.
+    A word that is a token as a whole is not merged. Strings that look like special tokens are
+    ordinary text, and a null or empty text has no ids. Each row is encoded by itself, also if it is
+    repeated or has no ``doc_id``. ``common_words`` changes only how often a word is folded.
     """
     rows = texts(docs)
     with Scratch() as scratch:
-        common = _common_words(rows, common_words, scratch)
-        common = common.repartition(shuffle_partitions(docs.sparkSession))
-        ids = encode_words(F.array("word"), vocabulary)[0]
-        table = common.select("word", ids.alias("ids")).toArrow()
-    known = docs.sparkSession.sparkContext.broadcast(table)
-    outlines = map_batches(rows, partial(_outline, known=known), _OUTLINE)
+        ids = encode_words(F.array("word"), vocabulary)[0].alias("ids")
+        common = _common_words(rows, common_words, scratch).select("word", ids).toArrow()
+    ranks = np.fromiter(vocabulary.ranks.values(), np.int32)
+    whole = pa.table({"word": list(vocabulary.ranks), "ids": lists(range(len(ranks) + 1), ranks)})
+    known = pa.concat_tables([whole, common.cast(whole.schema)]).combine_chunks()
+    outline = partial(_outline, known=docs.sparkSession.sparkContext.broadcast(known))
 
     def fill_holes(rare_ids: Column) -> Column:
         def with_hole(run: Column, hole: Column) -> Column:
-            return F.when(hole.isNull(), run).otherwise(F.concat(run, F.get(rare_ids, hole)))
+            return F.array(run, F.coalesce(F.get(rare_ids, hole), F.array()))
 
-        return F.flatten(F.zip_with("runs", "holes", with_hole))
+        return F.flatten(F.flatten(F.zip_with("runs", "holes", with_hole)))
 
     filled = let(encode_words(F.col("rare"), vocabulary), fill_holes)
-    return outlines.select("doc_id", filled.alias("ids"))
+    return map_batches(rows, outline, _OUTLINE).select("doc_id", filled.alias("ids"))
+
+
+def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Turn each row's ``ids`` into bytes, beside its ``doc_id``.
+
+    ``decoded`` is the concatenation of their tokens, and ``packed`` holds the ids themselves as
+    little-endian 32-bit integers. Null ids are skipped; those that the vocabulary lacks decode to
+    nothing.
+    """
+    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
+    pieces = pa.array([tokens.get(rank, b"") for rank in range(vocabulary.size + 1)])
+    rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    return map_batches(rows, partial(_decode, pieces), "doc_id long, decoded binary, packed binary")
 
 
 def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
-    """Turn an array of words into the array of their arrays of ids."""
+    """Turn an array of words into the array of their arrays of ids, by merges alone."""
+    if vocabulary.size > _NO_ID:
+        raise ValueError(f"ids must be below {_NO_ID}")
+    id_of_byte = literal([vocabulary.ranks[bytes([value])] for value in range(256)], "array<bigint>")
+    sizes = {rank: len(token) for token, rank in vocabulary.ranks.items()}
+    lengths = literal([sizes.get(rank, 0) for rank in range(vocabulary.size)], "array<int>")
 
     def with_ranks(buckets: Column) -> Column:
-        def rank_of(token: Column) -> Column:
-            bucket = (F.crc32(token.cast("binary")) % _RANK_BUCKETS).cast("int")
-            return F.try_element_at(F.get(buckets, bucket), token)
+        def entry(left: Column, right: Column) -> Column:
+            pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
+            rank = F.try_element_at(F.get(buckets, (pair % _RANK_BUCKETS).cast("int")), pair)
+            return F.shiftleft(F.coalesce(rank, F.lit(_NO_ID)), _ID_BITS).bitwiseOR(left)
 
         def encode(word: Column) -> Column:
-            merged = let(F.split(word, ""), lambda parts: _merge_in_windows(parts, rank_of))
-            tokens = F.when(rank_of(word).isNull(), merged).otherwise(F.array(word))
-            return F.transform(tokens, rank_of)
+            # In Latin-1 each byte is one character.
+            characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+            ids = F.transform(characters, lambda byte: F.get(id_of_byte, F.ascii(byte)))
+            return let(ids, lambda own: _merge_in_windows(own, entry, lengths))
 
-        # In Latin-1 each byte is one character, which gives byte strings that can key a map.
-        return F.transform(words, lambda w: let(F.decode(w.cast("binary"), "ISO-8859-1"), encode))
+        return F.transform(words, encode)
 
     return let(_rank_map(vocabulary), with_ranks)
 
 
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """Concatenate the bytes of an array of ids. Ids that the vocabulary lacks add nothing."""
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    return _concatenated(ids, [tokens.get(rank, b"") for rank in range(vocabulary.size)])
-
-
-def as_uint32(ids: Column, vocabulary: Vocabulary) -> Column:
-    """Write an array of ids as little-endian unsigned 32-bit integers."""
-    return _concatenated(ids, [rank.to_bytes(4, "little") for rank in range(vocabulary.size)])
-
-
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """Spark scans a map's keys one by one, so the ranks are spread by checksum over small maps."""
-    buckets = [{} for _ in range(_RANK_BUCKETS)]
-    for token, rank in vocabulary.ranks.items():
-        key = token.decode("latin-1")
-        buckets[zlib.crc32(key.encode()) % _RANK_BUCKETS][key] = rank
-    return literal(buckets, "array<map<string, int>>")
+    """Map two ids to the rank of their tokens joined.
 
-
-def _concatenated(ids: Column, pieces: list[bytes]) -> Column:
-    # Only strings can be joined in linear time. Casts to and from them leave the bytes alone.
-    table = literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
-    chosen = F.transform(ids, lambda rank: F.get(table.cast("array<string>"), rank))
-    return F.array_join(chosen, "").cast("binary")
+    Spark scans a map's keys one by one, so the pairs are spread over an array of small maps.
+    """
+    ranks, buckets = vocabulary.ranks, [{} for _ in range(_RANK_BUCKETS)]
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            if token[:cut] in ranks and token[cut:] in ranks:
+                pair = ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]]
+                buckets[pair % _RANK_BUCKETS][pair] = rank
+    return literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
 
 
-def _merge(parts: Column, rank_of: RankOf) -> Column:
+def _merge(ids: Column, entry: PairEntry) -> Column:
     """Merge the leftmost adjacent pair of lowest rank until no pair has one.
 
-    The state holds each part's rank with its successor, so a step looks up only two new pairs.
+    Each token is one number: its id in the low bits, and above them its rank with the next token.
+    So the least number is the next merge, and a step looks up only the two pairs that it creates.
+    A blank token in front spares the first one a special case.
     """
 
-    def ranked(tokens: Column, rank: Callable[[Column, Column], Column]) -> Column:
-        def with_next(token: Column, i: Column) -> Column:
-            return rank(i, rank_of(F.concat(token, F.get(tokens, i + 1))))
-
-        return F.struct(tokens.alias("parts"), F.transform(tokens, with_next).alias("ranks"))
-
     def step(state: Column, _: Column) -> Column:
-        old, ranks = state["parts"], state["ranks"]
-
         def merge_at(at: Column) -> Column:
-            def moved(i: Column, fresh: Column) -> Column:
-                kept = F.when(i < at - 1, F.get(ranks, i)).when(i > at, F.get(ranks, i + 1))
-                return kept.otherwise(fresh)
+            merged = F.shiftright(F.element_at(state, at), _ID_BITS)
+            before, after = (F.get(state, index).bitwiseAND(_NO_ID) for index in (at - 2, at + 1))
+            fresh = F.array(entry(before, merged), entry(merged, after))
+            kept = F.slice(state, 1, at - 2), F.slice(state, at + 2, F.size(state))
+            return F.flatten(F.array(kept[0], fresh, kept[1]))
 
-            pair = F.array(F.concat(F.get(old, at), F.get(old, at + 1)))
-            new = F.concat(F.slice(old, 1, at), pair, F.slice(old, at + 3, F.size(old)))
-            return F.when(at.isNull(), state).otherwise(let(new, lambda own: ranked(own, moved)))
+        least = F.array_min(state)
+        merged = let(F.array_position(state, least).cast("int"), merge_at)
+        return F.when(least < _NO_ID << _ID_BITS, merged).otherwise(state)
 
-        return let(F.array_position(ranks, F.array_min(ranks)).cast("int") - 1, merge_at)
+    start = F.zip_with(F.concat(F.array(F.lit(_NO_ID).cast("long")), ids), ids, entry)
+    tokens = F.slice(F.aggregate(ids, start, step), 2, F.size(ids))
+    return F.transform(tokens, lambda token: token.bitwiseAND(_NO_ID).cast("int"))
 
-    start = ranked(parts, lambda _, fresh: fresh)
-    start = start.cast("struct<parts: array<string>, ranks: array<int>>")
-    return F.aggregate(parts, start, step)["parts"]
 
+def _merge_in_windows(ids: Column, entry: PairEntry, lengths: Column) -> Column:
+    """Give the result of :func:`_merge`, without its quadratic time for a long word.
 
-def _merge_in_windows(parts: Column, rank_of: RankOf) -> Column:
-    """Give the result of :func:`_merge`, in linear instead of quadratic time for a long word.
-
-    Each window is merged together with the last few tokens before it. A row of tokens is the right
-    one if every two neighbours would also come out of their own bytes, and that holds across a
-    seam if the first of those tokens is formed again. Should it not be, the word is merged whole.
+    Each window is merged together with the bytes of the last few tokens before it. A row of tokens
+    is the right one if every two neighbours would also come out of their own bytes, and that holds
+    across a seam if the first of those tokens is formed again. If not, the word is merged whole.
     """
 
-    def step(state: Column, window: Column) -> Column:
+    def step(state: Column, end: Column) -> Column:
         def advance(merged: Column) -> Column:
             settled = F.greatest(F.size(merged) - OVERLAP_TOKENS, F.lit(0))
-            seam_holds = (F.size(state["done"]) == 0) | (merged[0] == F.get(state["open"], 0))
+            from_the_start = reopened == end - WINDOW_BYTES
+            seam_holds = from_the_start | (merged[0] == F.get(state["open"], 0))
             return F.struct(
-                F.concat(state["done"], F.slice(merged, 1, settled)).alias("done"),
+                F.concat(state["done"], F.array(F.slice(merged, 1, settled))).alias("done"),
                 F.slice(merged, settled + 1, OVERLAP_TOKENS).alias("open"),
                 (state["sound"] & seam_holds).alias("sound"),
             )
 
-        reopened = F.flatten(F.transform(state["open"], lambda token: F.split(token, "")))
-        taken = F.concat(reopened, F.slice(parts, window, WINDOW_BYTES))
-        return let(let(taken, lambda own: _merge(own, rank_of)), advance)
+        reopened = F.aggregate(state["open"], F.lit(0), lambda n, token: n + F.get(lengths, token))
+        taken = F.slice(ids, end - WINDOW_BYTES - reopened + 1, WINDOW_BYTES + reopened)
+        return let(let(taken, lambda own: _merge(own, entry)), advance)
 
     def finish(state: Column) -> Column:
-        return F.when(state["sound"], F.concat(state["done"], state["open"]))
+        return F.when(state["sound"], F.concat(F.flatten(state["done"]), state["open"]))
 
     start = F.struct(F.array(), F.array(), F.lit(True))
-    start = start.cast("struct<done: array<string>, open: array<string>, sound: boolean>")
-    windows = F.sequence(F.lit(1), F.size(parts), F.lit(WINDOW_BYTES))
-    windowed = F.when(F.size(parts) > WINDOW_BYTES, F.aggregate(windows, start, step, finish))
-    return F.coalesce(windowed, _merge(parts, rank_of))
+    start = start.cast("struct<done: array<array<int>>, open: array<int>, sound: boolean>")
+    ends = F.sequence(F.lit(WINDOW_BYTES), F.size(ids) + WINDOW_BYTES - 1, F.lit(WINDOW_BYTES))
+    windowed = F.when(F.size(ids) > WINDOW_BYTES, F.aggregate(ends, start, step, finish))
+    return F.coalesce(windowed, _merge(ids, entry))
 
 
 def _common_words(rows: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
     """Choose at most ``limit`` of the most frequent short words, without sorting all words."""
-    counts = map_batches(rows.select("text"), _count_words, "word string, count long")
+    counts = map_batches(rows.select("text"), _count_words, "word binary, count long")
     level = F.floor(8 * F.log2(F.sum("count"))).alias("level")
     short = counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
     words = scratch.store(short.groupBy("word").agg(level), "words")
     levels = sorted(words.groupBy("level").count().collect(), reverse=True)
-    totals = accumulate(size for _, size in levels)
-    chosen = [level for (level, _), total in zip(levels, totals) if total <= limit]
-    return words.where(F.col("level").isin(chosen)).select("word")
+    totals = [total for total in accumulate(size for _, size in levels) if total <= limit]
+    chosen = words.where(F.col("level").isin([level for level, _ in levels[: len(totals)]]))
+    return chosen.select("word").repartition(max(totals, default=0) // _WORDS_PER_TASK + 1)
 
 
 def _count_words(batches: Batches) -> Batches:
-    split = regex.compile(SPLIT_PATTERN).findall
-    words, stretches = Counter(), Counter()
-
-    def counted() -> pa.RecordBatch:
-        while stretches:
-            stretch, count = stretches.popitem()
-            for word in split(" " + stretch):
-                words[word] = words.get(word, 0) + count
-        columns = [pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())]
-        words.clear()
-        return pa.record_batch(columns, names=["word", "count"])
+    def summed(tallies: list[pa.StructArray]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_struct_array(pa.chunked_array(tallies)).group_by("values", False)
+        return groups.aggregate([("counts", "sum")]).rename_columns(["word", "count"]).to_batches()
 
+    tallies = []
     for batch in batches:
-        for text in batch["text"].to_pylist():
-            first, *others = LEADING_SPACE.split(text)
-            words.update(split(first))
-            stretches.update(others)
-        if len(words) + len(stretches) > _COUNTED_STRETCHES:
-            yield counted()
-    yield counted()
+        tallies.append(split_words(batch["text"]).flatten().value_counts())
+        if sum(map(len, tallies)) > _COUNTED_WORDS:
+            yield from summed(tallies)
+            tallies = []
+    if tallies:
+        yield from summed(tallies)
 
 
 def _outline(batches: Batches, known: Broadcast) -> Batches:
     """Give each text as ``runs`` of known ids, with ``holes`` between that point into ``rare``."""
-    split = regex.compile(SPLIT_PATTERN).findall
-    ids_of = {}
-    for part in known.value.to_batches():
-        bounds, ids = flat(part["ids"])
-        content = ids.to_numpy().tobytes()
-        encoded = (content[start:end] for start, end in pairwise((4 * bounds).tolist()))
-        ids_of.update(zip(part["word"].to_pylist(), encoded))
-
+    known_words, known_ids = (column.chunk(0) for column in known.value.columns)
     for batch in batches:
-        runs, run_bounds, holes, rare = [], [0], [], []
-        for text in batch["text"].to_pylist():
-            words = split(text)
-            found = [*map(ids_of.get, words), None]
-            numbers, own_holes, start = {}, [], 0
-            while start < len(found):
-                end = found.index(None, start)
-                runs.append(b"".join(found[start:end]))
-                if end < len(words):
-                    own_holes.append(numbers.setdefault(words[end], len(numbers)))
-                start = end + 1
-            run_bounds.append(len(runs))
-            holes.append(own_holes)
-            rare.append(list(numbers))
-        ids = lists(np.cumsum([0, *map(len, runs)]) // 4, np.frombuffer(b"".join(runs), np.int32))
+        bounds, words = flat(split_words(batch["text"]))
+        entries = pc.index_in(words, known_words)
+        ids = known_ids.take(entries)
+        holes = np.flatnonzero(entries.is_null())
+        hole_bounds = np.searchsorted(holes, bounds)
+
+        rows = np.repeat(np.arange(len(batch)), np.diff(hole_bounds))
+        row_and_word = rows << 32 | words.take(holes).dictionary_encode().indices.to_numpy()
+        _, firsts, numbers = np.unique(row_and_word, return_index=True, return_inverse=True)
+        rare_bounds = np.searchsorted(rows[firsts], np.arange(len(bounds)))
+
+        runs = lists(ids.offsets.to_numpy()[np.sort(np.append(bounds, holes))], ids.values)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "runs": lists(run_bounds, ids),
-                "holes": pa.array(holes, pa.list_(pa.int32())),
-                "rare": pa.array(rare, pa.list_(pa.string())),
+                "runs": lists(hole_bounds + np.arange(len(bounds)), runs),
+                "holes": lists(hole_bounds, (numbers - rare_bounds[rows]).astype(np.int32)),
+                "rare": lists(rare_bounds, words.take(holes[firsts])),
             }
         )
+
+
+def _decode(pieces: pa.Array, batches: Batches) -> Batches:
+    for batch in batches:
+        bounds, ids = flat(batch["ids"].fill_null([]))
+        bounds = bounds - np.searchsorted(np.flatnonzero(ids.is_null()), bounds)
+        ids = ids.drop_null().to_numpy().view(np.uint32)
+        # The chosen pieces lie end to end in one buffer, so each text is a range of it.
+        chosen = pieces.take(np.minimum(ids, len(pieces) - 1))
+        ends = np.frombuffer(chosen.buffers()[1], np.int32)
+        decoded = binaries(ends[bounds], chosen.buffers()[2])
+        packed = binaries(4 * bounds, ids)
+        yield pa.record_batch([batch["doc_id"], decoded, packed], ["doc_id", "decoded", "packed"])

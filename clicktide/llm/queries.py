@@ -205,12 +205,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and digest both the ids and the decoded bytes."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_file(RANK_FILE))
-    ids = F.col("ids")
-    return bpe.encode_documents(read_table(spark, data_dir), vocabulary).select(
+    encoded = bpe.encode_documents(read_table(spark, data_dir), vocabulary)
+    return bpe.decode_documents(encoded, vocabulary).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.as_uint32(ids, vocabulary), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        F.expr("length(packed) div 4").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -65,6 +65,12 @@ def lists(bounds, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.asarray(bounds, np.int32), values)
 
 
+def binaries(bounds, content) -> pa.Array:
+    """Make a column whose row ``i`` is the bytes of a buffer from ``bounds[i]`` to ``bounds[i + 1]``."""
+    buffers = [None, pa.py_buffer(np.asarray(bounds, np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def flat(column: pa.ListArray | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     """Take a column of lists apart into the arguments of :func:`lists`."""
     if isinstance(column, pa.ChunkedArray):

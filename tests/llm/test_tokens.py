@@ -7,13 +7,16 @@ import zlib
 from array import array
 from itertools import accumulate, groupby
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clicktide.llm import bpe, packing, queries
-from clicktide.llm.vocabulary import SPLIT_PATTERN, Vocabulary, tokenizer_file
+from clicktide.llm.splitting import SPLIT_PATTERN, split_words
+from clicktide.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, text_of, write_documents
 from tests.support import assert_same_rows, rows_of
 
@@ -43,6 +46,14 @@ def assert_well_packed(packed, capacity: int) -> None:
     assert len(sequences) <= 1.01 * best_fit_decreasing([row[2] for row in places], capacity)
 
 
+def test_texts_split_as_the_pattern_says():
+    draw, alphabet = random.Random(0), "   '''stremvldS7.\n\0é٣€🙂𝐀\xa0\u3000\x1f"
+    texts = ["".join(draw.choices(alphabet, k=draw.randrange(12))) for _ in range(50_000)]
+    for batch in (texts, [""], [" "]):
+        expected = [list(map(str.encode, regex.findall(SPLIT_PATTERN, text))) for text in batch]
+        assert split_words(pa.array(["skipped", *batch])[1:]).to_pylist() == expected
+
+
 @pytest.mark.parametrize("name", [queries.RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_common_rare_and_very_long_words_encode_and_decode(spark, name):
     vocabulary = Vocabulary.from_rank_file(tokenizer_file(name))
@@ -50,10 +61,16 @@ def test_common_rare_and_very_long_words_encode_and_decode(spark, name):
     texts = [*ODD_TEXTS, *long_words, *(text_of(prose(seed, 300, 60)) for seed in range(3))]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     encoded = bpe.encode_documents(documents(spark, rows), vocabulary, common_words=40)
-    actual = rows_of(encoded.withColumn("back", bpe.decode(F.col("ids"), vocabulary)))
     encode = encoder(vocabulary)
-    expected = [(i, tuple(encode(text or "")), (text or "").encode()) for i, text in rows]
-    assert_same_rows([(i, tuple(ids), back) for i, ids, back in actual], expected)
+    expected = [(i, (t or "").encode(), array("I", encode(t or "")).tobytes()) for i, t in rows]
+    assert_same_rows(rows_of(bpe.decode_documents(encoded, vocabulary)), expected)
+
+
+def test_null_and_unknown_ids_decode_to_nothing(spark):
+    rows = [(1, [97, None, 999, -1, 255]), (2, None), (3, [98])]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>").coalesce(1)
+    decoded = bpe.decode_documents(encoded, Vocabulary(BYTES))
+    assert rows_of(decoded, "doc_id", "decoded") == [(1, b"a\xff"), (2, b""), (3, b"b")]
 
 
 def test_a_word_whose_end_decides_its_beginning_is_merged_whole(spark):
