@@ -103,7 +103,9 @@ class StreamCommand:
         paths = {table: getattr(args, name) for name, table in self.inputs.items()}
         if args.text:
             batching = args.files_per_batch, self.job.by_arrival
-            lines = {LINE_FORMATS[t]: stream_lines(spark, path, *batching) for t, path in paths.items()}
+            lines = {
+                LINE_FORMATS[t]: stream_lines(spark, path, *batching) for t, path in paths.items()
+            }
             return OnText(self.job, lines, args.output, **settings)
         if self.job.by_arrival:
             feeds = (table.stream_path_by_arrival(spark, path) for table, path in paths.items())

@@ -73,7 +73,7 @@ def predict_buyers(behavior: DataFrame, output: str, *, model: str) -> DataFrame
 def predict_floods(
     clicks: DataFrame, output: str, *, model: str, opening: int = floods.OPENING_CLICKS
 ) -> DataFrame:
-    """Write flood ``scores`` for new clicks, by the ``model`` folder that ``score-floods`` saved."""
+    """Write new clicks' flood ``scores``, by the ``model`` folder that ``score-floods`` saved."""
     outputs = Outputs(clicks.sparkSession, output, "predict-floods")
     return outputs.replace("scores", floods.predict(PipelineModel.load(model), clicks, opening))
 

@@ -98,7 +98,7 @@ class ChangeTable(AppendTable):
             self._latest.write_note(json.dumps([number + 1, batch_id - 1]))
 
     def changes(self, before: int | None = None) -> DataFrame:
-        """Read enough changes to resolve every key, as of now or just ``before`` the newest batch."""
+        """Read enough changes to resolve every key, now or just ``before`` the newest batch."""
         number, covered = self._snapshot()
         batches = [each for each in self._batches(covered) if before is None or each < before]
         recent = self._scan(f"{self.schema}, {BATCH} long", batches, by=BATCH)
@@ -111,7 +111,8 @@ class ChangeTable(AppendTable):
         """Resolve all keys, or only those that occur ``among`` the rows of another table."""
         changes = self.changes(before)
         if among is not None and self.location.exists():
-            changes = lookup_join(changes, among.select(*self.keys).distinct(), self.keys, "left_semi")
+            wanted = among.select(*self.keys).distinct()
+            changes = lookup_join(changes, wanted, self.keys, "left_semi")
         return current_rows(changes, self.keys).select(*self.columns[:-1])
 
     def _batches(self, after: int | None) -> list[int]:

@@ -118,7 +118,9 @@ def restored_line_stream(spark: SparkSession, data_dir: str, line_format: LineFo
     files = materialize(landed.groupBy("file_name").agg(restorable.alias("restorable")), "files")
     landed = lookup_join(landed, files, ["file_name"])
 
-    folder, rest = (scratch_folder(spark, f"{line_format.feed}-{kind}") for kind in ("files", "rest"))
+    folder, rest = (
+        scratch_folder(spark, f"{line_format.feed}-{kind}") for kind in ("files", "rest")
+    )
     named = landed.where("restorable").select(F.hex("file_name").alias("name"), number, "line")
     in_order = named.repartition("name").sortWithinPartitions("name", number).drop(number)
     in_order.write.partitionBy("name").mode("append").text(folder)
@@ -143,7 +145,9 @@ def _located(text: DataFrame, file_name: Column | None = None) -> DataFrame:
 
 def _splits(tallies: DataFrame) -> DataFrame:
     """Give each split its first place, its ``size``, and the lines before it ``in_file``."""
-    splits = tallies.groupBy(*_SPLIT).agg(F.min("place").alias("origin"), F.sum("size").alias("size"))
+    splits = tallies.groupBy(*_SPLIT).agg(
+        F.min("place").alias("origin"), F.sum("size").alias("size")
+    )
     so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
     return splits.withColumn("in_file", so_far - F.col("size"))
 

@@ -37,7 +37,9 @@ class ProvinceClicks(StreamJob):
     and a late click raises its windows whenever it comes.
     """
 
-    def __init__(self, clicks: DataFrame, output: str, *, window: Sliding = ads.CLICK_WINDOW) -> None:
+    def __init__(
+        self, clicks: DataFrame, output: str, *, window: Sliding = ads.CLICK_WINDOW
+    ) -> None:
         outputs = Outputs(clicks.sparkSession, output, "province-clicks-stream", window)
         super().__init__(outputs, clicks.where(present("ts")).select("province", "ts"))
         self.window = window
@@ -53,8 +55,8 @@ class ProvinceClicks(StreamJob):
 class ClickCapJob(ArrivalOrderJob):
     """Numbers each user's clicks on an ad through a period, across batches.
 
-    Each batch's counts are appended to ``totals`` under their period. A batch reads only the periods
-    that it has clicks for, so nothing has to expire and a click is judged however late it is.
+    Each batch's counts are appended to ``totals`` under their period. A batch reads only the
+    periods of its own clicks, so nothing has to expire and a click is judged however late it is.
     """
 
     def __init__(
@@ -147,7 +149,9 @@ class ClickBlacklist(ClickCapJob):
         self.warnings = outputs.append_table(
             "warnings", f"{entry}, local_day date, seq long, ts timestamp, expires_at timestamp"
         )
-        self.dropped = outputs.append_table("dropped", f"{entry}, expires_at timestamp, clicks long")
+        self.dropped = outputs.append_table(
+            "dropped", f"{entry}, expires_at timestamp, clicks long"
+        )
 
     def process_numbered(self, clicks: DataFrame, batch_id: int) -> None:
         self.passed.append(clicks.where(F.col("click_no") <= self.max_clicks), batch_id)

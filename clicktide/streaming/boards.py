@@ -40,7 +40,10 @@ class LiveBoard:
         self.counts = outputs.history_table("counts", schema, period_number("ts", HOUR))
         part = period_number("window_end", WINDOWS_PER_PARTITION * window.slide)
         self.rankings = outputs.upsert_table(
-            "rankings", f"window_end timestamp, rank int, {key}, cnt long", ["window_end", "rank"], part
+            "rankings",
+            f"window_end timestamp, rank int, {key}, cnt long",
+            ["window_end", "rank"],
+            part,
         )
         self.reports = outputs.upsert_table(
             "reports", "window_end timestamp, report string", ["window_end"], part
@@ -52,7 +55,7 @@ class LiveBoard:
         return Span(F.col("first"), self.window.last("ts"), F.col("cnt"))
 
     def add(self, events: DataFrame, batch_id: int) -> None:
-        """Count events, which have all columns of ``counts`` but ``cnt``, and revise their windows."""
+        """Count events, with all columns of ``counts`` but ``cnt``, and revise their windows."""
         slides = events.withColumn("ts", self.window.end(self.window.first("ts") - 1))
         gains = slides.groupBy(*slides.columns).agg(F.count("*").alias("cnt"))
         gains = materialize(gains.select(*self.counts.columns), "gains")
@@ -71,7 +74,9 @@ class LiveBoard:
         stored = self.counts.before(batch_id, near, among=ends("ts", self.window.panes))
         rows = gains.union(stored.select(*gains.columns))
         in_all_windows = F.col("first") == self.window.first("ts")
-        contest = Contest(rows, self.key, self.window, self.top, weight=F.col("cnt"), sure=in_all_windows)
+        contest = Contest(
+            rows, self.key, self.window, self.top, weight=F.col("cnt"), sure=in_all_windows
+        )
         ranked = contest.rank(level_runs(contest.contenders(), [self.key], {"cnt": self.span}))
         board = materialize(ranked.join(ends("window_end", 0), "window_end", "left_semi"), "board")
         self.rankings.upsert(board, batch_id)

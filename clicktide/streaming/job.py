@@ -44,7 +44,7 @@ class StreamJob(ABC):
         self.stream = self.prepare(*feeds)
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
-        """Make the rows for ``process``. In a job that ``needs_seq`` this must work on tables too."""
+        """Make the rows for ``process``. If the job ``needs_seq``, this must take tables too."""
         [rows] = feeds
         return rows
 

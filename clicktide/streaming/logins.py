@@ -149,7 +149,9 @@ class LoginFailBursts(VerdictJob):
         delay: timedelta = STRAGGLER_WAIT,
     ) -> None:
         super().__init__(
-            Outputs(logins.sparkSession, output, "login-bursts-stream", min_failures, within, delay),
+            Outputs(
+                logins.sparkSession, output, "login-bursts-stream", min_failures, within, delay
+            ),
             logins,
             schema=f"{_WARNING}, failures long",
             key="seq",

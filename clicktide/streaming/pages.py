@@ -16,7 +16,7 @@ _REQUEST = "seq long, ip string, user_id string, url string, ts timestamp"
 
 
 class HotUrls(ArrivalOrderJob):
-    """Keep each window's page ``counts``, ``rankings`` and ``reports``, and divert what is ``late``.
+    """Keep each window's page ``counts``, ``rankings`` and ``reports``, and divert the ``late``.
 
     All page requests also go to ``requests``.
     """

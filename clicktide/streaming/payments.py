@@ -70,7 +70,12 @@ class ReceiptMatches(StreamJob):
     needs_seq = True
 
     def __init__(
-        self, orders: DataFrame, receipts: DataFrame, output: str, *, band: Band = payments.JOIN_BAND
+        self,
+        orders: DataFrame,
+        receipts: DataFrame,
+        output: str,
+        *,
+        band: Band = payments.JOIN_BAND,
     ) -> None:
         outputs = Outputs(orders.sparkSession, output, "match-receipts-stream", band)
         super().__init__(outputs, orders, receipts)

@@ -34,7 +34,12 @@ class Sightings:
     """
 
     def __init__(
-        self, outputs: Outputs, rows: DataFrame, keys: Sequence[str], time: str, retention: timedelta
+        self,
+        outputs: Outputs,
+        rows: DataFrame,
+        keys: Sequence[str],
+        time: str,
+        retention: timedelta,
     ) -> None:
         self.keys = list(keys)
         schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*keys).dtypes)
@@ -49,7 +54,7 @@ class Sightings:
         self.stream = rows.unionByName(verdicts, allowMissingColumns=True)
 
     def judge(self, batch: DataFrame, batch_id: int, *measures: Column) -> DataFrame:
-        """Give each key in a batch of ``stream`` its ``sightings`` there, and whether it ``is_new``."""
+        """Give each key in a batch of ``stream`` its ``sightings`` and whether it ``is_new``."""
         sightings = F.count_if(F.isnull("is_new")).alias("sightings")
         keys = batch.groupBy(*self.keys).agg(sightings, F.max("is_new").alias("is_new"), *measures)
         judged = materialize(keys, "sightings")

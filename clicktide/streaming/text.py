@@ -27,7 +27,7 @@ class OnText(StreamJob):
         self, job: type[StreamJob], feeds: Mapping[LineFormat, DataFrame], output: str, **settings
     ) -> None:
         unnumbered = F.lit(None).cast("long").alias("seq")
-        typed = (feed.accepted(lines).select(unnumbered, *feed.columns) for feed, lines in feeds.items())
+        typed = (feed.accepted(feeds[feed]).select(unnumbered, *feed.columns) for feed in feeds)
         self.job = job(*typed, output, **settings)
         parts = [lines.select(F.struct("*").alias(feed.feed)) for feed, lines in feeds.items()]
         if not self.job.needs_seq:

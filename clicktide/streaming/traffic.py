@@ -21,7 +21,9 @@ from clicktide.streaming.state import RETENTION, Carry, Clock, Sightings
 class DistinctEvents(StreamJob):
     """Append each distinct event once to ``events``, however often and late it is sent again."""
 
-    def __init__(self, behavior: DataFrame, output: str, *, retention: timedelta = RETENTION) -> None:
+    def __init__(
+        self, behavior: DataFrame, output: str, *, retention: timedelta = RETENTION
+    ) -> None:
         outputs = Outputs(behavior.sparkSession, output, "dedupe-stream")
         self.events = outputs.append_table(
             "events", "user_id long, item_id long, category_id int, behavior string, ts timestamp"
@@ -71,7 +73,7 @@ class HourlyTraffic(StreamJob):
         return self.counts.read()
 
 
-class RunningVisitors(ArrivalOrderJob):
+class RunningVisitors(StreamJob):
     """Publish each window's running visitor count in ``counts``, and divert ``duplicates``.
 
     The only state is ``bitmap``: per window, the 64-bit words that have any of its ``2 ** bits``
@@ -79,6 +81,8 @@ class RunningVisitors(ArrivalOrderJob):
     Each word also notes which bits its last batch set, so a repeated batch finds the same ones new.
     """
 
+    needs_seq = True
+
     def __init__(
         self, behavior: DataFrame, output: str, *, size: timedelta = HOUR, bits: int = SLOT_BITS
     ) -> None:
@@ -156,7 +160,8 @@ class PageViewsAtClose(ArrivalOrderJob):
         self.unclosed = Provisional(self.closed)
 
     def prepare(self, behavior: DataFrame) -> DataFrame:
-        return behavior.where(present("ts")).select("seq", "ts", has_behavior("pv").alias("is_view"))
+        timed = behavior.where(present("ts"))
+        return timed.select("seq", "ts", has_behavior("pv").alias("is_view"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before, after = self.clock.advance(batch, batch_id)

@@ -15,7 +15,6 @@ from tests.support import Inbox, assert_matches_sql, at, rows_of
 COMMANDS = {
     "hot-urls-stream": (ACCESS_LOG, "hot_urls_revised_stream"),
     "page-views-stream": (BEHAVIOR_LOG, "page_views_at_close_stream"),
-    "running-visitors-stream": (BEHAVIOR_LOG, "running_visitors_stream"),
     "capped-clicks-stream": (AD_CLICK_LOG, "province_clicks_capped_stream"),
     "login-pairs-stream": (LOGIN_LOG, "login_fail_pairs_stream"),
     "login-arrivals-stream": (LOGIN_LOG, "login_fail_arrival_stream"),

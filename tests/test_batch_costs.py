@@ -61,7 +61,9 @@ def test_an_order_load_writes_only_its_own_orders(spark, output):
     creations = feed(spark, ORDER_LOG, [(n, "create", "", at(n)) for n in range(1000)])
     loads.merge_order_status(creations, output, load=1)
     before = files_in(output)
-    merged = loads.merge_order_status(feed(spark, ORDER_LOG, [(7, "pay", "t", at(9))]), output, load=2)
+    merged = loads.merge_order_status(
+        feed(spark, ORDER_LOG, [(7, "pay", "t", at(9))]), output, load=2
+    )
     assert rows_of(merged.groupBy("status").count()) == [("paid", 1), ("timeout", 999)]
     assert before and not rewritten_folders(output, before)
     assert spark.read.parquet(f"{output}/orders/batch=2").count() == 1

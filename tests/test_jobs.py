@@ -143,10 +143,12 @@ def test_rejects_of_restored_files_name_their_original_file_and_line(spark, shop
     landed = LANDED_LINES.read(spark, shop_dir).where("feed = 'ad_click'")
     expected = rows_of(AD_CLICK.rejected(landed), *place)
     restored = rejected_lines(restored_lines(spark, shop_dir, AD_CLICK), AD_CLICK)
-    job = OnText(ProvinceClicks, {AD_CLICK: restored_line_stream(spark, shop_dir, AD_CLICK)}, output)
+    job = OnText(
+        ProvinceClicks, {AD_CLICK: restored_line_stream(spark, shop_dir, AD_CLICK)}, output
+    )
     job.run_to_end()
-    assert rows_of(restored, *place) == rows_of(job.quarantines[AD_CLICK].read(), *place) == expected
-    assert expected
+    assert expected and rows_of(restored, *place) == expected
+    assert rows_of(job.quarantines[AD_CLICK].read(), *place) == expected
 
 
 @pytest.mark.parametrize(
@@ -172,7 +174,9 @@ def test_stream_commands_follow_text_and_resume(
 def test_in_text_the_earliest_line_of_a_transaction_counts_however_late(run, deliver):
     receipts = deliver("r/a.txt", ["t,card,103", "t,,103"])
     for name, line in (("o/a.txt", "1,pay,t,200"), ("o/b.txt", "2,refund,t,100")):
-        result = run("reconcile-stream", "--text", "--orders", deliver(name, [line]), "--receipts", receipts)
+        result = run(
+            "reconcile-stream", "--text", "--orders", deliver(name, [line]), "--receipts", receipts
+        )
     assert rows_of(result, "status", "order_id", "pay_channel") == [("matched", 2, None)]
 
 

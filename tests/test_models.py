@@ -233,6 +233,8 @@ def test_saved_models_score_new_data(spark, shop_dir, tmp_path):
 
     reports.score_floods(AD_CLICK_LOG.read(spark, shop_dir), flooders)
     paced = [(gap, 1, None, None, at(n * gap)) for gap in (1, 3000) for n in range(10)]
-    scored = reports.predict_floods(feed(spark, AD_CLICK_LOG, paced), today, model=f"{flooders}/model")
+    scored = reports.predict_floods(
+        feed(spark, AD_CLICK_LOG, paced), today, model=f"{flooders}/model"
+    )
     scores = dict(rows_of(scored, "user_id", "score"))
     assert scores[1] > scores[3000]

@@ -122,7 +122,9 @@ def test_pruning_drops_the_long_tail_but_keeps_a_steady_runner_up(spark):
     events += [(10_000 + second, at(second)) for second in range(-6000, 6000, 10)]
     events += [(2, at(second)) for second in (-1, 0, 600) for _ in range(7)]
     race, window = frame(spark, "key long, ts timestamp", events), Sliding(20 * MINUTE, MINUTE)
-    unpruned = rows_of(top_n(sliding_counts(race, ["key"], window), ["window_end"], "cnt", "key", 2))
+    unpruned = rows_of(
+        top_n(sliding_counts(race, ["key"], window), ["window_end"], "cnt", "key", 2)
+    )
     contest = Contest(race, "key", window, 2)
     assert rows_of(contest.contenders().select("key").distinct()) == [(0,), (1,), (2,)]
     assert rows_of(contest.board()) == unpruned

@@ -78,7 +78,9 @@ def test_reports_follow_late_views_and_bad_payloads_are_set_aside_once(spark, tm
 
 def test_a_group_starts_at_its_offsets_and_elsewhere_at_the_end(spark, tmp_path, output):
     inbox, commits = Inbox(spark, tmp_path, BEHAVIOR_TOPIC), Inbox(spark, tmp_path, OFFSET_COMMITS)
-    inbox.deliver([record(offset, "1,1,1,pv,1", shard) for offset in range(3) for shard in range(3)])
+    inbox.deliver(
+        [record(offset, "1,1,1,pv,1", shard) for offset in range(3) for shard in range(3)]
+    )
     positions = [("g", 0, 3), ("g", 0, 1), ("g", 1, 0), ("G", 2, 0)]
     commits.deliver_events(*[(*position, None) for position in positions])
     group = {"group": "g", "commits": str(commits.path), "offsets": {1: 2}}

@@ -20,6 +20,8 @@ from tests.support import assert_same_rows, at, numbered, rows_of, write_tables
 
 DAY = 86_400
 TODAY, TOMORROW = date(2025, 3, 9), date(2025, 3, 10)
+OTHER_FEEDS = "behavior_log access_log app_events ad_click_log order_log receipt_log".split()
+JOURNEYS = ["pv fav cart buy", "pv buy cart", "cart pv buy", "cart"]
 
 
 def act(user_id, second, item_id=1, behavior="pv", category_id=1):
@@ -93,10 +95,7 @@ CASES = {
     "feed_lateness_profile": (
         {LOGIN_LOG: [*map(login, (100, 100, 99, 94, 40, 39.9995)), (1, None, None, None)]},
         [("login_log", 7, 1, 4, 3, 2, 1, 60_000)]
-        + [
-            (name, 0, 0, 0, 0, 0, 0, 0)
-            for name in "behavior_log access_log app_events ad_click_log order_log receipt_log".split()
-        ],
+        + [(name, 0, 0, 0, 0, 0, 0, 0) for name in OTHER_FEEDS],
     ),
     "labelled_alert_feed": (
         {
@@ -160,7 +159,7 @@ CASES = {
         {
             BEHAVIOR_LOG: [
                 act(user_id, 0, behavior=step)
-                for user_id, steps in enumerate(["pv fav cart buy", "pv buy cart", "cart pv buy", "cart"])
+                for user_id, steps in enumerate(JOURNEYS)
                 for step in steps.split()
             ]
         },
@@ -188,7 +187,9 @@ CASES = {
     ),
     "consumer_group_lag": (
         {
-            BEHAVIOR_TOPIC: [(0, at(0), None), (1, at(0), ""), (0, at(1), None), (0, at(2.5009), "")],
+            BEHAVIOR_TOPIC: [
+                (0, at(0), None), (1, at(0), ""), (0, at(1), None), (0, at(2.5009), "")
+            ],
             OFFSET_COMMITS: [("g", 0, 9, None), ("g", 0, 2, None), ("g", 7, 0, None)],
         },
         [("g", 0, 2, 4, 2, at(1), 1500), ("g", 1, None, 2, 0, None, 0)],
@@ -207,7 +208,10 @@ CASES = {
         [("mail", 2, 2, 0, 1), (None, 1, 0, 1, 0)],
     ),
     "order_payment_hourly": (
-        {ORDER_LOG: [create(1, 10), pay(1, 0), create(2, 0), pay(2, 900), create(3, 3600), pay(4, 0)]},
+        {
+            ORDER_LOG: [create(1, 10), pay(1, 0), create(2, 0), pay(2, 900)]
+            + [create(3, 3600), pay(4, 0)]
+        },
         [(at(3600), 2, 1, 1, 0, 450.0), (at(7200), 1, 0, 0, 1, None)],
     ),
     "open_order_backlog": (
@@ -218,18 +222,25 @@ CASES = {
         {
             ORDER_LOG: [pay(1, 100, tx_id) for tx_id in "abcde"],
             RECEIPT_LOG: [
-                (tx_id, None, at(100 + lag)) for tx_id, lag in zip("abcdeef", (-5, 3, 4, 5, 6, 0, 0))
+                (tx_id, None, at(100 + lag)) for tx_id, lag in zip(
+                    "abcdeef", (-5, 3, 4, 5, 6, 0, 0)
+                )
             ],
         },
         [(None, TODAY, 6, 5, 2, 3)],
     ),
     "double_payments": (
-        {ORDER_LOG: [pay(1, 5, "a"), pay(1, 0, "a"), pay(1, 1, "a "), pay(2, 2, "a"), *[pay(3, 0)] * 2]},
+        {
+            ORDER_LOG: [pay(1, 5, "a"), pay(1, 0, "a"), pay(1, 1, "a "), pay(2, 2, "a")]
+            + [pay(3, 0)] * 2
+        },
         [(1, "a", 2, 2, at(0)), (1, "a ", 2, 1, at(1)), (2, "a", 1, 2, at(2))],
     ),
     "order_settlement_ledger": (
         {
-            ORDER_LOG: [create(1, 0), create(2, 0), pay(2, 900), pay(3, 899), create(4, 0), pay(4, 1, "")],
+            ORDER_LOG: [
+                create(1, 0), create(2, 0), pay(2, 900), pay(3, 899), create(4, 0), pay(4, 1, "")
+            ],
             RECEIPT_LOG: [("t", "card", at(905)), ("t", "card", at(0))],
         },
         [
@@ -264,7 +275,9 @@ def test_report_has_the_rows_worked_out_by_hand(side_by_side, tmp_path_factory,
     def check(spark, name):
         (given, expected), folder = CASES[name], tmp_path_factory.getbasetemp() / name
         folder.mkdir()
-        tables = write_tables(folder, {table: numbered(given.get(table, [])) for table in odd_tables})
+        tables = write_tables(
+            folder, {table: numbered(given.get(table, [])) for table in odd_tables}
+        )
         assert_same_rows(rows_of(all_queries()[name](spark, tables)), expected)
 
     side_by_side(check)
