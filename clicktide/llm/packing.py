@@ -16,24 +16,26 @@ The number of rounds follows the logarithm of the sequence length, not the size
 lengths travel in the rounds, and only counts per length and per range are collected.
 """
 
-from array import array
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.llm.documents import literal, texts
-from clicktide.llm.tasks import Batches, Memo, arrow_schema, map_batches
-from clicktide.llm.vocabulary import LEADING_SPACE, SPLIT_PATTERN, Vocabulary
+from clicktide.llm.grams import counting
+from clicktide.llm.splitting import SPLIT_PATTERN, split_words
+from clicktide.llm.tasks import Batches, binaries, flat, lists, map_batches
+from clicktide.llm.vocabulary import Vocabulary
 from clicktide.storage import Scratch, materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_REMEMBERED_STRETCHES = 600_000
+_REMEMBERED_WORDS = 500_000
 
 
 def cut_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
@@ -46,8 +48,7 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    cut = partial(_cut, vocabulary, capacity, end_id, arrow_schema(_PIECES))
-    return map_batches(texts(docs), cut, _PIECES)
+    return map_batches(texts(docs), partial(_cut, vocabulary, capacity, end_id), _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -199,21 +200,63 @@ def _fill(rows: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def _cut(
-    vocabulary: Vocabulary, capacity: int, end_id: int, schema: pa.Schema, batches: Batches
-) -> Batches:
-    encode = tiktoken.Encoding(
-        "packing", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
-    ).encode_ordinary
-    known = Memo(lambda stretch: array("I", encode(" " + stretch)).tobytes(), _REMEMBERED_STRETCHES)
-    ending = array("I", [end_id])
+class _Tokenizer:
+    """Encodes batches of texts. A word is merged only if it was not met lately."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._encoding = tiktoken.Encoding(
+            "packing", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        )
+        self._token_bytes = np.zeros(vocabulary.size, np.int64)
+        self._token_bytes[list(vocabulary.ranks.values())] = list(map(len, vocabulary.ranks))
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Give all ids in one array, after the bounds of each text's ids in it."""
+        bounds, words = flat(split_words(texts))
+        words = words.dictionary_encode()
+        self._words, self._ids = self._words[:_REMEMBERED_WORDS], self._ids[:_REMEMBERED_WORDS]
+        met = pc.index_in(self._words, words.dictionary)
+        entries = np.full(len(words.dictionary), -1)
+        entries[met.drop_null()] = np.flatnonzero(met.is_valid())
+
+        # Words that are a space and visible characters split again as they were when strung together.
+        spaced = pc.match_substring_regex(words.dictionary.view(pa.string()), r"^ [\pL\pN\pP]")
+        for kind, merge in ((spaced, self._merge_together), (pc.invert(spaced), self._merge_singly)):
+            new = np.flatnonzero((entries < 0) & np.asarray(kind))
+            entries[new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, words.dictionary.take(new)])
+            self._ids = pa.concat_arrays([self._ids, merge(words.dictionary.take(new))])
+        ids = self._ids.take(entries).take(words.indices)
+        return ids.offsets.to_numpy()[bounds], ids.values.to_numpy()
+
+    def _merge_singly(self, words: pa.Array) -> pa.Array:
+        ids = map(self._encoding.encode_ordinary, np.asarray(words.view(pa.string())))
+        return pa.array(ids, self._ids.type)
+
+    def _merge_together(self, words: pa.Array) -> pa.Array:
+        ids = self._encoding.encode_to_numpy(b"".join(np.asarray(words)).decode())
+        word_ends = np.cumsum(pc.binary_length(words))
+        bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
+        return lists(np.append(0, bounds), ids)
+
+
+def _cut(vocabulary: Vocabulary, capacity: int, end_id: int, batches: Batches) -> Batches:
+    tokenizer = None
     for batch in batches:
-        pieces = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            first, *others = LEADING_SPACE.split(text)
-            ids = b"".join([array("I", encode(first)), *map(known.__getitem__, others), ending])
-            ends = range(len(ids) // 4, 0, -capacity)[::-1]
-            for piece, end in enumerate(ends):
-                start = max(end - capacity, 0)
-                pieces.append((doc_id, piece, start, end - start, ids[4 * start : 4 * end]))
-        yield pa.record_batch([list(column) for column in zip(*pieces)], schema=schema)
+        tokenizer = tokenizer or _Tokenizer(vocabulary)
+        bounds, ids = tokenizer.encode(batch["text"])
+        ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds).astype(np.int64) + 1
+        n_pieces = -(-totals // capacity)
+        rows, piece = np.repeat(np.arange(len(batch)), n_pieces), counting(n_pieces)
+        ends = totals[rows] - capacity * (n_pieces[rows] - 1 - piece)
+        lengths = np.minimum(ends, capacity)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "piece": piece.astype(np.int32),
+                "start": ends - lengths,
+                "length": lengths,
+                "ids": binaries(4 * np.append(0, np.cumsum(lengths)), ids),
+            }
+        )

@@ -5,19 +5,11 @@ from __future__ import annotations
 import base64
 import json
 import os
-import re
 from dataclasses import dataclass
 from pathlib import Path
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
-# How byte-level vocabularies split a text into words. No token reaches across two words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# A space before a visible character always starts a word. Cutting there is far cheaper than the
-# full pattern, which is then needed only once for each distinct stretch between two such spaces.
-LEADING_SPACE = re.compile(r" (?=\S)")
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """Locate a file in ``folder``, or else in the one that ``TOKENIZER_DIR`` names."""
