@@ -1,6 +1,7 @@
 """The stages together, on a corpus with one made-up fault for each of them."""
 
 import corpus_pipeline
+from clicktide.llm import __main__ as command
 from clicktide.llm import queries
 from clicktide.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, prose, text_of, write_documents
@@ -37,3 +38,10 @@ def test_every_decision_shows_in_the_packed_tokens(spark, tmp_path):
 
 def test_a_corpus_of_which_nothing_is_kept_packs_to_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [(1, None)])).isEmpty()
+
+
+def test_the_command_writes_any_query(spark, tmp_path, output):
+    tables = write_documents(tmp_path, [(1, None), (2, "")])
+    args = command.parse(["token_round_trips", "--tables", tables, "--output", output])
+    assert rows_of(command.run(spark, args), "doc_id", "n_tokens") == [(1, 0), (2, 0)]
+    assert len(command.QUERIES) == 10
