@@ -4,9 +4,13 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return documents with the columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.llm import jaccard, packing, quality, queries, secrets, substrings
+from clicktide.session import build_session
+from clicktide.sinks.outputs import Outputs
 from clicktide.storage import Scratch
 
 
@@ -55,3 +59,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stored = [docs]
         # Packing stores its pieces itself, so its result does not need the cleaned documents.
         return pack(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline and write its training sequences to ``sequences``, one row each."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, metavar="PATH")
+    parser.add_argument("--output", required=True, metavar="PATH", help="the job's own folder")
+    args = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        outputs = Outputs(spark, args.output, "corpus-pipeline")
+        outputs.replace("sequences", packing.assemble_sequences(run(spark, args.tables)))
+
+
+if __name__ == "__main__":
+    main()
