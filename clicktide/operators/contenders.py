@@ -48,6 +48,7 @@ class Contest:
         )
         self._totals = materialize(totals, "stretches")
         last = top_n(self._totals, self._place, "floor", key, n).where(F.col("rank") == n)
+        # One row per stretch and group. Once stored, Spark knows its size and picks the join.
         self._floors = materialize(last.select(*self._place, "floor"), "floors")
 
     def board(self) -> DataFrame:
@@ -63,7 +64,7 @@ class Contest:
     def above_floor(self, counts: DataFrame) -> DataFrame:
         """Keep the window ``counts`` whose ``cnt`` can rank. They must include the sure rows."""
         placed = counts.withColumn("stretch", self._stretch("window_end") - 1)
-        joined = lookup_join(placed, self._floors, self._place, "left")
+        joined = placed.join(self._floors, self._place, "left")
         return joined.where(F.col("cnt") >= F.zeroifnull("floor")).select(*counts.columns)
 
     def contenders(self) -> DataFrame:
@@ -73,7 +74,7 @@ class Contest:
             .groupBy(*self._place)
             .agg(F.when(F.count("*") == STRETCHES_PER_WINDOW, F.min("floor")).alias("bar"))
         )
-        strong = lookup_join(self._totals, bars, self._place, "left").where(
+        strong = self._totals.join(bars, self._place, "left").where(
             F.col("most") * STRETCHES_PER_WINDOW >= F.zeroifnull("bar")
         )
         reach = STRETCHES_PER_WINDOW - 1

@@ -97,7 +97,8 @@ def restored_lines(spark: SparkSession, data_dir: str, line_format: LineFormat)
     folder = scratch_folder(spark, f"{line_format.feed}-files")
     landed.where(~direct).select("line").write.mode("append").text(folder)
     restored = read_lines(spark, folder, line_end="\n")
-    return landed.where(direct).union(restored.select("place", "file_name", F.lit(None), "line"))
+    passed_on = materialize(landed.where(direct), "lines")
+    return passed_on.union(restored.select("place", "file_name", F.lit(None), "line"))
 
 
 def restored_line_stream(spark: SparkSession, data_dir: str, line_format: LineFormat) -> DataFrame:
