@@ -8,7 +8,7 @@ unless they say otherwise:
   carriage return.
 - Texts are processed whole. A task needs memory for a few megabytes of text or for one document,
   whichever is more.
-- Other columns are never looked at, whatever their names. Operators that return documents keep them.
+- Other columns are ignored, whatever their names. Operators that return documents keep them.
 - An empty table gives an empty result with the usual columns.
 
 Nothing else in the library depends on this package.

@@ -227,7 +227,7 @@ def _families(indexed: DataFrame, similarity: Similarity, scratch: Scratch) -> D
 
 
 def _tiles(members: DataFrame, every_link: bool, cell_texts: int, scratch: Scratch) -> DataFrame:
-    """Pair the cells of families that share a signature, as arrays of texts ``one`` and ``other``."""
+    """Pair the cells of families that share a signature, as the arrays ``one`` and ``other``."""
     needed = F.greatest(F.count("*") / cell_texts, F.sum("n_shingles") / CELL_SHINGLES)
     sizes = members.groupBy("family").agg(F.ceil(needed).alias("cells"))
     # The number of cells comes first, so that smaller families sort before larger ones.
@@ -258,7 +258,8 @@ def _tiles(members: DataFrame, every_link: bool, cell_texts: int, scratch: Scrat
         keys = [side, f"{side}_cell"]
         content = cells.select("family", "cell", "texts").toDF(*keys, name)
         filled = salted_join(filled, content, keys, hot=HotKeys.find(tiles, keys))
-    return filled.select("one", "other", F.expr("small = large and small_cell = large_cell as same"))
+    same = F.expr("small = large and small_cell = large_cell")
+    return filled.select("one", "other", same.alias("same"))
 
 
 class _Cell(NamedTuple):
@@ -286,7 +287,7 @@ class _Cell(NamedTuple):
 
 
 def _verify_tiles(batches: Batches, similarity: Similarity) -> Batches:
-    """Give each linked text of a tile its number of links there, and the least id that it reaches."""
+    """Give each linked text of a tile its number of links there and the least id it reaches."""
     for batch in batches:
         found = []
         for one, other, same in zip(*batch.columns):

@@ -87,7 +87,12 @@ _GNU = (
 )
 # The Creative Commons licenses, and the conditions that their names are made of.
 _COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-_CONDITIONS = {"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC": "NonCommercial"}
+_CONDITIONS = {
+    "BY": "Attribution",
+    "SA": "ShareAlike",
+    "ND": "NoDerivatives",
+    "NC": "NonCommercial",
+}
 
 
 def _wordings() -> list[Template]:
@@ -115,10 +120,8 @@ def _wordings() -> list[Template]:
         ]
     for code in _COMMONS:
         name = "-".join(_CONDITIONS[part] for part in code.split("-"))
-        wordings += [
-            (f"CC-{code}-4.0", f"Licensed under CC {code} 4.0."),
-            (f"CC-{code}-4.0", f"Licensed under a Creative Commons {name} 4.0 International License."),
-        ]
+        titles = f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License"
+        wordings += [(f"CC-{code}-4.0", f"Licensed under {title}.") for title in titles]
     tags = [(name, f"SPDX-License-Identifier: {name}") for name in dict(wordings)]
     reserved = (ALL_RIGHTS_RESERVED, "All rights reserved.")
     return [Template(name, text.strip()) for name, text in [*wordings, *tags, reserved]]

@@ -61,9 +61,9 @@ def scan_licenses(
     """Give every row its ``doc_id``, its sorted ``licenses`` and the ``findings`` behind them.
 
     A finding has the ``license``, ``start`` and ``end`` in code points, the ``bytes_saved`` by its
-    template, the ``differences`` from it (``-`` missing, ``+`` added), and a ``wording``: ``exact``,
-    ``variant`` if the differences are harmless, or ``altered`` if they touch a name, a version or
-    a negation. Altered findings are for people to review and do not count among ``licenses``.
+    template, the ``differences`` from it (``-`` missing, ``+`` added), and a ``wording``. That is
+    ``exact``, ``variant`` if the differences are harmless, or ``altered`` if they touch a name, a
+    version or a negation. Altered findings need a person's eye and are not among ``licenses``.
 
     Case, punctuation and line breaks do not matter. Every template must hold a word that begins
     like the pattern ``cues``; of equally good templates the first wins. Null and empty texts have

@@ -47,7 +47,7 @@ def _may_repeat(all_words: Column) -> Column:
         def combine(hashes: Column) -> Column:
             length = F.size(hashes) - distance
             both = F.slice(hashes, 1, length), F.slice(hashes, 1 + distance, length)
-            return F.zip_with(*both, lambda own, later: F.shiftleft(own, distance).bitwiseXOR(later))
+            return F.zip_with(*both, lambda own, far: F.shiftleft(own, distance).bitwiseXOR(far))
 
         return combine
 
@@ -63,7 +63,9 @@ def _starts_of_repeats(by_text: Column) -> Column:
 
 
 def _union_length(starts: Column) -> Column:
-    added = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(WINDOW_WORDS)))
+    added = F.transform(
+        starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(WINDOW_WORDS))
+    )
     return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
 
@@ -171,8 +173,8 @@ def judge_documents(
     """Give every row its ``doc_id``, the measures in ``report``, ``rejected_by`` and ``kept``.
 
     Reported measures are computed for all rows and shared with the rules; the others only when the
-    cascade reaches them. Null and empty texts measure zero, and so are too short. Each row is judged
-    by itself, also if it is repeated or has no ``doc_id``.
+    cascade reaches them. Null and empty texts measure zero, and so are too short. Each row is
+    judged by itself, also if it is repeated or has no ``doc_id``.
     """
     text = F.col("text")
     measured = texts(docs).select("*", *[measure(name, text).alias(name) for name in report])
@@ -193,4 +195,6 @@ def _timed(rule: Rule, text: Column) -> Column:
     def clock(name: str) -> Column:
         return F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long").alias(name)
 
-    return let(text, lambda own: F.struct(clock("start"), rule.on(own).alias("rejected"), clock("end")))
+    return let(
+        text, lambda own: F.struct(clock("start"), rule.on(own).alias("rejected"), clock("end"))
+    )

@@ -53,7 +53,8 @@ def top_inner_products(
     tasks = min(4 * n_query_blocks * n_data_blocks, 4 * shuffle_partitions(data.sparkSession))
     asking = query_trees.select("block", every(n_data_blocks), "tree").toDF(*tile, "queries")
     offered = data_trees.select(every(n_query_blocks), "block", "tree").toDF(*tile, "data")
-    tiles = asking.repartition(tasks, *tile).join(offered.repartition(tasks, *tile).hint("merge"), tile)
+    asking, offered = (side.repartition(tasks, *tile) for side in (asking, offered))
+    tiles = asking.join(offered.hint("merge"), tile)
     search = partial(_search_tiles, k=k, skip_own=skip_own)
     found = map_batches(tiles, search, "query_id long, vec_id long, score long")
     return top_n(found, ["query_id"], "score", "vec_id", k)

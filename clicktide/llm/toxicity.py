@@ -59,8 +59,8 @@ def train_toxicity(
     """Fit a model to ``labels``, which have a ``doc_id`` and ``toxic``, 0 or 1.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. That bounds
-    both the ids that are broadcast and the clause counts that are collected for the fit. Null labels
-    are ignored, and of conflicting ones 1 wins. Without labels the result is the default model.
+    both the ids that are broadcast and the clause counts that are collected for the fit. Null
+    labels are ignored, and of conflicting ones 1 wins. Without labels this gives the default model.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     known = known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
@@ -153,7 +153,9 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _fit(paths: np.ndarray, n_tokens: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> np.ndarray:
+def _fit(
+    paths: np.ndarray, n_tokens: np.ndarray, toxic: np.ndarray, times: np.ndarray
+) -> np.ndarray:
     """Find the most probable parameters by Gauss-Newton steps, each as long as helps most."""
 
     def loss(parameters: np.ndarray) -> float:

@@ -62,7 +62,8 @@ def test_sets_at_the_threshold_share_a_signature(percent):
 def test_groups_equal_those_of_all_pairs(spark, count_links):
     long_text = prose(5, 20_000)
     texts = [*drifting_copies(1, 40, 150), *drifting_copies(2, 9, 30), *ODD_TEXTS, *ODD_TEXTS]
-    texts += ["ONE", "a b", "A  b", "b a", "a a a a a", "a a a", *map(text_of, [long_text, long_text[99:]])]
+    texts += ["ONE", "a b", "A  b", "b a", "a a a a a", "a a a"]
+    texts += [text_of(long_text), text_of(long_text[99:])]
     random.Random(0).shuffle(texts)
     similarity = Similarity(3, 80)
     docs = documents(spark, enumerate(texts))
@@ -72,7 +73,9 @@ def test_groups_equal_those_of_all_pairs(spark, count_links):
 
 def test_one_document_of_each_group_stays(spark):
     words = prose(0, 104)
-    kept = [(1, text_of(words)), (3, text_of(words[21:])), (4, None), (5, ""), (None, text_of(words))]
+    kept = [
+        (1, text_of(words)), (3, text_of(words[21:])), (4, None), (5, ""), (None, text_of(words))
+    ]
     copies = [(1, text_of(words)), (2, text_of(words[:84]))]
     survivors = drop_near_duplicates(documents(spark, kept + copies))
     assert rows_of(survivors) == rows_of(documents(spark, kept))

@@ -20,7 +20,9 @@ def words_of(text):
 def plain_score(text, corpus, order):
     counts = Counter()
     for words in map(words_of, corpus):
-        counts.update(words[i : i + n] for n in range(1, order + 1) for i in range(len(words) - n + 1))
+        counts.update(
+            words[i : i + n] for n in range(1, order + 1) for i in range(len(words) - n + 1)
+        )
         counts[()] += len(words)
 
     def score(gram):
@@ -43,7 +45,9 @@ def test_equal_words_and_only_those_hash_alike():
 
 def test_each_row_is_scored_by_all_the_others(spark):
     texts = [*ODD_TEXTS, *(text_of(prose(seed, 60, 12)) for seed in range(8))]
-    rows = [*enumerate(texts), (9, texts[9]), (None, "ONE one"), (99, text_of(prose(0, 30_000, 40)))]
+    rows = [
+        *enumerate(texts), (9, texts[9]), (None, "ONE one"), (99, text_of(prose(0, 30_000, 40)))
+    ]
     scores = score_documents(documents(spark, rows), order=4)
     expected = [
         (doc_id, plain_score(text, [other for _, other in rows[:at] + rows[at + 1 :]], 4))

@@ -56,5 +56,7 @@ def test_the_query_finds_every_verbatim_statement(spark, shop_dir):
     found = dict(rows_of(queries.document_licenses(spark, shop_dir), "doc_id", "licenses"))
     assert found.keys() == texts.keys() and any(found.values())
     for doc_id, text in texts.items():
-        assert {each.license for each in TEMPLATES if each.text in (text or "")} <= set(found[doc_id])
+        assert {
+            each.license for each in TEMPLATES if each.text in (text or "")
+        } <= set(found[doc_id])
         assert not found[doc_id] or any(cue in text.lower() for cue in ("licens", "rights"))

@@ -21,7 +21,9 @@ SPOILED = {
 
 
 def test_measures_of_worked_examples(spark):
-    texts = ["a " * 9, "a " * 8, "é🙂 <b>\n\n \nx\n\nx\nx\r\n \nx", text_of(WINDOW, ["gap"], WINDOW), None]
+    texts = [
+        "a " * 9, "a " * 8, "é🙂 <b>\n\n \nx\n\nx\nx\r\n \nx", text_of(WINDOW, ["gap"], WINDOW), None
+    ]
     report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality.judge_documents(documents(spark, enumerate(texts)), report=report)
     assert rows_of(judged, "doc_id", *report) == [
@@ -57,7 +59,9 @@ def test_rules_are_ordered_by_rejection_per_cost_among_the_survivors(spark):
 def test_a_rejected_document_never_reaches_the_later_rules(spark):
     trap = Rule("trap", ("n_words",), lambda n: F.raise_error(n.cast("string")).isNull())
     steps = [Step(rule, 0, 0, 0) for rule in (quality.RULES[0], trap)]
-    verdicts = documents(spark, [(1, "short")]).select(quality.first_rejection(steps, F.col("text")))
+    verdicts = documents(spark, [(1, "short")]).select(
+        quality.first_rejection(steps, F.col("text"))
+    )
     assert rows_of(verdicts) == [("too_short",)]
 
 

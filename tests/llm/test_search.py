@@ -18,7 +18,9 @@ VECTORS = "vec_id long, vector array<long>"
 def brute_force(asking: dict, offered: dict, k: int) -> list[tuple]:
     found = []
     for query_id, query in asking.items():
-        scores = [(-sum(x * y for x, y in zip(query, v)), i) for i, v in offered.items() if i != query_id]
+        scores = [
+            (-sum(x * y for x, y in zip(query, v)), i) for i, v in offered.items() if i != query_id
+        ]
         found += [(query_id, rank, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)
 
@@ -31,7 +33,9 @@ def clustered(seed: int, count: int, width: int, noise: int) -> np.ndarray:
 
 def test_a_tree_nests_covers_and_separates():
     tree = CoverTree.build(np.arange(800), clustered(0, 800, 4, 60), leaf_size=4)
-    for centre, radius, span, (first, last) in zip(tree.centres, tree.radii, tree.spans, tree.children):
+    for centre, radius, span, (first, last) in zip(
+        tree.centres, tree.radii, tree.spans, tree.children
+    ):
         assert np.linalg.norm(tree.vectors[slice(*span)] - centre, axis=1).max() == radius
         if first < last:
             assert (tree.centres[first] == centre).all()

@@ -66,6 +66,8 @@ def test_stems_are_learned_but_not_the_words_of_a_much_copied_text(spark):
 def test_held_out_documents_are_classified_well(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     scores = queries.toxicity_scores(spark, folder).where("held_out")
-    outcomes = rows_of(scores.join(queries.read_table(spark, folder, "labels"), "doc_id"), "predicted", "toxic")
+    outcomes = rows_of(
+        scores.join(queries.read_table(spark, folder, "labels"), "doc_id"), "predicted", "toxic"
+    )
     hits, errors = outcomes.count((1, 1)), outcomes.count((1, 0)) + outcomes.count((0, 1))
     assert 2 * hits / (2 * hits + errors) >= 0.9
