@@ -1,7 +1,5 @@
 """Payments against receipts, live."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
