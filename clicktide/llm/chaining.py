@@ -1,5 +1,6 @@
 """Chaining the exact matches between two texts, and aligning the chains word by word."""
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
@@ -111,6 +112,27 @@ def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
+def align_all(
+    found: Sequence[list[Match]], text: list, source: list, rule: PassageRule
+) -> Iterator[Passage]:
+    """Align the chains that the passages so far do not cover.
+
+    A text that repeats one phrase over and over has a chain at every repeat. Of the chains that
+    begin in covered text the last is therefore tried first, which then covers the others.
+    """
+    found = sorted(found, key=lambda chain: chain[0].at)
+    covered, reached, done = bytearray(len(text)), -1, 0
+    while done < len(found):
+        begun = max(bisect_right(found, reached, key=lambda chain: chain[0].at), done + 1)
+        for chain in reversed(found[done:begun]):
+            if 0 in covered[chain[0].at : max(chain[-1].end, chain[0].at + rule.min_words)]:
+                for passage in align(chain, text, source, rule):
+                    covered[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
+                    reached = max(reached, passage.end)
+                    yield passage
+        done = begun
+
+
 def align(chain: Sequence[Match], text: list, source: list, rule: PassageRule) -> Iterator[Passage]:
     """Align two lists of words along a chain, and give the parts that are passages.
 
@@ -156,7 +178,7 @@ def _grown(chain: Sequence[Match], text: list, source: list) -> list[Match]:
             continue
         if text[match.at : match.end] != source[match.source_at : match.source_end]:
             continue
-        back = range(match.at - 1, reached[0] - 1, -1), range(match.source_at - 1, reached[1] - 1, -1)
+        back = range(reached[0], match.at)[::-1], range(reached[1], match.source_at)[::-1]
         ahead = range(match.end, len(text)), range(match.source_end, len(source))
         runs += [*reversed(_walk(text, source, *back)), match, *_walk(text, source, *ahead)]
         reached = runs[-1].end, runs[-1].source_end

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.chaining import Match, Passage, PassageRule, align, chains
+from clicktide.llm.chaining import Match, Passage, PassageRule, align_all, chains
 from clicktide.llm.documents import ROW_KEY, replace_spans, text_hash, texts, words
 from clicktide.llm.gram_tables import Blocks, counts_elsewhere, join_repeats
 from clicktide.llm.grams import Grams, Words, run_starts
@@ -67,7 +67,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
         scratch.release(seeds)
 
         schema = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
-        passages = map_batches(_with_excerpts(pairs, rows), partial(_align_pairs, rule=rule), schema)
+        excerpts = _with_excerpts(pairs, rows)
+        passages = map_batches(excerpts, partial(_align_pairs, rule=rule), schema)
         return materialize(_outermost(passages), "passages")
 
 
@@ -100,7 +101,9 @@ def _minimizers(grams: Grams) -> Grams:
     return grams.take(np.flatnonzero(chosen))
 
 
-def _shared_seeds(documents: pa.RecordBatch, joined: pa.Table, lengths: tuple[int, ...]) -> pa.Table:
+def _shared_seeds(
+    documents: pa.RecordBatch, joined: pa.Table, lengths: tuple[int, ...]
+) -> pa.Table:
     kinds = _seeds(Words.of(documents["text"]), lengths)
     seeds = Grams.concatenate(kinds)
     shared = counts_elsewhere(seeds, joined) > 0
@@ -188,14 +191,12 @@ def _align_pairs(batches: Batches, rule: PassageRule) -> Batches:
             shift, source_shift = pair["reach"][0], pair["source_reach"][0]
             offsets = (shift, shift, source_shift, source_shift, 0)
             names = [pair[name] for name in (*ROW_KEY, "source_doc_id")]
-            covered = np.zeros(len(text), bool)
-            for chain in pair["chains"]:
-                chain = [Match(at - shift, other - source_shift, n) for at, other, n in chain]
-                if covered[chain[0].at : chain[-1].end].all():
-                    continue
-                for passage in align(chain, text, source, rule):
-                    covered[passage.start : passage.end] = True
-                    found.append([*names, *map(sum, zip(passage, offsets))])
+            local = [
+                [Match(at - shift, other - source_shift, n) for at, other, n in chain]
+                for chain in pair["chains"]
+            ]
+            for passage in align_all(local, text, source, rule):
+                found.append([*names, *map(sum, zip(passage, offsets))])
         table = np.array(found, np.int64).reshape(-1, len(_PASSAGE_COLUMNS))
         yield pa.record_batch(list(table.T), names=_PASSAGE_COLUMNS)
 

@@ -6,7 +6,15 @@ from collections import defaultdict
 import pytest
 
 from clicktide.llm import queries
-from clicktide.llm.chaining import GAP_COST, Match, PassageRule, align, chain_scores, edit_distance
+from clicktide.llm.chaining import (
+    GAP_COST,
+    Match,
+    PassageRule,
+    align,
+    align_all,
+    chain_scores,
+    edit_distance,
+)
 from clicktide.llm.substrings import remove_passages, repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, text_of
 from tests.support import rows_of
@@ -37,6 +45,12 @@ def test_an_alignment_is_cut_around_new_text():
     assert edit_distance("kitten", "sitting") == 3
 
 
+def test_a_stammering_text_is_covered_by_few_passages():
+    found = [[Match(at, 0, 43)] for at in range(200 - 42)]
+    passages = align_all(found, ["so"] * 200, ["so"] * 60, PassageRule())
+    assert [passage[:2] for passage in passages] == [(0, 60), (60, 120), (120, 180), (150, 200)]
+
+
 def test_exact_fuzzy_and_patchwork_passages_are_found_and_cut(spark):
     passage, patchwork, long_text = prose(0, 120), prose(1, 60), prose(2, 30_000)
     fuzzy = [*passage[:20], "new", *passage[20:45], *passage[46:80], "other", *passage[81:]]
@@ -54,7 +68,9 @@ def test_exact_fuzzy_and_patchwork_passages_are_found_and_cut(spark):
         11: text_of(long_text),
         12: text_of(prose(9, 70), prose(9, 70)),
     }
-    rows = [*texts.items(), (2, texts[2]), (2, "same id"), (None, texts[1]), *enumerate(ODD_TEXTS, 20)]
+    rows = [
+        *texts.items(), (2, texts[2]), (2, "same id"), (None, texts[1]), *enumerate(ODD_TEXTS, 20)
+    ]
     docs = documents(spark, rows)
     passages = repeated_passages(docs)
     assert rows_of(passages, *PLACES) == [
