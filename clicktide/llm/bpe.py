@@ -86,7 +86,9 @@ def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
     """Turn an array of words into the array of their arrays of ids, by merges alone."""
     if vocabulary.size > _NO_ID:
         raise ValueError(f"ids must be below {_NO_ID}")
-    id_of_byte = literal([vocabulary.ranks[bytes([value])] for value in range(256)], "array<bigint>")
+    id_of_byte = literal(
+        [vocabulary.ranks[bytes([value])] for value in range(256)], "array<bigint>"
+    )
     sizes = {rank: len(token) for token, rank in vocabulary.ranks.items()}
     lengths = literal([sizes.get(rank, 0) for rank in range(vocabulary.size)], "array<int>")
 

@@ -160,7 +160,9 @@ def _place(state: DataFrame, census: _Census, scratch: Scratch) -> DataFrame:
     order = [F.desc("size"), F.desc("is_gap"), "id"]
     of_gap = F.get(literal(census.brackets(), "array<int>"), F.col("size").cast("int"))
     step = F.when(F.col("is_gap"), of_gap).otherwise(-1).alias("step")
-    ranges = state.repartitionByRange(*order).select("*", F.spark_partition_id().alias("range"), step)
+    ranges = state.repartitionByRange(*order).select(
+        "*", F.spark_partition_id().alias("range"), step
+    )
     ranges = scratch.store(ranges, "ranges")
 
     climbs = dict(ranges.groupBy("range").sum("step").collect())
@@ -172,7 +174,9 @@ def _place(state: DataFrame, census: _Census, scratch: Scratch) -> DataFrame:
     # At one level gaps and pieces alternate, so it has at most two rows per size.
     opened = F.sequence(F.col("depth") - F.col("step") + 1, "depth")
     levels = F.when(F.col("is_gap"), opened).otherwise(F.array(F.col("depth") + 1))
-    brackets = swept.where("step != 0").select("is_gap", "id", "size", F.explode(levels).alias("level"))
+    brackets = swept.where("step != 0").select(
+        "is_gap", "id", "size", F.explode(levels).alias("level")
+    )
     successor = F.lag("id").over(Window.partitionBy("level").orderBy(*order))
     pieces = brackets.withColumn("gap", successor).where("not is_gap").drop("level")
     gaps = ranges.where("is_gap").select("is_gap", "id", "size", F.col("id").alias("gap"))
@@ -220,9 +224,10 @@ class _Tokenizer:
         entries = np.full(len(words.dictionary), -1)
         entries[met.drop_null()] = np.flatnonzero(met.is_valid())
 
-        # Words that are a space and visible characters split again as they were when strung together.
+        # Strung together, words of a space and visible characters split again as they were.
         spaced = pc.match_substring_regex(words.dictionary.view(pa.string()), r"^ [\pL\pN\pP]")
-        for kind, merge in ((spaced, self._merge_together), (pc.invert(spaced), self._merge_singly)):
+        ways = (spaced, self._merge_together), (pc.invert(spaced), self._merge_singly)
+        for kind, merge in ways:
             new = np.flatnonzero((entries < 0) & np.asarray(kind))
             entries[new] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, words.dictionary.take(new)])

@@ -42,7 +42,8 @@ LANGUAGE_MODEL_SCORES_SQL = f"""
         SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place
         FROM {_LOWER_CASE_WORDS}),
     grams AS (
-        SELECT doc_id, place, unnest([1, 2, 3]) AS n, unnest([word, two, older || ' ' || two]) AS gram
+        SELECT doc_id, place, unnest([1, 2, 3]) AS n,
+               unnest([word, two, older || ' ' || two]) AS gram
         FROM (SELECT *, lag(word) OVER w || ' ' || word AS two, lag(word, 2) OVER w AS older
               FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place))),
     elsewhere AS (
@@ -57,7 +58,8 @@ LANGUAGE_MODEL_SCORES_SQL = f"""
         FROM elsewhere GROUP BY doc_id, place),
     scored AS (
         SELECT *, least(place + 1, 3) - used AS backoffs,
-               if(used > 1, c[used] / context[used - 1], greatest(c[1], 1) / greatest(others, 1)) AS p
+               if(used > 1, c[used] / context[used - 1],
+                  greatest(c[1], 1) / greatest(others, 1)) AS p
         FROM counted)
     SELECT doc_id, count(p) AS n_words, coalesce(sum(backoffs), 0)::BIGINT AS n_backoffs,
            count(*) FILTER (c[1] = 0) AS n_unknown,
@@ -70,36 +72,42 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and tell whether it fails the base rules and whether it is kept."""
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = quality.judge_documents(read_table(spark, data_dir), report=report)
-    too_short, repetitive = (rule.rejects(*map(F.col, rule.measures)) for rule in quality.BASE_RULES)
+    too_short, repetitive = (
+        rule.rejects(*map(F.col, rule.measures)) for rule in quality.BASE_RULES
+    )
     return judged.select("doc_id", *report, (too_short | repetitive).alias("base_failed"), "kept")
 
 
 QUALITY_VERDICTS_SQL = rf"""
     WITH split AS (
         SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '{WORD}') AS words,
-               [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
+               [line FOR line IN string_split(body, chr(10))
+                IF regexp_matches(line, '{WORD}')] AS lines
         FROM documents),
     runs AS (
         SELECT doc_id, place, list(word) OVER ahead AS run
         FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)),
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place
+                         ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)),
     covered AS (
         SELECT doc_id, count(DISTINCT place + step) AS n
         FROM (FROM runs WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
              range(8) AS steps(step)
         GROUP BY doc_id)
-    SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[ \t-\r]', '', 'g')) AS word_chars,
+    SELECT doc_id, len(words) AS n_words,
+           length(regexp_replace(body, '[ \t-\r]', '', 'g')) AS word_chars,
            len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
            n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
-           NOT (base_failed OR 100 * n_symbols > 5 * word_chars OR 100 * n_dup_lines > 60 * len(lines)
+           NOT (base_failed OR 100 * n_symbols > 5 * word_chars
+                OR 100 * n_dup_lines > 60 * len(lines)
                 OR 2 * len(regexp_extract_all(body, '[\pL\pM]')) < word_chars
                 OR 2 * len(regexp_extract_all(body, '\p{{Lu}}')) > word_chars) AS kept
     FROM split LEFT JOIN covered USING (doc_id)"""
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for every fiftieth embedding the five others with the highest quantized inner product."""
+    """Find for every fiftieth embedding the five others of highest quantized inner product."""
     vector = search.quantize(F.col("embedding"), 256).alias("vector")
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
     return search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
@@ -109,7 +117,8 @@ NEAREST_EMBEDDINGS_SQL = """
     WITH vectors AS (
         SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
         WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))
-    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    SELECT query_id,
+           row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
            vec_id, score
     FROM (SELECT q.vec_id AS query_id, d.vec_id, list_dot_product(q.v, d.v)::BIGINT AS score
           FROM vectors AS q JOIN vectors AS d ON q.vec_id % 50 = 0 AND q.vec_id <> d.vec_id)
@@ -130,7 +139,8 @@ NEAR_DUPLICATE_COMPONENTS_SQL = f"""
     sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
     links AS (
         SELECT a.doc_id AS one, b.doc_id AS other FROM sized AS a JOIN sized AS b USING (shingle)
-        GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+        GROUP BY one, other, a.size, b.size
+        HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
     reached AS (
         SELECT doc_id, doc_id AS one FROM documents
         UNION SELECT doc_id, other FROM reached JOIN links USING (one))

@@ -1,8 +1,8 @@
 """Splitting a batch of texts into the words of byte-level vocabularies, without a loop over them.
 
 No token reaches across two words. ``SPLIT_PATTERN`` defines them, but running it costs more than
-all the rest of an encoder. Where its matches begin depends only on the classes of a few neighbouring
-characters, so that is computed for all bytes at once.
+all the rest of an encoder. Where its matches begin depends only on the classes of a few
+neighbouring characters, so that is computed for all bytes at once.
 """
 
 import numpy as np

@@ -66,7 +66,7 @@ def lists(bounds, values) -> pa.ListArray:
 
 
 def binaries(bounds, content) -> pa.Array:
-    """Make a column whose row ``i`` is the bytes of a buffer from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Make a column whose row ``i`` is a buffer's bytes ``bounds[i]:bounds[i + 1]``."""
     buffers = [None, pa.py_buffer(np.asarray(bounds, np.int32)), pa.py_buffer(content)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 

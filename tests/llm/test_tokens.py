@@ -107,7 +107,9 @@ def test_the_packing_query_cuts_like_the_tokenizer_and_packs_tightly(spark, shop
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         cuts = [0, *range((len(ids) - 1) % 1024 + 1, len(ids) + 1, 1024)]
         for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
-            expected.append((doc_id, piece, start, end - start, zlib.crc32(array("I", ids[start:end]))))
+            expected.append(
+                (doc_id, piece, start, end - start, zlib.crc32(array("I", ids[start:end])))
+            )
     packed = queries.packed_pieces(spark, write_documents(tmp_path, enumerate(texts)))
     assert rows_of(packed, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     assert_well_packed(packed, 1024)
@@ -117,7 +119,9 @@ def test_a_flood_of_tiny_pieces_fills_the_gaps(spark):
     draw = random.Random(0)
     lengths = [1] * 2000 + draw.choices(range(1, 9), k=500) + draw.choices(range(30, 65), k=100)
     pieces = spark.createDataFrame(list(zip(lengths)), "length int")
-    clashing = pieces.withColumns({name: F.lit("other") for name in ("id", "row", "size", "offset")})
+    clashing = pieces.withColumns(
+        {name: F.lit("other") for name in ("id", "row", "size", "offset")}
+    )
     packed = packing.pack_pieces(clashing, 64)
     assert rows_of(packed, "length", "id") == [(length, "other") for length in sorted(lengths)]
     assert_well_packed(packed, 64)
@@ -128,7 +132,9 @@ def test_sequences_hold_the_ids_of_their_pieces(spark):
     pieces = packing.cut_documents(docs, Vocabulary(BYTES), capacity=6, end_id=ord("."))
     sequences = packing.assemble_sequences(packing.pack_pieces(pieces, 6)).collect()
     contents = {row.ids.decode("utf-32-le"): (row.doc_ids, row.offsets) for row in sequences}
-    assert contents == {"abcd..": ([1, 2, 2], [0, 4, 5]), "efghi.": ([1], [0]), "xy.": ([None], [0])}
+    assert contents == {
+        "abcd..": ([1, 2, 2], [0, 4, 5]), "efghi.": ([1], [0]), "xy.": ([None], [0])
+    }
 
 
 def test_an_empty_table_has_no_tokens(spark):
