@@ -3,6 +3,7 @@
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise, product
 from typing import NamedTuple
 
@@ -19,12 +20,41 @@ class PassageRule:
 
     It has at least ``min_words``. Inserting, deleting or replacing at most ``max_edit_percent`` of
     them turns it into its source, and neither strays for more than ``max_gap_words`` at a time.
+    The two begin with the same word and end with the same word.
     """
 
     min_words: int = 50
     max_edit_percent: int = 15
     max_gap_words: int = 12
 
+    def max_edits(self, length):
+        return self.max_edit_percent * length // 100
+
+    @property
+    def core_words(self) -> int:
+        """Every passage holds a *core*, a passage of at most so many words.
+
+        A longer one splits into two of ``min_words`` or more, which cannot both differ too much.
+        """
+        return 2 * (self.min_words + self.max_gap_words)
+
+    @cached_property
+    def edits_by_bigrams(self) -> list[int]:
+        """The most edits in a core that shares only 0, 1, 2... bigrams with its source.
+
+        An edit spoils at most two bigrams. Where too few are left for any core, this is -1.
+        """
+        cores = [(n, self.max_edits(n)) for n in range(self.min_words, self.core_words + 1)]
+        return [
+            max((edits for n, edits in cores if n - 1 - 2 * edits <= shared), default=-1)
+            for shared in range(self.core_words)
+        ]
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The length of the runs of words by which further holders are found."""
+        return 6
+
 
 class Match(NamedTuple):
     """``length`` equal words, from ``at`` in the text and from ``source_at`` in its source."""

@@ -57,6 +57,18 @@ class Blocks:
         size = table.agg(F.sum("size")).first()[0] or 0
         return cls(table, max(size // BATCH_BYTES, shuffle_partitions(texts.sparkSession)))
 
+    def map(
+        self, function: Callable[[int, pa.RecordBatch], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """Apply a function to each block's number and documents."""
+
+        def apply(batches: Batches) -> Batches:
+            for batch in batches:
+                for block, packed in zip(batch["block"].to_pylist(), batch["documents"]):
+                    yield function(block, _unpack(packed))
+
+        return map_batches(self.table, apply, schema)
+
     def explode(self, grams_of: GramsOf) -> DataFrame:
         """Make the ``exploded`` table."""
         shards = self.shards

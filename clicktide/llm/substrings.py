@@ -3,10 +3,13 @@
 1. *Seeds* are word k-mers with the least hash in a sliding window, so that two copies of a passage
    choose the same ones. Short seeds survive edits. Long seeds fit any exact repeat, and lead to its
    source even when each of its phrases is also found elsewhere.
-2. Each shared seed is joined to its first occurrence only. A passage in a million documents thus
-   gives a million pairs, not their square.
+2. Each shared seed is joined to its first occurrence. A passage in a million documents thus gives a
+   million pairs, not their square.
 3. The matches of a pair are chained in order, with costs for gaps.
 4. Only for promising chains are excerpts of the two texts fetched and aligned.
+5. Those steps settle most repeats cheaply, but rule nothing out. Every run of ``rule.seed_words``
+   that they leave uncovered is tried against all its earlier holders, and one such seed is enough:
+   see :mod:`clicktide.llm.holders`.
 """
 
 from functools import partial, reduce
@@ -17,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.chaining import Match, Passage, PassageRule, align_all, chains
+from clicktide.llm.chaining import Match, PassageRule, align_all, chains
 from clicktide.llm.documents import ROW_KEY, replace_spans, text_hash, texts, words
 from clicktide.llm.gram_tables import Blocks, counts_elsewhere, join_repeats
 from clicktide.llm.grams import Grams, Words, run_starts
+from clicktide.llm.holders import PASSAGE_COLUMNS, PASSAGE_SCHEMA, further_passages
 from clicktide.llm.tasks import Batches, arrow_schema, flat, map_batches
 from clicktide.operators.skew import HotKeys, salted_join
 from clicktide.storage import Scratch, materialize
@@ -32,7 +36,6 @@ _CHAINED = (
     "doc_id long, source_doc_id long, reach array<int>, source_reach array<int>, "
     "chains array<array<array<int>>>"
 )
-_PASSAGE_COLUMNS = (*ROW_KEY, "source_doc_id", *Passage._fields)
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -41,8 +44,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     A row has ``doc_id``, ``text_hash``, ``start`` and ``end``; ``source_doc_id``, ``source_start``
     and ``source_end``; and the word ``edits`` between the two. Positions count words from 0, ends
     are exclusive, and A-Z are read in lower case. A passage that lies within another is left out,
-    and of equal ones that with the smaller source stays. Where the first document with a passage
-    lacks up to seven words at its edge that two later ones share, those words may be left out.
+    and of equal ones that with the smaller source stays.
 
     A document is not compared with itself, so a repeated row adds nothing. Rows without a
     ``doc_id`` take no part, and texts under ``min_words`` have no passage.
@@ -66,9 +68,12 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
         pairs = scratch.store(map_batches(_matches(seeds, rule), chain, _CHAINED), "chains")
         scratch.release(seeds)
 
-        schema = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
         excerpts = _with_excerpts(pairs, rows)
-        passages = map_batches(excerpts, partial(_align_pairs, rule=rule), schema)
+        aligned = map_batches(excerpts, partial(_align_pairs, rule=rule), PASSAGE_SCHEMA)
+        known = scratch.store(aligned, "known")
+        scratch.release(pairs)
+
+        passages = known.unionByName(further_passages(rows, known, rule, scratch))
         return materialize(_outermost(passages), "passages")
 
 
@@ -197,8 +202,8 @@ def _align_pairs(batches: Batches, rule: PassageRule) -> Batches:
             ]
             for passage in align_all(local, text, source, rule):
                 found.append([*names, *map(sum, zip(passage, offsets))])
-        table = np.array(found, np.int64).reshape(-1, len(_PASSAGE_COLUMNS))
-        yield pa.record_batch(list(table.T), names=_PASSAGE_COLUMNS)
+        table = np.array(found, np.int64).reshape(-1, len(PASSAGE_COLUMNS))
+        yield pa.record_batch(list(table.T), names=PASSAGE_COLUMNS)
 
 
 def _outermost(passages: DataFrame) -> DataFrame:

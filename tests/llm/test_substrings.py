@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from clicktide.llm import queries
+from clicktide.llm import holders, queries
 from clicktide.llm.chaining import (
     GAP_COST,
     Match,
@@ -91,6 +91,33 @@ def test_exact_fuzzy_and_patchwork_passages_are_found_and_cut(spark):
     assert rows_of(remove_passages(docs, passages)) == rows_of(documents(spark, expected))
 
 
+def test_an_edited_copy_is_found_though_earlier_documents_hold_its_pieces(spark):
+    # The texts and their edits are made up for the test.
+    patchwork, edge = prose(1, 60), prose(2, 50)
+    texts = {
+        6: patchwork[:40],
+        7: patchwork[20:],
+        8: patchwork,
+        9: [*patchwork[:30], "other", *patchwork[31:]],
+        10: [*prose(3, 20), *edge[:49], *prose(4, 20)],
+        11: [*prose(5, 20), *edge, *prose(6, 20)],
+        12: [*prose(7, 20), *edge, *prose(8, 20)],
+    }
+    docs = documents(spark, [(doc_id, text_of(text)) for doc_id, text in texts.items()])
+    expected = [(9, 0, 60, 8, 0, 60, 1), (12, 20, 70, 11, 20, 70, 0)]
+    assert rows_of(repeated_passages(docs), *PLACES) == expected
+
+
+def test_a_source_is_found_among_many_holders_in_several_tiles(spark, monkeypatch):
+    monkeypatch.setattr(holders, "PIECE_WORDS", 300)
+    # The texts and the edit are made up for the test.
+    whole = prose(1, 60)
+    texts = {doc_id: whole[20:] if doc_id % 2 else whole[:40] for doc_id in range(100)}
+    texts |= {50: whole, 100: [*whole[:30], "other", *whole[31:]]}
+    docs = documents(spark, [(doc_id, text_of(text)) for doc_id, text in texts.items()])
+    assert rows_of(repeated_passages(docs), *PLACES) == [(100, 0, 60, 50, 0, 60, 1)]
+
+
 def test_an_empty_table_has_no_passages(spark):
     docs = documents(spark, [])
     assert remove_passages(docs, repeated_passages(docs)).isEmpty()
