@@ -52,8 +52,9 @@ class PassageRule:
 
     @cached_property
     def seed_words(self) -> int:
-        """The length of the runs of words by which further holders are found."""
-        return 6
+        """The longest run of unedited words that every core has, however its edits are spread."""
+        lengths = range(self.min_words, self.core_words + 1)
+        return min(length // (self.max_edits(length) + 1) for length in lengths)
 
 
 class Match(NamedTuple):

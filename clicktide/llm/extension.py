@@ -5,7 +5,7 @@ from collections import defaultdict, deque
 import numpy as np
 
 from clicktide.llm.chaining import Match, Passage, PassageRule
-from clicktide.llm.grams import Words
+from clicktide.llm.grams import Words, counting
 
 # For 0, 1, 2... edits: the number of aligned words, by diagonal and pair of places.
 Fronts = list[np.ndarray]
@@ -32,6 +32,21 @@ def extend(match: Match, text: list, source: list, rule: PassageRule) -> Passage
     return best
 
 
+def may_supply(text: np.ndarray, words: Words, rows: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Rule out the rows that lack too many words of every long enough stretch of a text."""
+    distinct, spelling = np.unique(text, return_inverse=True)
+    lengths = words.lengths[rows]
+    offered = words.hashes[np.repeat(words.bounds[rows], lengths) + counting(lengths)]
+    entries = np.searchsorted(distinct[:-1], offered)
+    hits = distinct[entries] == offered
+    held = np.zeros((len(distinct), len(rows)), bool)
+    held[entries[hits], np.repeat(np.arange(len(rows)), lengths)[hits]] = True
+    held, span = held[spelling], rule.min_words - 1
+    totals = np.cumsum(rule.max_edit_percent - 100 * ~held, axis=0)
+    lowest = np.minimum.accumulate(np.where(held, totals - rule.max_edit_percent, np.inf))
+    return (held[span:] & (totals[span:] >= lowest[:-span])).any(axis=0)
+
+
 def may_extend(
     words: Words, at: np.ndarray, source_at: np.ndarray, most: int, rule: PassageRule
 ) -> np.ndarray:

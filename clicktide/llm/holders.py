@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.chaining import Match, Passage, PassageRule
 from clicktide.llm.documents import ROW_KEY, text_hash, with_row_facts
-from clicktide.llm.extension import extend, may_extend
+from clicktide.llm.extension import extend, may_extend, may_supply
 from clicktide.llm.gram_tables import Blocks
 from clicktide.llm.grams import Grams, Words, counting, run_starts
 from clicktide.llm.tasks import BATCH_BYTES, Batches, flat, lists, map_batches
@@ -225,8 +225,8 @@ class _Tiles:
             excerpts[name].to_numpy() for name in (*ROW_KEY, "shift")
         )
         bounds, words = flat(excerpts["words"])
-        self.words = words.to_numpy()
-        self.found = found = Words(self.words.astype(np.uint64), bounds)
+        self.words = words.to_numpy().astype(np.uint64)
+        self.found = found = Words(self.words, bounds)
         tiles = np.cumsum(_tile_starts(excerpts), dtype=np.int32)
 
         def hashes(n: int) -> np.ndarray:
@@ -278,20 +278,31 @@ class _Tiles:
     def _first_passage(self, row: int, seeds: np.ndarray) -> tuple[int, Passage] | None:
         found, length = self.found, self.rule.seed_words
         text = found.of_row(row).tolist()
-        most_edits = self._most_edits(row, *self.places[seeds[[0, -1]]])
-        for pairs in _in_lots(self._pairs(seeds, most_edits >= 0)):
-            if len(pairs) > _FEW_PAIRS:
-                most = int(most_edits[found.rows[pairs[:, 1]]].max())
-                pairs = pairs[may_extend(found, *pairs.T, most, self.rule)]
-            for pair in pairs:
-                match, other = Match(*found.positions[pair].tolist(), length), found.rows[pair[1]]
-                source = found.of_row(other).tolist()
-                if text[match.at : match.end] != source[match.source_at : match.source_end]:
-                    continue
-                if passage := extend(match, text, source, self.rule):
-                    return other, passage
+        for pair in self._possible_pairs(row, seeds):
+            match, other = Match(*found.positions[pair].tolist(), length), found.rows[pair[1]]
+            source = found.of_row(other).tolist()
+            if text[match.at : match.end] != source[match.source_at : match.source_end]:
+                continue
+            if passage := extend(match, text, source, self.rule):
+                return other, passage
         return None
 
+    def _possible_pairs(self, row: int, seeds: np.ndarray) -> Iterator[np.ndarray]:
+        """Sift an excerpt's pairs through lower bounds on their edits, the cheapest first."""
+        found, rule = self.found, self.rule
+        start = max(self.places[seeds[0]] + rule.seed_words - rule.core_words, found.bounds[row])
+        end = min(self.places[seeds[-1]] + rule.core_words, found.bounds[row + 1])
+        most_edits = self._most_edits(row, slice(start, end - 1))
+        alike, seen = most_edits >= 0, np.zeros(row, bool)
+        for pairs in _in_lots(self._pairs(seeds, alike)):
+            others = found.rows[pairs[:, 1]]
+            if len(new := np.unique(others[~seen[others]])):
+                alike[new], seen[new] = may_supply(self.words[start:end], found, new, rule), True
+            pairs = pairs[alike[others]]
+            if len(pairs) > _FEW_PAIRS:
+                pairs = pairs[may_extend(found, *pairs.T, int(most_edits[others].max()), rule)]
+            yield from pairs
+
     def _pairs(self, seeds: np.ndarray, alike: np.ndarray) -> Iterator[np.ndarray]:
         """Pair each seed's place with its earlier ones, but only once per run of equal words."""
         previous = None
@@ -305,16 +316,13 @@ class _Tiles:
             if len(others := self.holder_places[holders][untried]):
                 yield np.column_stack([np.full(len(others), at), others])
 
-    def _most_edits(self, row: int, first: int, last: int) -> np.ndarray:
+    def _most_edits(self, row: int, near: slice) -> np.ndarray:
         """Bound the edits of a core from each earlier excerpt by the nearby bigrams it shares."""
-        rule, bounds = self.rule, self.found.bounds
-        start = max(first + rule.seed_words - rule.core_words, bounds[row])
-        near = slice(start, min(last + rule.core_words, bounds[row + 1]) - 1)
         starts, ends = self.bigrams.starts[near], self.bigrams.ends[near]
         held, shared = ends > starts, np.zeros(row, np.int64)
         for (start, end), times in Counter(zip(starts[held].tolist(), ends[held].tolist())).items():
             shared += np.minimum(np.bincount(self.bigram_rows[start:end], minlength=row), times)
-        return np.take(rule.edits_by_bigrams, shared, mode="clip")
+        return np.take(self.rule.edits_by_bigrams, shared, mode="clip")
 
 
 def _in_lots(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:

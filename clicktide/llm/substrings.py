@@ -46,6 +46,10 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     are exclusive, and A-Z are read in lower case. A passage that lies within another is left out,
     and of equal ones that with the smaller source stays.
 
+    No passage is overlooked: the rows cover every unedited run of ``rule.seed_words`` in every core
+    (see :class:`PassageRule`). A row is not stretched as far as its edits would allow, since that
+    would take in original text up to any word that is equal by chance.
+
     A document is not compared with itself, so a repeated row adds nothing. Rows without a
     ``doc_id`` take no part, and texts under ``min_words`` have no passage.
     """

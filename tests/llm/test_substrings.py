@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from clicktide.llm import holders, queries
@@ -118,6 +119,51 @@ def test_a_source_is_found_among_many_holders_in_several_tiles(spark, monkeypatc
     assert rows_of(repeated_passages(docs), *PLACES) == [(100, 0, 60, 50, 0, 60, 1)]
 
 
+def words_in_passages(text: list[str], source: list[str], rule: PassageRule) -> set[int]:
+    """Try every two stretches that begin alike and end alike, with a full table of distances."""
+    equal, steps = np.equal.outer(text, source), np.arange(len(source) + 1)
+    inside = set()
+    for start, source_start in np.argwhere(equal[: max(len(text) - rule.min_words + 1, 0)]):
+        row = across = steps[: len(steps) - source_start]
+        for length, same in enumerate(equal[start:, source_start:], 1):
+            row = np.append(length, np.minimum(row[:-1] + ~same, row[1:] + 1))
+            row = np.minimum.accumulate(row - across) + across
+            close = 100 * row[1:][same] <= rule.max_edit_percent * length
+            if length >= rule.min_words and close.any():
+                inside.update(range(start, start + length))
+    return inside
+
+
+@pytest.mark.parametrize("rule", [PassageRule(), PassageRule(max_edit_percent=25)])
+def test_passages_with_spread_edits_are_found_as_by_brute_force(spark, rule):
+    # The texts and their edits, evenly spread or scattered, are made up for the test.
+    draw, rows, expected = random.Random(0), [], {}
+    for case in range(200):
+        source = [f"c{case}w{at}" for at in range(draw.randint(50, 80))]
+        edits = len(source) * draw.randint(5, rule.max_edit_percent + 2) // 100
+        even = [len(source) * (n + 1) // (edits + 1) for n in range(edits)]
+        text = list(source)
+        for at in reversed(even if case % 2 else sorted(draw.sample(range(len(source)), edits))):
+            text[at : at + 1] = draw.choice([["new"], ["new"], ["new", text[at]], []])
+        rows += [(2 * case, text_of(source)), (2 * case + 1, text_of(text))]
+        if inside := words_in_passages(text, source, rule):
+            expected[2 * case + 1] = inside
+
+    covered, words = defaultdict(set), {doc_id: text.split() for doc_id, text in rows}
+    found = rows_of(repeated_passages(documents(spark, rows), rule), *PLACES)
+    for doc_id, start, end, source, source_start, source_end, edits in found:
+        pair = words[doc_id][start:end], words[source][source_start:source_end]
+        assert 100 * edit_distance(*pair) <= 100 * edits <= rule.max_edit_percent * (end - start)
+        covered[doc_id].update(range(start, end))
+    assert len(covered) == len(expected) > 150
+    for doc_id, inside in expected.items():
+        text, source = words[doc_id], f" {text_of(words[doc_id - 1])} "
+        runs = [at for at in inside if at + 5 in inside and f" {text_of(text[at:][:6])} " in source]
+        # A passage need not take in stray equal words beyond its outermost unedited runs.
+        between = set(range(min(runs), max(runs) + 6)) if runs else set()
+        assert covered[doc_id] and between <= covered[doc_id] <= inside
+
+
 def test_an_empty_table_has_no_passages(spark):
     docs = documents(spark, [])
     assert remove_passages(docs, repeated_passages(docs)).isEmpty()
