@@ -17,6 +17,7 @@ from clicktide.llm.chaining import (
     edit_distance,
 )
 from clicktide.llm.substrings import remove_passages, repeated_passages
+from clicktide.llm.tasks import map_batches
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, text_of
 from tests.support import rows_of
 
@@ -186,3 +187,37 @@ def test_the_query_covers_every_exact_repeat_and_reports_only_true_ones(spark, s
             if first_seen_in.setdefault(hash(tuple(own[at : at + 50])), doc_id) != doc_id:
                 assert covered[doc_id].issuperset(range(at, at + 50))
     assert found
+
+
+@pytest.fixture
+def waves(monkeypatch):
+    """The excerpts of each wave that a search shuffles."""
+    recorded = []
+
+    def record(excerpts, *others):
+        recorded.append(excerpts.collect())
+        return map_batches(excerpts, *others)
+
+    monkeypatch.setattr(holders, "map_batches", record)
+    return recorded
+
+
+def test_a_stock_phrase_in_new_text_is_not_cut_out(spark, waves):
+    phrase = prose(0, 9)
+    rows = [(n, text_of(prose(2 * n, 150), phrase, prose(2 * n + 1, 150))) for n in range(1, 40)]
+    assert repeated_passages(documents(spark, rows)).isEmpty()
+    assert not any(waves)
+
+
+def test_holders_that_seek_no_source_are_shuffled_once_and_in_waves(spark, monkeypatch, waves):
+    monkeypatch.setattr(holders, "PIECE_WORDS", 300)
+    monkeypatch.setattr(holders, "WAVE_WORDS", 1500, raising=False)
+    # The copies and the edits, which leave a single run of six words, are made up for the test.
+    whole = prose(1, 54)
+    edited = ["other" if at % 6 == 5 and at < 50 else word for at, word in enumerate(whole)]
+    ids = [n * 2**56 for n in range(-50, 50)]
+    rows = [*((doc_id, text_of(whole)) for doc_id in ids), (2**63 - 1, text_of(edited))]
+    found = rows_of(repeated_passages(documents(spark, rows)), "doc_id", "start", "end", "edits")
+    assert found == [*((doc_id, 0, 54, 0) for doc_id in ids[1:]), (2**63 - 1, 0, 54, 8)]
+    assert sorted(row.doc_id for wave in waves for row in wave if not any(row.open)) == ids
+    assert max(map(len, waves)) < len(ids)
