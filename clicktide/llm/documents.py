@@ -6,6 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktide.operators.skew import broadcast_if_small
+from clicktide.storage import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # With the hash, rows that share a doc_id but not a text are never given each other's spans.
@@ -59,6 +62,8 @@ def replace_spans(
     ``spans`` has the ``ROW_KEY``, ``start``, ``end`` and ``fill``. Positions count matches of the
     pattern ``unit``, which must tile the text. Spans that overlap become one, with the greatest
     fill. Edited rows get a new ``n_chars`` if there is such a column; all else stays as it is.
+
+    The spans are merged and stored when this is called. While they are few, no text is shuffled.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_hash(), F.struct("*").alias("row"))
     units = F.regexp_extract_all(whole_text("row.text"), F.lit(unit), 0)
@@ -73,7 +78,8 @@ def replace_spans(
         stays = text != "" if drop_emptied else F.lit(True)
         return F.when(text.isNull(), F.array("row")).when(stays, F.array(edited))
 
-    return with_row_facts(rows, _merged(spans)).select(F.inline(let(spliced, outcome)))
+    merged = broadcast_if_small(materialize(_merged(spans), "edits"))
+    return with_row_facts(rows, merged).select(F.inline(let(spliced, outcome)))
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ from clicktide.llm.grams import counting
 from clicktide.llm.splitting import SPLIT_PATTERN, split_words
 from clicktide.llm.tasks import Batches, binaries, flat, lists, map_batches
 from clicktide.llm.vocabulary import Vocabulary
+from clicktide.operators.skew import broadcast_if_small
 from clicktide.storage import Scratch, materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -85,7 +86,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             state, opened = outcome.where("offset is null").select(*state.columns), opened + wanted
         places = materialize(reduce(DataFrame.union, placed), "places")
 
-    return numbered.join(places, "id", "left").select(
+    return numbered.join(broadcast_if_small(places), "id", "left").select(
         "row.*",
         F.coalesce("sequence_id", "id").alias("sequence_id"),
         F.coalesce("offset", F.lit(0)).alias("offset"),

@@ -121,7 +121,15 @@ def lookup_join(
 
     Measuring reads the table once more, so pass one that is stored or cached.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_bytes:
+    if _measure(table) <= max_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if it measures small, so wide rows need not come to it."""
+    return F.broadcast(table) if _measure(table) <= max_bytes else table
+
+
+def _measure(table: DataFrame) -> int:
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -1,9 +1,12 @@
 """The stages together, on a corpus with one made-up fault for each of them."""
 
+import pytest
+
 import corpus_pipeline
 from clicktide.llm import __main__ as command
 from clicktide.llm import queries
 from clicktide.llm.vocabulary import Vocabulary, tokenizer_file
+from clicktide.session import configured
 from tests.llm.corpus import ODD_TEXTS, prose, text_of, write_documents
 from tests.support import rows_of
 
@@ -45,3 +48,13 @@ def test_the_command_writes_any_query(spark, tmp_path, output):
     args = command.parse(["token_round_trips", "--tables", tables, "--output", output])
     assert rows_of(command.run(spark, args), "doc_id", "n_tokens") == [(1, 0), (2, 0)]
     assert len(command.QUERIES) == 10
+
+
+@pytest.mark.parametrize("name", ["secret_redaction", "sequence_packing"])
+def test_a_few_edits_or_places_do_not_shuffle_the_corpus(spark, tmp_path, capsys, name):
+    # The password is made up for the test.
+    rows = [(1, text_of(prose(1, 60), ["password=made-up-123"])), (2, text_of(prose(2, 60)))]
+    tables, stage = write_documents(tmp_path, rows), dict(corpus_pipeline.STAGES)[name]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        stage(spark, queries.read_table(spark, tables), tables).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
