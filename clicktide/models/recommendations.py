@@ -7,9 +7,15 @@ Users are never compared with all items. Within a category every user ranks item
 does a user across all the categories they never touched. Items are therefore put in order once, on
 one *shelf* per category and one for the shop, and the exact best items are among the first unseen
 ones on the user's shelves.
+
+For nearly all users those lie in the *front* of each shelf, where one number tells what they have
+seen. Their offers are made and ranked within a task. Only users who have seen almost a whole front
+are followed further along the shelves.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.predicates import present
@@ -17,6 +23,7 @@ from clicktide.models.training import last_day, with_day
 from clicktide.operators.ranking import top_n
 from clicktide.operators.sequences import total, with_earlier
 from clicktide.operators.skew import lookup_join
+from clicktide.session import shuffle_partitions
 from clicktide.storage import materialize
 
 BEHAVIORS = ("pv", "fav", "cart", "buy")
@@ -24,6 +31,9 @@ BEHAVIORS = ("pv", "fav", "cart", "buy")
 WHOLE_SHOP = 2**32
 UNSORTED = 2**32 + 1
 MIN_SMOOTHING, MAX_SMOOTHING = 0.1, 1000.0
+# A front has one place for each bit of a long.
+FRONT_PLACES = 64
+OFFERS_PER_TASK = 2**20
 
 
 def training_events(behavior: DataFrame) -> DataFrame:
@@ -38,13 +48,26 @@ def recommend(events: DataFrame, top: int = 10, smoothing: float | None = None)
     sightings = events.groupBy("user_id", "item_id").agg(F.min("category_id").alias("category_id"))
     seen = materialize(sightings, "seen")
     shelves = materialize(_shelves(seen), "shelves")
-    placed = lookup_join(seen.select("user_id", "item_id"), shelves, ["item_id"])
-    picks = F.count("*").alias("picks")
-    tastes = materialize(placed.groupBy("user_id", "shelf").agg(picks), "tastes")
+    tastes = materialize(_tastes(_placed(seen, shelves)), "tastes")
+    thorough = tastes.where(F.bit_count("front") + top > FRONT_PLACES).select("user_id").distinct()
+    thorough = materialize(thorough, "thorough")
+    weighted = _weigher(tastes, smoothing)
+
+    def of_thorough_users(rows: DataFrame) -> DataFrame:
+        return materialize(lookup_join(rows, thorough, ["user_id"], "left_semi"), "thorough")
+
+    placed = materialize(_placed(of_thorough_users(seen), shelves), "placed")
+    places = _first_unseen_places(placed, weighted(of_thorough_users(tastes)), top)
+    far = lookup_join(materialize(places, "places"), shelves, ["shelf", "place"])
+
+    tasks = max(shuffle_partitions(events.sparkSession), tastes.count() * top // OFFERS_PER_TASK)
+    others = lookup_join(tastes, thorough, ["user_id"], "left_anti").repartition(tasks, "user_id")
+    near = _front_offers(weighted(others), shelves, top)
+    return _best(near, top).union(_best(far, top))
 
-    places = _first_unseen_places(placed, _weighted(tastes, smoothing), top)
+
+def _best(offers: DataFrame, top: int) -> DataFrame:
     score = F.col("weight") * F.col("users")
-    offers = lookup_join(places, shelves, ["shelf", "place"])
     best = offers.groupBy("user_id", "item_id").agg(F.max(score).alias("score"))
     return top_n(best, ["user_id"], "score", "item_id", top)
 
@@ -63,8 +86,27 @@ def _shelves(seen: DataFrame) -> DataFrame:
     return ordered.drop("order")
 
 
-def _weighted(tastes: DataFrame, smoothing: float | None) -> DataFrame:
-    """Add the ``weight`` by which an item's number of users turns into the user's score for it."""
+def _placed(seen: DataFrame, shelves: DataFrame) -> DataFrame:
+    return lookup_join(seen.select("user_id", "item_id"), shelves.drop("users"), ["item_id"])
+
+
+def _tastes(placed: DataFrame) -> DataFrame:
+    """Count each user's ``picks`` from a shelf, and set a bit for each of them in its ``front``."""
+    bit = F.when(F.col("place") < FRONT_PLACES, _place_bit()).otherwise(0)
+    return placed.groupBy("user_id", "shelf").agg(
+        F.count("*").alias("picks"), F.bit_or(bit).alias("front")
+    )
+
+
+def _place_bit() -> Column:
+    return F.expr("shiftleft(1L, int(place))")
+
+
+def _weigher(tastes: DataFrame, smoothing: float | None) -> Callable[[DataFrame], DataFrame]:
+    """Learn from all tastes how to add a ``weight`` to those of any users.
+
+    An item's number of users times that weight is the user's score for it.
+    """
     shop, picks = F.col("shelf") == WHOLE_SHOP, F.col("picks").cast("double")
     demand = materialize(
         tastes.groupBy("shelf").agg(
@@ -83,11 +125,15 @@ def _weighted(tastes: DataFrame, smoothing: float | None) -> DataFrame:
     if smoothing is None:
         smoothing = _smoothing(like_pairs / max(all_pairs, 1.0), squares / all_picks**2)
 
-    sizes = tastes.where(shop).select("user_id", picks.alias("all_picks"))
+    # A user has one row per category, and the one for the shop counts all their picks.
+    user_picks = F.max(picks).over(Window.partitionBy("user_id"))
     own = F.when(shop, 0.0).otherwise(picks / F.col("demand"))
-    weight = (own + smoothing / all_picks) / (F.col("all_picks") + smoothing)
-    joined = lookup_join(tastes, demand, ["shelf"]).join(sizes, "user_id")
-    return joined.select("user_id", "shelf", "picks", weight.alias("weight"))
+    weight = (own + smoothing / all_picks) / (user_picks + smoothing)
+
+    def weighted(some: DataFrame) -> DataFrame:
+        return lookup_join(some, demand, ["shelf"]).select(*some.columns, weight.alias("weight"))
+
+    return weighted
 
 
 def _smoothing(alike_for_one_user: float, alike_by_chance: float) -> float:
@@ -98,6 +144,15 @@ def _smoothing(alike_for_one_user: float, alike_by_chance: float) -> float:
     return min(max((1 - alike_for_one_user) / excess, MIN_SMOOTHING), MAX_SMOOTHING)
 
 
+def _front_offers(tastes: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """Join each user and shelf to the first ``top`` unseen items of its front."""
+    fronts = materialize(shelves.where(F.col("place") < FRONT_PLACES), "fronts")
+    unseen = F.col("front").bitwiseAND(_place_bit()) == 0
+    seen_before = F.bit_count(F.expr("front & ~shiftleft(-1L, int(place))"))
+    offers = lookup_join(tastes, fronts, ["shelf"])
+    return offers.where(unseen & (F.col("place") - seen_before < top))
+
+
 def _first_unseen_places(placed: DataFrame, tastes: DataFrame, top: int) -> DataFrame:
     """List places that include the first ``top`` unseen ones of each user and shelf.
 

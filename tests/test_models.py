@@ -102,6 +102,34 @@ def test_recommendations_equal_scoring_every_item(spark):
         assert [score for _, score in offers[user_id]] == pytest.approx(best)
 
 
+@pytest.mark.parametrize("top", [5, 70])
+def test_recommendations_are_exact_on_both_sides_of_a_shelf_front(spark, top):
+    pairs = {(user, item) for user in range(140) for item in range(user + 1)}
+    pairs |= {(200, item) for item in range(0, 300, 2)} | {(201, 63), (201, 126), (202, 127)}
+    events = frame(
+        spark, "user_id long, item_id long, category_id int", [(*p, p[1] % 2) for p in pairs]
+    )
+    offers = offers_by_user(recommendations.recommend(events, top=top, smoothing=2.0))
+
+    popularity = Counter(item for _, item in pairs)
+    demand = Counter(item % 2 for _, item in pairs)
+    for user_id in {user for user, _ in pairs}:
+        own = {item for user, item in pairs if user == user_id}
+        taste = Counter(item % 2 for item in own)
+        weights = [(taste[n] / demand[n] + 2 / len(pairs)) / (len(own) + 2) for n in range(2)]
+        scored = [(item, weights[item % 2] * popularity[item]) for item in popularity.keys() - own]
+        best = sorted(scored, key=lambda offer: (-offer[1], offer[0]))[:top]
+        assert offers[user_id] == [(item, pytest.approx(score)) for item, score in best]
+
+
+def test_offers_are_ranked_where_they_are_made(spark, capsys):
+    rows = [(user, (user + step) % 40, step) for user in range(40) for step in range(4)]
+    events = frame(spark, "user_id long, item_id long, category_id int", rows)
+    recommendations.recommend(events).explain()
+    down_to_first_join = capsys.readouterr().out.split("Join")[0]
+    assert "row_number" in down_to_first_join and "Exchange" not in down_to_first_join
+
+
 def test_purchase_propensity_keeps_up_with_counting_purchases(spark, large_dir):
     truth = f"""
         SELECT user_id, count(*) FILTER (held_out AND behavior = 'buy') > 0,
