@@ -64,19 +64,32 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(read_lines(spark, path))
 
 
+def screen_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    """Add ``feed`` and ``is_bad``, and blank the good lines, which only need to be counted."""
+    judged = lines.withColumns({"feed": F.lit(line_format.feed), "is_bad": ~line_format.is_good()})
+    return judged.withColumn("line", F.when(F.col("is_bad"), F.col("line")))
+
+
+def number_bad_lines(screened: DataFrame) -> DataFrame:
+    """Keep and number the bad ones of placed, screened lines, in one pass for all their feeds."""
+    split = ["feed", *_SPLIT]
+    bad = F.when(F.col("is_bad"), F.struct(*screened.columns)).alias("bad")
+    tallies = screened.groupBy(*split, bad).agg(F.min("place"), F.count("*"))
+    tallies = materialize(tallies.toDF(*split, "bad", "place", "size"), "rejects")
+    splits = materialize(_splits(tallies, "feed"), "splits")
+    rejects = tallies.where(F.isnotnull("bad")).select("bad.*")
+    return lookup_join(rejects, splits, split).select(
+        "feed", F.lit(None).cast("long").alias("seq"), "file_name", _line_no(screened), "line"
+    )
+
+
 def rejected_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """List the bad ones of numbered or placed lines, with their ``line_no`` and ``reason``.
 
     Of placed lines the good ones are only counted, in the same pass, and ``seq`` stays null.
     """
     if "place" in lines.columns:
-        bad = F.when(~line_format.is_good(), F.struct(*lines.columns)).alias("bad")
-        tallies = lines.groupBy(*_SPLIT, bad).agg(F.min("place"), F.count("*"))
-        tallies = materialize(tallies.toDF(*_SPLIT, "bad", "place", "size"), "rejects")
-        rejects = tallies.where(F.isnotnull("bad")).select("bad.*")
-        lines = lookup_join(rejects, _splits(tallies), _SPLIT).select(
-            F.lit(None).cast("long").alias("seq"), "file_name", _line_no(lines), "line"
-        )
+        lines = number_bad_lines(screen_lines(lines, line_format))
     return line_format.rejected(lines.select("seq", "file_name", "line_no", "line"))
 
 
@@ -144,12 +157,15 @@ def _located(text: DataFrame, file_name: Column | None = None) -> DataFrame:
     )
 
 
-def _splits(tallies: DataFrame) -> DataFrame:
-    """Give each split its first place, its ``size``, and the lines before it ``in_file``."""
-    splits = tallies.groupBy(*_SPLIT).agg(
+def _splits(tallies: DataFrame, *within: str) -> DataFrame:
+    """Give each split its first place, its ``size``, and the lines before it ``in_file``.
+
+    The columns ``within`` tell files of the same name apart.
+    """
+    splits = tallies.groupBy(*within, *_SPLIT).agg(
         F.min("place").alias("origin"), F.sum("size").alias("size")
     )
-    so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
+    so_far = F.sum("size").over(Window.partitionBy(*within, "file_name").orderBy("split_start"))
     return splits.withColumn("in_file", so_far - F.col("size"))
 
 

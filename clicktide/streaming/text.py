reconcile_payments_text_stream: number rejects in one pass

Symptom: Each batch cached every raw line, and went over that cache once to fill it and once more per feed to quarantine a few bad lines.
Evidence: On 291,310 lines the batch took 52 MB and was scanned 8 times. Numbering rejects took 10 stages per feed, as each feed worked out its split offsets twice.
Fix: Judge lines as they are read and keep only the text of bad ones. One pass fills the cache and counts the lines of all feeds, and the split offsets are worked out once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 518 s, shuffle 0.22 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 1.55 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1095 -> 970 s, shuffle 1.30 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 27.05 -> 9.32 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 582 -> 517 s, shuffle 0.22 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 1.55 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from clicktide.jobs.ingest import QUARANTINE, QUARANTINE_SCHEMA
 from clicktide.sources.formats import LineFormat
-from clicktide.sources.text import number_lines, rejected_lines, with_places
+from clicktide.sources.text import (
+    number_bad_lines,
+    number_lines,
+    rejected_lines,
+    screen_lines,
+    with_places,
+)
+from clicktide.storage import cached
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.state import SLOTS
 
@@ -20,7 +27,8 @@ class OnText(StreamJob):
     a line is either quarantined or processed, and that once.
 
     A job that needs ``seq`` gets it here: the new files are taken in name order and their lines are
-    numbered on from the batch before. Any other job's own stream runs beside the lines.
+    numbered on from the batch before. Any other job's own stream runs beside the lines, of which
+    only the bad ones keep their text.
     """
 
     def __init__(
@@ -29,29 +37,24 @@ class OnText(StreamJob):
         unnumbered = F.lit(None).cast("long").alias("seq")
         typed = (feed.accepted(feeds[feed]).select(unnumbered, *feed.columns) for feed in feeds)
         self.job = job(*typed, output, **settings)
-        parts = [lines.select(F.struct("*").alias(feed.feed)) for feed, lines in feeds.items()]
-        if not self.job.needs_seq:
+        if self.job.needs_seq:
+            parts = [lines.select(F.struct("*").alias(feed.feed)) for feed, lines in feeds.items()]
+        else:
+            # Plain columns, because the cache does not compress a file name repeated in structs.
+            parts = [screen_lines(lines, feed) for feed, lines in feeds.items()]
             parts.append(self.job.stream.select(F.struct("*").alias("row")))
         together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         super().__init__(self.job.outputs, together)
-        self.caches_batch = not self.job.needs_seq
         self.quarantines = {
             feed: self.outputs.append_table(f"{QUARANTINE}/{feed.feed}", QUARANTINE_SCHEMA)
             for feed in feeds
         }
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = []
-        for feed, quarantine in self.quarantines.items():
-            lines = with_places(_part(batch, feed.feed))
-            if self.job.needs_seq:
-                lines = self._numbered(lines, feed, batch_id)
-                records.append(feed.accepted(lines).select("seq", *feed.columns))
-            quarantine.append(rejected_lines(lines, feed), batch_id)
         if self.job.needs_seq:
-            self.job.handle(self.job.prepare(*records), batch_id)
+            self._process_numbered(batch, batch_id)
         else:
-            self.job.process(_part(batch, "row"), batch_id)
+            self._process_screened(batch, batch_id)
 
     def finish(self) -> None:
         self.job.finish()
@@ -59,6 +62,23 @@ class OnText(StreamJob):
     def result(self) -> DataFrame:
         return self.job.result()
 
+    def _process_numbered(self, batch: DataFrame, batch_id: int) -> None:
+        records = []
+        for feed, quarantine in self.quarantines.items():
+            lines = self._numbered(with_places(_part(batch, feed.feed)), feed, batch_id)
+            records.append(feed.accepted(lines).select("seq", *feed.columns))
+            quarantine.append(rejected_lines(lines, feed), batch_id)
+        self.job.handle(self.job.prepare(*records), batch_id)
+
+    def _process_screened(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # This single pass also fills the cache, so the job's state is updated only once.
+            bad = number_bad_lines(with_places(batch.where(F.isnotnull("feed")).drop("row")))
+            for feed, quarantine in self.quarantines.items():
+                lines = bad.where(F.col("feed") == feed.feed)
+                quarantine.append(rejected_lines(lines, feed), batch_id)
+            self.job.process(_part(batch, "row"), batch_id)
+
     def _numbered(self, lines: DataFrame, feed: LineFormat, batch_id: int) -> DataFrame:
         notes = self.outputs.folder("state") / f"{feed.feed}-lines"
         before = int((notes / str((batch_id - 1) % SLOTS)).read_note()) if batch_id else 0
