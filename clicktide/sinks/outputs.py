@@ -55,8 +55,10 @@ class Outputs:
     def append_table(self, label: str, schema: str) -> AppendTable:
         return AppendTable(self.folder(label), schema)
 
-    def change_table(self, label: str, schema: str, keys: Sequence[str]) -> ChangeTable:
-        return ChangeTable(self.folder(label), schema, keys)
+    def change_table(
+        self, label: str, schema: str, keys: Sequence[str], unique: bool = False
+    ) -> ChangeTable:
+        return ChangeTable(self.folder(label), schema, keys, unique)
 
     def history_table(self, label: str, schema: str, partition: Column) -> HistoryTable:
         return HistoryTable(self.folder(label), schema, partition)

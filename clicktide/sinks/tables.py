@@ -80,11 +80,16 @@ class ChangeTable(AppendTable):
     A batch writes only the keys that it changes and leaves all older files alone. Now and then the
     changes so far are resolved into a snapshot next to the table, so that a read covers one
     snapshot and a few batches, however long the table has lived.
+
+    ``unique`` promises that a batch has at most one row per key, retractions aside. Such a table is
+    read without a shuffle for as long as it holds a single batch, as after a backfill.
     """
 
-    def __init__(self, location: Location, schema: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, location: Location, schema: str, keys: Sequence[str], unique: bool = False
+    ) -> None:
         super().__init__(location, f"{schema}, retracted boolean")
-        self.keys = list(keys)
+        self.keys, self.unique = list(keys), unique
         self._snapshots = Location(self.spark, f"{location.uri}.snapshots")
         self._latest = self._snapshots / "_latest"
 
@@ -113,7 +118,8 @@ class ChangeTable(AppendTable):
         if among is not None and self.location.exists():
             wanted = among.select(*self.keys).distinct()
             changes = lookup_join(changes, wanted, self.keys, "left_semi")
-        return current_rows(changes, self.keys).select(*self.columns[:-1])
+        unique = self.unique and len(self._batches(None)) == 1 and not self._latest.exists()
+        return current_rows(changes, self.keys, unique).select(*self.columns[:-1])
 
     def _batches(self, after: int | None) -> list[int]:
         return [n for n in _numbered(self.location, BATCH) if after is None or n > after]
@@ -260,15 +266,20 @@ class UpsertTable(StoredTable):
         return keyed(stored, "old").join(keyed(changes, "new"), "key", "full").select(*columns)
 
 
-def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def current_rows(changes: DataFrame, keys: Sequence[str], unique: bool = False) -> DataFrame:
     """Resolve appended changes to each key's newest row, leaving out keys that were ``retracted``.
 
     A row outweighs a retraction from the same batch. This suits results with a row per order or
     visit, where rewriting partitions after every micro-batch would cost too much.
+
+    Changes are ``unique`` if they are one batch with at most one row per key, retractions aside.
     """
     values = [name for name in changes.columns if name != BATCH]
-    newest = F.max_by(F.struct(*values), F.struct(BATCH, ~F.col("retracted")))
-    resolved = changes.groupBy(*keys).agg(newest.alias("row")).select("row.*")
+    if unique:
+        resolved = changes.select(*values)
+    else:
+        newest = F.max_by(F.struct(*values), F.struct(BATCH, ~F.col("retracted")))
+        resolved = changes.groupBy(*keys).agg(newest.alias("row")).select("row.*")
     return resolved.where(~F.col("retracted")).drop("retracted")
 
 

@@ -22,6 +22,9 @@ class VerdictJob(StreamJob):
     ``retracted`` in all of them, so that each can be resolved on its own.
     """
 
+    # Whether a batch gives an output at most one verdict per key, even if input rows repeat.
+    unique_verdicts = False
+
     def __init__(
         self,
         outputs: Outputs,
@@ -35,7 +38,10 @@ class VerdictJob(StreamJob):
         self.key, self.routes = key, routes
         self.clock = Clock(outputs, clocks)
         self.waiting = Carry(outputs, "waiting", f"{schema}, due_ts timestamp")
-        self.tables = {label: outputs.change_table(label, schema, [key]) for label in routes}
+        self.tables = {
+            label: outputs.change_table(label, schema, [key], self.unique_verdicts)
+            for label in routes
+        }
         self.undue = {label: Provisional(table, schema) for label, table in self.tables.items()}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -23,6 +23,7 @@ class Reconciliation(VerdictJob):
     """
 
     caches_batch = True
+    unique_verdicts = True
 
     def __init__(
         self,

@@ -73,6 +73,16 @@ def test_changes_are_read_from_a_snapshot_and_the_batches_since(spark, output, m
     assert folders == {"0", "batch=4", "batch=5"}
 
 
+@pytest.mark.parametrize(("unique", "copies"), [(True, 1), (False, 2)])
+def test_a_single_batch_of_changes_resolves_to_a_row_per_key(spark, output, unique, copies):
+    schema = "key long, value long"
+    table = Outputs(spark, output, "test").change_table("rows", schema, ["key"], unique)
+    assert table.current().isEmpty()
+    changes = frame(spark, schema, [(None, 7), (1, 8), (1, None), (2, None)] * copies)
+    table.append(changes.withColumn("retracted", F.isnull("value")), 0)
+    assert rows_of(table.current()) == [(None, 7), (1, 8)]
+
+
 def test_short_lived_tables_go_with_their_block(spark):
     with storage.short_lived_tables():
         files = storage.materialize(spark.range(3)).inputFiles()

@@ -52,6 +52,18 @@ def test_both_feeds_share_the_work_of_numbering_rejects(spark, job_after):
     assert 0 < spark_jobs(spark, job) <= 8 + 2 * len(FEEDS)
 
 
+def test_verdicts_are_regrouped_only_once_a_later_batch_can_correct_them(job_after, capsys):
+    orders = ["1,pay,t,100", "1,pay,t,100", "2,pay,u,100"]
+    first = job_after("a", orders, ["t,card,200", "v,card,50"]).run_to_end()
+    first.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    left_over = [("u", "unmatched_payment"), ("v", "unmatched_receipt")]
+    apart = [("t", "unmatched_payment"), ("t", "unmatched_receipt")]
+    assert rows_of(first, "tx_id", "status") == [*apart, *left_over]
+    corrected = job_after("b", [], ["t,card,101"]).run_to_end()
+    assert rows_of(corrected, "tx_id", "status") == [("t", "matched"), *left_over]
+
+
 def test_rejects_keep_their_numbers_across_splits_and_a_repeated_batch(spark, job_after):
     orders = [f"{n},pay,t{n},100" if n % 30 else "junk" for n in range(1, 101)]
     receipts = [f"t{n},card,101" if n % 45 else "" for n in range(1, 101)]
